@@ -1 +1 @@
-"""Models learned from the ticks."""
+"""Models learned from the ticks. Spark prepares the examples and does every training pass."""

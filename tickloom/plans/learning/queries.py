@@ -1 +1,49 @@
-"""x"""
+"""The learned models, trained and applied on the tables of a data folder."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.plans.learning import clusters, factors, forecasts, oddness, regimes
+from tickloom.plans.market.bars import hourly_returns
+from tickloom.plans.models.metrics import latest_snapshots
+from tickloom.sources import raw
+
+TRAIN_UNTIL = datetime(2026, 1, 15, tzinfo=timezone.utc)
+
+
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Forecast each symbol's price volatility for the coming hour from its earlier trading."""
+    return forecasts.forecast_volatility(raw.timed_trades(spark, data_dir), train_until)
+
+
+def quote_direction_model(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Predict from bid and ask sizes whether the mid price rises or falls in the next minute."""
+    return forecasts.forecast_direction(raw.valid_quotes(spark, data_dir), train_until)
+
+
+def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four clusters of symbols that trade at like times of day, and so can share limits."""
+    return clusters.cluster_symbols(clusters.trading_profiles(raw.timed_trades(spark, data_dir)))
+
+
+def return_factors(spark: SparkSession, data_dir: str, count: int = factors.FACTORS) -> DataFrame:
+    """The main common factors of hourly returns, with each symbol's loading on them."""
+    return factors.return_factors(hourly_returns(raw.timed_trades(spark, data_dir)), count)
+
+
+def window_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every window for oddness across price change, range, volume and trade count."""
+    windows = latest_snapshots(raw.metric_snapshots(spark, data_dir))
+    return oddness.score_oddness(oddness.window_features(windows))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every window as calm or turbulent, by a hidden Markov model of price moves."""
+    return regimes.label_regimes(latest_snapshots(raw.metric_snapshots(spark, data_dir)))
