@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 DECIMALS = 4
 
-_UNITS = 10**6
+_GRID_DECIMALS = 6
+_UNITS = 10**_GRID_DECIMALS
 _STEPS = 10**DECIMALS
-_UNITS_PER_STEP = _UNITS // _STEPS
+_LIMIT = "1e9"
 
 
 def difference(left: str, right: str) -> Column:
@@ -65,8 +66,8 @@ def rounded(value: str) -> Column:
 
 def rounded_range_pct(high: str, low: str, base: str) -> Column:
     """``100 * (high - low) / base`` to four decimals; null unless ``base`` is positive."""
-    width = f"CAST({_units(high)} - {_units(low)} AS DECIMAL(16, 0))"
-    on_grid = _nearest_step(f"{width} * {100 * _STEPS}", _units(base))
+    width = f"try_multiply({_units(high)} - {_units(low)}, {100 * _UNITS})"
+    on_grid = _rounded_quotient(width, _units(base))
     off_grid = f"round(({high} - {low}) / {base} * 100, {DECIMALS})"
     return F.expr(f"CASE WHEN {base} > 0 THEN coalesce({on_grid}, {off_grid}) END")
 
@@ -80,29 +81,25 @@ def rounded_mean(value: str, weight: str | None = None) -> Column:
     times, divisor = (f" * {weight}", f"sum({weight})") if weight else ("", f"count({value})")
     grid_sum = f"sum({_wide_units(value)}{times})"
     other_sum = f"sum(CASE WHEN NOT ({_on_grid(value)}) THEN {value}{times} END)"
-    on_grid = _nearest_step(grid_sum, f"{divisor} * {_UNITS_PER_STEP}")
     total = f"coalesce(double({grid_sum}) / {_UNITS} + coalesce({other_sum}, 0), {other_sum})"
-    off_grid = f"round(try_divide({total}, {divisor}), {DECIMALS})"
-    return F.expr(f"coalesce(CASE WHEN {other_sum} IS NULL THEN {on_grid} END, {off_grid})")
+    estimate = f"try_divide({total}, {divisor})"
+    return F.expr(
+        f"if({other_sum} IS NULL AND abs({estimate}) < {_LIMIT},"
+        f" {_rounded_quotient(grid_sum, divisor)}, round({estimate}, {DECIMALS}))"
+    )
 
 
 def rounded_stddev(value: str) -> Column:
     """Aggregate: the sample standard deviation to four decimals, ties away from zero.
 
-    The square root only finds the two candidate steps. The exact variance, compared with the
-    square of their midpoint, chooses between them.
+    An integer square root counts the whole half steps in it; an odd count rounds up.
     """
-    count = f"count({value})"
-    scatter = _scatter(count, *_power_sums(value))
-    pairs = f"CAST({count} AS DECIMAL(18, 0)) * ({count} - 1)"
-    below = f"floor(sqrt(double({scatter}) / double({pairs})) / {_UNITS_PER_STEP})"
-    middle = f"CAST({below} * {_UNITS_PER_STEP} + {_UNITS_PER_STEP // 2} AS DECIMAL(18, 0))"
-    up = f"int({scatter} >= try_multiply({middle} * {middle}, {pairs}))"
-    all_on_grid = f"{count} > 1 AND {count} = count({_units(value)})"
-    return F.expr(
-        f"coalesce(CASE WHEN {all_on_grid} THEN ({below} + {up}) / {_STEPS} END,"
-        f" round(stddev_samp({value}), {DECIMALS}))"
-    )
+    count, estimate = f"count({value})", f"stddev_samp({value})"
+    divisor = f"CAST({count} AS DECIMAL(18, 0)) * ({count} - 1) * {(_UNITS // _STEPS // 2) ** 2}"
+    half_steps = f"floor(sqrt({_scatter(count, *_power_sums(value))} div ({divisor})))"
+    fits = f"{count} = count({_units(value)}) AND {estimate} < 1e5"
+    on_grid = f"CASE WHEN {fits} THEN ({half_steps} + 1) div 2 / {_STEPS} END"
+    return F.expr(f"coalesce({on_grid}, round({estimate}, {DECIMALS}))")
 
 
 def moments(
@@ -146,7 +143,7 @@ def is_outlier(value: str, sample: str, sigmas: float) -> Column:
 
 
 def _on_grid(value: str) -> str:
-    return f"abs({value}) < 1e9 AND rint({value} * {_UNITS}) / {_UNITS} = {value}"
+    return f"abs({value}) < {_LIMIT} AND rint({value} * {_UNITS}) / {_UNITS} = {value}"
 
 
 def _units(value: str) -> str:
@@ -168,13 +165,6 @@ def _scatter(count: str, total: str, squares: str) -> str:
     return f"try_subtract(try_multiply({count}, {squares}), try_multiply({total}, {total}))"
 
 
-def _nearest_step(numerator: str, denominator: str) -> str:
-    """Round a quotient of integers, counted in rounding steps, and return it as a price.
-
-    Floating-point division finds the step below; comparing integers tells whether to go up.
-    """
-    quotient = f"try_divide(double({numerator}), {denominator})"
-    below = f"floor(least(abs({quotient}), 1e15))"
-    middle = f"CAST(2 * {below} + 1 AS DECIMAL(16, 0)) * abs({denominator})"
-    steps = f"({below} + int(2 * abs({numerator}) >= {middle})) * if({quotient} < 0, -1, 1)"
-    return f"CASE WHEN abs({quotient}) < 1e15 THEN {steps} / {_STEPS} END"
+def _rounded_quotient(units: str, divisor: str) -> str:
+    """``units / divisor`` as a rounded price. Cutting off below a unit never crosses a tie."""
+    return f"round({units} div {divisor}, {DECIMALS - _GRID_DECIMALS}) / {_UNITS}"

@@ -22,8 +22,7 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_OWN_ZONE = r":\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 
 
 def decode_trades(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +74,12 @@ def encode(ticks: DataFrame, schema: Schema) -> DataFrame:
 def _read_field(name: str, kind: str, strict_text: bool) -> str:
     field = f"tick.`{name}`"
     if kind == "timestamp":
-        # The cast alone would also take a bare year, or a time of day as meaning today.
-        return (
-            f"try_cast(CASE WHEN {field} RLIKE r'{_ISO_TIME}$' THEN concat({field}, 'Z')"
-            f" WHEN {field} RLIKE r'{_ISO_TIME}{_ISO_ZONE}$' THEN {field} END AS TIMESTAMP)"
-        )
+        # With a zone, the cast takes only whole times; without a date, it would assume today's.
+        as_utc = f"try_cast(concat({field}, 'Z') AS TIMESTAMP)"
+        zoned = f"CASE WHEN {field} RLIKE r'{_OWN_ZONE}' THEN try_cast({field} AS TIMESTAMP) END"
+        return f"CASE WHEN instr({field}, '-') = 5 THEN coalesce({as_utc}, {zoned}) END"
     if kind == "double":
         return f"CASE WHEN abs({field}) < double('Infinity') THEN {field} END"
     if kind == "string" and strict_text:
-        return f"CASE WHEN startswith(to_json({field}), '\"') THEN string({field}) END"
+        return f"CASE WHEN schema_of_variant({field}) = 'STRING' THEN string({field}) END"
     return field
