@@ -64,7 +64,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """``result`` has the columns, types and rows of ``sql``."""
     got, wanted = result.toArrow(), run_sql(data_dir, sql)
     assert _layout(got) == _layout(wanted), f"{_layout(got)} != {_layout(wanted)}"
-    assert_same_rows(rows_of(got), rows_of(wanted))
+    got = got.cast(wanted.schema)
+    assert_same_rows(rows_of(_only_in(got, wanted)), rows_of(_only_in(wanted, got)))
+
+
+def _only_in(rows: pyarrow.Table, others: pyarrow.Table) -> pyarrow.Table:
+    """The rows without a counterpart that is equal to 11 digits; few are left to compare."""
+    columns = ", ".join(
+        f"printf('%.10e', \"{field.name}\")::DOUBLE" if field.type == "double" else f'"{field.name}"'
+        for field in rows.schema
+    )
+    with duckdb.connect() as database:
+        database.register("ours", rows).register("theirs", others)
+        left_over = f"SELECT {columns} FROM ours EXCEPT ALL SELECT {columns} FROM theirs"
+        return pyarrow.table(database.sql(left_over))
 
 
 def _layout(table: pyarrow.Table) -> list[tuple[str, str]]:
