@@ -29,6 +29,11 @@ def _queries_of(module: ModuleType) -> dict[str, Query]:
     }
 
 
+def summary(query: Query) -> str:
+    """What ``query`` does, in one line."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
 SUBJECTS = {
     "streaming": _queries_of(streaming),
     "models": _queries_of(models),

@@ -28,7 +28,9 @@ def micros(span: timedelta) -> int:
 
 def duration(span: timedelta) -> str:
     """``span`` as the text that Spark's windows, watermarks and triggers take."""
-    return f"{micros(span)} microseconds" if span.microseconds else f"{micros(span) // 10**6} seconds"
+    if span.microseconds:
+        return f"{micros(span)} microseconds"
+    return f"{span // timedelta(seconds=1)} seconds"
 
 
 def epoch_micros(moment: datetime) -> int:
@@ -38,7 +40,12 @@ def epoch_micros(moment: datetime) -> int:
 
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp literal."""
-    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+    return from_micros(epoch_micros(moment))
+
+
+def from_micros(since_epoch: int | None) -> Column:
+    """Microseconds since 1970 as a timestamp literal."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 DECIMALS = 4
@@ -24,6 +24,7 @@ _GRID_DECIMALS = 6
 _UNITS = 10**_GRID_DECIMALS
 _STEPS = 10**DECIMALS
 _LIMIT = "1e9"
+_HALF = 2**25
 
 
 def difference(left: str, right: str) -> Column:
@@ -102,24 +103,23 @@ def rounded_stddev(value: str) -> Column:
     return F.expr(f"coalesce({on_grid}, round({estimate}, {DECIMALS}))")
 
 
-def moments(
-    value: str,
-    over: Callable[[Column], Column] = lambda aggregate: aggregate,
-    sum_over: Callable[[Column], Column] = lambda aggregate: aggregate,
-) -> Column:
+def moments(value: str, frame: WindowSpec | None = None) -> Column:
     """Aggregate: a struct with ``count``, ``mean``, ``stddev`` and what ``is_outlier`` needs.
 
-    To use it in a window, ``over`` applies the frame to the floating-point aggregates and
-    ``sum_over`` to the integer sums, which may be taken as differences of running totals.
+    With ``frame`` it is a window function over that frame.
     """
-    total, squares = _power_sums(value)
+
+    def over(aggregate: str) -> Column:
+        return F.expr(aggregate) if frame is None else F.expr(aggregate).over(frame)
+
+    total, squares = map(F.expr, _power_sums(value)) if frame is None else _frame_sums(value, over)
     return F.struct(
-        sum_over(F.count(value)).alias("count"),
-        over(F.avg(value)).alias("mean"),
-        over(F.stddev_samp(value)).alias("stddev"),
-        sum_over(F.count(F.expr(_units(value)))).alias("on_grid"),
-        sum_over(F.expr(total)).alias("total"),
-        sum_over(F.expr(squares)).alias("squares"),
+        over(f"count({value})").alias("count"),
+        over(f"avg({value})").alias("mean"),
+        over(f"stddev_samp({value})").alias("stddev"),
+        over(f"count({_units(value)})").alias("on_grid"),
+        total.alias("total"),
+        squares.alias("squares"),
     )
 
 
@@ -160,6 +160,20 @@ def _power_sums(value: str) -> tuple[str, str]:
     return f"sum(CAST({_units(value)} AS DECIMAL(18, 0)))", f"try_sum({units} * {units})"
 
 
+def _frame_sums(value: str, over: Callable[[str], Column]) -> tuple[Column, Column]:
+    """``_power_sums`` for a sliding frame, which is summed anew for every row.
+
+    Decimals are too slow for that. Units are cut in halves, whose products fit 64-bit sums of up
+    to 8,192 rows; a sum that doesn't fit is null.
+    """
+    high, low = f"({_units(value)} div {_HALF})", f"({_units(value)} % {_HALF})"
+    total, highs, mixed, lows = (
+        over(f"try_sum({term})").cast("decimal(19, 0)")
+        for term in (_units(value), f"{high} * {high}", f"{high} * {low}", f"{low} * {low}")
+    )
+    return total, (highs * _HALF + mixed * 2) * _HALF + lows
+
+
 def _scatter(count: str, total: str, squares: str) -> str:
     """n (n - 1) times the sample variance in squared units; null beyond 38 digits."""
     return f"try_subtract(try_multiply({count}, {squares}), try_multiply({total}, {total}))"

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.slices import shuffle_width
 from tickloom.sources.folders import materialize
 
 # Ship the tile function with each job, so executors need not have this package installed.
@@ -36,9 +37,8 @@ def pairwise_correlations(
     bands as array arithmetic. The only row per pair is its result.
     """
     points = materialize(points.select("series", "step", "value"))
-    series, total = points.agg(F.approx_count_distinct("series"), F.count("*")).first()
-    bands = max(1, math.ceil(max(series / series_per_band, total / POINTS_PER_BAND)))
-    tasks = bands * (bands + 1) // 2
+    bands = band_count(points, series_per_band)
+    tasks = min(bands * (bands + 1) // 2, shuffle_width(points))
 
     def correlate(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tile(tile, key[0] == key[1], min_shared)
@@ -50,12 +50,18 @@ def pairwise_correlations(
             f"explode(sequence(0, {bands - 1})) AS other",
         )
         .selectExpr("*", "least(band, other) AS tile_row", "greatest(band, other) AS tile_column")
-        .repartition(min(tasks, points.sparkSession.sparkContext.defaultParallelism), "tile_row", "tile_column")
+        .repartition(tasks, "tile_row", "tile_column")
         .groupBy("tile_row", "tile_column")
         .applyInPandas(correlate, _PAIRS)
     )
 
 
+def band_count(points: DataFrame, series_per_band: int = SERIES_PER_BAND) -> int:
+    """Into how many bands the series must be hashed for each band to fit a task's memory."""
+    series, total = points.agg(F.approx_count_distinct("series"), F.count("*")).first()
+    return max(1, math.ceil(max(series / series_per_band, total / POINTS_PER_BAND)))
+
+
 def _correlate_tile(tile: pd.DataFrame, on_diagonal: bool, min_shared: int) -> pd.DataFrame:
     table = tile.pivot(index="series", columns="step", values="value").sort_index()
     names, values = table.index.to_numpy(), table.to_numpy()

@@ -4,30 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup
+from tickloom.operators.slices import shuffle_width
+
+_BUCKETS_PER_DRAW = 8
+
 
 def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """Up to ``size`` rows of each key, drawn with equal chance and without replacement.
+    """Up to ``size`` rows of each non-null key, with equal chance and without replacement.
 
-    Every row draws an exponential waiting time from a hash of its values, and the earliest are
-    kept, so neither row order nor partitioning changes the sample. For a row with many copies
-    only the earliest ``size`` times are generated, directly: while ``c`` copies are left, the
-    wait for the next one is exponential with rate ``c``. Each task passes on ``size`` rows a key.
+    ``weight`` is added: the number of rows that each drawn row stands for.
+
+    A key's rows are lined up by a hash of their values, and evenly spaced places are drawn from a
+    random start. Neither row order nor partitioning changes that line, and copies are drawn in
+    proportion to their number. The line is never sorted: rows are counted by the leading bits of
+    their hash, and only the buckets that hold a drawn place are shuffled.
     """
-    draw = f"xxhash64({', '.join(rows.columns)}, _copy, {int(seed)})"
-    wait = f"-ln((shiftrightunsigned({draw}, 12) + 0.5D) / {2**52}) / (_copies - _copy + 1)"
-    times = (
-        f"aggregate(sequence(1, int(least(_copies, {int(size)}))), array(0D),"
-        f" (times, _copy) -> concat(times, array(element_at(times, -1) + {wait})))"
+    bits = max(size * _BUCKETS_PER_DRAW, shuffle_width(rows)).bit_length()
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns))
+    hashed = hashed.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
+
+    by_key = Window.partitionBy(*keys)
+    drawn_buckets = (
+        hashed.groupBy(*keys, "_bucket")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_through", F.sum("_rows").over(by_key.orderBy("_bucket")))
+        .withColumn("_total", F.sum("_rows").over(by_key))
+        .withColumn("_start", F.pmod(F.xxhash64(F.lit(seed), *keys), "_total"))
+        .where(_draws(size) > 0)
+        .selectExpr(*keys, "_bucket", "_total", "_start", "_through - _rows AS _before")
     )
-    earliest = Window.partitionBy(*keys).orderBy("_time", *rows.columns)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_hash", *rows.columns)
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr(*rows.columns, f"explode(slice({times}, 2, {int(size)})) AS _time")
-        .withColumn("_place", F.row_number().over(earliest))
-        .where(F.col("_place") <= size)
-        .select(*rows.columns)
+        hashed.join(lookup(drawn_buckets).rows, [*keys, "_bucket"])
+        .groupBy(*hashed.columns, "_total", "_start", "_before")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_through", F.col("_before") + F.sum("_rows").over(in_bucket))
+        .withColumn("weight", F.greatest(F.col("_total") / size, F.lit(1.0)))
+        .select(*rows.columns, F.explode(F.array_repeat("weight", _draws(size))).alias("weight"))
     )
+
+
+def _draws(size: int) -> Column:
+    """How many drawn places lie among the ``_rows`` places that end with place ``_through``."""
+
+    def up_to(place: str) -> str:
+        return f"(({place}) * least(_total, {int(size)}) + _start) div _total"
+
+    return F.expr(f"int({up_to('_through')} - {up_to('_through - _rows')})")

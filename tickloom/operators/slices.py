@@ -40,8 +40,7 @@ class TimeSlices:
     @classmethod
     def of(cls, rows: DataFrame, time: str = "event_time") -> TimeSlices:
         """Slices that suit ``rows`` and the session's shuffle width. Scans ``rows`` once."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+        count = min(shuffle_width(rows) * _SLICES_PER_PARTITION, _MAX_SLICES)
         quantiles = Counter(time_quantiles(rows.select(time).sample(_SAMPLE_SHARE, 0), time, count))
         # Beyond 2**52 microseconds a double can't tell an instant from its neighbour.
         crowded = [cut for cut, repeats in quantiles.items() if repeats > 1 and abs(cut) < 2**52]
@@ -79,6 +78,11 @@ class TimeSlices:
         return sorted({float(cut) for cut in (*self.cuts, *self.crowded, *after_crowds)})
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def time_quantiles(rows: DataFrame, time: str, parts: int) -> list[int]:
     """Epoch microseconds that split ``rows`` into about equal ``parts``; none without rows."""
     shares = [part / parts for part in range(1, parts)]

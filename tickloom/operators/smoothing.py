@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -22,36 +22,57 @@ def ewma(rows: DataFrame, keys: Sequence[str], time: str, value: str, alpha: flo
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
-    keep = f"double({1 - alpha!r})"
+    keep = F.lit(1 - alpha)
     # Weights within a run span at most 100 orders of magnitude, far from underflow.
-    length = max(1, int(-100 / math.log10(1 - alpha)))
+    length = _steps_to_decay(alpha, 100)
+    run = [*keys, "_day", "_run"]
 
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    in_run = Window.partitionBy(*keys, "_day", "_run").orderBy(time)
-    weight = F.expr(f"pow({keep}, {length} - _step)")
-    local = (
+    def left_after(steps: str) -> Column:
+        return F.pow(keep, F.expr(steps))
+
+    steps = (
         rows.withColumn("_day", clock.utc_date(time))
-        .withColumn("_row", F.row_number().over(in_day) - 1)
-        .selectExpr("*", f"_row div {length} AS _run", f"_row % {length} + 1 AS _step")
-        .withColumn("_local", F.sum(weight * F.col(value) * alpha).over(in_run) / weight)
+        .where("_day IS NOT NULL")
+        .withColumn("_row", F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(time)))
+        .selectExpr("*", f"(_row - 1) div {length} AS _run", f"(_row - 1) % {length} + 1 AS _step")
     )
-    runs = local.groupBy(*keys, "_day", "_run").agg(
+    weighted_sum = F.sum(alpha * F.col(value) * left_after(f"{length} - _step"))
+    runs = steps.groupBy(*run).agg(
         F.max("_step").alias("steps"),
-        F.max_by("_local", "_step").alias("tail"),
         F.min_by(value, "_step").alias("head"),
+        (weighted_sum / left_after(f"{length} - max(_step)")).alias("tail"),
+    )
+    in_run = Window.partitionBy(*run).orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
+    own = weighted_sum.over(in_run) / left_after(f"{length} - _step")
+    carried = F.col("_level") * left_after("_step")
+    return (
+        steps.withColumn("_own", own)
+        .join(_start_levels(runs, keys, alpha), run)
+        .select(*rows.columns, (F.col("_own") + carried).alias("ewma"))
     )
-    next_level = f"element_at(levels, -1) * pow({keep}, run.steps) + run.tail"
-    start_levels = (
-        runs.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(_day, _run, steps, tail, head))) AS runs"))
-        .selectExpr(
-            "*",
-            "aggregate(runs, array(double(runs[0].head)),"
-            f" (levels, run) -> concat(levels, array({next_level}))) AS levels",
-        )
-        .selectExpr(*keys, "inline(arrays_zip(runs, levels))")
-        .selectExpr(*keys, "runs._day", "runs._run", "levels AS _level")
+
+
+def _start_levels(runs: DataFrame, keys: Sequence[str], alpha: float) -> DataFrame:
+    """``_level``: what is left, at each run's start, of the first value and the earlier runs."""
+    keep = F.lit(1 - alpha)
+    in_order = Window.partitionBy(*keys).orderBy("_day", "_run")
+    # A weight below the least double is exactly zero, so no run further back adds anything.
+    reach = _steps_to_decay(alpha, 330)
+    remembered = Window.partitionBy(*keys).orderBy("through").rangeBetween(-reach, 0)
+    tails = F.collect_list(F.struct("through", "tail")).over(remembered)
+    end_level = F.aggregate(
+        "tails",
+        F.col("first") * F.pow(keep, "through"),
+        lambda level, run: level + run["tail"] * F.pow(keep, F.col("through") - run["through"]),
     )
-    return local.join(start_levels, [*keys, "_day", "_run"]).selectExpr(
-        *rows.columns, f"_local + _level * pow({keep}, _step) AS ewma"
+    start_level = F.coalesce(F.lag(end_level).over(in_order), "first")
+    return (
+        runs.withColumn("through", F.sum("steps").over(in_order))
+        .withColumn("first", F.first("head").over(in_order))
+        .withColumn("tails", tails)
+        .select(*keys, "_day", "_run", start_level.alias("_level"))
     )
+
+
+def _steps_to_decay(alpha: float, orders_of_magnitude: int) -> int:
+    return max(1, int(-orders_of_magnitude / math.log10(1 - alpha)))

@@ -21,11 +21,12 @@ def merge_spans(
     """
     in_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     return (
         spans.withColumn("_apart", F.col("first_time") > clock.shift(reached, gap))
         .withColumn("_span", F.count_if("_apart").over(in_order))
         .groupBy(*keys, "_span")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *totals)
+        .agg(*ends, *totals)
         .drop("_span")
     )
 

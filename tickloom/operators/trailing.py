@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 
@@ -35,14 +34,7 @@ class Trailing:
 
     def preceding_moments(self, value: str) -> Column:
         """``exact.moments`` of ``value`` over the whole reach before the row, itself excluded."""
-        before_row = self.frame(Window.unboundedPreceding, -1)
-        before_reach = self.frame(Window.unboundedPreceding, -self.reach - 1)
-
-        def subtract_running(total: Column) -> Column:
-            return total.over(before_row) - F.coalesce(total.over(before_reach), F.lit(0))
-
-        sliding = self.frame(-self.reach, -1)
-        return exact.moments(value, lambda aggregate: aggregate.over(sliding), subtract_running)
+        return exact.moments(value, self.frame(-self.reach, -1))
 
     def add(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """``rows`` with ``columns``, which are expressions over this object's frames."""

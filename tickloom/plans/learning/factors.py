@@ -1,31 +1,13 @@
-"""The common factors of symbol returns, by principal component analysis."""
+"""The common factors of symbol returns. The input is ``bars.hourly_returns``."""
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tickloom.plans.market.comovement import MIN_RETURNS
-from tickloom.sources import schemas
-from tickloom.sources.folders import materialize
 
-# Ship the block function with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickloom.operators.pca import principal_components
+from tickloom.plans.market.comovement import MIN_RETURNS, return_points
 
 FACTORS = 3
-# The matrix of symbols by symbols is decomposed in one process; this bounds it at 512 MiB.
-MAX_SYMBOLS = 8192
-
-LOADING = {"factor": "int", "symbol": "string", "variance_share": "double", "loading": "double"}
-
-_HOURS_PER_BLOCK = 512
-# Variance below this share of the returns' total square is rounding noise, not a factor.
-_NOISE = 1e-12
 
 
 def return_factors(
@@ -33,55 +15,8 @@ def return_factors(
 ) -> DataFrame:
     """Each symbol's loading on the leading principal components of the hourly returns.
 
-    A missing return counts as zero, and columns are centred but not scaled. Executors reduce the
-    hours to their cross products, whose size doesn't depend on the length of the history. A
-    factor's sign is chosen to make its largest loading positive.
+    The first factor is usually the market as a whole, and the next ones sectors. An hour in which
+    a symbol has no return counts as one in which it didn't move.
     """
-    returns = materialize(returns.where("log_return IS NOT NULL"))
-    counts = returns.groupBy("symbol").count().where(F.col("count") >= min_returns)
-    symbols = [row.symbol for row in counts.orderBy("symbol").take(MAX_SYMBOLS + 1)]
-    if len(symbols) > MAX_SYMBOLS:
-        raise ValueError(f"factors can be extracted for at most {MAX_SYMBOLS} symbols")
-
-    rows = []
-    if symbols:
-        shares, vectors = _principal_components(_cross_products(returns, symbols), factors)
-        for factor, (share, vector) in enumerate(zip(shares, vectors), start=1):
-            rows += [(factor, symbol, share, loading) for symbol, loading in zip(symbols, vector)]
-    return schemas.report_frame(returns.sparkSession, LOADING, rows)
-
-
-def _cross_products(returns: DataFrame, symbols: list[str]) -> np.ndarray:
-    """X'X, where X has a row per hour, a column per symbol and a last column of ones."""
-    cells = (
-        returns.groupBy(F.expr(f"unix_seconds(hour) div {3600 * _HOURS_PER_BLOCK}"))
-        .applyInPandas(lambda block: _block_products(block, symbols), "cell int, product double")
-        .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
-    )
-    width = len(symbols) + 1
-    lower = np.zeros((width, width))
-    lower.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    return lower + np.tril(lower, -1).T
-
-
-def _block_products(block: pd.DataFrame, symbols: list[str]) -> pd.DataFrame:
-    wanted = block[block["symbol"].isin(symbols)]
-    table = wanted.pivot(index="hour", columns="symbol", values="log_return")
-    matrix = np.column_stack([table.reindex(columns=symbols).fillna(0.0), np.ones(len(table))])
-    lower = np.tril(matrix.T @ matrix)
-    cells = np.flatnonzero(lower)
-    return pd.DataFrame({"cell": cells, "product": lower.flat[cells]})
-
-
-def _principal_components(products: np.ndarray, factors: int) -> tuple[np.ndarray, np.ndarray]:
-    """The variance shares and unit vectors of the leading components that have any variance."""
-    squares, sums, hours = products[:-1, :-1], products[-1, :-1], products[-1, -1]
-    scatter = squares - np.outer(sums, sums) / hours
-    values, vectors = np.linalg.eigh(scatter)
-    leading = np.argsort(-values)[:factors]
-    leading = leading[values[leading] > _NOISE * squares.trace()]
-    vectors = vectors[:, leading].T
-    largest = vectors[np.arange(len(leading)), np.abs(vectors).argmax(axis=1)]
-    return values[leading] / scatter.trace(), vectors * np.sign(largest)[:, None]
+    components = principal_components(return_points(returns, min_returns), factors)
+    return components.toDF("factor", "symbol", "variance_share", "loading")

@@ -50,7 +50,7 @@ def score_oddness(features: DataFrame, threshold: float = OUTLIER_SCORE) -> Data
     standardized = _standardize(features)
     score = _distance(standardized)
     score = _distance(standardized.where(score <= threshold))
-    sizes = (F.struct(F.abs(f"z_{name}").alias("z"), F.lit(name).alias("name")) for name in FEATURES)
+    sizes = (F.struct(F.abs(f"z_{name}"), F.lit(name).alias("name")) for name in FEATURES)
     return standardized.select(
         *features.columns,
         score.alias("outlier_score"),

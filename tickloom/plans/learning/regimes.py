@@ -80,10 +80,12 @@ def daily_sequences(windows: DataFrame) -> DataFrame:
     )
     previous = F.last(F.expr("if(vwap > 0, struct(window_start, vwap), NULL)"), ignorenulls=True)
     minutes = "(unix_micros(window_start) - unix_micros(previous.window_start)) / 6e7"
+    move = F.expr(f"1e4 * abs(ln(vwap) - ln(previous.vwap)) / sqrt({minutes})")
     moves = (
-        windows.select("symbol", "window_start", "vwap", clock.utc_date("window_start").alias("day"))
+        windows.select("symbol", "window_start", "vwap")
+        .withColumn("day", clock.utc_date("window_start"))
         .withColumn("previous", previous.over(earlier))
-        .withColumn("move_bps", F.expr(f"1e4 * abs(ln(vwap) - ln(previous.vwap)) / sqrt({minutes})"))
+        .withColumn("move_bps", move)
         .drop("previous")
     )
     size = f"if(move_bps > 0, least(move_bps / typical, {_LARGEST_MOVE}D), move_bps)"

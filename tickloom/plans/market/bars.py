@@ -111,7 +111,7 @@ def realized_volatility(trades: DataFrame) -> DataFrame:
 
 
 def hourly_returns(trades: DataFrame) -> DataFrame:
-    """A row per symbol and traded ``hour``; ``log_return`` is null unless the hour before traded."""
+    """A row per symbol and traded ``hour``; ``log_return`` is null after an untraded hour."""
     by_hour = Window.partitionBy("symbol").orderBy("hour")
     follows_on = F.lag("hour").over(by_hour) == clock.shift("hour", -clock.HOUR)
     return (

@@ -14,14 +14,20 @@ MIN_MARKET_SYMBOLS = 3
 LINK_CORRELATION = 0.75
 
 
+def return_points(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """The returns of symbols that have enough of them, as ``series``, ``step`` and ``value``."""
+    return (
+        returns.where("log_return IS NOT NULL")
+        .withColumn("returns", F.count("*").over(Window.partitionBy("symbol")))
+        .where(F.col("returns") >= min_returns)
+        .selectExpr("symbol AS series", "unix_micros(hour) AS step", "log_return AS value")
+    )
+
+
 def correlations(returns: DataFrame, min_shared: int = MIN_RETURNS) -> DataFrame:
     """The correlation of every two symbols over the hours in which both have a return."""
-    points = returns.where("log_return IS NOT NULL").selectExpr(
-        "symbol AS series", "unix_micros(hour) AS step", "log_return AS value"
-    )
-    return pairwise_correlations(points, min_shared).toDF(
-        "symbol_a", "symbol_b", "shared_returns", "correlation"
-    )
+    pairs = pairwise_correlations(return_points(returns, min_shared), min_shared)
+    return pairs.toDF("symbol_a", "symbol_b", "shared_returns", "correlation")
 
 
 def correlation_groups(returns: DataFrame, threshold: float = LINK_CORRELATION) -> DataFrame:

@@ -42,6 +42,4 @@ def heavy_price_levels(trades: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFra
 def weighted_sample(trades: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Up to ``size`` random trades per symbol; ``weight`` is how many trades each stands for."""
     trades = trades.select("symbol", "event_time", "price", "trade_size")
-    weight = F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
-    weights = trades.groupBy("symbol").agg(weight)
-    return sample_per_key(trades, ["symbol"], size, seed).join(weights, "symbol")
+    return sample_per_key(trades, ["symbol"], size, seed)

@@ -99,7 +99,9 @@ RUNNING_VWAP = statement("""
 MAX_DRAWDOWN = statement(f"""
     SELECT symbol, 100 * (peak - price) / peak AS drawdown_pct, peak AS peak_price,
         price AS trough_price, event_time AS trough_time
-    FROM (SELECT *, max(price) OVER (PARTITION BY symbol ORDER BY event_time) peak FROM timed_trades)
+    FROM (
+        SELECT *, max(price) OVER (PARTITION BY symbol ORDER BY event_time) AS peak
+        FROM timed_trades)
     QUALIFY row_number() OVER (
         PARTITION BY symbol ORDER BY {units("price")} / {units("peak")}, event_time) = 1""")
 
@@ -160,7 +162,8 @@ ROLLING_AVERAGES = statement(f"""
         avg(vwap) OVER sixty AS avg_60m, count(*) OVER sixty AS windows_60m
     FROM ({_SERIES})
     WINDOW five AS (PARTITION BY symbol ORDER BY epoch_us(window_start) RANGE 299999999 PRECEDING),
-        sixty AS (PARTITION BY symbol ORDER BY epoch_us(window_start) RANGE 3599999999 PRECEDING)""")
+        sixty AS (PARTITION BY symbol ORDER BY epoch_us(window_start) RANGE 3599999999 PRECEDING)
+    """)
 
 EWMA_VWAP = statement(
     """
@@ -223,7 +226,8 @@ SIGMA_CLIPPED_STATS = statement(
 )
 
 HEAVY_PRICE_LEVELS = statement("""
-    SELECT symbol, price, count(*) AS estimated_trades, sum(count(*)) OVER ()::BIGINT AS total_trades
+    SELECT symbol, price, count(*) AS estimated_trades,
+        sum(count(*)) OVER ()::BIGINT AS total_trades
     FROM timed_trades GROUP BY 1, 2 QUALIFY estimated_trades * 5000 >= total_trades""")
 
 RETURN_CORRELATIONS = statement("FROM pairs", **_RETURNS)

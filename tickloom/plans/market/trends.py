@@ -18,8 +18,8 @@ EWMA_ALPHA = 0.1
 
 def looking_back(span: timedelta) -> Trailing:
     """Frames over a symbol's windows, in microseconds, computed a day or so at a time."""
-    block = max(clock.DAY, 8 * span)
-    return Trailing(["symbol"], "unix_micros(window_start)", clock.micros(span), clock.micros(block))
+    reach, block = clock.micros(span), clock.micros(max(clock.DAY, 8 * span))
+    return Trailing(["symbol"], "unix_micros(window_start)", reach, block)
 
 
 def rolling_averages(series: DataFrame, minutes: Sequence[int] = AVERAGE_MINUTES) -> DataFrame:

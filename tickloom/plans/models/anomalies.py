@@ -77,7 +77,8 @@ def anomaly_changes(
     flags = {}
     for refresh in ("old", "new"):
         vwap, mean, stddev = f"{refresh}_vwap", f"{refresh}_mean", f"{refresh}_stddev"
-        statistics += [exact.rounded_mean(vwap).alias(mean), exact.rounded_stddev(vwap).alias(stddev)]
+        statistics.append(exact.rounded_mean(vwap).alias(mean))
+        statistics.append(exact.rounded_stddev(vwap).alias(stddev))
         flags[f"in_{refresh}"] = exact.deviates(vwap, mean, stddev, sigmas)
     return (
         rows.join(lookup(rows.groupBy("symbol").agg(*statistics)).rows, "symbol")

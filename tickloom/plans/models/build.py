@@ -18,6 +18,8 @@ from tickloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ReadSource = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -66,7 +68,7 @@ class BuildFailed(RuntimeError):
         self.failed, self.skipped = dict(failed), skipped
 
 
-def build_all(read_source: Callable[[str], DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+def build_all(read_source: ReadSource, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build every model from the raw tables that ``read_source`` gives by name."""
     built: dict[str, DataFrame] = {}
     failed: dict[str, Exception] = {}
@@ -94,6 +96,17 @@ def rebuild_marts(snapshots: DataFrame, warehouse: Warehouse) -> None:
     ANOMALIES.build(staged, warehouse)
 
 
+def publish_warehouse(warehouse: Warehouse) -> None:
+    """Make the raw tables and all models available to SQL as they stand; nothing is rebuilt."""
+    for name in ("raw_trades", "raw_quotes", "raw_trade_metrics"):
+        staging.publish_view(name, warehouse.read_source(name))
+    for model in MODELS:
+        if model.table is None:
+            model.build(warehouse.spark.table(model.source))
+        else:
+            staging.publish_view(model.name, model.table(warehouse).read())
+
+
 def build_report(built: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model, with its layer, how it is kept and its number of rows."""
     counts = (

@@ -46,7 +46,9 @@ ANOMALY_EPISODES = statement(
     SELECT symbol, min(window_start) AS episode_start,
         max(window_start) + INTERVAL 60 SECOND AS episode_end,
         count(*) AS window_count, max(deviation) AS peak_deviation
-    FROM (SELECT *, sum(begins) OVER (PARTITION BY symbol ORDER BY window_start) episode FROM marked)
+    FROM (
+        SELECT *, sum(begins) OVER (PARTITION BY symbol ORDER BY window_start) AS episode
+        FROM marked)
     GROUP BY symbol, episode""",
     marked="""
     SELECT symbol, window_start, max(deviation) AS deviation,

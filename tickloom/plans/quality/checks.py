@@ -41,7 +41,7 @@ def accepted_values(column: str, values: Sequence | DataFrame) -> Check:
         accepted = F.col(column).isin(lookup(values.select(column).dropna()).rows)
     else:
         accepted = F.col(column).isin(list(values))
-    return Check(column, "accepted_values", F.isnotnull(column) & ~F.coalesce(accepted, F.lit(False)))
+    return Check(column, "accepted_values", F.isnotnull(column) & ~accepted.eqNullSafe(True))
 
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 
 def symbol_coverage(tracked: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each symbol's rows in both feeds, and whether it is covered, partial, missing or untracked."""
+    """Each symbol's rows in both feeds, and its status: covered, partial, missing or untracked."""
     sightings = (
         tracked.selectExpr("symbol", "'tracked' AS seen_in")
         .unionByName(trades.selectExpr("symbol", "'trades' AS seen_in"))
@@ -117,7 +117,8 @@ def watermark_loss(trades: DataFrame, delays: Sequence[int] = DELAYS_SECONDS) ->
         f" {missing(2, delay)} AS fully_lost)"
         for delay in map(int, delays)
     )
-    return behind.agg(F.array(*map(F.expr, outcomes)).alias("outcomes")).select(F.inline("outcomes"))
+    counted = behind.agg(F.array(*map(F.expr, outcomes)).alias("outcomes"))
+    return counted.select(F.inline("outcomes"))
 
 
 def daily_sketches(trades: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def freshness_history(
             F.count_if(clock.shift("loaded_at", max_age) >= F.col("check_time")).alias("recent"),
         )
     )
-    last_check = clock.shift("day", clock.DAY - every)
-    day_checks = F.sequence(F.unix_micros("day"), F.unix_micros(last_check), F.lit(clock.micros(every)))
+    last_check = F.unix_micros(clock.shift("day", clock.DAY - every))
+    day_checks = F.sequence(F.unix_micros("day"), last_check, F.lit(clock.micros(every)))
     schedule = (
         arrivals.select("day")
         .distinct()

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans.models.staging import stage_metrics, stage_trades
-from tickloom.plans.quality import checks, feeds, freshness, reconciliation, records, refresh
+from tickloom.plans.quality import (
+    checks,
+    feeds,
+    freshness,
+    probes,
+    reconciliation,
+    records,
+    refresh,
+)
 from tickloom.sources import raw
 from tickloom.sources.messages import decode_trades
 from tickloom.sources.warehouse import Warehouse
@@ -41,6 +49,21 @@ def raw_tick_checks(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return report
 
 
+def trade_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm that the raw trades can be read, and count them."""
+    return probes.count_trades(raw.trades(spark, data_dir))
+
+
+def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Check that any trade was loaded in the last ten minutes."""
+    return probes.check_freshness(raw.trades(spark, data_dir), as_of)
+
+
+def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every window snapshot has its symbol, start and VWAP."""
+    return probes.validate_metrics(raw.metric_snapshots(spark, data_dir))
+
+
 def monitored_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +75,7 @@ def monitored_refresh(
     read_source = partial(raw.read_table, spark, data_dir)
     report = refresh.monitored_refresh(read_source, Warehouse(spark, warehouse_dir), as_of)
     if strict:
-        checks.require(report, "status <> 'failed'")
+        refresh.require_healthy(report)
     return report
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources import schemas
 from tickloom.sources.folders import cached
-from tickloom.sources.messages import decode
+from tickloom.sources.messages import decode, was_not_sent_as_text
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -26,11 +26,12 @@ def judge_trades(messages: DataFrame) -> DataFrame:
     """Each message with its decoded trade and ``reason``: the first rule it breaks, or null."""
     reason = (
         _unreadable(schemas.TRADE)
+        .when(was_not_sent_as_text("symbol") | was_not_sent_as_text("exchange_code"), "bad_field")
         .when(F.expr("price <= 0"), "bad_price")
         .when(F.expr("trade_size <= 0"), "bad_size")
         .when(F.expr("msg_key IS DISTINCT FROM binary(symbol)"), "bad_key")
     )
-    trades = decode(messages, schemas.TRADE, keep=list(schemas.MESSAGE), strict_text=True)
+    trades = decode(messages, schemas.TRADE, keep=list(schemas.MESSAGE))
     return trades.withColumn("reason", reason)
 
 

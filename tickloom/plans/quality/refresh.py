@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.models.build import rebuild_marts
-from tickloom.plans.quality.checks import ChecksFailed
-from tickloom.plans.quality.freshness import is_recent
+from tickloom.plans.models.build import ReadSource, rebuild_marts
+from tickloom.plans.quality import probes
+from tickloom.plans.quality.checks import ChecksFailed, require
 from tickloom.sources import schemas
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -23,52 +24,34 @@ log = logging.getLogger(__name__)
 RUN_REPORT = {"step": "int", "task": "string", "observed": "bigint", "status": "string"}
 
 
-def is_incomplete_snapshot() -> Column:
-    """The null check on window metrics: a key column or the VWAP is missing."""
-    return F.expr("vwap IS NULL OR symbol IS NULL OR window_start IS NULL")
-
-
-def monitored_refresh(
-    read_source: Callable[[str], DataFrame], warehouse: Warehouse, as_of: datetime
-) -> DataFrame:
+def monitored_refresh(read_source: ReadSource, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Check the raw tables, then rebuild the marts; report each task and what it observed.
 
     A task fails on a bad observation or when Spark can't carry it out. All later tasks are then
     skipped, so the marts keep their contents. The report is returned either way.
     """
+    # A table is listed once, so the marts are built from the very rows that passed the check.
+    read = cache(read_source)
     tasks = {
-        "count_trades": (lambda: read_source("raw_trades").count(), lambda rows: True),
-        "check_freshness": (
-            lambda: read_source("raw_trades").where(is_recent(as_of)).count(),
-            lambda rows: rows > 0,
-        ),
-        "validate_metrics": (
-            lambda: read_source("raw_trade_metrics").where(is_incomplete_snapshot()).count(),
-            lambda rows: rows == 0,
-        ),
-        "rebuild_marts": (
-            lambda: rebuild_marts(read_source("raw_trade_metrics"), warehouse),
-            lambda nothing: True,
-        ),
+        "count_trades": lambda: probes.count_trades(read("raw_trades")),
+        "check_freshness": lambda: probes.check_freshness(read("raw_trades"), as_of),
+        "validate_metrics": lambda: probes.validate_metrics(read("raw_trade_metrics")),
+        "rebuild_marts": lambda: rebuild_marts(read("raw_trade_metrics"), warehouse),
     }
     report = []
     status = "passed"
-    for step, (task, (observe, is_healthy)) in enumerate(tasks.items(), start=1):
-        observed = None
-        if status != "passed":
-            status = "skipped"
-        else:
-            try:
-                observed = observe()
-                status = "passed" if is_healthy(observed) else "failed"
-            except (PySparkException, Py4JJavaError, schemas.MissingColumns):
-                log.exception("task %s could not run", task)
-                status = "failed"
-        log.info("task %s %s, observed %s", task, status, observed)
-        report.append((step, task, observed, status))
+    for step, (name, task) in enumerate(tasks.items(), start=1):
+        observed, status = _attempt(name, task) if status == "passed" else (None, "skipped")
+        log.info("task %s %s, observed %s", name, status, observed)
+        report.append((step, name, observed, status))
     return schemas.report_frame(warehouse.spark, RUN_REPORT, report)
 
 
+def require_healthy(report: DataFrame) -> None:
+    """Raise ``ChecksFailed`` if a task of a monitored refresh failed."""
+    require(report, "status <> 'failed'")
+
+
 def metrics_quarantine(warehouse: Warehouse) -> VersionedTable:
     """The snapshots that the last quarantined refresh set aside."""
     return warehouse.versioned_table("metrics_quarantine", schemas.RAW_TRADE_METRICS)
@@ -80,7 +63,7 @@ def quarantined_refresh(snapshots: DataFrame, warehouse: Warehouse) -> None:
     The marts are only touched once the rest passes the check, and the rest and the stored
     quarantine account for every input row.
     """
-    incomplete = is_incomplete_snapshot()
+    incomplete = probes.is_incomplete_snapshot()
     quarantine = metrics_quarantine(warehouse)
     quarantine.replace(snapshots.where(incomplete))
     remaining = snapshots.where(~incomplete)
@@ -94,3 +77,16 @@ def quarantined_refresh(snapshots: DataFrame, warehouse: Warehouse) -> None:
         )
     log.info("quarantined %d of %d snapshots", set_aside, total)
     rebuild_marts(remaining, warehouse)
+
+
+def _attempt(name: str, task: Callable[[], DataFrame | None]) -> tuple[int | None, str]:
+    """The observation and status of a task, which returns a probe's row or just does its work."""
+    try:
+        probe = task()
+        if probe is None:
+            return None, "passed"
+        outcome = probe.first()
+    except (PySparkException, Py4JJavaError, schemas.MissingColumns):
+        log.exception("task %s could not run", name)
+        return None, "failed"
+    return outcome.observed, "passed" if outcome.passed else "failed"

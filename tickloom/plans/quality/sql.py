@@ -53,18 +53,31 @@ RAW_TICK_CHECKS = statement(
     )
 )
 
+_TRADE_TOTAL = "SELECT 'count_trades' AS task, count(*) AS observed, true AS passed FROM all_trades"
+_FRESHNESS_CHECK = f"""
+    SELECT 'check_freshness' AS task, count(*) AS observed, count(*) > 0 AS passed
+    FROM all_trades WHERE {_RECENT}"""
+_NULL_CHECK = f"""
+    SELECT 'validate_metrics' AS task, count(*) AS observed, count(*) = 0 AS passed
+    FROM snapshots WHERE {_any_null("vwap, symbol, window_start")}"""
+
+TRADE_TOTAL = statement(_TRADE_TOTAL)
+
+FRESHNESS_CHECK = statement(_FRESHNESS_CHECK)
+
+NULL_CHECK = statement(_NULL_CHECK)
+
 MONITORED_REFRESH = statement(
     """
     SELECT step, task, if(blocked, NULL, observed) AS observed,
-        CASE WHEN blocked THEN 'skipped' WHEN ok THEN 'passed' ELSE 'failed' END AS status
+        CASE WHEN blocked THEN 'skipped' WHEN passed THEN 'passed' ELSE 'failed' END AS status
     FROM (
-        SELECT *, EXISTS (FROM tasks e WHERE e.step < t.step AND NOT e.ok) AS blocked
+        SELECT *, EXISTS (FROM tasks e WHERE e.step < t.step AND NOT e.passed) AS blocked
         FROM tasks t)""",
     tasks=f"""
-    SELECT 1 AS step, 'count_trades' AS task, count(*) AS observed, true AS ok FROM all_trades
-    UNION ALL SELECT 2, 'check_freshness', count(*), count(*) > 0 FROM all_trades WHERE {_RECENT}
-    UNION ALL SELECT 3, 'validate_metrics', count(*), count(*) = 0
-        FROM snapshots WHERE {_any_null("vwap, symbol, window_start")}
+    SELECT 1 AS step, * FROM ({_TRADE_TOTAL})
+    UNION ALL SELECT 2, * FROM ({_FRESHNESS_CHECK})
+    UNION ALL SELECT 3, * FROM ({_NULL_CHECK})
     UNION ALL SELECT 4, 'rebuild_marts', NULL, true""",
 )
 
@@ -75,6 +88,8 @@ QUARANTINED_REFRESH = statement(
 TRADE_MESSAGE_CHECKS = statement(f"""
     SELECT partition_id, msg_offset,
         CASE WHEN is_broken THEN 'broken' WHEN {_any_null(TRADE_COLUMNS)} THEN 'bad_field'
+            WHEN json_type(tick, '$.symbol') <> 'VARCHAR' THEN 'bad_field'
+            WHEN json_type(tick, '$.exchange') <> 'VARCHAR' THEN 'bad_field'
             WHEN price <= 0 THEN 'bad_price' WHEN trade_size <= 0 THEN 'bad_size'
             WHEN msg_key IS DISTINCT FROM encode(symbol) THEN 'bad_key' END AS reason
     FROM sent_trades WHERE reason IS NOT NULL""")

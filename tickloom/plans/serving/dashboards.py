@@ -54,7 +54,7 @@ def volume_rollup(trades: DataFrame) -> DataFrame:
 
 def top_movers(trades: DataFrame, places: int = MOVERS_PER_HOUR) -> DataFrame:
     """The symbols that rose and fell most from the first to the last trade of each hour."""
-    biggest_first = Window.partitionBy("hour", "direction").orderBy(F.abs("change").desc(), "symbol")
+    biggest_first = Window.partitionBy("hour", "direction").orderBy(-F.abs("change"), "symbol")
     return (
         price_bars(trades, clock.HOUR)
         .withColumn("change", exact.relative_change("close_price", "open_price"))

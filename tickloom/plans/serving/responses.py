@@ -21,7 +21,12 @@ def json_text(value: Column | str, fractions: bool = False) -> Column:
 
 def record(rows: DataFrame) -> Column:
     """All columns of ``rows`` as one struct with lower-case field names."""
-    return F.struct(*(F.col(name).alias(name.lower()) for name in rows.columns))
+    return F.struct(*(F.col(f"`{name}`").alias(name.lower()) for name in rows.columns))
+
+
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Any result as one JSON object per row, in the column ``body``."""
+    return rows.select(json_text(record(rows), fractions=True).alias("body"))
 
 
 def performance_responses(

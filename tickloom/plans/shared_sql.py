@@ -147,9 +147,11 @@ def _in_utc(table: str, *times: str) -> str:
 def _decoded(table: str, **fields: str) -> str:
     columns = ", ".join(f"{value} AS {name}" for name, value in fields.items())
     return f"""
-    SELECT msg_key, partition_id, msg_offset, broker_time, tick IS NULL AS is_broken, {columns}
+    SELECT msg_key, partition_id, msg_offset, broker_time, tick, tick IS NULL AS is_broken,
+        {columns}
     FROM (
-        SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{{]') THEN text END tick
+        SELECT *,
+            CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{{]') THEN text END tick
         FROM (SELECT *, try(decode(msg_value)) AS text FROM ({_in_utc(table, "broker_time")})))"""
 
 

@@ -48,10 +48,10 @@ def trades_merge_new(
 ) -> DataFrame:
     """Reload the trade topic into the raw table, and return the trades that it lacked.
 
-    A warehouse that has no raw trades yet starts with a copy of the data folder's.
+    A warehouse into which nothing was loaded yet starts with a copy of the data folder's trades.
     """
     table = Warehouse(spark, warehouse_dir).raw_trades
-    if not table.exists():
+    if table.read(loads=F.col("load_id") != "initial").isEmpty():
         table.append(raw.trades(spark, data_dir), "initial")
     load_id = f"reload-{uuid.uuid4().hex}"
     decoded = messages.decode_trades(raw.trade_messages(spark, data_dir))

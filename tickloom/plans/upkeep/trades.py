@@ -22,15 +22,21 @@ _IDENTITY = list(schemas.TRADE)
 def insert_new(trades: DataFrame, table: AppendTable, load_id: str) -> None:
     """Append, as the load ``load_id``, each distinct trade that no other load has stored.
 
-    Only the days that ``trades`` fall on are read. Stored rows are first narrowed to those that
-    match, so a small load never shuffles the table.
+    Only the days that ``trades`` fall on are read. Stored rows are narrowed to the span in which
+    ``trades`` were sent and then to those that match, so a small load never shuffles the table.
     """
     with cached(trades.select(*_IDENTITY).distinct()) as offered:
-        days = offered.agg(F.collect_set(F.struct(clock.utc_date("event_time")))).first()[0]
+        days, first_sent, last_sent = offered.agg(
+            F.collect_set(F.struct(clock.utc_date("event_time"))),
+            F.unix_micros(F.min("ingested_at")),
+            F.unix_micros(F.max("ingested_at")),
+        ).first()
         if not days:
             return
+        span = clock.from_micros(first_sent), clock.from_micros(last_sent)
         stored = table.read([day for (day,) in days], loads=F.col("load_id") != load_id)
-        known = with_keys(stored, offered, _IDENTITY).select(*_IDENTITY).distinct()
+        candidates = stored.where(F.col("ingested_at").between(*span) | F.isnull("ingested_at"))
+        known = with_keys(candidates, offered, _IDENTITY).select(*_IDENTITY).distinct()
         new = without_keys(offered, known, _IDENTITY)
         table.append(new.withColumn("loaded_at", F.current_timestamp()), load_id)
 
@@ -39,7 +45,7 @@ def write_archive(trades: DataFrame, folder: Folder, days: Collection[date] | No
     """Write each distinct trade once, with its number of ``copies``, in a folder per day.
 
     Only the days that are written get replaced: those in ``days``, or else all in ``trades``.
-    Files are sorted by symbol and time, so that readers can skip most of them.
+    A file holds few hours and is sorted by symbol and time, so that readers can skip most rows.
     """
     dated = trades.withColumn("trade_date", clock.utc_date("event_time"))
     if days is not None:
@@ -47,7 +53,9 @@ def write_archive(trades: DataFrame, folder: Folder, days: Collection[date] | No
     (
         dated.groupBy("trade_date", *_IDENTITY)
         .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
-        .hint("rebalance", "trade_date")
+        .withColumn("hour", clock.floor_time("event_time", clock.HOUR))
+        .hint("rebalance", "hour")
+        .drop("hour")
         .sortWithinPartitions("trade_date", "symbol", "event_time")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(folder.path, mode="overwrite", partitionBy="trade_date")

@@ -58,7 +58,7 @@ def refresh_hours(
     applied = table.last_label()
     increment = staged
     if applied:
-        increment = staged.where(F.col("processed_at") > F.timestamp_micros(F.lit(int(applied))))
+        increment = staged.where(F.col("processed_at") > clock.from_micros(int(applied)))
     newest, first_hour = increment.selectExpr(
         "unix_micros(max(processed_at))", "unix_micros(min(hour))"
     ).first()
@@ -69,6 +69,6 @@ def refresh_hours(
     elif newest is not None:
         touched = lookup(increment.select("symbol", "hour").distinct()).rows
         # The bound on window_start reaches the scan, which then skips the older files.
-        recent = staged.where(F.col("window_start") >= F.timestamp_micros(F.lit(first_hour)))
+        recent = staged.where(F.col("window_start") >= clock.from_micros(first_hour))
         mart = performance_mart(recent.join(touched, ["symbol", "hour"], "left_semi"))
         table.upsert(mart.withColumn("refreshed", F.lit(True)), str(newest))

@@ -18,10 +18,28 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Without Hadoop's native library, its default route to local files starts a process for nearly
+# every file operation. These settings avoid most of them, which halves the cost of a micro-batch.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session with the recommended settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName("tickloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tickloom").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether the master URL names a session that runs in a single process."""
+    return master.split("[")[0] == "local"

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -57,7 +59,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickloom-"))
     return Folder(spark, context.getCheckpointDir())

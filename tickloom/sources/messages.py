@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources import schemas
@@ -23,6 +23,7 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _OWN_ZONE = r":\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
+_OTHER_JSON_VALUE = r"^([-\d{\[]|true$|false$)"
 
 
 def decode_trades(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,18 +36,14 @@ def decode_quotes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode(messages, schemas.QUOTE, keep).drop("is_broken")
 
 
-def decode(
-    messages: DataFrame, schema: Schema, keep: Sequence[str] = (), strict_text: bool = False
-) -> DataFrame:
+def decode(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Decode ``msg_value`` into the columns of ``schema``, for a batch or a stream.
 
     No message is lost and none raises. A missing, wrong-typed or unreadable field is null and
-    leaves the others intact. A payload that isn't exactly one JSON object in UTF-8 is null
-    throughout and has ``is_broken`` set. A number where text belongs is read as its text, or as
-    null with ``strict_text``.
+    leaves the others intact, except that any value is taken where text belongs. A payload that
+    isn't exactly one JSON object in UTF-8 is null throughout and has ``is_broken`` set.
     """
-    wire_types = {"timestamp": "string", "string": "variant" if strict_text else "string"}
-    wire = {WIRE_NAMES.get(name, name): wire_types.get(kind, kind) for name, kind in schema.items()}
+    wire = {_wire_name(name): kind.replace("timestamp", "string") for name, kind in schema.items()}
     # On its own the parser ignores whatever follows the first object, and gives a broken payload
     # the same nulls as an empty object. Inside an envelope, `tick` is null for all bad payloads.
     envelope = F.expr("""concat('{"tick":', try_validate_utf8(string(msg_value)), ',"end":1}')""")
@@ -55,23 +52,34 @@ def decode(
     ticks = messages.select(*keep, F.inline(F.array(parsed))).selectExpr(
         *keep, "CASE WHEN `end` = 1 THEN tick END AS tick"
     )
-    fields = (
-        f"{_read_field(WIRE_NAMES.get(name, name), kind, strict_text)} AS {name}"
-        for name, kind in schema.items()
-    )
+    fields = (f"{_read_field(_wire_name(name), kind)} AS {name}" for name, kind in schema.items())
     return ticks.selectExpr(*keep, *fields, "tick IS NULL AS is_broken")
 
 
+def was_not_sent_as_text(column: str) -> Column:
+    """Whether the decoded text ``column`` stood in ``msg_value`` as another kind of JSON value.
+
+    The payload is parsed again only for the rare text that looks like such a value.
+    """
+    value = f"try_variant_get(try_parse_json(string(msg_value)), '$.{_wire_name(column)}')"
+    is_other = F.expr(f"schema_of_variant({value}) <> 'STRING'")
+    return F.when(F.col(column).rlike(_OTHER_JSON_VALUE), is_other).otherwise(False)
+
+
 def encode(ticks: DataFrame, schema: Schema) -> DataFrame:
     """``msg_key`` and ``msg_value`` bytes for every tick that has a symbol to be keyed by."""
-    record = F.struct(*(F.col(name).alias(WIRE_NAMES.get(name, name)) for name in schema))
+    record = F.struct(*(F.col(name).alias(_wire_name(name)) for name in schema))
     return ticks.where("symbol IS NOT NULL").select(
         F.col("symbol").cast("binary").alias("msg_key"),
         F.to_json(record, _WRITE_OPTIONS).cast("binary").alias("msg_value"),
     )
 
 
-def _read_field(name: str, kind: str, strict_text: bool) -> str:
+def _wire_name(column: str) -> str:
+    return WIRE_NAMES.get(column, column)
+
+
+def _read_field(name: str, kind: str) -> str:
     field = f"tick.`{name}`"
     if kind == "timestamp":
         # With a zone, the cast takes only whole times; without a date, it would assume today's.
@@ -80,6 +88,4 @@ def _read_field(name: str, kind: str, strict_text: bool) -> str:
         return f"CASE WHEN instr({field}, '-') = 5 THEN coalesce({as_utc}, {zoned}) END"
     if kind == "double":
         return f"CASE WHEN abs({field}) < double('Infinity') THEN {field} END"
-    if kind == "string" and strict_text:
-        return f"CASE WHEN schema_of_variant({field}) = 'STRING' THEN string({field}) END"
     return field

@@ -100,4 +100,5 @@ def report_frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence] =
     """A few rows held in Python, or none, as a DataFrame that needs no Python worker to read."""
     layout = StructType.fromDDL(ddl(schema))
     records = [dict(zip(schema, row)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout)

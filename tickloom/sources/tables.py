@@ -48,10 +48,6 @@ class AppendTable:
             .parquet(self.folder.path, mode="overwrite", partitionBy=list(partitions))
         )
 
-    def exists(self) -> bool:
-        """Whether any load has finished."""
-        return (self.folder / "_SUCCESS").exists()
-
     def read(
         self, days: Collection[date | None] | None = None, loads: Column | None = None
     ) -> DataFrame:

@@ -64,7 +64,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **specific, **self.options}
 
     def _messages(self, records: DataFrame) -> DataFrame:
-        return schemas.conform(records.withColumnsRenamed(KAFKA_COLUMNS), schemas.MESSAGE, self.name)
+        renamed = records.withColumnsRenamed(KAFKA_COLUMNS)
+        return schemas.conform(renamed, schemas.MESSAGE, self.name)
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ class FolderTopic:
         spark = messages.sparkSession
         first_free = 0
         if Folder(spark, self.path).exists():
-            first_free = self.read(spark).selectExpr("coalesce(max(partition_id) + 1, 0)").first()[0]
+            first_free = self.read(spark).agg(F.max("partition_id") + 1).first()[0] or 0
         messages.select(
             "msg_key",
             "msg_value",

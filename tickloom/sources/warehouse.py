@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import raw, schemas
 from tickloom.sources.folders import Folder, scratch_folder
@@ -36,6 +36,20 @@ class Warehouse:
         )
         self.anomaly_mart = self.versioned_table("mart_anomalies", schemas.ANOMALY_MART)
 
+    def read_source(self, name: str) -> DataFrame:
+        """A raw table as the streams have filled it, under the name that a data folder uses.
+
+        The metrics are the current ones if a stream keeps those, and otherwise the log.
+        """
+        if name == "raw_trade_metrics" and self.current_metrics.exists():
+            return self.current_metrics.read()
+        tables = {
+            "raw_trades": self.raw_trades,
+            "raw_quotes": self.raw_quotes,
+            "raw_trade_metrics": self.metrics_log,
+        }
+        return tables[name].read()
+
     def append_table(
         self, name: str, schema: Schema, time_column: str = "event_time"
     ) -> AppendTable:

@@ -68,7 +68,8 @@ def start_current_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace)
     def write(changed: DataFrame, load_id: str) -> None:
         runner.upsert_changes(_stamped(changed), warehouse.current_metrics)
 
-    return runner.start("current_metrics", _metrics(messages, pace), "update", write, warehouse, pace)
+    windows = _metrics(messages, pace)
+    return runner.start("current_metrics", windows, "update", write, warehouse, pace)
 
 
 def start_metrics_log(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
@@ -101,7 +102,8 @@ def start_minute_bars(messages: DataFrame, warehouse: Warehouse, pace: Pace) ->
         .withColumn("bar_start", F.col("window.start"))
         .select(*MINUTE_BAR)
     )
-    return runner.start("minute_bars", bars, "append", minute_bars(warehouse).append, warehouse, pace)
+    write = minute_bars(warehouse).append
+    return runner.start("minute_bars", bars, "append", write, warehouse, pace)
 
 
 def start_latest_trades(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:

@@ -107,7 +107,7 @@ def flag_spikes(trades: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     past = Trailing(["symbol"], "place", SPIKE_LOOKBACK, _TRADES_PER_BLOCK)
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("place"))
     with cached(trades):
-        if trades.isEmpty():
+        if not trades.count():
             return
         sequence = _in_arrival_order(trades).unionByName(recent.read(), allowMissingColumns=True)
         with cached(sequence):

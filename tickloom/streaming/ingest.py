@@ -1,7 +1,8 @@
-"""The main streaming job, and the whole path from messages to marts."""
+"""Running streams side by side, and the whole path from messages to marts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,27 +10,51 @@ from pyspark.sql import functions as F
 
 from tickloom.plans.models.build import build_all
 from tickloom.plans.models.performance import window_hour
-from tickloom.sources.topics import Topic
+from tickloom.sources.topics import Feeds
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, landing, runner
+from tickloom.streaming import aggregates, alerts, landing, matching, runner, sessions
 from tickloom.streaming.runner import Pace
 
+# Each stream by name: the function that starts it, and the topics that it reads.
+STREAMS = {
+    "raw_trades": (landing.start_raw_trades, ["trades"]),
+    "raw_quotes": (landing.start_raw_quotes, ["quotes"]),
+    "distinct_trades": (landing.start_distinct_trades, ["trades"]),
+    "current_metrics": (aggregates.start_current_metrics, ["trades"]),
+    "metrics_log": (aggregates.start_metrics_log, ["trades"]),
+    "quote_metrics": (aggregates.start_quote_metrics, ["quotes"]),
+    "minute_bars": (aggregates.start_minute_bars, ["trades"]),
+    "latest_trades": (aggregates.start_latest_trades, ["trades"]),
+    "window_alerts": (alerts.start_window_alerts, ["trades"]),
+    "price_spikes": (alerts.start_price_spikes, ["trades"]),
+    "activity_sessions": (sessions.start_sessions, ["trades"]),
+    "matching": (matching.start_matching, ["trades", "quotes"]),
+}
+MAIN_STREAMS = ("raw_trades", "current_metrics")
 
-def run_trades_and_metrics(topic: Topic, warehouse: Warehouse, pace: Pace = runner.LIVE) -> None:
-    """Store the raw trades and keep the window metrics current, until either output ends."""
-    messages = topic.stream(warehouse.spark)
-    runner.run(
-        pace,
-        partial(landing.start_raw_trades, messages, warehouse, pace),
-        partial(aggregates.start_current_metrics, messages, warehouse, pace),
-    )
+
+def run_streams(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    pace: Pace = runner.LIVE,
+    names: Sequence[str] = MAIN_STREAMS,
+) -> None:
+    """Run the named streams together; the failure of one ends them all.
+
+    By default this is the main job, live: store the raw trades and keep the metrics current.
+    """
+    starts = []
+    for name in names:
+        start, topics = STREAMS[name]
+        messages = [getattr(feeds, topic).stream(warehouse.spark) for topic in topics]
+        starts.append(partial(start, *messages, warehouse, pace))
+    runner.run(pace, *starts)
 
 
-def run_messages_to_marts(topic: Topic, warehouse: Warehouse) -> None:
+def run_messages_to_marts(feeds: Feeds, warehouse: Warehouse) -> None:
     """Ingest all waiting trade messages, then build the views and marts on what is stored."""
-    run_trades_and_metrics(topic, warehouse, runner.BACKLOG)
-    sources = {"raw_trades": warehouse.raw_trades, "raw_trade_metrics": warehouse.current_metrics}
-    build_all(lambda name: sources[name].read(), warehouse)
+    run_streams(feeds, warehouse, runner.BACKLOG)
+    build_all(warehouse.read_source, warehouse)
 
 
 def hourly_summary(warehouse: Warehouse) -> DataFrame:

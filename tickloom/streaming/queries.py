@@ -6,15 +6,14 @@ Running one again on the same ``warehouse_dir`` resumes it from its checkpoint.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import raw, topics
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, alerts, ingest, landing, matching, runner, sessions
-from tickloom.streaming.replay import DELIVERIES, Job, replay
-from tickloom.streaming.runner import BACKLOG, CATCH_UP, Pace
+from tickloom.streaming import aggregates, alerts, ingest, landing, matching, sessions
+from tickloom.streaming.replay import DELIVERIES, replay
+from tickloom.streaming.runner import BACKLOG, CATCH_UP
 
 RESTART_AT = datetime(2026, 1, 16, 18, 0, 15, tzinfo=timezone.utc)
 
@@ -24,7 +23,7 @@ def stream_trades_and_metrics(
 ) -> DataFrame:
     """Store the raw trades and keep the sliding-window VWAP metrics current."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_trades_and_metrics(topics.in_folder(data_dir).trades, warehouse, BACKLOG)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG)
     return warehouse.current_metrics.read().drop("processed_at")
 
 
@@ -33,7 +32,7 @@ def messages_to_marts(
 ) -> DataFrame:
     """Go from trade messages through raw tables and staging to both marts; report each hour."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_messages_to_marts(topics.in_folder(data_dir).trades, warehouse)
+    ingest.run_messages_to_marts(topics.in_folder(data_dir), warehouse)
     return ingest.hourly_summary(warehouse)
 
 
@@ -54,7 +53,7 @@ def stream_raw_quotes(
 ) -> DataFrame:
     """Land every quote message in the raw quotes table exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _drain(landing.start_raw_quotes, topics.in_folder(data_dir).quotes, warehouse)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["raw_quotes"])
     return warehouse.raw_quotes.read().drop("loaded_at")
 
 
@@ -63,7 +62,7 @@ def stream_dedup_trades(
 ) -> DataFrame:
     """Store each trade once, however often it is sent."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _drain(landing.start_distinct_trades, topics.in_folder(data_dir).trades, warehouse)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["distinct_trades"])
     return landing.distinct_trades(warehouse).read().drop("loaded_at")
 
 
@@ -99,7 +98,7 @@ def stream_quote_metrics(
 ) -> DataFrame:
     """Keep sliding-window spread and mid-price metrics current from the quote stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _drain(aggregates.start_quote_metrics, topics.in_folder(data_dir).quotes, warehouse)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["quote_metrics"])
     return aggregates.quote_metrics(warehouse).read()
 
 
@@ -108,7 +107,7 @@ def stream_minute_bars(
 ) -> DataFrame:
     """Emit each one-minute price bar once, when it can no longer change."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _drain(aggregates.start_minute_bars, topics.in_folder(data_dir).trades, warehouse, CATCH_UP)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["minute_bars"])
     return aggregates.minute_bars(warehouse).read()
 
 
@@ -132,7 +131,7 @@ def stream_anomaly_alerts(
     warehouse = Warehouse(spark, warehouse_dir)
     if not alerts.alert_baselines(warehouse).exists():
         alerts.store_baselines(raw.metric_snapshots(spark, data_dir), warehouse)
-    _drain(alerts.start_window_alerts, topics.in_folder(data_dir).trades, warehouse)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["window_alerts"])
     return alerts.window_alerts(warehouse).read()
 
 
@@ -153,7 +152,7 @@ def stream_activity_sessions(
 ) -> DataFrame:
     """Track each symbol's spells of trading, split by silences of over ten minutes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _drain(sessions.start_sessions, topics.in_folder(data_dir).trades, warehouse)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["activity_sessions"])
     return sessions.activity_sessions(warehouse).read()
 
 
@@ -162,10 +161,5 @@ def stream_trade_quote_match(
 ) -> DataFrame:
     """Give each streamed trade the streamed quote that was in force when it happened."""
     warehouse = Warehouse(spark, warehouse_dir)
-    trades, quotes = (topic.stream(spark) for topic in topics.in_folder(data_dir))
-    runner.run(CATCH_UP, partial(matching.start_matching, trades, quotes, warehouse, CATCH_UP))
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["matching"])
     return matching.matched_trades(warehouse).read()
-
-
-def _drain(job: Job, topic: topics.Topic, warehouse: Warehouse, pace: Pace = BACKLOG) -> None:
-    runner.run(pace, partial(job, topic.stream(warehouse.spark), warehouse, pace))

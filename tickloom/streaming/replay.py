@@ -18,6 +18,9 @@ from tickloom.streaming.runner import Pace
 
 DELIVERIES = 3
 
+# Decoding costs far more than reading, so small row groups let many tasks share a file.
+_LAYOUT_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.block.size": str(4 * 2**20)}
+
 Job = Callable[[DataFrame, Warehouse, Pace], StreamingQuery]
 
 
@@ -41,8 +44,8 @@ def replay(
     waiting, inbox = folder / "waiting", folder / "inbox"
     if not inbox.exists():
         number = sum(((F.unix_micros("broker_time") >= cut).cast("int") for cut in cuts), F.lit(0))
-        writer = messages.withColumn("delivery", number).write.partitionBy("delivery")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(waiting.path, mode="overwrite")
+        writer = messages.withColumn("delivery", number).write.options(**_LAYOUT_OPTIONS)
+        writer.parquet(waiting.path, mode="overwrite", partitionBy="delivery")
         inbox.create()
 
     stream = FolderTopic("replay", inbox.path).stream(warehouse.spark)

@@ -35,7 +35,8 @@ STREAM_METRICS_LATE_RESTART = statement(
     f"""
     SELECT window_start, window_end, symbol, vwap, total_volume, trade_count
     FROM ({shared.window_metrics("counted")})""",
-    delivered="SELECT *, broker_time < TIMESTAMP '2026-01-16 18:00:15' AS is_first FROM sent_trades",
+    delivered="""
+    SELECT *, broker_time < TIMESTAMP '2026-01-16 18:00:15' AS is_first FROM sent_trades""",
     counted=f"""
     FROM {shared.in_windows("delivered")}
     WHERE is_first OR coalesce(
@@ -65,16 +66,22 @@ STREAM_ANOMALY_ALERTS = statement(
     streamed=shared.window_metrics(shared.in_windows("timed_sent_trades")),
 )
 
-STREAM_PRICE_SPIKES = statement(f"""
-    SELECT partition_id, msg_offset, symbol, event_time, price, total / n / 1e6 AS mean_price,
-        sqrt((n * squares - total * total) / (n * (n - 1))) / 1e6 AS stddev_price
-    FROM (
-        SELECT *, count(*) OVER w AS n, sum(u) OVER w AS total, sum(u * u) OVER w AS squares
-        FROM (SELECT *, {units("price")} AS u FROM timed_sent_trades)
-        WINDOW w AS (
-            PARTITION BY symbol ORDER BY broker_time, partition_id, msg_offset
-            ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
-    WHERE n = 20 AND {shared.is_outlier("price", 2)}""")
+# Where a price is too large for its square to fit 128 bits, floating point decides.
+STREAM_PRICE_SPIKES = statement(
+    f"""
+    SELECT partition_id, msg_offset, symbol, event_time, price, mean_price, stddev_price
+    FROM lookbacks
+    WHERE n = 20 AND coalesce(
+        try({shared.is_outlier("price", 2)}), abs(price - mean_price) > 2 * stddev_price)""",
+    lookbacks=f"""
+    SELECT *, count(*) OVER w AS n, sum(u) OVER w AS total,
+        if(count(square) OVER w = n, sum(square) OVER w, NULL) AS squares,
+        total / n / 1e6 AS mean_price, stddev_samp(u) OVER w / 1e6 AS stddev_price
+    FROM (SELECT *, {units("price")} AS u, try(u * u) AS square FROM timed_sent_trades)
+    WINDOW w AS (
+        PARTITION BY symbol ORDER BY broker_time, partition_id, msg_offset
+        ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)""",
+)
 
 STREAM_ACTIVITY_SESSIONS = statement(
     """
