@@ -71,8 +71,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def _only_in(rows: pyarrow.Table, others: pyarrow.Table) -> pyarrow.Table:
     """The rows without a counterpart that is equal to 11 digits; few are left to compare."""
     columns = ", ".join(
-        f"printf('%.10e', \"{field.name}\")::DOUBLE" if field.type == "double" else f'"{field.name}"'
-        for field in rows.schema
+        f"printf('%.10e', #{place})::DOUBLE" if field.type == "double" else f"#{place}"
+        for place, field in enumerate(rows.schema, start=1)
     )
     with duckdb.connect() as database:
         database.register("ours", rows).register("theirs", others)
