@@ -5,31 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.folders import materialize
+from tickloom.sources.folders import written
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component``, the least node it is connected to, for every linked node.
 
-    Every node repeatedly takes the least label among its neighbours. Each node also counts as a
-    neighbour of its own label, which lets labels jump along chains, so a path takes a number of
-    passes that grows with the logarithm of its length. Runs until no label changes.
+    Edges are rewired towards smaller nodes until each component is a star around its least one.
+    These are the alternating large-star and small-star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014): the number of edges never grows, and a pass about
+    halves the length of every chain.
     """
-    edges = materialize(_both_ways(links, left, right))
-    labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
+    ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    edges = links.select(*ends).where("high <> low")
     while True:
-        routes = edges.unionByName(_both_ways(labels, "node", "component"))
-        offers = routes.join(labels, "node").selectExpr("neighbour AS node", "component")
-        own = labels.selectExpr("node", "component", "component AS previous")
-        updated = materialize(
-            own.unionByName(offers, allowMissingColumns=True)
+        edges = written(_small_star(_large_star(edges)))
+        nodes = (
+            edges.selectExpr("stack(2, high, low, low, low) AS (node, centre)")
             .groupBy("node")
-            .agg(F.min("component").alias("component"), F.min("previous").alias("previous"))
+            .agg(F.min("centre").alias("component"), F.max("centre").alias("rival"))
         )
-        labels = updated.drop("previous")
-        if updated.where("component < previous").isEmpty():
-            return labels
+        if nodes.where("component < rival").isEmpty():
+            return nodes.drop("rival")
 
 
-def _both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    return pairs.selectExpr(f"stack(2, {left}, {right}, {right}, {left}) AS (node, neighbour)")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours over to its least neighbour, if it has a smaller one."""
+    with_least = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    return with_least.selectExpr("high", "coalesce(least, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    with_least = edges.join(_least_neighbours(edges), "high")
+    return with_least.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))

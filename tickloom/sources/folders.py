@@ -76,6 +76,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
+    squared with every pass, until multiplying it takes longer than the job.
+    """
+    path = scratch_folder(rows.sparkSession, "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block; lost parts are recomputed."""
