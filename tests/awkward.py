@@ -1,7 +1,7 @@
 """A small data folder that is made up to be hard: everything that may happen does, and often.
 
 One symbol, one instant and one group of copies each hold a large part of the ticks. Times tie,
-sit on window edges and cross midnight; prices tie and land on rounding ties; any field may be null.
+sit on window edges and cross midnight; prices land on rounding ties; any field may be null.
 """
 
 from __future__ import annotations

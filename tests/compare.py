@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -32,6 +34,13 @@ def records_of(result: DataFrame) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in rows_of(result)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order; doubles may differ in their last few digits."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
@@ -42,6 +51,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def assert_quantile(estimate: float, values: list[float], share: float, error: float) -> None:
+    """``estimate`` is one of ``values``, and its rank is within ``error`` of ``share``."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (share + error) * len(values) + 1
+    assert sum(value <= estimate for value in values) >= (share - error) * len(values) - 1
+
+
 def sql_of(name: str) -> str | None:
     """The DuckDB statement that lies beside the query ``name``, if it has one."""
     module = QUERIES[name].__module__.replace(".queries", ".sql")

@@ -43,6 +43,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["realistic", "awkward"])
+def any_dir(request, data_dir, awkward_dir) -> str:
+    return data_dir if request.param == "realistic" else awkward_dir
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
