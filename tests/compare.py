@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -36,9 +34,8 @@ def records_of(result: DataFrame) -> list[dict]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

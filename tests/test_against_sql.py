@@ -1,22 +1,24 @@
 """Every query on realistic, awkward and empty tables, held against its DuckDB statement.
 
 A query that SQL can't state must still run on all three; the test module of its subject checks
-what it returns.
+what it returns. No result may come from a cross join or from row-by-row Python.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import assert_matches_sql, plan_of, sql_of
 from tests.rows import data_folder
 from tickloom.catalog import QUERIES
 
 
 def run_and_compare(spark, name: str, folder: str) -> None:
     result = QUERIES[name](spark.newSession(), folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     if sql := sql_of(name):
         assert_matches_sql(result, folder, sql)
     else:

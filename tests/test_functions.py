@@ -8,12 +8,12 @@ from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, frame
 from tickloom.functions import clock, exact
+from tickloom.operators.trailing import Trailing
 
 VALUES = {"sample": "int", "value": "double", "weight": "int"}
 
@@ -98,12 +98,14 @@ def test_row_arithmetic_has_no_binary_noise(spark):
 def test_a_value_exactly_on_the_threshold_is_no_outlier(spark, sliding):
     # Three values one cent apart have a standard deviation of exactly one cent.
     levels = range(-50_000, 5_000_000, 9973)
-    rows = frame(spark, VALUES, [(c, (c + n) / 100, n) for c in levels for n in (-1, 0, 1)])
+    steps = (-1, 0, 1, 2)
+    rows = frame(spark, VALUES, [(c, (c + n) / 100, n) for c in levels for n in steps])
     if sliding:
-        last_three = Window.partitionBy("sample").orderBy("weight").rowsBetween(-2, 0)
-        samples = rows.withColumn("seen", exact.moments("value", last_three)).where("weight = 1")
+        past = Trailing(["sample"], "bigint(weight)", reach=3, block=3)
+        samples = past.add(rows, {"seen": past.preceding_moments("value")}).where("weight = 2")
     else:
-        samples = rows.groupBy("sample").agg(exact.moments("value").alias("seen"))
+        seen = exact.moments("value").alias("seen")
+        samples = rows.where("weight < 2").groupBy("sample").agg(seen)
     candidates = samples.withColumns(
         {"on": F.expr("(sample + 2) / 100"), "beyond": F.expr("(sample * 1e4 + 20001) / 1e6")}
     )

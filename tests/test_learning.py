@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from datetime import timedelta
@@ -47,6 +48,17 @@ def test_the_volatility_forecast_beats_the_previous_hour(spark, data_dir):
     assert errors.predicted_pct < 0.95 * errors.previous_pct
 
 
+def test_the_forecast_is_the_median_where_most_hours_hold_a_bad_print(spark):
+    dice = random.Random(0)
+    trades = []
+    for symbol, hours in itertools.product("ABCDEFGHIJ", range(-200, 40)):
+        time = HELD_OUT_FROM + hours * clock.HOUR
+        highest = dice.choices([100.1, 120.0], [1, 3])[0]
+        trades += [trade(time, price, symbol=symbol) for price in (100.0, highest)]
+    hours = table_of(forecasts.forecast_volatility(trades_frame(spark, trades), HELD_OUT_FROM))
+    assert hours.predicted_pct.median() == pytest.approx(hours.actual_pct.median(), rel=0.15)
+
+
 def test_the_volatility_forecast_does_not_look_ahead(spark, data_dir):
     moment = clock.instant(at("2026-01-15 18:00:00"))
     trades = raw.timed_trades(spark, data_dir)

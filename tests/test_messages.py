@@ -119,8 +119,6 @@ def test_kafka_options_and_columns_are_those_of_the_connector(spark, monkeypatch
     topic.publish(received)
 
     common = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092"}
-    assert calls == [
-        common | {"subscribe": "market.trades", "startingOffsets": "latest"},
-        common | {"subscribe": "market.trades"},
-        common | {"topic": "market.trades"},
-    ]
+    reading = common | {"subscribe": "market.trades", "minPartitions": "8"}
+    writing = common | {"topic": "market.trades"}
+    assert calls == [reading | {"startingOffsets": "latest"}, reading, writing]

@@ -72,16 +72,17 @@ def test_running_totals_and_peaks(spark, slices):
 
 
 @any_slices
-def test_asof_join_takes_the_newest_event(spark, slices):
-    rows = [*random_events(200, seed=1), ("never quoted", second(20), 0.0)]
+@pytest.mark.parametrize("max_age", [timedelta(seconds=3), clock.DAY], ids=["3 seconds", "a day"])
+def test_asof_join_takes_the_newest_event(spark, slices, max_age):
+    rows = [*random_events(400, seed=1), ("never quoted", second(20), 0.0)]
     events = random_events(60, seed=2)
     payloads = frame(spark, EVENTS, events).withColumn("event", F.struct("time", "value"))
-    joined = asof_join(frame(spark, EVENTS, rows), payloads, ["key"], slices, "event")
+    joined = asof_join(frame(spark, EVENTS, rows), payloads, ["key"], slices, "event", max_age)
     expected = []
     for key, time, value in rows:
-        earlier = [(t, v) for k, t, v in events if k == key and t <= time]
+        earlier = [(t, v) for k, t, v in events if k == key and time - max_age <= t <= time]
         expected.append((key, time, value, *max(earlier, default=(None, None))))
-    assert_same_rows(joined.select(*EVENTS, "event.*").toDF(*"abcde"), expected)
+    assert_same_rows(joined.selectExpr(*EVENTS, "event.time AS t", "event.value AS v"), expected)
 
 
 def test_slices_balance_a_burst_and_single_out_a_stuck_clock(spark):

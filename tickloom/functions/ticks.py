@@ -51,4 +51,4 @@ def last_reported_trade() -> Column:
 
 def quote_preference() -> list[Column]:
     """Of quotes with one time the greatest by these keys stands: highest bid, then lowest ask."""
-    return [F.col("bid_price"), F.negative("ask_price")]
+    return [F.col("bid_price"), F.negative("ask_price").alias("minus_ask")]

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
 from tickloom.operators.lookup import lookup
 from tickloom.operators.slices import SLICE, TimeSlices
 
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], slices: TimeSlices, payload: str
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    slices: TimeSlices,
+    payload: str,
+    max_age: timedelta,
 ) -> DataFrame:
-    """Give every row the ``payload`` of its key's newest event at or before its time, or null.
+    """Give every row the ``payload`` of its key's newest event at or before its time.
 
+    It is null if there is no such event, or if that is more than ``max_age`` older than the row.
     Both sides have the non-null ``keys`` and time column. ``payload`` is a struct column of
     ``events`` that starts with the event's time; among events of one moment the greatest wins.
 
@@ -24,15 +32,7 @@ def asof_join(
     """
     time = slices.time
     rows, events = slices.assign(rows), slices.assign(events.select(*keys, time, payload))
-
-    # A slice's last event stands at the start of all later slices, up to the next with an event.
-    next_slice = F.lead(SLICE, default=slices.count).over(Window.partitionBy(*keys).orderBy(SLICE))
-    standing = (
-        events.groupBy(*keys, SLICE)
-        .agg(F.max(payload).alias(payload))
-        .withColumn("_next", next_slice)
-        .selectExpr(*keys, payload, f"explode(sequence({SLICE} + 1, _next)) AS {SLICE}")
-    )
+    standing = _standing_events(events, keys, slices, payload, max_age)
     timeline = (
         rows.where(~slices.is_crowded())
         .withColumn("_is_row", F.lit(True))
@@ -49,9 +49,29 @@ def asof_join(
         .where("_is_row")
         .drop("_is_row")
     )
-
     if slices.crowded:
         # What stands at a crowded instant is what stands at the start of the next slice.
         crowds = rows.where(slices.is_crowded()).withColumn(SLICE, F.col(SLICE) + 1)
         matched = matched.unionByName(crowds.join(lookup(standing).rows, [*keys, SLICE], "left"))
-    return matched.drop(SLICE)
+
+    is_recent = F.col(payload)[time] >= clock.shift(time, -max_age)
+    return matched.withColumn(payload, F.when(is_recent, F.col(payload))).drop(SLICE)
+
+
+def _standing_events(
+    events: DataFrame, keys: Sequence[str], slices: TimeSlices, payload: str, max_age: timedelta
+) -> DataFrame:
+    """Per key and slice, the event that stands at the slice's start.
+
+    A slice's last event is passed on up to the next slice with an event, or until it is too old.
+    """
+    last_events = (
+        events.groupBy(*keys, F.col(SLICE).alias("_own"))
+        .agg(F.max(payload).alias(payload))
+        .withColumn("_next", F.lead("_own").over(Window.partitionBy(*keys).orderBy("_own")))
+    )
+    expiry = clock.shift(F.col(payload)[slices.time], max_age)
+    reached = f"sequence(_own + 1, least(_next, {SLICE} + 1))"
+    return slices.assign(last_events.withColumn(slices.time, expiry)).selectExpr(
+        *keys, payload, f"explode({reached}) AS {SLICE}"
+    )

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-_MAX_SLICES = 4096
+_MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 4
-_SAMPLE_SHARE = 0.01
+_SAMPLES_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -39,21 +39,16 @@ class TimeSlices:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str = "event_time") -> TimeSlices:
-        """Slices that suit ``rows`` and the session's shuffle width. Scans ``rows`` once."""
+        """Slices that suit the times in ``rows`` and the session's shuffle width."""
         count = min(shuffle_width(rows) * _SLICES_PER_PARTITION, _MAX_SLICES)
-        quantiles = Counter(time_quantiles(rows.select(time).sample(_SAMPLE_SHARE, 0), time, count))
+        quantiles = Counter(time_quantiles(rows, time, count))
         # Beyond 2**52 microseconds a double can't tell an instant from its neighbour.
         crowded = [cut for cut, repeats in quantiles.items() if repeats > 1 and abs(cut) < 2**52]
         return cls(time, tuple(quantiles), tuple(crowded))
 
-    @property
-    def count(self) -> int:
-        """The number of slices."""
-        return len(self._starts()) + 1
-
     def assign(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the column ``SLICE``, which counts from 0 and never falls with time."""
-        if self.count == 1:
+        if not self.cuts and not self.crowded:
             return rows.withColumn(SLICE, F.lit(0))
         splits = [-math.inf, *self._starts(), math.inf]
         buckets = Bucketizer(
@@ -84,9 +79,14 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def time_quantiles(rows: DataFrame, time: str, parts: int) -> list[int]:
-    """Epoch microseconds that split ``rows`` into about equal ``parts``; none without rows."""
-    shares = [part / parts for part in range(1, parts)]
-    if not shares:
+    """Epoch microseconds that split ``rows`` into about equal ``parts``; none without rows.
+
+    The rows are counted first, so that the size of the sample depends on ``parts`` alone.
+    """
+    total = rows.count() if parts > 1 else 0
+    if not total:
         return []
     times = rows.select(F.unix_micros(time).alias("micros"))
-    return [int(cut) for cut in times.approxQuantile("micros", shares, min(0.25 / parts, 0.01))]
+    sample = times.sample(min(1.0, parts * _SAMPLES_PER_PART / total), seed=0)
+    shares = [part / parts for part in range(1, parts)]
+    return [int(cut) for cut in sample.approxQuantile("micros", shares, 0.1 / parts)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, exact
+from tickloom.operators.lookup import lookup
 from tickloom.plans.market.quotes import mid_price
 from tickloom.sources.folders import materialize
 
@@ -19,21 +20,25 @@ RECENT_DAYS = 10
 
 # Added to a volatility, in percent, before its logarithm is taken: quiet hours have none at all.
 _VOLATILITY_FLOOR = 0.2
+# Predicted logarithms are calibrated in bands of this width, and half way by this many hours.
+_BAND_WIDTH = 0.25
+_HALF_TRUSTED_HOURS = 20
 
 
 def forecast_volatility(trades: DataFrame, train_until: datetime) -> DataFrame:
     """Each hour's volatility from ``train_until`` on, with its forecast and the hour before's.
 
     Volatility is the hour's price range as a percentage of its mean price. The model is a ridge
-    regression on logarithms, so the rare hour with a bad print doesn't dominate the fit. Without
-    any hours to learn from, the forecast is the previous hour's value.
+    regression on logarithms, so the rare hour with a bad print doesn't dominate the fit, and it
+    is calibrated to the median. Without any hours to learn from, the forecast is the last value.
     """
     examples = materialize(_volatility_examples(trades))
     past = examples.where(F.col("hour") <= clock.instant(train_until - clock.HOUR))
     future = examples.where(F.col("hour") >= clock.instant(train_until))
     predicted = F.col("previous_pct")
     if not past.isEmpty():
-        future = LinearRegression(regParam=1e-3).fit(past).transform(future)
+        model = LinearRegression(regParam=1e-3).fit(past)
+        future = _moved_to_median(model.transform(future), model.transform(past))
         bounded = F.exp(F.least("prediction", F.lit(700.0)))
         predicted = F.greatest(bounded - _VOLATILITY_FLOOR, F.lit(0.0))
     return future.select(
@@ -59,6 +64,23 @@ def forecast_direction(quotes: DataFrame, train_until: datetime) -> DataFrame:
     )
 
 
+def _moved_to_median(future: DataFrame, past: DataFrame) -> DataFrame:
+    """Add to each ``prediction`` the median error of similar ones in the past.
+
+    Least squares predicts a mean, but the median has the least absolute error. The two are far
+    apart for symbols where only some hours hold a bad print.
+    """
+    band = F.floor(F.col("prediction") / _BAND_WIDTH).alias("band")
+    trust = F.count("*") / (F.count("*") + _HALF_TRUSTED_HOURS)
+    median_error = F.expr("percentile_approx(label - prediction, 0.5)")
+    shifts = past.groupBy(band).agg((trust * median_error).alias("shift"))
+    return (
+        future.select("*", band)
+        .join(lookup(shifts).rows, "band", "left")
+        .withColumn("prediction", F.expr("prediction + zeroifnull(shift)"))
+    )
+
+
 def _volatility_examples(trades: DataFrame) -> DataFrame:
     """The hours that directly follow a traded hour, with features of earlier hours only."""
     hours = trades.groupBy("symbol", clock.floor_time("event_time", clock.HOUR).alias("hour")).agg(

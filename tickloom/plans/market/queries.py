@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.slices import TimeSlices
 from tickloom.plans.market import (
     bars,
     comovement,
@@ -56,34 +57,40 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the day's volume and VWAP so far, as a benchmark for its price."""
-    return paths.running_vwap(raw.timed_trades(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_trades")
+    return paths.running_vwap(raw.timed_trades(spark, data_dir), slices)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, over its whole history."""
-    return paths.max_drawdown(raw.timed_trades(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_trades")
+    return paths.max_drawdown(raw.timed_trades(spark, data_dir), slices)
 
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume split into buying and selling by the direction of the last price change."""
-    return paths.order_flow(raw.timed_trades(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_trades")
+    return paths.order_flow(raw.timed_trades(spark, data_dir), slices)
 
 
 def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain and time-weighted bid-ask spreads per symbol and hour."""
-    return quotes.hourly_spreads(raw.valid_quotes(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_quotes")
+    return quotes.hourly_spreads(raw.valid_quotes(spark, data_dir), slices)
 
 
 def trade_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored trade with the quote that was in force when it happened."""
     trades = raw.timed_trades(spark, data_dir)
-    return quotes.trades_with_quotes(trades, raw.valid_quotes(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_trades", "raw_quotes")
+    return quotes.trades_with_quotes(trades, raw.valid_quotes(spark, data_dir), slices)
 
 
 def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchanges compared by how their trade prices stand against the prevailing quotes."""
     trades = raw.timed_trades(spark, data_dir)
-    return quotes.execution_quality(trades, raw.valid_quotes(spark, data_dir))
+    slices = _slices(spark, data_dir, "raw_trades", "raw_quotes")
+    return quotes.execution_quality(trades, raw.valid_quotes(spark, data_dir), slices)
 
 
 def rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +151,8 @@ def correlation_groups(
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's sensitivity to the whole market."""
     return comovement.market_beta(bars.hourly_returns(raw.timed_trades(spark, data_dir)))
+
+
+def _slices(spark: SparkSession, data_dir: str, *tables: str) -> TimeSlices:
+    """Slices for the ticks of ``tables``. Invalid ticks count too, which spares reading them."""
+    return TimeSlices.of(raw.event_times(spark, data_dir, *tables))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,14 +41,13 @@ def window_spreads(quotes: DataFrame) -> DataFrame:
     )
 
 
-def hourly_spreads(quotes: DataFrame, slices: TimeSlices | None = None) -> DataFrame:
+def hourly_spreads(quotes: DataFrame, slices: TimeSlices) -> DataFrame:
     """The plain mean spread per symbol and hour, and the mean weighted by how long quotes stood.
 
     A quote stands until the next one or the end of the hour. Of quotes with one time the
     preferred sorts last, so the others stand for no time. The last quote of a slice gets its
     duration afterwards, from the first quote of the next slice.
     """
-    slices = slices or TimeSlices.of(quotes)
     stretch = ["symbol", "hour", SLICE]
     in_stretch = Window.partitionBy(*stretch).orderBy("micros", *ticks.quote_preference())
     counted = quotes.selectExpr("symbol", "event_time", "bid_price", "ask_price", "1 AS copies")
@@ -82,30 +82,35 @@ def hourly_spreads(quotes: DataFrame, slices: TimeSlices | None = None) -> DataF
 
 
 def with_prevailing_quote(
-    trades: DataFrame, quotes: DataFrame, not_before: Column, slices: TimeSlices | None = None
+    trades: DataFrame,
+    quotes: DataFrame,
+    slices: TimeSlices,
+    max_age: timedelta,
+    keys: Sequence[str] = ("symbol",),
 ) -> DataFrame:
     """Add ``quote_time``, ``bid_price`` and ``ask_price`` of the quote in force at each trade.
 
-    They are null if there is none, or if it is older than ``not_before``, a time derived from
-    the trade's columns.
+    They are null if there is none with the same ``keys``, or if it is older than ``max_age``.
     """
-    slices = slices or TimeSlices.of(trades.select("event_time").union(quotes.select("event_time")))
-    quote = F.struct("event_time", *ticks.quote_preference(), "ask_price")
-    matched = asof_join(trades, quotes.withColumn("quote", quote), ["symbol"], slices, "quote")
-    in_force = F.when(F.col("quote.event_time") >= not_before, F.col("quote"))
-    return matched.withColumn("quote", in_force).selectExpr(
-        *trades.columns, "quote.event_time AS quote_time", "quote.bid_price", "quote.ask_price"
-    )
+    quote = F.struct("event_time", *ticks.quote_preference())
+    matched = asof_join(trades, quotes.withColumn("quote", quote), keys, slices, "quote", max_age)
+    fields = "quote.event_time AS quote_time", "quote.bid_price", "-quote.minus_ask AS ask_price"
+    return matched.selectExpr(*trades.columns, *fields)
 
 
-def trades_with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+def trades_with_quotes(trades: DataFrame, quotes: DataFrame, slices: TimeSlices) -> DataFrame:
     """Every trade with its symbol's latest quote of the same day."""
-    trades = trades.select("symbol", "event_time", "price", "trade_size")
-    return with_prevailing_quote(trades, quotes, clock.floor_time("event_time", clock.DAY))
+    day = clock.utc_date("event_time").alias("day")
+    trades = trades.select("symbol", "event_time", "price", "trade_size", day)
+    quotes = quotes.select("*", day)
+    return with_prevailing_quote(trades, quotes, slices, clock.DAY, ["symbol", "day"]).drop("day")
 
 
 def execution_quality(
-    trades: DataFrame, quotes: DataFrame, max_quote_age: timedelta = EXECUTION_QUOTE_AGE
+    trades: DataFrame,
+    quotes: DataFrame,
+    slices: TimeSlices,
+    max_quote_age: timedelta = EXECUTION_QUOTE_AGE,
 ) -> DataFrame:
     """Per exchange and day, how trade prices stand against a recent quote.
 
@@ -115,7 +120,7 @@ def execution_quality(
     cost = "sum(trade_size * 20000D * abs(from_mid))"
     matched_volume = "sum(trade_size) FILTER (WHERE quote_time IS NOT NULL)"
     return (
-        with_prevailing_quote(trades, quotes, clock.shift("event_time", -max_quote_age))
+        with_prevailing_quote(trades, quotes, slices, max_quote_age)
         .withColumn("mid", mid_price())
         .withColumn("from_mid", exact.relative_change("price", "mid"))
         .groupBy("exchange_code", clock.utc_date("event_time").alias("trade_date"))

@@ -14,6 +14,16 @@ def window_hour() -> Column:
     return clock.floor_time("window_start", clock.HOUR).alias("hour")
 
 
+def newest_hours(staged_metrics: DataFrame, mart_rows: int) -> DataFrame:
+    """The snapshots of just those hours that the mart's newest ``mart_rows`` rows come from.
+
+    Finding the hours reads two columns. The bound then reaches the scan, which skips old files.
+    """
+    newest = staged_metrics.select("symbol", window_hour()).distinct().orderBy(F.desc("hour"))
+    first_hour = newest.limit(mart_rows).agg(F.unix_micros(F.min("hour"))).first()[0]
+    return staged_metrics.where(F.col("window_start") >= clock.from_micros(first_hour))
+
+
 def hourly_totals(staged_metrics: DataFrame) -> DataFrame:
     """The mart's aggregates, with the extremes ``low`` and ``high`` still unrounded."""
     return staged_metrics.groupBy("symbol", window_hour()).agg(

@@ -22,7 +22,7 @@ from tickloom.plans.quality import (
     refresh,
 )
 from tickloom.sources import raw
-from tickloom.sources.messages import decode_trades
+from tickloom.sources.messages import decode
 from tickloom.sources.warehouse import Warehouse
 
 # The moment that freshness is judged at by default. A scheduled run passes its own time.
@@ -146,7 +146,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades the window metrics would lose under each of five lateness limits."""
     messages = raw.trade_messages(spark, data_dir)
-    return feeds.watermark_loss(decode_trades(messages, keep=["broker_time"]))
+    return feeds.watermark_loss(decode(messages, {"event_time": "timestamp"}, ["broker_time"]))
 
 
 def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

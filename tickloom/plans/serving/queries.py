@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.models.anomalies import anomaly_mart
-from tickloom.plans.models.performance import performance_mart
+from tickloom.plans.models.performance import newest_hours, performance_mart
 from tickloom.plans.models.staging import stage_metrics
 from tickloom.plans.serving import dashboards, lookups, responses
 from tickloom.sources import raw
@@ -30,7 +30,10 @@ def recent_performance(
     spark: SparkSession, data_dir: str, marts_dir: str | None = None
 ) -> DataFrame:
     """The 50 most recent hourly performance rows across all symbols."""
-    return lookups.recent_performance(_performance(spark, data_dir, marts_dir))
+    if marts_dir:
+        return lookups.recent_performance(Warehouse(spark, marts_dir).performance_mart.read())
+    snapshots = newest_hours(_staged(spark, data_dir), lookups.RECENT_ROWS)
+    return lookups.recent_performance(performance_mart(snapshots))
 
 
 def performance_by_symbol(

@@ -36,6 +36,16 @@ def decode_quotes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode(messages, schemas.QUOTE, keep).drop("is_broken")
 
 
+def trade_prices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``decode_trades``, but the parser skips the exchange and the time of sending."""
+    return decode(messages, _without(schemas.TRADE, "exchange_code", "ingested_at"), keep)
+
+
+def quote_prices(messages: DataFrame) -> DataFrame:
+    """Like ``decode_quotes``, but the parser skips the sizes and the time of sending."""
+    return decode(messages, _without(schemas.QUOTE, "bid_size", "ask_size", "ingested_at"))
+
+
 def decode(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Decode ``msg_value`` into the columns of ``schema``, for a batch or a stream.
 
@@ -75,6 +85,10 @@ def encode(ticks: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def _without(schema: Schema, *skipped: str) -> Schema:
+    return {name: kind for name, kind in schema.items() if name not in skipped}
+
+
 def _wire_name(column: str) -> str:
     return WIRE_NAMES.get(column, column)
 

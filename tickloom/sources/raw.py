@@ -47,6 +47,12 @@ def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes(spark, data_dir).where(ticks.is_valid_quote())
 
 
+def event_times(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Just the ``event_time`` of every row in the named tick tables."""
+    paths = (table_path(data_dir, name) for name in names)
+    return spark.read.schema("event_time timestamp").parquet(*paths, recursiveFileLookup="true")
+
+
 def metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics log, which holds a window once for every time that it changed."""
     return read_table(spark, data_dir, "raw_trade_metrics")

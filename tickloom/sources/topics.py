@@ -50,16 +50,22 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
+        options = self._options(**self._subscription(spark), startingOffsets=self.starting_offsets)
         return self._messages(spark.readStream.load(format="kafka", **options))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.load(format="kafka", **self._options(subscribe=self.name)))
+        options = self._options(**self._subscription(spark))
+        return self._messages(spark.read.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.save(format="kafka", **self._options(topic=self.name))
 
+    def _subscription(self, spark: SparkSession) -> dict[str, str]:
+        # Messages are keyed by symbol, so the busiest symbol's partition needs several tasks.
+        tasks = spark.conf.get("spark.sql.shuffle.partitions")
+        return {"subscribe": self.name, "minPartitions": tasks}
+
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **specific, **self.options}
 

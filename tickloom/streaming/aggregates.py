@@ -13,7 +13,7 @@ from tickloom.functions import clock, ticks
 from tickloom.plans.market.bars import bar_aggregates
 from tickloom.plans.market.quotes import window_spreads
 from tickloom.plans.models.metrics import window_metrics
-from tickloom.sources.messages import decode_quotes, decode_trades
+from tickloom.sources.messages import decode_trades, quote_prices, trade_prices
 from tickloom.sources.schemas import WINDOW_KEY
 from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def start_metrics_log(messages: DataFrame, warehouse: Warehouse, pace: Pace) ->
 
 def start_quote_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Keep the spread and mid-price metrics of each symbol and window current."""
-    quotes = pace.limit_lateness(decode_quotes(messages).where(ticks.is_valid_quote()))
+    quotes = pace.limit_lateness(quote_prices(messages).where(ticks.is_valid_quote()))
 
     def write(changed: DataFrame, load_id: str) -> None:
         runner.upsert_changes(changed, quote_metrics(warehouse))
@@ -96,7 +96,7 @@ def start_minute_bars(messages: DataFrame, warehouse: Warehouse, pace: Pace) ->
     if pace.lateness is None:
         raise ValueError("bars only close under a lateness limit")
     bars = (
-        pace.limit_lateness(decode_trades(messages).where(ticks.is_timed_trade()))
+        pace.limit_lateness(trade_prices(messages).where(ticks.is_timed_trade()))
         .groupBy("symbol", F.window("event_time", clock.duration(clock.MINUTE)))
         .agg(*bar_aggregates())
         .withColumn("bar_start", F.col("window.start"))
@@ -127,7 +127,7 @@ def start_latest_trades(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
 
 
 def _metrics(messages: DataFrame, pace: Pace) -> DataFrame:
-    return window_metrics(pace.limit_lateness(decode_trades(messages)))
+    return window_metrics(pace.limit_lateness(trade_prices(messages)))
 
 
 def _stamped(windows: DataFrame) -> DataFrame:

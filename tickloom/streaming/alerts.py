@@ -14,7 +14,7 @@ from tickloom.operators.trailing import Trailing
 from tickloom.plans.models import anomalies
 from tickloom.plans.models.metrics import window_metrics
 from tickloom.sources.folders import cached
-from tickloom.sources.messages import decode_trades
+from tickloom.sources.messages import trade_prices
 from tickloom.sources.schemas import MESSAGE_ID, WINDOW_KEY
 from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
     baselines, alerts = alert_baselines(warehouse), window_alerts(warehouse)
     if not baselines.exists():
         raise ValueError("store the baselines before starting window alerts")
-    trades = pace.limit_lateness(decode_trades(messages).where(ticks.is_timed_trade()))
+    trades = pace.limit_lateness(trade_prices(messages).where(ticks.is_timed_trade()))
 
     def write(changed: DataFrame, load_id: str) -> None:
         with cached(changed):
@@ -86,7 +86,7 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
 
 def start_price_spikes(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Flag trades over two standard deviations from the symbol's twenty previous prices."""
-    trades = decode_trades(messages, [*MESSAGE_ID, "broker_time"]).where(ticks.is_timed_trade())
+    trades = trade_prices(messages, [*MESSAGE_ID, "broker_time"]).where(ticks.is_timed_trade())
     trades = trades.select(*MESSAGE_ID, "broker_time", "symbol", "event_time", "price")
 
     def write(batch: DataFrame, load_id: str) -> None:

@@ -12,7 +12,7 @@ from tickloom.functions import clock, ticks
 from tickloom.operators.slices import TimeSlices
 from tickloom.plans.market.quotes import with_prevailing_quote
 from tickloom.sources.folders import cached
-from tickloom.sources.messages import decode_quotes, decode_trades
+from tickloom.sources.messages import quote_prices, trade_prices
 from tickloom.sources.schemas import MESSAGE_ID
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -47,8 +47,8 @@ def start_matching(
     """
     if pace.lateness is None:
         raise ValueError("open ticks only expire under a lateness limit")
-    trades = decode_trades(trade_messages, list(MESSAGE_ID)).where(ticks.is_timed_trade())
-    quotes = decode_quotes(quote_messages).where(ticks.is_valid_quote())
+    trades = trade_prices(trade_messages, list(MESSAGE_ID)).where(ticks.is_timed_trade())
+    quotes = quote_prices(quote_messages).where(ticks.is_valid_quote())
     both = trades.withColumn("is_trade", F.lit(True)).unionByName(
         quotes.withColumn("is_trade", F.lit(False)), allowMissingColumns=True
     )
@@ -77,12 +77,8 @@ def match_batch(batch: DataFrame, warehouse: Warehouse, load_id: str, lateness:
             return
         # A quote from before the carried ones might win over a better one that has expired.
         quotes = pool.where("NOT is_trade").where(_is_open(reached_before, lateness))
-        matches = with_prevailing_quote(
-            pool.where("is_trade").select(*_TRADE),
-            quotes,
-            clock.shift("event_time", -MAX_QUOTE_AGE),
-            TimeSlices.of(pool),
-        )
+        trades = pool.where("is_trade").select(*_TRADE)
+        matches = with_prevailing_quote(trades, quotes, TimeSlices.of(pool), MAX_QUOTE_AGE)
         runner.upsert_changes(matches.where("quote_time IS NOT NULL"), matched_trades(warehouse))
         state.replace(pool.where(_is_open(reached, lateness)), load_id)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions import clock
-from tickloom.operators.slices import time_quantiles
+from tickloom.operators.slices import shuffle_width, time_quantiles
+from tickloom.sources.folders import Folder
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
@@ -18,8 +19,7 @@ from tickloom.streaming.runner import Pace
 
 DELIVERIES = 3
 
-# Decoding costs far more than reading, so small row groups let many tasks share a file.
-_LAYOUT_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.block.size": str(4 * 2**20)}
+_MIN_MESSAGES_PER_FILE = 5000
 
 Job = Callable[[DataFrame, Warehouse, Pace], StreamingQuery]
 
@@ -43,9 +43,7 @@ def replay(
     folder = warehouse.root / "replays" / job.__name__
     waiting, inbox = folder / "waiting", folder / "inbox"
     if not inbox.exists():
-        number = sum(((F.unix_micros("broker_time") >= cut).cast("int") for cut in cuts), F.lit(0))
-        writer = messages.withColumn("delivery", number).write.options(**_LAYOUT_OPTIONS)
-        writer.parquet(waiting.path, mode="overwrite", partitionBy="delivery")
+        _lay_out(messages, cuts, waiting)
         inbox.create()
 
     stream = FolderTopic("replay", inbox.path).stream(warehouse.spark)
@@ -53,3 +51,13 @@ def replay(
         if (waiting / name).exists():
             (waiting / name).move_to(inbox / name)
         runner.run(runner.CATCH_UP, lambda: job(stream, warehouse, runner.CATCH_UP))
+
+
+def _lay_out(messages: DataFrame, cuts: Sequence[int], folder: Folder) -> None:
+    """Write a folder per delivery, each with enough files to give all tasks a share to decode."""
+    number = sum(((F.unix_micros("broker_time") >= cut).cast("int") for cut in cuts), F.lit(0))
+    per_file = messages.count() // ((len(cuts) + 1) * shuffle_width(messages))
+    writer = messages.withColumn("delivery", number).write.options(
+        partitionOverwriteMode="dynamic", maxRecordsPerFile=max(per_file, _MIN_MESSAGES_PER_FILE)
+    )
+    writer.parquet(folder.path, mode="overwrite", partitionBy="delivery")

@@ -12,7 +12,7 @@ from tickloom.functions import clock, ticks
 from tickloom.operators.keyed import without_keys
 from tickloom.operators.spans import merge_spans
 from tickloom.sources.folders import cached
-from tickloom.sources.messages import decode_trades
+from tickloom.sources.messages import trade_prices
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
@@ -40,7 +40,7 @@ def start_sessions(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> Str
     Spark's session windows show a session only once it has closed, and drop late trades. Here
     the table is the state: open sessions are visible, and a late trade can still join two.
     """
-    trades = decode_trades(messages).where(ticks.is_timed_trade())
+    trades = trade_prices(messages).where(ticks.is_timed_trade())
 
     def write(batch: DataFrame, load_id: str) -> None:
         extend_sessions(batch, activity_sessions(warehouse), load_id)
