@@ -32,7 +32,8 @@ def test_from_a_topic_through_a_refresh_to_sql(spark, tmp_path, warehouse, capsy
     assert main(["stream", "--data-dir", folder, "--warehouse-dir", stored, "--pace=backlog"]) == 0
     assert main(["refresh", "--warehouse-dir", stored, "--as-of", "2999-01-01"]) == 1
     assert not warehouse.performance_mart.exists()
-    assert main(["refresh", "--warehouse-dir", stored, "--baselines"]) == 0
+    assert main(["refresh", "--warehouse-dir", stored, "--baselines", "--schema", "marts"]) == 0
+    assert spark.newSession().table("marts.mart_symbol_performance").first().avg_vwap == 17.5
     assert alert_baselines(warehouse).read().first().mean_vwap == 17.5
 
     question = "SELECT max(avg_vwap) + count(*) FROM mart_symbol_performance JOIN stg_trades"

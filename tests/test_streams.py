@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -25,6 +26,7 @@ from tests.rows import (
 )
 from tickloom.plans.models.metrics import latest_snapshots
 from tickloom.sources import raw, topics
+from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import (
     aggregates,
@@ -139,7 +141,8 @@ def test_no_stream_writes_a_file_for_an_empty_batch(market):
     assert data_files(market.warehouse.root.path) == before
 
 
-def test_open_windows_and_the_lateness_limit_survive_a_restart(market, spark):
+def test_open_windows_and_the_lateness_limit_survive_a_restart(market, spark, caplog):
+    caplog.set_level(logging.INFO, runner.log.name)
     streams = "raw_trades", "current_metrics", "metrics_log", "minute_bars"
     market.send(trade("14:30:10"), trade("14:31:30"))
     market.run(*streams)
@@ -152,6 +155,7 @@ def test_open_windows_and_the_lateness_limit_survive_a_restart(market, spark):
     for windows in (market.warehouse.current_metrics.read(), latest_snapshots(log)):
         assert_same_rows(windows.select("window_start", "trade_count"), expected)
     assert log.count() == len(expected) + 1
+    assert "read 4 messages, dropped 2 late window updates" in caplog.text
     assert market.warehouse.raw_trades.read().count() == 6
     assert_same_rows(
         aggregates.minute_bars(market.warehouse).read(),
@@ -238,7 +242,7 @@ def test_a_failing_stream_stops_the_others(market, spark, monkeypatch):
     def refuse(*_):
         raise OSError("disk full")
 
-    monkeypatch.setattr(runner, "upsert_changes", refuse)
+    monkeypatch.setattr(VersionedTable, "upsert", refuse)
     market.send(trade())
     with pytest.raises(StreamingQueryException, match="disk full"):
         market.run(*ingest.MAIN_STREAMS, pace=runner.LIVE)

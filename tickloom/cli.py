@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import catalog
-from tickloom.plans.models.build import BuildFailed, publish_warehouse
+from tickloom.plans.models.build import BuildFailed, publish_warehouse, register_marts
 from tickloom.plans.quality.checks import ChecksFailed
 from tickloom.plans.quality.refresh import monitored_refresh, require_healthy
 from tickloom.plans.serving import responses
@@ -72,6 +72,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     report = monitored_refresh(warehouse.read_source, warehouse, as_of)
     _deliver(report, args)
     require_healthy(report)
+    if args.schema:
+        register_marts(warehouse, args.schema)
     if args.baselines:
         alerts.store_baselines(warehouse.read_source("raw_trade_metrics"), warehouse)
 
@@ -141,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.set_defaults(carry_out=_refresh)
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
+    refresh.add_argument("--schema", help="show the new marts in this schema of Spark's catalog")
     refresh.add_argument("--baselines", action="store_true", help="renew the alert baselines too")
 
     sql = commands.add_parser("sql", parents=[stored, output], help="query a warehouse's tables")

@@ -107,6 +107,13 @@ def publish_warehouse(warehouse: Warehouse) -> None:
             staging.publish_view(model.name, model.table(warehouse).read())
 
 
+def register_marts(warehouse: Warehouse, schema: str) -> None:
+    """Show the marts as they now stand in a catalog ``schema``, where dashboards can read them."""
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for model in (PERFORMANCE, ANOMALIES):
+        model.table(warehouse).register(f"{schema}.{model.name}")
+
+
 def build_report(built: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model, with its layer, how it is kept and its number of rows."""
     counts = (

@@ -68,12 +68,12 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
                 "is_last": F.isnull(F.lead("msg_offset").over(in_block)),
             }
         )
-        .where("before IS NULL OR is_last OR msg_offset - 1 > before.msg_offset")
+        .where("before IS NULL OR is_last OR before.msg_offset + 1 < msg_offset")
         .withColumn("block", F.expr("if(before IS NULL OR is_last, NULL, block)"))
     )
     return (
         edges.withColumn("before", F.coalesce("before", F.lag("message").over(in_block)))
-        .where("msg_offset - 1 > before.msg_offset")
+        .where("before.msg_offset + 1 < msg_offset")
         .selectExpr(
             *partition,
             "before.msg_offset + 1 AS first_missing",

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.operators.keyed import with_keys, without_keys
 from tickloom.sources import schemas
 from tickloom.sources.folders import Folder, cached
 from tickloom.sources.tables import AppendTable
@@ -17,27 +16,25 @@ from tickloom.sources.tables import AppendTable
 ARCHIVE = {"trade_date": "date", **schemas.RAW_TRADES, "copies": "bigint"}
 
 _IDENTITY = list(schemas.TRADE)
+# The most trades whose fingerprints are broadcast; each takes eight bytes.
+_SMALL_LOAD = 1_000_000
 
 
 def insert_new(trades: DataFrame, table: AppendTable, load_id: str) -> None:
     """Append, as the load ``load_id``, each distinct trade that no other load has stored.
 
-    Only the days that ``trades`` fall on are read. Stored rows are narrowed to the span in which
-    ``trades`` were sent and then to those that match, so a small load never shuffles the table.
+    Offered and stored trades meet in one aggregation, where a flood of copies collapses before
+    the shuffle.
     """
-    with cached(trades.select(*_IDENTITY).distinct()) as offered:
-        days, first_sent, last_sent = offered.agg(
-            F.collect_set(F.struct(clock.utc_date("event_time"))),
-            F.unix_micros(F.min("ingested_at")),
-            F.unix_micros(F.max("ingested_at")),
-        ).first()
-        if not days:
-            return
-        span = clock.from_micros(first_sent), clock.from_micros(last_sent)
-        stored = table.read([day for (day,) in days], loads=F.col("load_id") != load_id)
-        candidates = stored.where(F.col("ingested_at").between(*span) | F.isnull("ingested_at"))
-        known = with_keys(candidates, offered, _IDENTITY).select(*_IDENTITY).distinct()
-        new = without_keys(offered, known, _IDENTITY)
+    with cached(trades.select(*_IDENTITY)) as offered:
+        stored = _possible_copies(offered, table, load_id).withColumn("is_new", F.lit(False))
+        new = (
+            offered.withColumn("is_new", F.lit(True))
+            .unionByName(stored)
+            .groupBy(*_IDENTITY)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+        )
         table.append(new.withColumn("loaded_at", F.current_timestamp()), load_id)
 
 
@@ -65,3 +62,24 @@ def write_archive(trades: DataFrame, folder: Folder, days: Collection[date] | No
 def read_archive(folder: Folder) -> DataFrame:
     """The archive; a filter on ``trade_date`` reads no other day."""
     return folder.spark.read.schema(schemas.ddl(ARCHIVE)).parquet(folder.path).select(*ARCHIVE)
+
+
+def _possible_copies(offered: DataFrame, table: AppendTable, load_id: str) -> DataFrame:
+    """The stored trades that may equal an offered one; for a small load, hardly any others.
+
+    Only the days that ``offered`` falls on are read, and of those the span in which it was sent.
+    """
+    count, days, *sent = offered.agg(
+        F.count("*"),
+        F.collect_set(F.struct(clock.utc_date("event_time"))),
+        F.unix_micros(F.min("ingested_at")),
+        F.unix_micros(F.max("ingested_at")),
+    ).first()
+    in_span = F.col("ingested_at").between(*map(clock.from_micros, sent))
+    stored = table.read([day for (day,) in days], loads=F.col("load_id") != load_id)
+    stored = stored.where(in_span | F.isnull("ingested_at"))
+    if count <= _SMALL_LOAD:
+        fingerprint = F.xxhash64(*_IDENTITY).alias("fingerprint")
+        wanted = F.broadcast(offered.select(fingerprint))
+        stored = stored.select("*", fingerprint).join(wanted, "fingerprint", "left_semi")
+    return stored.select(*_IDENTITY)

@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         files, path = self._locate()

@@ -131,6 +131,14 @@ class VersionedTable:
         if len(self._current()) > 1:
             self.replace(self.read(), self.last_label())
 
+    def register(self, name: str) -> None:
+        """Point the catalog view ``name`` at the current rows, for readers without this library."""
+        self.compact()
+        (commit,) = self._current()
+        files = (self.folder / commit.name).uri().replace("`", "``")
+        rows = f"SELECT {', '.join(self.schema)} FROM parquet.`{files}`"
+        self.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._current())

@@ -64,30 +64,22 @@ def latest_trades(warehouse: Warehouse) -> VersionedTable:
 
 def start_current_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Keep one current row of VWAP metrics per symbol and window."""
-
-    def write(changed: DataFrame, load_id: str) -> None:
-        runner.upsert_changes(_stamped(changed), warehouse.current_metrics)
-
-    windows = _metrics(messages, pace)
+    write = _with_processing_time(warehouse.current_metrics.upsert)
+    windows = window_metrics(pace.limit_lateness(trade_prices(messages)))
     return runner.start("current_metrics", windows, "update", write, warehouse, pace)
 
 
 def start_metrics_log(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Append a snapshot of every window that a batch changed, keeping the earlier snapshots."""
-
-    def write(changed: DataFrame, load_id: str) -> None:
-        warehouse.metrics_log.append(_stamped(changed), load_id)
-
-    return runner.start("metrics_log", _metrics(messages, pace), "update", write, warehouse, pace)
+    write = _with_processing_time(warehouse.metrics_log.append)
+    windows = window_metrics(pace.limit_lateness(trade_prices(messages)))
+    return runner.start("metrics_log", windows, "update", write, warehouse, pace)
 
 
 def start_quote_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Keep the spread and mid-price metrics of each symbol and window current."""
     quotes = pace.limit_lateness(quote_prices(messages).where(ticks.is_valid_quote()))
-
-    def write(changed: DataFrame, load_id: str) -> None:
-        runner.upsert_changes(changed, quote_metrics(warehouse))
-
+    write = runner.unless_empty(quote_metrics(warehouse).upsert)
     return runner.start("quote_metrics", window_spreads(quotes), "update", write, warehouse, pace)
 
 
@@ -102,7 +94,7 @@ def start_minute_bars(messages: DataFrame, warehouse: Warehouse, pace: Pace) ->
         .withColumn("bar_start", F.col("window.start"))
         .select(*MINUTE_BAR)
     )
-    write = minute_bars(warehouse).append
+    write = runner.unless_empty(minute_bars(warehouse).append)
     return runner.start("minute_bars", bars, "append", write, warehouse, pace)
 
 
@@ -119,16 +111,13 @@ def start_latest_trades(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
             F.count("*").alias("trade_count"),
         )
     )
-
-    def write(changed: DataFrame, load_id: str) -> None:
-        runner.upsert_changes(changed, latest_trades(warehouse))
-
+    write = runner.unless_empty(latest_trades(warehouse).upsert)
     return runner.start("latest_trades", per_symbol, "update", write, warehouse, pace)
 
 
-def _metrics(messages: DataFrame, pace: Pace) -> DataFrame:
-    return window_metrics(pace.limit_lateness(trade_prices(messages)))
-
+def _with_processing_time(store: runner.BatchWriter) -> runner.BatchWriter:
+    @runner.unless_empty
+    def write(windows: DataFrame, load_id: str) -> None:
+        store(windows.withColumn("processed_at", F.current_timestamp()), load_id)
 
-def _stamped(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("processed_at", F.current_timestamp())
+    return write

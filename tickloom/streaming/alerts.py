@@ -72,13 +72,11 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
         raise ValueError("store the baselines before starting window alerts")
     trades = pace.limit_lateness(trade_prices(messages).where(ticks.is_timed_trade()))
 
+    @runner.unless_empty
     def write(changed: DataFrame, load_id: str) -> None:
-        with cached(changed):
-            if not changed.count():
-                return
-            scored = anomalies.score_windows(changed, baseline=baselines.read())
-            withdrawn = with_keys(alerts.read(), scored.where("NOT is_anomaly"), WINDOW_KEY)
-            alerts.upsert(scored.where("is_anomaly"), remove=withdrawn)
+        scored = anomalies.score_windows(changed, baseline=baselines.read())
+        withdrawn = with_keys(alerts.read(), scored.where("NOT is_anomaly"), WINDOW_KEY)
+        alerts.upsert(scored.where("is_anomaly"), load_id, remove=withdrawn)
 
     windows = window_metrics(trades).select(*WINDOW_KEY, "vwap")
     return runner.start("window_alerts", windows, "update", write, warehouse, pace)

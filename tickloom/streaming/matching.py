@@ -79,7 +79,7 @@ def match_batch(batch: DataFrame, warehouse: Warehouse, load_id: str, lateness:
         quotes = pool.where("NOT is_trade").where(_is_open(reached_before, lateness))
         trades = pool.where("is_trade").select(*_TRADE)
         matches = with_prevailing_quote(trades, quotes, TimeSlices.of(pool), MAX_QUOTE_AGE)
-        runner.upsert_changes(matches.where("quote_time IS NOT NULL"), matched_trades(warehouse))
+        matched_trades(warehouse).upsert(matches.where("quote_time IS NOT NULL"), load_id)
         state.replace(pool.where(_is_open(reached, lateness)), load_id)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -12,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions import clock
 from tickloom.sources.folders import cached
-from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LATENESS = timedelta(seconds=30)
 
 _POLL_SECONDS = 0.2
+_ROWS_PER_WRITING_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -59,21 +63,28 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{query_id}-{batch_id}")
 
-    checkpoint = warehouse.checkpoint(name)
-    writer = rows.writeStream.queryName(checkpoint).outputMode(mode).foreachBatch(write_batch)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch)
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=clock.duration(pace.every))
-    return writer.start(checkpointLocation=checkpoint)
+    writer = writer.queryName(f"{name} in {warehouse.root.path}")
+    return writer.start(checkpointLocation=warehouse.checkpoint(name))
+
 
+def unless_empty(write: BatchWriter) -> BatchWriter:
+    """Make ``write`` skip empty batches, and get the others in as few parts as their size needs.
+
+    A stateful batch has a partition per state store, however few of its rows changed.
+    """
 
-def upsert_changes(changes: DataFrame, table: VersionedTable) -> None:
-    """Upsert a batch of changed rows, unless it is empty."""
-    # Counting runs every partition, as a stateful batch must in order to save its state.
-    with cached(changes):
-        if changes.count():
-            table.upsert(changes)
+    def write_counted(batch: DataFrame, load_id: str) -> None:
+        # Counting runs every partition, as a stateful batch must in order to save its state.
+        with cached(batch):
+            if count := batch.count():
+                write(batch.coalesce(math.ceil(count / _ROWS_PER_WRITING_TASK)), load_id)
+
+    return write_counted
 
 
 def run(pace: Pace, *starts: Start) -> None:
@@ -83,10 +94,33 @@ def run(pace: Pace, *starts: Start) -> None:
     stopped, whereas streams that work off what is waiting are each left to finish.
     """
     with ExitStack() as cleanup:
-        queries = []
+        watches = []
         for start_one in starts:
-            queries.append(start_one())
-            cleanup.callback(queries[-1].stop)
+            query = start_one()
+            cleanup.callback(query.stop)
+            watches.append(_Watch(query))
         is_done = all if pace.every is None else any
-        while not is_done([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+        while not is_done([watch.has_ended() for watch in watches]):
             pass
+
+
+@dataclass
+class _Watch:
+    query: StreamingQuery
+    logged_batch: int = -1
+
+    def has_ended(self) -> bool:
+        """Wait briefly for the stream to end, and log its newest batch if that is news."""
+        has_ended = self.query.awaitTermination(_POLL_SECONDS)
+        progress = self.query.lastProgress
+        if progress and "addBatch" in progress.durationMs and progress.batchId > self.logged_batch:
+            self.logged_batch = progress.batchId
+            log.info(
+                "%s: batch %d read %d messages, dropped %d late window updates and took %d ms",
+                progress.name,
+                progress.batchId,
+                progress.numInputRows,
+                sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                progress.batchDuration,
+            )
+        return has_ended
