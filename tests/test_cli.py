@@ -27,12 +27,14 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path, capsys):
 
 
 def test_from_a_topic_through_a_refresh_to_sql(spark, tmp_path, warehouse, capsys):
-    ticks = [message(trade(price=10.0), 0), message(trade(price=20.0, size=3), 1)]
-    folder, stored = data_folder(tmp_path, trade_messages=ticks), warehouse.root.path
+    ticks = [trade(price=10.0), trade(price=20.0, size=3), trade(symbol=None)]
+    folder = data_folder(tmp_path, trade_messages=map(message, ticks, range(3)))
+    stored = warehouse.root.path
     assert main(["stream", "--data-dir", folder, "--warehouse-dir", stored, "--pace=backlog"]) == 0
-    assert main(["refresh", "--warehouse-dir", stored, "--as-of", "2999-01-01"]) == 1
+    refresh = ["refresh", "--warehouse-dir", stored, "--baselines", "--schema", "marts"]
+    assert main(refresh) == 1
     assert not warehouse.performance_mart.exists()
-    assert main(["refresh", "--warehouse-dir", stored, "--baselines", "--schema", "marts"]) == 0
+    assert main([*refresh, "--quarantine"]) == 0
     assert spark.newSession().table("marts.mart_symbol_performance").first().avg_vwap == 17.5
     assert alert_baselines(warehouse).read().first().mean_vwap == 17.5
 

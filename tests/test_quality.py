@@ -103,3 +103,16 @@ def test_distinct_trades_are_estimated_within_five_percent(spark, any_dir):
         assert count == len(trades)
         assert math.isclose(estimate, len(set(trades)), rel_tol=0.05, abs_tol=2)
     assert not loads
+
+
+def test_stored_sketches_stand_in_for_the_days_that_are_done(spark, tmp_path, warehouse):
+    monday, tuesday, wednesday = (at(f"2026-01-{day} 12:00:00") for day in (12, 13, 14))
+    first = [trade(loaded_at=monday), trade(price=1.0, loaded_at=tuesday)]
+    later = [first[1], trade(price=2.0, loaded_at=tuesday), trade(loaded_at=wednesday)]
+    for name, trades in {"first": first, "later": later}.items():
+        folder = data_folder(tmp_path / name, raw_trades=trades)
+        estimates = queries.approx_distinct_trades(spark, folder, warehouse.root.path)
+    assert_same_rows(
+        estimates,
+        [(monday.date(), 1, 1), (tuesday.date(), 2, 2), (wednesday.date(), 1, 1), (None, 4, 3)],
+    )

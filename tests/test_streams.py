@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 from tests.rows import (
     add_file,
     at,
@@ -37,8 +37,11 @@ from tickloom.streaming import (
     queries,
     runner,
     sessions,
+    sql,
 )
 
+BATCHES = 3
+
 
 class Market:
     """Two folder topics that a test fills, and the warehouse that the streams write to."""
@@ -61,23 +64,9 @@ def market(tmp_path, warehouse) -> Market:
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     """What each stream has stored, apart from the times of writing."""
-    tables = {
-        "raw_trades": warehouse.raw_trades,
-        "raw_quotes": warehouse.raw_quotes,
-        "distinct_trades": landing.distinct_trades(warehouse),
-        "current_metrics": warehouse.current_metrics,
-        "metrics_log": warehouse.metrics_log,
-        "quote_metrics": aggregates.quote_metrics(warehouse),
-        "minute_bars": aggregates.minute_bars(warehouse),
-        "latest_trades": aggregates.latest_trades(warehouse),
-        "window_alerts": alerts.window_alerts(warehouse),
-        "price_spikes": alerts.price_spikes(warehouse),
-        "activity_sessions": sessions.activity_sessions(warehouse),
-        "matching": matching.matched_trades(warehouse),
-    }
     return {
-        name: sorted(rows_of(tables[name].read().drop("loaded_at", "processed_at")), key=repr)
-        for name in ingest.STREAMS
+        name: rows_of(stream.table(warehouse).read().drop("loaded_at", "processed_at"))
+        for name, stream in ingest.STREAMS.items()
     }
 
 
@@ -86,6 +75,30 @@ def store_baseline_of_ten(market: Market) -> None:
     alerts.store_baselines(snapshots_frame(market.warehouse.spark, history), market.warehouse)
 
 
+def test_many_batches_in_any_order_give_what_a_single_batch_gives(market, spark, awkward_dir):
+    for topic in ("trade_messages", "quote_messages"):
+        shuffled = records_of(raw.read_table(spark, awkward_dir, topic))
+        for part in range(BATCHES):
+            add_file(market.folder, topic, shuffled[part::BATCHES])
+    statements = {
+        "distinct_trades": sql.STREAM_DEDUP_TRADES,
+        "current_metrics": sql.STREAM_TRADES_AND_METRICS,
+        "quote_metrics": sql.STREAM_QUOTE_METRICS,
+        "window_alerts": sql.STREAM_ANOMALY_ALERTS,
+        "activity_sessions": sql.STREAM_ACTIVITY_SESSIONS,
+        "matched_trades": sql.STREAM_TRADE_QUOTE_MATCH,
+    }
+    alerts.store_baselines(raw.metric_snapshots(spark, awkward_dir), market.warehouse)
+    file_by_file = topics.in_folder(market.folder, maxFilesPerTrigger="1")
+    patient = runner.Pace(every=None, lateness=timedelta(days=1))
+    ingest.run_streams(file_by_file, market.warehouse, patient, list(statements))
+
+    stored = contents(market.warehouse)
+    for name, statement in statements.items():
+        assert stored[name]
+        assert_same_rows(stored[name], rows_of(run_sql(awkward_dir, statement)))
+
+
 def test_no_stream_repeats_a_batch_that_was_written_but_not_committed(market, monkeypatch):
     store_baseline_of_ten(market)
     market.send(*(trade(price=10 + n % 2 / 100) for n in range(20)), trade("14:35:00", 20.0))
@@ -127,7 +140,7 @@ def test_no_stream_repeats_a_batch_that_was_written_but_not_committed(market, mo
         "window_alerts": 2,
         "price_spikes": 1,
         "activity_sessions": 1,
-        "matching": 20,
+        "matched_trades": 20,
     }
     assert sum(window[-1] for window in stored["current_metrics"]) == 2 * 21
     assert stored["latest_trades"] == [("A", 20.0, at("14:35:00"), 21)]
@@ -218,7 +231,7 @@ def test_a_later_quote_revises_a_match_and_old_ticks_expire(market):
     for trades, quotes in deliveries:
         market.send(*trades)
         market.send(*quotes, topic="quote_messages")
-        market.run("matching")
+        market.run("matched_trades")
     assert_same_rows(
         matching.matched_trades(market.warehouse).read().select("event_time", "bid_price"),
         [(at("14:30:10"), 1.0), (at("14:30:30"), 2.0), (at("14:30:31"), 2.0)],

@@ -13,9 +13,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import catalog
-from tickloom.plans.models.build import BuildFailed, publish_warehouse, register_marts
+from tickloom.plans.models.build import BuildFailed, publish_models, register_marts
 from tickloom.plans.quality.checks import ChecksFailed
-from tickloom.plans.quality.refresh import monitored_refresh, require_healthy
+from tickloom.plans.quality.refresh import monitored_refresh, require_healthy, set_aside_incomplete
 from tickloom.plans.serving import responses
 from tickloom.plans.serving.lookups import SymbolNotFound
 from tickloom.session import build_session
@@ -58,18 +58,25 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = dict(args.source_option)
     if args.kafka_servers:
-        feeds = topics.on_kafka(args.kafka_servers, args.starting_offsets)
+        feeds = topics.on_kafka(args.kafka_servers, args.starting_offsets, **options)
     else:
-        feeds = topics.in_folder(args.data_dir)
+        feeds = topics.in_folder(args.data_dir, **options)
     warehouse = Warehouse(spark, args.warehouse_dir)
     ingest.run_streams(feeds, warehouse, _PACES[args.pace], args.streams)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse_dir)
-    as_of = args.as_of or datetime.now(timezone.utc)
-    report = monitored_refresh(warehouse.read_source, warehouse, as_of)
+
+    def read_source(name: str) -> DataFrame:
+        rows = warehouse.read_source(name)
+        if args.quarantine and name == "raw_trade_metrics":
+            return set_aside_incomplete(rows, warehouse)
+        return rows
+
+    report = monitored_refresh(read_source, warehouse, args.as_of or datetime.now(timezone.utc))
     _deliver(report, args)
     require_healthy(report)
     if args.schema:
@@ -79,7 +86,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    publish_warehouse(Warehouse(spark, args.warehouse_dir))
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    ingest.publish_stream_tables(warehouse)
+    publish_models(warehouse)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -135,6 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--kafka-servers", help="the bootstrap servers of a Kafka cluster")
     source.add_argument("--data-dir", help="holds the topics as Parquet")
     stream.add_argument("--starting-offsets", default="latest", help="of a new Kafka stream")
+    stream.add_argument(
+        "--source-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka or file source, such as maxOffsetsPerTrigger",
+    )
     stream.add_argument("--pace", choices=_PACES, default="live")
     stream.add_argument("--streams", nargs="+", choices=ingest.STREAMS, default=ingest.MAIN_STREAMS)
 
@@ -143,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.set_defaults(carry_out=_refresh)
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
+    refresh.add_argument("--quarantine", action="store_true", help="set incomplete metrics aside")
     refresh.add_argument("--schema", help="show the new marts in this schema of Spark's catalog")
     refresh.add_argument("--baselines", action="store_true", help="renew the alert baselines too")
 

@@ -5,7 +5,7 @@ Everything is computed on epoch microseconds, so no result depends on the sessio
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def instant(moment: datetime) -> Column:
     return from_micros(epoch_micros(moment))
 
 
+def day_start(day: date) -> Column:
+    """The first moment of the UTC ``day`` as a timestamp literal."""
+    return instant(datetime(day.year, day.month, day.day))
+
+
 def from_micros(since_epoch: int | None) -> Column:
     """Microseconds since 1970 as a timestamp literal."""
     return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.operators.lookup import lookup
 from tickloom.operators.slices import SLICE, TimeSlices
+from tickloom.sources.folders import materialize
 
 
 def asof_join(
@@ -33,6 +34,8 @@ def asof_join(
     time = slices.time
     rows, events = slices.assign(rows), slices.assign(events.select(*keys, time, payload))
     standing = _standing_events(events, keys, slices, payload, max_age)
+    if slices.crowded:
+        standing = materialize(standing)
     timeline = (
         rows.where(~slices.is_crowded())
         .withColumn("_is_row", F.lit(True))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import lookup
 from tickloom.operators.slices import SLICE, TimeSlices
+from tickloom.sources.folders import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -31,6 +32,8 @@ def running(
         return frame.withColumns({name: total.over(window) for name, total in aggregates.items()})
 
     totals = sliced.groupBy(*keys, SLICE).agg(*(t.alias(name) for name, t in aggregates.items()))
+    if slices.crowded:
+        totals = materialize(totals)
     across_slices = Window.partitionBy(*keys).orderBy(SLICE)
     # What came before a slice joins it as one more row. That row has no time, so it sorts first.
     carried = accumulate(totals, across_slices.rowsBetween(Window.unboundedPreceding, -1))

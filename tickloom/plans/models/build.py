@@ -96,13 +96,11 @@ def rebuild_marts(snapshots: DataFrame, warehouse: Warehouse) -> None:
     ANOMALIES.build(staged, warehouse)
 
 
-def publish_warehouse(warehouse: Warehouse) -> None:
-    """Make the raw tables and all models available to SQL as they stand; nothing is rebuilt."""
-    for name in ("raw_trades", "raw_quotes", "raw_trade_metrics"):
-        staging.publish_view(name, warehouse.read_source(name))
+def publish_models(warehouse: Warehouse) -> None:
+    """Make all models available to the session's SQL as they stand; no mart is rebuilt."""
     for model in MODELS:
         if model.table is None:
-            model.build(warehouse.spark.table(model.source))
+            model.build(warehouse.read_source(model.source))
         else:
             staging.publish_view(model.name, model.table(warehouse).read())
 

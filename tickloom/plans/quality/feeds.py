@@ -12,6 +12,7 @@ from tickloom.operators.running import running
 from tickloom.operators.slices import TimeSlices
 from tickloom.sources import schemas
 from tickloom.sources.folders import materialize
+from tickloom.sources.warehouse import Warehouse
 
 DELAYS_SECONDS = (0, 30, 120, 600, 3600)
 DAILY_SKETCH = {"load_date": "date", "row_count": "bigint", "sketch": "binary"}
@@ -131,6 +132,18 @@ def daily_sketches(trades: DataFrame) -> DataFrame:
     )
 
 
+def refresh_sketches(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored daily sketches up to date, and return them.
+
+    Load times only move forward, so the days before the newest stored one aren't read again.
+    """
+    table = warehouse.versioned_table("trade_sketches", DAILY_SKETCH, ["load_date"])
+    if table.exists() and (newest := table.read().agg(F.max("load_date")).first()[0]):
+        trades = trades.where(F.col("loaded_at") >= clock.day_start(newest))
+    table.upsert(daily_sketches(trades))
+    return table.read()
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct trades per load day and, under a null date, overall; from the sketches alone."""
     totals = [

@@ -131,9 +131,8 @@ def approx_distinct_trades(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per load day and estimate distinct trades, to watch the rate of repeats."""
-    table = Warehouse(spark, warehouse_dir).versioned_table("trade_sketches", feeds.DAILY_SKETCH)
-    table.replace(feeds.daily_sketches(raw.trades(spark, data_dir)))
-    return feeds.distinct_estimates(table.read())
+    sketches = feeds.refresh_sketches(raw.trades(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return feeds.distinct_estimates(sketches)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

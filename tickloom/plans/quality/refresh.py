@@ -58,9 +58,14 @@ def metrics_quarantine(warehouse: Warehouse) -> VersionedTable:
 
 
 def quarantined_refresh(snapshots: DataFrame, warehouse: Warehouse) -> None:
-    """Set aside the snapshots that fail the null check, and rebuild the marts from the rest.
+    """Rebuild the marts from the snapshots that pass the null check, and keep the others aside."""
+    rebuild_marts(set_aside_incomplete(snapshots, warehouse), warehouse)
 
-    The marts are only touched once the rest passes the check, and the rest and the stored
+
+def set_aside_incomplete(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the snapshots that fail the null check, and return the rest.
+
+    Raises ``ChecksFailed`` unless the rest passes the check, and the rest and the stored
     quarantine account for every input row.
     """
     incomplete = probes.is_incomplete_snapshot()
@@ -76,7 +81,7 @@ def quarantined_refresh(snapshots: DataFrame, warehouse: Warehouse) -> None:
             f" {still_failing} of them incomplete"
         )
     log.info("quarantined %d of %d snapshots", set_aside, total)
-    rebuild_marts(remaining, warehouse)
+    return remaining
 
 
 def _attempt(name: str, task: Callable[[], DataFrame | None]) -> tuple[int | None, str]:

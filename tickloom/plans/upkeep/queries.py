@@ -64,7 +64,7 @@ def trades_daily_archive(
 ) -> DataFrame:
     """Archive the raw trades by day and without their copies; all days, or only ``day``."""
     folder = Warehouse(spark, warehouse_dir).root / "trades_archive"
-    trades.write_archive(raw.trades(spark, data_dir), folder, None if day is None else [day])
+    trades.write_archive(raw.trades(spark, data_dir), folder, day)
     return trades.read_archive(folder)
 
 

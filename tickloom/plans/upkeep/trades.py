@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,17 +37,17 @@ def insert_new(trades: DataFrame, table: AppendTable, load_id: str) -> None:
         table.append(new.withColumn("loaded_at", F.current_timestamp()), load_id)
 
 
-def write_archive(trades: DataFrame, folder: Folder, days: Collection[date] | None = None) -> None:
+def write_archive(trades: DataFrame, folder: Folder, day: date | None = None) -> None:
     """Write each distinct trade once, with its number of ``copies``, in a folder per day.
 
-    Only the days that are written get replaced: those in ``days``, or else all in ``trades``.
+    Only the days that are written get replaced: ``day``, or else all that ``trades`` fall on.
     A file holds few hours and is sorted by symbol and time, so that readers can skip most rows.
     """
-    dated = trades.withColumn("trade_date", clock.utc_date("event_time"))
-    if days is not None:
-        dated = dated.where(F.col("trade_date").isin(list(days)))
+    if day is not None:
+        start, end = clock.day_start(day), clock.day_start(day + clock.DAY)
+        trades = trades.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     (
-        dated.groupBy("trade_date", *_IDENTITY)
+        trades.groupBy(clock.utc_date("event_time").alias("trade_date"), *_IDENTITY)
         .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
         .withColumn("hour", clock.floor_time("event_time", clock.HOUR))
         .hint("rebalance", "hour")

@@ -13,21 +13,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams that run for weeks must not pile up the intermediate results of their batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for the generated code of all streams, so that no batch compiles it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-
-# Without Hadoop's native library, its default route to local files starts a process for nearly
-# every file operation. These settings avoid most of them, which halves the cost of a micro-batch.
-LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.shuffle.partitions": "8",
-}
+LOCAL_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
 
 def build_session(
@@ -41,5 +35,5 @@ def build_session(
 
 
 def is_local(master: str) -> bool:
-    """Whether the master URL names a session that runs in a single process."""
-    return master.split("[")[0] == "local"
+    """Whether the master URL names a session that runs on a single machine."""
+    return master.startswith("local")

@@ -62,11 +62,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a session in local mode gets a temporary folder when the setting is absent.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(context.master):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not in_use or not in_use.startswith(f"{Folder(spark, configured).uri()}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return Folder(spark, context.getCheckpointDir())
 
 

@@ -121,17 +121,17 @@ class Feeds(NamedTuple):
     quotes: Topic
 
 
-def in_folder(data_dir: str) -> Feeds:
+def in_folder(data_dir: str, **options: str) -> Feeds:
     """The topics as they lie in a data folder."""
     return Feeds(
-        FolderTopic(TRADE_TOPIC, raw.table_path(data_dir, "trade_messages")),
-        FolderTopic(QUOTE_TOPIC, raw.table_path(data_dir, "quote_messages")),
+        FolderTopic(TRADE_TOPIC, raw.table_path(data_dir, "trade_messages"), options),
+        FolderTopic(QUOTE_TOPIC, raw.table_path(data_dir, "quote_messages"), options),
     )
 
 
-def on_kafka(servers: str, starting_offsets: str = "latest") -> Feeds:
+def on_kafka(servers: str, starting_offsets: str = "latest", **options: str) -> Feeds:
     """The topics on the Kafka cluster with these bootstrap servers."""
     return Feeds(
-        KafkaTopic(TRADE_TOPIC, servers, starting_offsets),
-        KafkaTopic(QUOTE_TOPIC, servers, starting_offsets),
+        KafkaTopic(TRADE_TOPIC, servers, starting_offsets, options),
+        KafkaTopic(QUOTE_TOPIC, servers, starting_offsets, options),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions import exact, ticks
+from tickloom.functions import clock, exact, ticks
 from tickloom.operators.keyed import with_keys
 from tickloom.operators.running import numbered
 from tickloom.operators.slices import SLICE, TimeSlices
@@ -75,7 +75,9 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
     @runner.unless_empty
     def write(changed: DataFrame, load_id: str) -> None:
         scored = anomalies.score_windows(changed, baseline=baselines.read())
-        withdrawn = with_keys(alerts.read(), scored.where("NOT is_anomaly"), WINDOW_KEY)
+        oldest = changed.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        recent = alerts.read().where(F.col("window_start") >= clock.from_micros(oldest))
+        withdrawn = with_keys(recent, scored.where("NOT is_anomaly"), WINDOW_KEY)
         alerts.upsert(scored.where("is_anomaly"), load_id, remove=withdrawn)
 
     windows = window_metrics(trades).select(*WINDOW_KEY, "vwap")

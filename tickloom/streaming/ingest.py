@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.plans.models.build import build_all
 from tickloom.plans.models.performance import window_hour
+from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.sources.topics import Feeds
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import aggregates, alerts, landing, matching, runner, sessions
 from tickloom.streaming.runner import Pace
 
-# Each stream by name: the function that starts it, and the topics that it reads.
+
+class Stream(NamedTuple):
+    """How a stream is started, the table that it fills and the topics that it reads."""
+
+    start: Callable[..., StreamingQuery]
+    table: Callable[[Warehouse], AppendTable | VersionedTable]
+    topics: Sequence[str] = ("trades",)
+
+
 STREAMS = {
-    "raw_trades": (landing.start_raw_trades, ["trades"]),
-    "raw_quotes": (landing.start_raw_quotes, ["quotes"]),
-    "distinct_trades": (landing.start_distinct_trades, ["trades"]),
-    "current_metrics": (aggregates.start_current_metrics, ["trades"]),
-    "metrics_log": (aggregates.start_metrics_log, ["trades"]),
-    "quote_metrics": (aggregates.start_quote_metrics, ["quotes"]),
-    "minute_bars": (aggregates.start_minute_bars, ["trades"]),
-    "latest_trades": (aggregates.start_latest_trades, ["trades"]),
-    "window_alerts": (alerts.start_window_alerts, ["trades"]),
-    "price_spikes": (alerts.start_price_spikes, ["trades"]),
-    "activity_sessions": (sessions.start_sessions, ["trades"]),
-    "matching": (matching.start_matching, ["trades", "quotes"]),
+    "raw_trades": Stream(landing.start_raw_trades, attrgetter("raw_trades")),
+    "raw_quotes": Stream(landing.start_raw_quotes, attrgetter("raw_quotes"), ["quotes"]),
+    "distinct_trades": Stream(landing.start_distinct_trades, landing.distinct_trades),
+    "current_metrics": Stream(aggregates.start_current_metrics, attrgetter("current_metrics")),
+    "metrics_log": Stream(aggregates.start_metrics_log, attrgetter("metrics_log")),
+    "quote_metrics": Stream(aggregates.start_quote_metrics, aggregates.quote_metrics, ["quotes"]),
+    "minute_bars": Stream(aggregates.start_minute_bars, aggregates.minute_bars),
+    "latest_trades": Stream(aggregates.start_latest_trades, aggregates.latest_trades),
+    "window_alerts": Stream(alerts.start_window_alerts, alerts.window_alerts),
+    "price_spikes": Stream(alerts.start_price_spikes, alerts.price_spikes),
+    "activity_sessions": Stream(sessions.start_sessions, sessions.activity_sessions),
+    "matched_trades": Stream(
+        matching.start_matching, matching.matched_trades, ["trades", "quotes"]
+    ),
 }
 MAIN_STREAMS = ("raw_trades", "current_metrics")
 
@@ -44,13 +58,18 @@ def run_streams(
     By default this is the main job, live: store the raw trades and keep the metrics current.
     """
     starts = []
-    for name in names:
-        start, topics = STREAMS[name]
-        messages = [getattr(feeds, topic).stream(warehouse.spark) for topic in topics]
-        starts.append(partial(start, *messages, warehouse, pace))
+    for stream in (STREAMS[name] for name in names):
+        messages = [getattr(feeds, topic).stream(warehouse.spark) for topic in stream.topics]
+        starts.append(partial(stream.start, *messages, warehouse, pace))
     runner.run(pace, *starts)
 
 
+def publish_stream_tables(warehouse: Warehouse) -> None:
+    """Make each stream's table, as it stands, available to SQL under the stream's name."""
+    for name, stream in STREAMS.items():
+        stream.table(warehouse).read().createOrReplaceTempView(name)
+
+
 def run_messages_to_marts(feeds: Feeds, warehouse: Warehouse) -> None:
     """Ingest all waiting trade messages, then build the views and marts on what is stored."""
     run_streams(feeds, warehouse, runner.BACKLOG)

@@ -56,7 +56,7 @@ def start_matching(
     def write(batch: DataFrame, load_id: str) -> None:
         match_batch(batch, warehouse, load_id, pace.lateness)
 
-    return runner.start("matching", both.select(*TICK), "append", write, warehouse, pace)
+    return runner.start("matched_trades", both.select(*TICK), "append", write, warehouse, pace)
 
 
 def match_batch(batch: DataFrame, warehouse: Warehouse, load_id: str, lateness: timedelta) -> None:

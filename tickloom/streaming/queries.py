@@ -1,6 +1,8 @@
 """The streams, run to the end of a data folder's captured topics. Each returns its table.
 
-Running one again on the same ``warehouse_dir`` resumes it from its checkpoint.
+Whatever is waiting when a stream starts is read as one batch, so none of it is late. Those with
+``deliveries`` replay the topic in that many parts instead, with a restart after each. Running a
+query again on the same ``warehouse_dir`` resumes it from its checkpoint.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def stream_trades_and_metrics(
 ) -> DataFrame:
     """Store the raw trades and keep the sliding-window VWAP metrics current."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG)
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP)
     return warehouse.current_metrics.read().drop("processed_at")
 
 
@@ -53,7 +55,7 @@ def stream_raw_quotes(
 ) -> DataFrame:
     """Land every quote message in the raw quotes table exactly once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["raw_quotes"])
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["raw_quotes"])
     return warehouse.raw_quotes.read().drop("loaded_at")
 
 
@@ -62,7 +64,7 @@ def stream_dedup_trades(
 ) -> DataFrame:
     """Store each trade once, however often it is sent."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["distinct_trades"])
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["distinct_trades"])
     return landing.distinct_trades(warehouse).read().drop("loaded_at")
 
 
@@ -98,7 +100,7 @@ def stream_quote_metrics(
 ) -> DataFrame:
     """Keep sliding-window spread and mid-price metrics current from the quote stream."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["quote_metrics"])
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["quote_metrics"])
     return aggregates.quote_metrics(warehouse).read()
 
 
@@ -152,7 +154,7 @@ def stream_activity_sessions(
 ) -> DataFrame:
     """Track each symbol's spells of trading, split by silences of over ten minutes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, BACKLOG, ["activity_sessions"])
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["activity_sessions"])
     return sessions.activity_sessions(warehouse).read()
 
 
@@ -161,5 +163,5 @@ def stream_trade_quote_match(
 ) -> DataFrame:
     """Give each streamed trade the streamed quote that was in force when it happened."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["matching"])
+    ingest.run_streams(topics.in_folder(data_dir), warehouse, CATCH_UP, ["matched_trades"])
     return matching.matched_trades(warehouse).read()
