@@ -68,6 +68,11 @@ def test_means_and_deviations_round_like_decimals(spark):
     ]
 
 
+def test_a_tie_is_found_in_a_sum_beyond_64_bits(spark):
+    rows = spark.range(100_000).selectExpr("(-9990001 - id % 2) / 1e4 value", "2147483647 weight")
+    assert rows.agg(exact.rounded_mean("value", "weight")).first()[0] == -999.0002
+
+
 def test_values_off_the_decimal_grid_still_count(spark):
     samples = [[1 / 3, 2.0], [1e15, 3e15], [1e-300, 1.0], [-1e100, 1e100]]
     rows = [(number, value, 1) for number, sample in enumerate(samples) for value in sample]

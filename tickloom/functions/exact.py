@@ -6,7 +6,7 @@ would then depend on the order in which Spark happened to add the rows.
 
 So prices are turned into whole *units* (millionths) and summed as integers. A value off that
 grid, with more than six decimals or above a billion, is never dropped or cut: whatever depends
-on it is computed in ordinary floating point instead.
+on it is computed in ordinary floating point instead, as is whatever overflows the integers.
 
 Arguments are column names or SQL expressions.
 """
@@ -24,6 +24,7 @@ _GRID_DECIMALS = 6
 _UNITS = 10**_GRID_DECIMALS
 _STEPS = 10**DECIMALS
 _LIMIT = "1e9"
+_LOW_BITS = 20
 
 
 def difference(left: str, right: str) -> Column:
@@ -78,15 +79,14 @@ def rounded_mean(value: str, weight: str | None = None) -> Column:
     With an integer ``weight`` this is ``sum(value * weight) / sum(weight)``: a row without a
     value still adds its weight, and the result is null when the weights add up to zero.
     """
-    times, divisor = (f" * {weight}", f"sum({weight})") if weight else ("", f"count({value})")
-    grid_sum = f"sum({_wide_units(value)}{times})"
-    other_sum = f"sum(CASE WHEN NOT ({_on_grid(value)}) THEN {value}{times} END)"
-    total = f"coalesce(double({grid_sum}) / {_UNITS} + coalesce({other_sum}, 0), {other_sum})"
-    estimate = f"try_divide({total}, {divisor})"
-    return F.expr(
-        f"if({other_sum} IS NULL AND abs({estimate}) < {_LIMIT},"
-        f" {_rounded_quotient(grid_sum, divisor)}, round({estimate}, {DECIMALS}))"
-    )
+    amount, units, divisor = value, _units(value), f"count({value})"
+    if weight:
+        amount, units = f"{value} * {weight}", f"try_multiply({units}, {weight})"
+        divisor = f"sum({weight})"
+    estimate = f"try_divide(sum({amount}), {divisor})"
+    fits = f"count({units}) = count({amount}) AND abs({estimate}) < {_LIMIT}"
+    on_grid = f"CASE WHEN {fits} THEN {_rounded_quotient(_wide_sum(units), divisor)} END"
+    return F.expr(f"coalesce({on_grid}, round({estimate}, {DECIMALS}))")
 
 
 def rounded_stddev(value: str) -> Column:
@@ -155,6 +155,15 @@ def _wide_units(value: str) -> str:
     return f"CAST({_units(value)} AS DECIMAL(15, 0))"
 
 
+def _wide_sum(term: str) -> str:
+    """The sum of 64-bit integers as a decimal, or null beyond 83 bits.
+
+    Their high and low bits are summed apart, which is twice as fast as summing decimals.
+    """
+    high, low = f"try_sum(shiftright({term}, {_LOW_BITS}))", f"sum({term} & {2**_LOW_BITS - 1})"
+    return f"(CAST({high} AS DECIMAL(19, 0)) * {2**_LOW_BITS} + {low})"
+
+
 def _power_sums(value: str) -> tuple[str, str]:
     units = _wide_units(value)
     return f"sum(CAST({_units(value)} AS DECIMAL(18, 0)))", f"try_sum({units} * {units})"

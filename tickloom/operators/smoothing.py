@@ -30,6 +30,7 @@ def ewma(rows: DataFrame, keys: Sequence[str], time: str, value: str, alpha: flo
     def left_after(steps: str) -> Column:
         return F.pow(keep, F.expr(steps))
 
+    # The join below implies the filter for one side. Stating it for both lets them share shuffles.
     steps = (
         rows.withColumn("_day", clock.utc_date(time))
         .where("_day IS NOT NULL")

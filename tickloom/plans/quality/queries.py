@@ -25,7 +25,7 @@ from tickloom.sources import raw
 from tickloom.sources.messages import decode
 from tickloom.sources.warehouse import Warehouse
 
-# The moment that freshness is judged at by default. A scheduled run passes its own time.
+# The moment that freshness is checked at by default. A scheduled run passes its own time.
 AS_OF = datetime(2026, 1, 15, 21, tzinfo=timezone.utc)
 
 

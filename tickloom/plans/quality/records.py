@@ -22,7 +22,7 @@ def trade_quarantine(warehouse: Warehouse) -> VersionedTable:
     return warehouse.versioned_table("trade_quarantine", {**schemas.MESSAGE, "reason": "string"})
 
 
-def judge_trades(messages: DataFrame) -> DataFrame:
+def check_trades(messages: DataFrame) -> DataFrame:
     """Each message with its decoded trade and ``reason``: the first rule it breaks, or null."""
     reason = (
         _unreadable(schemas.TRADE)
@@ -38,10 +38,10 @@ def judge_trades(messages: DataFrame) -> DataFrame:
 def sort_trade_messages(messages: DataFrame, warehouse: Warehouse) -> None:
     """Put every message in exactly one of the two tables, decoding it only once."""
     rejected = F.isnotnull("reason")
-    judged = judge_trades(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-    with cached(judged):
-        accepted_trades(warehouse).replace(judged.where(~rejected))
-        trade_quarantine(warehouse).replace(judged.where(rejected))
+    checked = check_trades(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+    with cached(checked):
+        accepted_trades(warehouse).replace(checked.where(~rejected))
+        trade_quarantine(warehouse).replace(checked.where(rejected))
 
 
 def quote_outcomes(messages: DataFrame) -> DataFrame:

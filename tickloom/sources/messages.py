@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.sources import schemas
 from tickloom.sources.schemas import Schema
 
+# The names of the feed's two topics.
 TRADE_TOPIC = "market.trades"
 QUOTE_TOPIC = "market.quotes"
 
