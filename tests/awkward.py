@@ -112,7 +112,7 @@ def _snapshots(dice: random.Random, count: int) -> list[dict]:
 
 
 def _messages(dice: random.Random, make, count: int) -> list[dict]:
-    offsets = [2**18 - 100, 0, 2**40 - 7]
+    offsets = [2**20 - 100, 0, 2**40 - 7]
     arrivals = [_time(dice, at("2026-01-16 17:00:00"), 2) for _ in range(count)]
     sent: list[dict] = []
     for arrived in sorted(arrivals + [at("2026-01-16 18:20:00")] * (count // 2)):
@@ -123,7 +123,7 @@ def _messages(dice: random.Random, make, count: int) -> list[dict]:
         resent = dice.choice(sent)["msg_value"] if sent else None
         content = dice.choices([tick, spoilt, wrong, resent], [88, 3, 4, 5])[0]
         partition = dice.randrange(len(offsets))
-        offsets[partition] += dice.choices([1, 2, 2**19], [96, 3, 1])[0]
+        offsets[partition] += dice.choices([1, 2, 2**21], [96, 3, 1])[0]
         position = {"partition_id": partition, "msg_offset": offsets[partition]}
         sent.append(message(content, broker_time=arrived, **position))
     dice.shuffle(sent)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 
@@ -116,3 +117,26 @@ def test_stored_sketches_stand_in_for_the_days_that_are_done(spark, tmp_path, wa
         estimates,
         [(monday.date(), 1, 1), (tuesday.date(), 2, 2), (wednesday.date(), 1, 1), (None, 4, 3)],
     )
+
+
+def test_gaps_are_found_at_page_and_block_edges_and_at_the_ends_of_the_range(spark, tmp_path):
+    edge, least, greatest = 2**20, -(2**63), 2**63 - 1
+    lost = {edge - 130, edge - 64, edge - 1, edge, *range(edge + 64, edge + 192)}
+    partitions = [
+        [offset for offset in range(edge - 300, edge + 300) if offset not in lost],
+        [least, least + 2, -1, 1],
+        [greatest - 2, greatest],
+    ]
+    sent = [
+        message(None, offset % 1000, partition_id=number, msg_offset=offset)
+        for number, offsets in enumerate(partitions)
+        for offset in offsets
+    ]
+    expected = []
+    for low, high in itertools.pairwise(sent):
+        first, last = low["msg_offset"] + 1, high["msg_offset"] - 1
+        if low["partition_id"] == high["partition_id"] and first <= last:
+            times = low["broker_time"], high["broker_time"]
+            expected.append(("quotes", low["partition_id"], first, last, last - first + 1, *times))
+    folder = data_folder(tmp_path, quote_messages=sent)
+    assert_same_rows(queries.offset_gaps(spark, folder), expected)

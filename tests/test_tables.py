@@ -93,6 +93,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert set(folder.glob("*/rdd-*")) > before
 
 
+def test_a_summary_joins_back_to_its_rows_without_adaptive_execution(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    symbols = raw.tracked_symbols(session, awkward_dir)
+    counts = materialize(symbols.groupBy("symbol").count())
+    assert symbols.join(F.broadcast(counts), "symbol").count() == symbols.count()
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"

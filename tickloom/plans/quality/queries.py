@@ -16,6 +16,7 @@ from tickloom.plans.quality import (
     checks,
     feeds,
     freshness,
+    offsets,
     probes,
     reconciliation,
     records,
@@ -139,7 +140,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that consumers lost, as runs of missing offsets per topic partition."""
     trades = raw.trade_messages(spark, data_dir).withColumn("feed", F.lit("trades"))
     quotes = raw.quote_messages(spark, data_dir).withColumn("feed", F.lit("quotes"))
-    return feeds.offset_gaps(trades.unionByName(quotes))
+    return offsets.find_gaps(trades.unionByName(quotes))
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:

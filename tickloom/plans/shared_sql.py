@@ -85,16 +85,15 @@ def hourly_performance(staged: str) -> str:
 
 
 def baselines(windows: str) -> str:
-    """Each symbol's rounded mean and standard deviation of vwap."""
+    """Each symbol's rounded mean and standard deviation of vwap; in doubles beyond 128 bits."""
     vwap = units("vwap")
+    half_steps = "floor(sqrt((n * squares - total * total) // nullif(2500 * n * (n - 1), 0)))"
     return f"""
-    SELECT symbol, row_count, vwap_count, mean_vwap,
-        floor((floor(sqrt(scatter // nullif(2500 * vwap_count * (vwap_count - 1), 0))) + 1) / 2)
-            / 10000 AS stddev_vwap
+    SELECT symbol, row_count, n AS vwap_count, mean_vwap,
+        coalesce(try(floor(({half_steps} + 1) / 2) / 10000), round(estimate, 4)) AS stddev_vwap
     FROM (
-        SELECT symbol, count(*) AS row_count, count(vwap) AS vwap_count,
-            {rounded_mean("vwap")} AS mean_vwap,
-            count(vwap) * sum({vwap} * {vwap}) - sum({vwap}) * sum({vwap}) AS scatter
+        SELECT symbol, count(*) AS row_count, count(vwap) AS n, {rounded_mean("vwap")} AS mean_vwap,
+            sum({vwap}) AS total, sum({vwap} * {vwap}) AS squares, stddev_samp(vwap) AS estimate
         FROM {windows} WHERE symbol IS NOT NULL GROUP BY symbol)"""
 
 

@@ -81,7 +81,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder; the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Columns of its own let the result be joined back to the rows that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def written(rows: DataFrame) -> DataFrame:
