@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, records_of, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of, run_sql
 from tests.rows import (
     add_file,
     at,
@@ -39,6 +39,7 @@ from tickloom.streaming import (
     sessions,
     sql,
 )
+from tickloom.streaming.replay import replay
 
 BATCHES = 3
 
@@ -181,6 +182,26 @@ def test_open_windows_and_the_lateness_limit_survive_a_restart(market, spark, ca
     assert_same_rows(state.select("key.window.start"), [(start,) for start in starts[-3:]])
 
 
+def test_the_log_gets_a_snapshot_per_delivery_and_open_window(market, spark):
+    times = [["14:30:10", "14:30:20"], ["14:30:25", "14:31:00"], ["14:30:29", None]]
+    market.send(*map(trade, itertools.chain(*times)))
+    messages = raw.trade_messages(spark, market.folder)
+    cuts = [message(None, offset)["broker_time"] for offset in (2, 4)]
+    replay(aggregates.start_metrics_log, messages, market.warehouse, cuts)
+
+    log = market.warehouse.metrics_log.read().orderBy("processed_at", "window_start")
+    assert rows_of(log.select("window_start", "trade_count")) == [
+        *[(at("14:29:30"), 2), (at("14:30:00"), 2)],
+        *[(at("14:29:30"), 3), (at("14:30:00"), 3), (at("14:30:30"), 1), (at("14:31:00"), 1)],
+        *[(at("14:30:00"), 4)],
+    ]
+
+
+def test_a_log_of_one_delivery_holds_the_final_metrics(spark, awkward_dir):
+    log = queries.stream_metrics_snapshot_log(spark, awkward_dir, deliveries=1)
+    assert_matches_sql(log.drop("processed_at"), awkward_dir, sql.STREAM_TRADES_AND_METRICS)
+
+
 def test_late_trades_count_but_neither_repeat_nor_replace_newer_ones(market):
     newest, long_ago = trade("15:00:00", 2.0), trade("2000-01-01 00:00:00", ingested_at=None)
     for ticks in ([newest, newest, long_ago], [long_ago, newest, trade("09:00:00")]):
