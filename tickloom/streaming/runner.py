@@ -112,7 +112,7 @@ class _Watch:
     def has_ended(self) -> bool:
         """Wait briefly for the stream to end, and log its newest batch if that is news."""
         has_ended = self.query.awaitTermination(_POLL_SECONDS)
-        progress = self.query.lastProgress
+        progress = self.query.lastProgress if log.isEnabledFor(logging.INFO) else None
         if progress and "addBatch" in progress.durationMs and progress.batchId > self.logged_batch:
             self.logged_batch = progress.batchId
             log.info(
