@@ -78,6 +78,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder inside the shared one, which goes with all its contents when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    folder.create()
+    try:
+        yield folder
+    finally:
+        files, path = folder._locate()
+        files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder; the result outlives any executor."""
     shared_folder(rows.sparkSession)
