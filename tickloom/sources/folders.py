@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,12 @@ class Folder:
         files, path = self._locate()
         files.mkdirs(path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file at this path, replacing any that is there."""
+        files, path = self._locate()
+        with closing(files.create(path, True)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist yet."""
         files, path = self._locate()
