@@ -61,12 +61,31 @@ def test_anything_but_one_json_object_is_broken(spark):
     good = payload(GOOD)
     broken = [None, b"", b"null", b"12", b"down", good[:-1], good + b"}", good + good]
     broken += [b"[%b]" % good, good.replace(b'"', b"'"), good.replace(b'"A"', b'"\xff"')]
+    # Made-up attempts to break out of whatever the decoder wraps a payload in.
+    escapes = [b'%b,"x":1', b'1,"tick":%b', b'%b,"end":1} junk', b'%b],"x":[1', b"%b,{}", b"%b]}"]
+    broken += [escape % good for escape in escapes]
     *result, empty_object = decoded(spark, [*broken, b"{}"])
     nothing = dict.fromkeys(schemas.TRADE)
     assert result == [nothing | {"is_broken": True}] * len(broken)
     assert empty_object == nothing | {"is_broken": False}
 
 
+def test_damaged_payloads_are_broken_exactly_when_they_are_no_json_object(spark):
+    def is_object(content: bytes) -> bool:
+        try:
+            return isinstance(json.loads(content), dict)
+        except ValueError:
+            return False
+
+    # Made-up damage: one character lost or gained, at every place.
+    good = payload(GOOD)
+    damaged = [good[:at] + good[at + 1 :] for at in range(len(good))]
+    strays = [bytes([stray]) for stray in b'"\\,:{}[]x\n']
+    damaged += [good[:at] + stray + good[at:] for at in range(len(good) + 1) for stray in strays]
+    verdicts = zip(damaged, decoded(spark, damaged))
+    assert [sent for sent, tick in verdicts if tick["is_broken"] == is_object(sent)] == []
+
+
 def test_published_ticks_parse_back_to_their_rows(spark, awkward_dir):
     published = rows_of(publish_ticks(spark, awkward_dir))
     times = ["timestamp", "ingested_at"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# A JSON key that no sender can know.
+_GUARD = f"k{secrets.token_hex(8)}"
 _OWN_ZONE = r":\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 _OTHER_JSON_VALUE = r"^([-\d{\[]|true$|false$)"
 
@@ -42,9 +45,9 @@ def trade_prices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode(messages, _without(schemas.TRADE, "exchange_code", "ingested_at"), keep)
 
 
-def quote_prices(messages: DataFrame) -> DataFrame:
+def quote_prices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``decode_quotes``, but the parser skips the sizes and the time of sending."""
-    return decode(messages, _without(schemas.QUOTE, "bid_size", "ask_size", "ingested_at"))
+    return decode(messages, _without(schemas.QUOTE, "bid_size", "ask_size", "ingested_at"), keep)
 
 
 def decode(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,12 +59,15 @@ def decode(messages: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> Dat
     """
     wire = {_wire_name(name): kind.replace("timestamp", "string") for name, kind in schema.items()}
     # On its own the parser ignores whatever follows the first object, and gives a broken payload
-    # the same nulls as an empty object. Inside an envelope, `tick` is null for all bad payloads.
-    envelope = F.expr("""concat('{"tick":', try_validate_utf8(string(msg_value)), ',"end":1}')""")
-    parsed = F.from_json(envelope, f"tick struct<{schemas.ddl(wire)}>, `end` int", _READ_OPTIONS)
+    # the same nulls as an empty object. So the payload is put in a list before a guard. Only after
+    # exactly one complete value does the guard come out as that list's second element.
+    payload = "try_validate_utf8(string(msg_value))"
+    envelope = F.expr(f"""concat('{{"{_GUARD}":[', {payload}, ',{{"{_GUARD}":true}}]}}')""")
+    layout = f"{_GUARD} array<struct<{schemas.ddl(wire)}, {_GUARD} boolean>>"
+    parsed = F.from_json(envelope, layout, _READ_OPTIONS)
     # Filters can't move below a generator. Without it each later predicate would parse again.
     ticks = messages.select(*keep, F.inline(F.array(parsed))).selectExpr(
-        *keep, "CASE WHEN `end` = 1 THEN tick END AS tick"
+        *keep, f"CASE WHEN get({_GUARD}, 1).{_GUARD} THEN get({_GUARD}, 0) END AS tick"
     )
     fields = (f"{_read_field(_wire_name(name), kind)} AS {name}" for name, kind in schema.items())
     return ticks.selectExpr(*keep, *fields, "tick IS NULL AS is_broken")
