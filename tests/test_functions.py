@@ -68,6 +68,38 @@ def test_means_and_deviations_round_like_decimals(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "level, places, weight", [(187, 7, 2**31 - 1), (-3, 14, 2**31 - 1), (5 * 10**9, 5, 10**8 + 1)]
+)
+def test_ties_of_fine_and_of_huge_prices_round_like_decimals(spark, level, places, weight):
+    dice, samples = random.Random(0), []
+    for _ in range(300):
+        mean, deviation = (Decimal(dice.randrange(1, 10**4, 2)) / 20_000 for _ in range(2))
+        fine = Decimal(dice.randrange(10**places)) / 10**places
+        samples.append([level + mean - fine, level + mean + fine])
+        samples.append([level + fine + deviation * step for step in (-1, 0, 1)])
+    rows = [(n, float(value), weight) for n, sample in enumerate(samples) for value in sample]
+    means = exact.rounded_mean("value"), exact.rounded_mean("value", "weight")
+    result = frame(spark, VALUES, rows).groupBy("sample").agg(*means, exact.rounded_stddev("value"))
+    measures = statistics.mean, statistics.mean, statistics.stdev
+    assert sorted(rows_of(result)) == [
+        (n, *(to_four_decimals(measure(sample)) for measure in measures))
+        for n, sample in enumerate(samples)
+    ]
+
+
+def test_row_arithmetic_is_exact_beyond_six_decimals(spark):
+    sample = [(0, value, 1) for value in (187.0380739, 187.0480739, 187.0580739)]
+    summary = frame(spark, VALUES, sample).agg(exact.moments("value").alias("seen"))
+    result = summary.select(
+        exact.difference("187.0490261D", "187.0480739D"),
+        exact.rounded_range_pct("80.0010001D", "80.0000001D", "80D"),
+        *(exact.deviates(v, "0.1000001D", "0.15D", 2) for v in ("0.4000001D", "0.4000002D")),
+        *(exact.is_outlier(v, "seen", 2) for v in ("187.0280739D", "187.0680739D", "187.068074D")),
+    )
+    assert rows_of(result) == [(0.0009522, 0.0013, False, True, False, False, True)]
+
+
 def test_a_tie_is_found_in_a_sum_beyond_64_bits(spark):
     rows = spark.range(100_000).selectExpr("(-9990001 - id % 2) / 1e4 value", "2147483647 weight")
     assert rows.agg(exact.rounded_mean("value", "weight")).first()[0] == -999.0002

@@ -4,9 +4,12 @@ A price stands for the decimal number it prints as. Means of such prices often l
 rounding tie, and deviations exactly on an alarm threshold. With floating-point sums the outcome
 would then depend on the order in which Spark happened to add the rows.
 
-So prices are turned into whole *units* (millionths) and summed as integers. A value off that
-grid, with more than six decimals or above a billion, is never dropped or cut: whatever depends
-on it is computed in ordinary floating point instead, as is whatever overflows the integers.
+So prices are turned into whole *units* (millionths) and summed as integers. A value off that grid
+takes the slower way through a decimal, with the same result. Decimals have 18 places, and hold
+prices up to 1e16 and totals up to 1e19; only beyond that does floating point step in.
+
+Squares would overflow any decimal. Floating point therefore estimates deviations, and whether one
+is exactly a tie is settled modulo a prime, which works for any number of rows.
 
 Arguments are column names or SQL expressions.
 """
@@ -14,6 +17,8 @@ Arguments are column names or SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,20 +27,105 @@ DECIMALS = 4
 
 _GRID_DECIMALS = 6
 _UNITS = 10**_GRID_DECIMALS
+_UNIT = f"{1 / _UNITS:f}BD"
 _STEPS = 10**DECIMALS
 _LIMIT = "1e9"
+# From here on, neighbouring doubles are more than a rounding step apart.
+_ROUNDING_LIMIT = "9e11"
+# Estimates that are further apart than this, relative to their values, are truly different.
+_NOISE = "1e-11"
 _LOW_BITS = 20
+_FINEST_DECIMALS = 18
+# A product of three residues fits 64 bits, and so does a sum of trillions.
+_PRIME = 1_048_573
+
+
+class MeanSums(NamedTuple):
+    """The totals behind a mean, in SQL. Those of several groups add up to those of their union."""
+
+    estimate: str
+    divisor: str
+    high_units: str
+    low_units: str
+    off_grid: str
+    overflows: str
+
+    @classmethod
+    def of(cls, value: str, weight: str | None = None) -> MeanSums:
+        """The aggregates for ``sum(value * weight) / sum(weight)``, or for the plain mean."""
+        amount, units, divisor = value, _units(value), f"count({value})"
+        decimal = f"try_cast({value} AS DECIMAL(37, 18))"
+        if weight:
+            amount, units = f"{value} * {weight}", f"try_multiply({units}, {weight})"
+            divisor = f"sum({weight})"
+            small = f"try_cast({value} AS DECIMAL(26, 18)) * int({weight})"
+            large = f"try_cast({value} AS DECIMAL(27, 8)) * int({weight})"
+            decimal = f"coalesce({small}, try_cast({large} AS DECIMAL(37, 18)))"
+        decimal = f"CASE WHEN {units} IS NULL THEN {decimal} END"
+        # Summing high and low bits apart is twice as fast as summing decimals.
+        high = f"try_sum(shiftright({units}, {_LOW_BITS}))"
+        low = f"sum({units} & {2**_LOW_BITS - 1})"
+        held = f"nvl2({high}, count({units}), 0) + nvl2(try_sum({decimal}), count({decimal}), 0)"
+        overflows = f"(count({amount}) - ({held}))"
+        return cls(f"sum({amount})", divisor, high, low, f"try_sum({decimal})", overflows)
+
+    def rounded_mean(self) -> Column:
+        """The mean to four decimals, ties away from zero; null if the divisor is zero."""
+        high = f"CAST({self.high_units} AS DECIMAL(19, 0)) * {2**_LOW_BITS}"
+        on_grid = f"try_cast(({high} + {self.low_units}) * {_UNIT} AS DECIMAL(37, 18))"
+        off_grid = f"try_cast(zeroifnull({self.off_grid}) AS DECIMAL(37, 18))"
+        estimate = f"try_divide({self.estimate}, {self.divisor})"
+        total = f"(zeroifnull({on_grid}) + {off_grid})"
+        exact = _rounded_quotient(total, f"({self.divisor} * {_UNIT})")
+        fits = f"{self.overflows} = 0 AND abs({estimate}) < {_ROUNDING_LIMIT}"
+        return F.expr(f"coalesce(CASE WHEN {fits} THEN {exact} END, round({estimate}, {DECIMALS}))")
+
+
+MEAN_SUM_TYPES = MeanSums("double", "bigint", "bigint", "bigint", "decimal(38,18)", "bigint")
+
+
+class SquareSums(NamedTuple):
+    """The totals that tell whether a deviation is a tie, in SQL. They add up like ``MeanSums``."""
+
+    size: str
+    total: str
+    squares: str
+
+    @classmethod
+    def of(cls, value: str) -> SquareSums:
+        """The aggregates: the count, and sums of residues of the values and of their squares."""
+        residue = _residue(value)
+        return cls(f"count({value})", f"sum({residue})", f"sum({residue} * {residue} % {_PRIME})")
+
+    def scatter(self) -> str:
+        """n (n - 1) times the sample variance, up to a multiple of the prime."""
+        return f"{_product(self.size, self.squares)} - {_product(self.total, self.total)}"
+
+    def rounded_stddev(self, estimate: str, mean: str) -> Column:
+        """The deviation ``estimate`` to four decimals; away from zero if it stands for a tie."""
+        below = f"floor({estimate} * {_STEPS})"
+        tie = _product(f"2 * {below} + 1", f"{10**_FINEST_DECIMALS // _STEPS // 2}")
+        miss = f"abs({estimate} - ({below} + 0.5D) / {_STEPS})"
+        noise = f"{_NOISE} * ({estimate} + abs({mean}))"
+        is_close = f"{estimate} < {_ROUNDING_LIMIT} AND {miss} <= {noise}"
+        at_tie = _product(_product(self.size, f"{self.size} - 1"), tie, tie)
+        away = f"CASE WHEN {_product(self.scatter())} = {at_tie} THEN ({below} + 1) / {_STEPS} END"
+        plain = f"round({estimate}, {DECIMALS})"
+        return F.expr(f"coalesce(CASE WHEN {is_close} THEN {away} END, {plain})")
 
 
 def difference(left: str, right: str) -> Column:
     """``left - right`` without the noise of binary subtraction: 100.03 - 100.01 is 0.02."""
-    return F.expr(f"coalesce(({_units(left)} - {_units(right)}) / {_UNITS}, {left} - {right})")
+    on_grid = f"({_units(left)} - {_units(right)}) / {_UNITS}"
+    off_grid = f"double({_decimal(left)} - {_decimal(right)})"
+    return F.expr(f"coalesce({on_grid}, {off_grid}, {left} - {right})")
 
 
 def midpoint(left: str, right: str) -> Column:
     """The mean of two prices; pairs with the same decimal mean give the same double."""
     on_grid = f"({_units(left)} + {_units(right)}) / {2 * _UNITS}"
-    return F.expr(f"coalesce({on_grid}, {left} / 2 + {right} / 2)")
+    off_grid = f"double({_decimal(left)} + {_decimal(right)}) / 2"
+    return F.expr(f"coalesce({on_grid}, {off_grid}, {left} / 2 + {right} / 2)")
 
 
 def relative_change(new: str, old: str) -> Column:
@@ -52,8 +142,9 @@ def log_return(new: str, old: str) -> Column:
 def deviates(value: str, centre: str, spread: str, factor: float) -> Column:
     """Whether ``spread`` is positive and ``|value - centre| > factor * spread``; never null."""
     on_grid = f"abs({_units(value)} - {_units(centre)}) > {factor} * {_units(spread)}"
-    off_grid = f"abs({value} - {centre}) > {factor} * {spread}"
-    return F.expr(f"coalesce({spread} > 0 AND coalesce({on_grid}, {off_grid}), false)")
+    off_grid = f"abs({_decimal(value)} - {_decimal(centre)}) > {factor} * {_decimal(spread)}"
+    beyond = f"abs({value} - {centre}) > {factor} * {spread}"
+    return F.expr(f"coalesce({spread} > 0 AND coalesce({on_grid}, {off_grid}, {beyond}), false)")
 
 
 def rounded(value: str) -> Column:
@@ -69,37 +160,27 @@ def rounded_range_pct(high: str, low: str, base: str) -> Column:
     """``100 * (high - low) / base`` to four decimals; null unless ``base`` is positive."""
     width = f"try_multiply({_units(high)} - {_units(low)}, {100 * _UNITS})"
     on_grid = _rounded_quotient(width, _units(base))
-    off_grid = f"round(({high} - {low}) / {base} * 100, {DECIMALS})"
-    return F.expr(f"CASE WHEN {base} > 0 THEN coalesce({on_grid}, {off_grid}) END")
+    estimate = f"({high} - {low}) / {base} * 100"
+    per_unit = f"(try_cast({base} AS DECIMAL(29, 18)) * {1 / _UNITS / 100:.8f}BD)"
+    exact = _rounded_quotient(f"({_decimal(high)} - {_decimal(low)})", per_unit)
+    off_grid = f"CASE WHEN {base} >= 1e-9 AND abs({estimate}) < {_ROUNDING_LIMIT} THEN {exact} END"
+    rounded_pct = f"coalesce({on_grid}, {off_grid}, round({estimate}, {DECIMALS}))"
+    return F.expr(f"CASE WHEN {base} > 0 THEN {rounded_pct} END")
 
 
 def rounded_mean(value: str, weight: str | None = None) -> Column:
     """Aggregate: the mean of ``value`` to four decimals, ties away from zero.
 
-    With an integer ``weight`` this is ``sum(value * weight) / sum(weight)``: a row without a
-    value still adds its weight, and the result is null when the weights add up to zero.
+    With a 32-bit ``weight`` this is ``sum(value * weight) / sum(weight)``: a row without a value
+    still adds its weight, and the result is null when the weights add up to zero.
     """
-    amount, units, divisor = value, _units(value), f"count({value})"
-    if weight:
-        amount, units = f"{value} * {weight}", f"try_multiply({units}, {weight})"
-        divisor = f"sum({weight})"
-    estimate = f"try_divide(sum({amount}), {divisor})"
-    fits = f"count({units}) = count({amount}) AND abs({estimate}) < {_LIMIT}"
-    on_grid = f"CASE WHEN {fits} THEN {_rounded_quotient(_wide_sum(units), divisor)} END"
-    return F.expr(f"coalesce({on_grid}, round({estimate}, {DECIMALS}))")
+    return MeanSums.of(value, weight).rounded_mean()
 
 
 def rounded_stddev(value: str) -> Column:
-    """Aggregate: the sample standard deviation to four decimals, ties away from zero.
-
-    An integer square root counts the whole half steps in it; an odd count rounds up.
-    """
-    count, estimate = f"count({value})", f"stddev_samp({value})"
-    divisor = f"CAST({count} AS DECIMAL(18, 0)) * ({count} - 1) * {(_UNITS // _STEPS // 2) ** 2}"
-    half_steps = f"floor(sqrt({_scatter(count, *_power_sums(value))} div ({divisor})))"
-    fits = f"{count} = count({_units(value)}) AND {estimate} < 1e5"
-    on_grid = f"CASE WHEN {fits} THEN ({half_steps} + 1) div 2 / {_STEPS} END"
-    return F.expr(f"coalesce({on_grid}, round({estimate}, {DECIMALS}))")
+    """Aggregate: the sample standard deviation to four decimals, ties away from zero."""
+    mean = f"try_divide(sum({value}), count({value}))"
+    return SquareSums.of(value).rounded_stddev(f"stddev_samp({value})", mean)
 
 
 def moments(
@@ -112,34 +193,30 @@ def moments(
     To use it in a window, ``over`` applies the frame to the floating-point aggregates and
     ``sum_over`` to the integer sums, which may be taken as differences of running totals.
     """
-    total, squares = _power_sums(value)
+    count, total, squares = (sum_over(F.expr(total)) for total in SquareSums.of(value))
     return F.struct(
-        sum_over(F.count(value)).alias("count"),
+        count.alias("count"),
         over(F.avg(value)).alias("mean"),
         over(F.stddev_samp(value)).alias("stddev"),
-        sum_over(F.count(F.expr(_units(value)))).alias("on_grid"),
-        sum_over(F.expr(total)).alias("total"),
-        sum_over(F.expr(squares)).alias("squares"),
+        total.alias("total"),
+        squares.alias("squares"),
     )
 
 
 def is_outlier(value: str, sample: str, sigmas: float) -> Column:
     """Whether ``value`` is over ``sigmas`` standard deviations from the mean of ``sample``.
 
-    ``sample`` names a ``moments`` struct; one without any variation has no outliers. Floating
-    point decides the clear cases and integer arithmetic those at the threshold.
+    ``sample`` names a ``moments`` struct; one without any variation has no outliers.
     """
     count, mean, stddev, total = (f"{sample}.{f}" for f in ("count", "mean", "stddev", "total"))
     excess = f"abs({value} - {mean}) - {sigmas} * {stddev}"
-    close_call = f"abs({excess}) <= 1e-9 * (abs({value}) + abs({mean}))"
-    distance = f"({count} * {_wide_units(value)} - {total})"
-    scatter = _scatter(count, total, f"{sample}.squares")
-    on_grid = (
-        f"try_multiply(try_multiply({distance}, {distance}), {count} - 1)"
-        f" > try_multiply({scatter}, {sigmas} * {sigmas} * {count})"
-    )
-    decided = f"CASE WHEN {close_call} AND {sample}.on_grid = {count} THEN {on_grid} END"
-    return F.expr(f"coalesce({stddev} > 0 AND coalesce({decided}, {excess} > 0), false)")
+    is_clear = f"{excess} > {_NOISE} * (abs({value}) + abs({mean}))"
+    distance = f"{_product(count, _residue(value))} - {total}"
+    scatter = SquareSums(count, total, f"{sample}.squares").scatter()
+    top, bottom = (part % _PRIME for part in (Fraction(str(sigmas)) ** 2).as_integer_ratio())
+    reached = _product(distance, distance, f"{bottom} * ({count} - 1)")
+    is_no_tie = f"({reached} = {_product(scatter, f'{top} * {count}')}) IS NOT TRUE"
+    return F.expr(f"coalesce({stddev} > 0 AND {excess} > 0 AND ({is_clear} OR {is_no_tie}), false)")
 
 
 def _on_grid(value: str) -> str:
@@ -150,30 +227,24 @@ def _units(value: str) -> str:
     return f"CASE WHEN {_on_grid(value)} THEN bigint(rint({value} * {_UNITS})) END"
 
 
-def _wide_units(value: str) -> str:
-    """Units as a decimal, whose sums and products have room for 38 digits."""
-    return f"CAST({_units(value)} AS DECIMAL(15, 0))"
-
-
-def _wide_sum(term: str) -> str:
-    """The sum of 64-bit integers as a decimal, or null beyond 83 bits.
-
-    Their high and low bits are summed apart, which is twice as fast as summing decimals.
-    """
-    high, low = f"try_sum(shiftright({term}, {_LOW_BITS}))", f"sum({term} & {2**_LOW_BITS - 1})"
-    return f"(CAST({high} AS DECIMAL(19, 0)) * {2**_LOW_BITS} + {low})"
+def _decimal(value: str) -> str:
+    """The decimal that ``value`` prints as, with digits to spare for a sum or a small factor."""
+    return f"try_cast({value} AS DECIMAL(34, {_FINEST_DECIMALS}))"
 
 
-def _power_sums(value: str) -> tuple[str, str]:
-    units = _wide_units(value)
-    return f"sum(CAST({_units(value)} AS DECIMAL(18, 0)))", f"try_sum({units} * {units})"
+def _residue(value: str) -> str:
+    """``value``, as a whole number of the finest decimals, modulo the prime."""
+    finest = f"E-{_FINEST_DECIMALS}BD"
+    on_grid = _product(_units(value), f"{10 ** (_FINEST_DECIMALS - _GRID_DECIMALS)}")
+    return f"coalesce({on_grid}, pmod({_decimal(value)}, {_PRIME}{finest}) div 1{finest})"
 
 
-def _scatter(count: str, total: str, squares: str) -> str:
-    """n (n - 1) times the sample variance in squared units; null beyond 38 digits."""
-    return f"try_subtract(try_multiply({count}, {squares}), try_multiply({total}, {total}))"
+def _product(*factors: str) -> str:
+    """The product of up to three integers, modulo the prime."""
+    return f"({' * '.join(f'pmod({factor}, {_PRIME}L)' for factor in factors)} % {_PRIME})"
 
 
-def _rounded_quotient(units: str, divisor: str) -> str:
-    """``units / divisor`` as a rounded price. Cutting off below a unit never crosses a tie."""
-    return f"round({units} div {divisor}, {DECIMALS - _GRID_DECIMALS}) / {_UNITS}"
+def _rounded_quotient(amount: str, per_unit: str) -> str:
+    """``amount / per_unit`` units as a rounded price. Cutting off below a unit crosses no tie."""
+    units = f"round({amount} div {per_unit}, {DECIMALS - _GRID_DECIMALS})"
+    return f"{units} div {_UNITS // _STEPS} / {_STEPS}"
