@@ -8,10 +8,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import at, data_files, frame, trade, trades_frame
 from tickloom.sources import raw
-from tickloom.sources.folders import materialize, shared_folder
+from tickloom.sources.folders import Folder, materialize, shared_folder, temporary_folder
 from tickloom.sources.schemas import MissingColumns
 from tickloom.sources.tables import VersionedTable
 
@@ -69,7 +69,34 @@ def test_upserts_and_removals_survive_folding_and_compaction(spark, table):
     assert_same_rows(table.read(), expected.items())
     assert table.last_label() == "step-9"
     obsolete = {Path(path).name for path in table.obsolete_paths()}
-    assert obsolete == set(table.folder.names()) - {current}
+    assert obsolete == set(table.folder.names()) - {current, "_manifests"}
+
+
+def test_an_upsert_lists_no_more_as_the_table_ages(spark, table, monkeypatch):
+    for step in range(5):
+        table.upsert(frame(spark, PAIRS, [("a", step)]))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names(folder)) or listed[-1])
+    table.upsert(frame(spark, PAIRS, [("b", 0)]))
+    assert_same_rows(table.read(), [("a", 4), ("b", 0)])
+    assert max(map(len, listed)) <= 5 < len(names(table.folder))
+
+
+def test_a_bound_on_recent_rows_reaches_every_file(spark, table):
+    table.replace(frame(spark, PAIRS, [("old", 1), ("grows", 1), ("goes", 7)]))
+    table.upsert(frame(spark, PAIRS, [("grows", 6)]))
+    table.upsert(frame(spark, PAIRS, [("grows", 8)]), remove=frame(spark, PAIRS, [("goes", 7)]))
+    recent = table.read(F.col("value") > 5)
+    plan = plan_of(recent)
+    assert plan.count("GreaterThan(value,5)") == plan.count("ReadSchema") == 3
+    assert_same_rows(recent, [("grows", 8)])
+
+
+def test_a_temporary_folder_goes_with_its_block(spark):
+    with temporary_folder(spark, "test") as folder:
+        (folder / "note").write_bytes(b"kept for now")
+        assert (folder / "note").read_bytes() == b"kept for now"
+    assert not folder.exists()
 
 
 def test_a_failed_write_leaves_the_earlier_contents(spark, table):

@@ -45,6 +45,12 @@ class Folder:
         files, path = self._locate()
         files.mkdirs(path)
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        files, path = self._locate()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file at this path, replacing any that is there."""
         files, path = self._locate()
@@ -52,13 +58,14 @@ class Folder:
             stream.write(content)
 
     def move_to(self, target: Folder) -> None:
-        """Rename this folder to ``target``, which must not exist yet."""
+        """Rename this file or folder to ``target``, which must not exist yet."""
         files, path = self._locate()
         if target.exists() or not files.rename(path, target._locate()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Naming the class in one step saves a call into the JVM for each part of its name.
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

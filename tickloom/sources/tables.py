@@ -6,8 +6,9 @@ all rows, and only declared columns are stored. A versioned table takes one writ
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from tickloom.sources.schemas import Schema
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)_(\d+)_([\w-]*)")
 _REMOVED = "_removed"
+_MANIFESTS = "_manifests"
+_MANIFESTS_KEPT = 4
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table whose rows are replaced as a whole or by key.
 
-    Every write goes to a new folder and counts from the moment Spark marks it ``_SUCCESS``.
+    Every write goes to a new folder and counts from the moment a small manifest lists it.
     Nothing is changed in place: a stopped run leaves the earlier contents readable, running
     readers are undisturbed, and an upsert costs as much as its rows, however large the table.
 
@@ -97,15 +100,19 @@ class VersionedTable:
     keys: Sequence[str] = ()
     fold_after: int = 32
 
-    def read(self) -> DataFrame:
-        """The current rows; empty before the first write."""
+    def read(self, recent: Column | None = None) -> DataFrame:
+        """The current rows, or those that are ``recent``; empty before the first write.
+
+        That condition goes straight to the files, before versions are merged. Once it holds for a
+        row, it must therefore hold for all later versions and for the removal of that row.
+        """
         commits = self._current()
         if not commits:
             return schemas.report_frame(self.folder.spark, self.schema)
-        rows = self._scan(commits[:1])
-        if len(commits) > 1:
-            changes = self._scan(commits[1:])
-            rows = without_keys(rows, changes, self.keys).unionByName(self._newest(commits[1:]))
+        rows = self._scan(commits[:1], recent).drop("commit")
+        if changes := commits[1:]:
+            unchanged = without_keys(rows, self._scan(changes, recent), self.keys)
+            rows = unchanged.unionByName(self._newest(changes, recent))
         return rows.where(F.isnull(_REMOVED)).select(*self.schema)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -113,7 +120,7 @@ class VersionedTable:
         self._write(self._conform(rows), label, first=0)
 
     def upsert(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows`` by key, and drop the keys in ``remove``, as one write.
+        """Insert or overwrite ``rows`` by key, and drop the rows ``remove``, as one write.
 
         No key may occur twice among the two.
         """
@@ -121,10 +128,9 @@ class VersionedTable:
             raise ValueError(f"{self.folder.path} has no keys to upsert by")
         changes = self._conform(rows)
         if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
+            removals = self._conform(remove).withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, label)
-        self._fold()
+        self._fold(self._write(changes, label))
 
     def compact(self) -> None:
         """Rewrite the current rows as a single commit, which reads without any merging."""
@@ -152,52 +158,74 @@ class VersionedTable:
         """Folders that no new reader needs, for the owner's retention policy to clear."""
         current = self._current()
         newest = current[-1].last if current else -1
-        stale = (c for c in self._listed() if c.last < newest and c not in current)
+        stale = (c for c in _commits(self.folder.names()) if c.last < newest and c not in current)
         return [(self.folder / commit.name).path for commit in stale]
 
-    def _fold(self) -> None:
-        """Merge each run of ``fold_after`` commits of like size, so that reads stay short."""
-        size = self.fold_after
-        while len(commits := self._current()) > self.fold_after:
-            run = commits[-self.fold_after :]
-            if any(commit.last - commit.first + 1 >= size for commit in run):
+    def _fold(self, commits: list[Commit]) -> None:
+        """Merge each run of ``fold_after`` writes, and each run of those, so that reads stay short.
+
+        Anything larger is left to ``compact``, so an upsert never rewrites more as the table ages.
+        """
+        for size in (self.fold_after, self.fold_after**2):
+            run = commits[1:][-self.fold_after :]
+            if len(run) < self.fold_after or any(c.last - c.first + 1 >= size for c in run):
                 return
-            self._write(self._newest(run), run[-1].label, first=run[0].first)
-            size *= self.fold_after
+            commits = self._write(self._newest(run), run[-1].label, first=run[0].first)
 
-    def _listed(self) -> list[Commit]:
-        found = filter(None, map(_COMMIT_FOLDER.fullmatch, self.folder.names()))
-        return [Commit(int(match[1]), int(match[2]), match[3]) for match in found]
+    def _manifests(self) -> list[str]:
+        return [name for name in (self.folder / _MANIFESTS).names() if name.isdigit()]
 
     def _current(self) -> list[Commit]:
-        """The finished commits that no later one stands for, oldest first."""
+        """The commits that make up the table, oldest first, as the newest manifest lists them."""
+        if manifests := self._manifests():
+            newest = self.folder / _MANIFESTS / manifests[-1]
+            return _commits(newest.read_bytes().decode().split())
+        # A table without a manifest consists of its finished folders that no later one stands for.
         current: list[Commit] = []
-        for commit in reversed(self._listed()):
+        for commit in reversed(_commits(self.folder.names())):
             covered = current and commit.last >= current[-1].first
             if not covered and (self.folder / commit.name / "_SUCCESS").exists():
                 current.append(commit)
         return current[::-1]
 
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        number = max((commit.last + 1 for commit in self._listed()), default=0)
-        commit = Commit(number, number if first is None else first, label)
-        if not _COMMIT_FOLDER.fullmatch(commit.name):
-            raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet((self.folder / commit.name).path)
-
-    def _scan(self, commits: Sequence[Commit], *extra: str) -> DataFrame:
+    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> list[Commit]:
+        """Commit ``rows`` in place of the writes from ``first`` on; returns the current commits."""
+        current = self._current()
+        for number in itertools.count(current[-1].last + 1 if current else 0):
+            commit = Commit(number, number if first is None else first, label)
+            if not _COMMIT_FOLDER.fullmatch(commit.name):
+                raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
+            # A failed attempt may have left a folder of this name.
+            if not (self.folder / commit.name).exists():
+                break
+        rows.write.parquet((self.folder / commit.name).path)
+
+        current = [*(earlier for earlier in current if earlier.last < commit.first), commit]
+        manifests, draft = self.folder / _MANIFESTS, self.folder / _MANIFESTS / "draft"
+        draft.write_bytes("\n".join(commit.name for commit in current).encode())
+        draft.move_to(manifests / f"{number:010d}")
+        # Old manifests are filed with the new commit, so that finding the newest lists only a few.
+        for name in self._manifests()[:-_MANIFESTS_KEPT]:
+            (manifests / name).move_to(self.folder / commit.name / f"_manifest_{name}")
+        return current
+
+    def _scan(self, commits: Sequence[Commit], recent: Column | None) -> DataFrame:
         layout = schemas.ddl({**self.schema, _REMOVED: "boolean", "commit": "string"})
         reader = self.folder.spark.read.schema(layout).option("basePath", self.folder.path)
         rows = reader.parquet(*((self.folder / commit.name).path for commit in commits))
-        return rows.select(*self.schema, _REMOVED, *extra)
+        return rows if recent is None else rows.where(recent)
 
-    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
+    def _newest(self, commits: Sequence[Commit], recent: Column | None = None) -> DataFrame:
+        rows = self._scan(commits, recent)
         if len(commits) == 1:
-            return self._scan(commits)
-        rows = self._scan(commits, "commit")
+            return rows.drop("commit")
         numbered = rows.withColumn("commit", F.expr("bigint(substring_index(commit, '_', 1))"))
         return newest_per_key(numbered, self.keys, "commit").drop("commit")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return schemas.conform(rows, self.schema, f"a write to {self.folder.path}")
+
+
+def _commits(names: Iterable[str]) -> list[Commit]:
+    found = filter(None, map(_COMMIT_FOLDER.fullmatch, names))
+    return [Commit(int(match[1]), int(match[2]), match[3]) for match in found]

@@ -63,6 +63,11 @@ class Warehouse:
         """The table ``name``, whose rows are replaced as a whole or by ``keys``."""
         return VersionedTable(self.root / name, schema, keys)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of all versioned tables that no new reader needs."""
+        tables = (self.versioned_table(name, {}) for name in self.root.names())
+        return [path for table in tables for path in table.obsolete_paths()]
+
     def checkpoint(self, stream: str) -> str:
         """Where the stream of that name keeps its offsets and state between runs."""
         return (self.root / "checkpoints" / stream).path

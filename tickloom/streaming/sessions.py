@@ -67,14 +67,16 @@ def extend_sessions(
         .select(*SESSION)
     )
     with cached(pieces):
-        if pieces.isEmpty():
+        earliest = pieces.agg(F.unix_micros(F.min("first_time"))).first()[0]
+        if earliest is None:
             return
+        is_recent = F.col("last_time") >= clock.from_micros(earliest - clock.micros(max_silence))
         reach = pieces.groupBy("symbol").agg(
             clock.shift(F.min("first_time"), -max_silence).alias("reach_from"),
             clock.shift(F.max("last_time"), max_silence).alias("reach_to"),
         )
         nearby = (
-            table.read()
+            table.read(is_recent)
             .join(reach, "symbol")
             .where("last_time >= reach_from AND first_time <= reach_to")
             .select(*SESSION)
