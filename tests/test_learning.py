@@ -17,6 +17,7 @@ from tests.rows import at, quote, quotes_frame, snapshot, snapshots_frame, trade
 from tickloom.functions import clock
 from tickloom.plans.learning import clusters, forecasts, oddness, queries, regimes
 from tickloom.plans.market.bars import hourly_returns
+from tickloom.plans.models.metrics import latest_snapshots
 from tickloom.sources import raw
 
 HELD_OUT_FROM = at("2026-01-15 00:00:00")
@@ -155,7 +156,35 @@ def test_planted_odd_windows_get_the_highest_scores(spark):
     assert scores.oddest_feature[min(planted)] == "range_pct"
 
 
-def test_planted_regimes_are_recovered_for_quiet_and_lively_symbols(spark):
+def test_the_share_of_flagged_windows_is_calibrated(spark, data_dir):
+    flags = table_of(queries.window_outlier_model(spark, data_dir)).is_outlier
+    assert flags.mean() == pytest.approx(oddness.OUTLIER_SHARE, rel=0.1)
+
+
+def test_both_regimes_of_realistic_windows_persist(spark, data_dir):
+    windows = latest_snapshots(raw.metric_snapshots(spark, data_dir))
+    model = regimes.fit(regimes.daily_sequences(windows))
+    assert (model.persistence > 0.5).all() and model.scale[1] > 3 * model.scale[0]
+
+
+def test_midnight_changes_no_label(spark, monkeypatch):
+    model = regimes.Regimes(np.array([1.0, 4.0]), np.array([0.9, 0.8]))
+    monkeypatch.setattr(regimes, "fit", lambda days: model)
+    vwaps = [100 + (-1) ** n * (1 if 8 < n < 13 else 0.2) for n in range(20)]
+    windows = [
+        snapshot(at(first) + n * clock.WINDOW_SLIDE, vwap, symbol)
+        for symbol, first in {"noon": "11:55:00", "night": "23:55:00"}.items()
+        for n, vwap in enumerate(vwaps)
+    ]
+    labels = table_of(regimes.label_regimes(snapshots_frame(spark, windows)))
+    in_order = labels.sort_values("window_start").groupby("symbol")
+    night, noon = in_order.turbulent_probability.agg(list)
+    assert night == pytest.approx(noon)
+    assert min(noon) < 0.1 and max(noon) > 0.9
+
+
+@pytest.mark.parametrize("repeated_share", [0, 1 / 3])
+def test_planted_regimes_are_recovered_for_quiet_and_lively_symbols(spark, repeated_share):
     dice = random.Random(0)
     windows, truth = [snapshot(symbol="unpriced", vwap=None)], {}
     for symbol, scale in {"quiet": 1e-4, "lively": 1e-3}.items():
@@ -164,7 +193,8 @@ def test_planted_regimes_are_recovered_for_quiet_and_lively_symbols(spark):
             start = at("20:00:00") + number * timedelta(seconds=30)
             is_turbulent = number // 60 % 3 == 1
             truth[symbol, start] = "turbulent" if is_turbulent else "calm"
-            vwap *= math.exp(dice.gauss(0, scale * (5 if is_turbulent else 1)))
+            if not repeated_share or dice.random() > repeated_share:
+                vwap *= math.exp(dice.gauss(0, scale * (5 if is_turbulent else 1)))
             windows.append(snapshot(start, dice.choices([vwap, None, -1.0], [98, 1, 1])[0], symbol))
     labels = records_of(regimes.label_regimes(snapshots_frame(spark, windows)))
     hits = sum(truth.get((row["symbol"], row["window_start"])) == row["regime"] for row in labels)

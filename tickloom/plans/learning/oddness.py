@@ -13,7 +13,9 @@ from tickloom.sources.folders import materialize
 # Each feature with the size above which it is compressed logarithmically, on both sides of zero.
 FEATURES = {"change_pct": 0.1, "range_pct": 0.1, "total_volume": 100.0, "trade_count": 1.0}
 # Normally distributed windows would exceed this score once in 10,000 (chi-squared, 4 degrees).
-OUTLIER_SCORE = 4.849
+NORMAL_SCORE = 4.849
+# Real windows have heavier tails, so the bar is raised until no more than this share is above it.
+OUTLIER_SHARE = 0.005
 
 # A symbol's own statistics outweigh the market's once it has more windows than this.
 _PRIOR_WINDOWS = 20
@@ -38,18 +40,22 @@ def window_features(windows: DataFrame) -> DataFrame:
     )
 
 
-def score_oddness(features: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
+def score_oddness(features: DataFrame, share: float = OUTLIER_SHARE) -> DataFrame:
     """Add ``outlier_score``, ``is_outlier`` and ``oddest_feature`` to every window.
 
     Features are standardized per symbol, and the score is their Mahalanobis distance under the
     correlations of all symbols. So it also catches values that are only odd together, such as a
     large volume in very few trades. The correlations are fitted twice, the second time without
     the outliers of the first. An unknown feature counts as typical.
+
+    An outlier is beyond ``NORMAL_SCORE`` and among the highest ``share`` of the fitted scores.
     """
     features = materialize(features)
     standardized = _standardize(features)
     score = _distance(standardized)
-    score = _distance(standardized.where(score <= threshold))
+    score = _distance(standardized.where(score <= NORMAL_SCORE))
+    scores = standardized.select(score.alias("score"))
+    threshold = max([NORMAL_SCORE, *scores.approxQuantile("score", [1 - share], share / 100)])
     sizes = (F.struct(F.abs(f"z_{name}"), F.lit(name).alias("name")) for name in FEATURES)
     return standardized.select(
         *features.columns,

@@ -1,20 +1,26 @@
 """Calm and turbulent regimes, as the two states of a hidden Markov model.
 
 A window's move is the absolute log change of its VWAP per root of elapsed time. Measured in its
-symbol's median move, it is taken to be exponentially distributed, with a mean for each regime.
-All symbols share the model, which is fitted by expectation-maximization (Baum-Welch).
+symbol's median move, it follows Student's t with a scale for each regime; the heavy tails let a
+regime absorb a single wild move. Overlapping windows often hold the same trades, so an unchanged
+VWAP says nothing and counts as unobserved. All symbols share the model, which is fitted by
+expectation-maximization (Baum-Welch) until it stops changing.
+
+A symbol's history is one unbroken sequence, yet no task holds more than a day of its windows: a
+day is condensed into a few 2 x 2 matrices, and those are chained per symbol.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -24,41 +30,57 @@ from tickloom.sources.folders import cached, materialize
 # Ship the array functions with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ITERATIONS = 20
-TOLERANCE = 0.01
+log = logging.getLogger(__name__)
+
+TOLERANCE = 0.002
+DEGREES_OF_FREEDOM = 4
 
-# Moves are limited to this many median moves, so that one bad print can't define a regime.
-_LARGEST_MOVE = 10.0
-_DAYS_PER_STEP = 1024
-_COUNTS = ("weight", "moved", "stays", "steps")
+_VALUES_PER_STEP = 100_000
+# A stretch of windows is its chances from regime to regime, then those chances weighted by each of
+# four expected counts per regime.
+_STRETCH = (1 + 4 * 2, 2, 2)
 
 
 class Regimes(NamedTuple):
     """The model. Each field holds the calm regime's value and then the turbulent one's."""
 
-    mean_move: np.ndarray
+    scale: np.ndarray
     persistence: np.ndarray
 
+    def steady_state(self) -> np.ndarray:
+        """The share of windows in each regime in the long run."""
+        leaving = 1 - self.persistence
+        return leaving[::-1] / leaving.sum()
+
 
 def label_regimes(windows: DataFrame) -> DataFrame:
     """Every window's ``move_bps``, its ``regime`` and its ``turbulent_probability``.
 
-    Labels use the whole day, later windows included. A window without a move, such as the first of
-    a day, takes after its neighbours.
+    Labels use the symbol's whole history, later windows included. A window without a move takes
+    after its neighbours.
     """
     days = daily_sequences(windows)
     model = fit(days)
 
-    @F.pandas_udf("array<double>")
-    def turbulence(sizes: pd.Series) -> pd.Series:
-        chances = []
-        for part in _parts(sizes):
-            smoothed, _ = _smooth(_padded(part), model)
-            chances += [smoothed[: len(day), column, 1] for column, day in enumerate(part)]
-        return pd.Series(chances, dtype=object)
-
+    def around_days(stretches: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        outside = np.tile([*model.steady_state(), 1, 1], (owners[-1] + 1, 1))
+        return _surroundings(stretches[:, 0], owners, outside)
+
+    def turbulence(sizes: np.ndarray, owners: np.ndarray, outside: np.ndarray) -> np.ndarray:
+        chances = _stretches(sizes, model)[:, 0]
+        before, after = np.hsplit(_surroundings(chances, owners, outside), 2)
+        belief = (before[:, None] @ chances)[:, 0] * after
+        return belief[:, 1] / belief.sum(axis=1)
+
+    surroundings = (
+        _histories(days, model)
+        .withColumn("around", _per_element(around_days, _STRETCH)("stretches"))
+        .selectExpr("symbol", "inline(transform(days, (d, n) -> (d, slice(around, 4 * n + 1, 4))))")
+        .toDF("symbol", "day", "around")
+    )
     return (
-        days.select("symbol", "moves", turbulence("sizes").alias("chance"))
+        days.join(surroundings, ["symbol", "day"])
+        .select("symbol", "moves", _per_element(turbulence, ())("sizes", "around").alias("chance"))
         .selectExpr("symbol", "inline(arrays_zip(moves, chance))")
         .selectExpr(
             "symbol",
@@ -73,22 +95,25 @@ def label_regimes(windows: DataFrame) -> DataFrame:
 
 def daily_sequences(windows: DataFrame) -> DataFrame:
     """A row per symbol and day, with its windows in order; a day has at most 2,880 of them."""
+    day = clock.utc_date("window_start").alias("day")
+    windows = windows.select("symbol", "window_start", "vwap", day)
+    priced = F.expr("if(vwap > 0, struct(window_start, vwap), NULL)")
+    last_close = F.lag(F.max(priced)).over(Window.partitionBy("symbol").orderBy("day"))
+    closes = windows.where("vwap > 0").groupBy("symbol", "day").agg(last_close.alias("overnight"))
     earlier = (
         Window.partitionBy("symbol", "day")
         .orderBy("window_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    previous = F.last(F.expr("if(vwap > 0, struct(window_start, vwap), NULL)"), ignorenulls=True)
     minutes = "(unix_micros(window_start) - unix_micros(previous.window_start)) / 6e7"
     move = F.expr(f"1e4 * abs(ln(vwap) - ln(previous.vwap)) / sqrt({minutes})")
     moves = (
-        windows.select("symbol", "window_start", "vwap")
-        .withColumn("day", clock.utc_date("window_start"))
-        .withColumn("previous", previous.over(earlier))
+        windows.join(closes, ["symbol", "day"], "left")
+        .withColumn("previous", F.coalesce(F.last(priced, True).over(earlier), "overnight"))
         .withColumn("move_bps", move)
-        .drop("previous")
+        .drop("previous", "overnight")
     )
-    size = f"if(move_bps > 0, least(move_bps / typical, {_LARGEST_MOVE}D), move_bps)"
+    size = "nullif(move_bps, 0) / typical"
     in_order = f"sort_array(collect_list(struct(window_start, vwap, move_bps, {size} AS size)))"
     typical = F.expr("percentile_approx(nullif(move_bps, 0), 0.5) AS typical")
     with cached(moves):
@@ -96,81 +121,123 @@ def daily_sequences(windows: DataFrame) -> DataFrame:
             moves.join(lookup(moves.groupBy("symbol").agg(typical)).rows, "symbol")
             .groupBy("symbol", "day")
             .agg(F.expr(in_order).alias("moves"))
-            .selectExpr("symbol", "moves", "moves.size AS sizes")
+            .selectExpr("symbol", "day", "moves", "moves.size AS sizes")
         )
 
 
 def fit(days: DataFrame) -> Regimes:
     """Fit the model to the ``sizes`` of all days. A pass returns four sums per regime."""
-    model = Regimes(mean_move=np.array([0.8, 2.5]), persistence=np.array([0.95, 0.9]))
-    for _ in range(MAX_ITERATIONS):
-        previous, model = model, _improve(days, model)
-        if np.allclose(model, previous, rtol=TOLERANCE):
-            break
-    calm_first = np.argsort(model.mean_move)
-    return Regimes(*(values[calm_first] for values in model))
+    model = Regimes(scale=np.array([1.0, 3.0]), persistence=np.array([0.95, 0.9]))
+    while not np.allclose(model, better := _improve(days, model), rtol=TOLERANCE):
+        model = better
+    calm_first = np.argsort(better.scale)
+    model = Regimes(*(values[calm_first] for values in better))
+    log.info("regimes converged at %s", model)
+    return model
 
 
 def _improve(days: DataFrame, model: Regimes) -> Regimes:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in _parts(batch["sizes"]):
-                yield _expected_counts(part, model)
-
-    layout = ", ".join(f"{name} array<double>" for name in _COUNTS)
-    totals = (f"array(zeroifnull(sum({name}[0])), zeroifnull(sum({name}[1])))" for name in _COUNTS)
-    row = days.select("sizes").mapInPandas(count, layout).selectExpr(*totals).first()
-    weight, moved, stays, steps = map(np.array, row)
-    # One imagined window that agrees with the old model keeps an unused regime well defined.
-    return Regimes(
-        mean_move=np.maximum((moved + model.mean_move) / (weight + 1), 0.05),
-        persistence=np.clip((stays + model.persistence) / (steps + 1), 1e-6, 1 - 1e-6),
-    )
+    def counts(stretches: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        totals = (model.steady_state() @ _joined(stretches, owners)).sum(axis=-1)
+        return totals[:, 1:] / totals[:, :1]
+
+    per_symbol = _histories(days, model).select(_per_row(counts, _STRETCH)("stretches").alias("n"))
+    sums = per_symbol.selectExpr(*(f"zeroifnull(sum(n[{at}]))" for at in range(8))).first()
+    weight, squares, stays, steps = np.reshape(tuple(sums), (4, 2))
+    # One imagined window that agrees with the old model keeps an unused regime well defined, and
+    # one imagined change of regime keeps every change possible.
+    return Regimes(np.sqrt((squares + model.scale**2) / (weight + 1)), (stays + 1) / (steps + 2))
 
 
-def _parts(sizes: pd.Series) -> Iterator[pd.Series]:
-    for start in range(0, len(sizes), _DAYS_PER_STEP):
-        yield sizes.iloc[start : start + _DAYS_PER_STEP]
-
-
-def _padded(days: pd.Series) -> np.ndarray:
-    """The days as the columns of one matrix, with NaN where nothing was observed."""
-    matrix = np.full((max(map(len, days)), len(days)), np.nan)
-    for column, day in enumerate(days):
-        matrix[: len(day), column] = day
-    return matrix
-
-
-def _smooth(sizes: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray]:
-    """By window, day and regime: the chance of being in it, and of also staying for the next."""
-    stay, leave = model.persistence, 1 - model.persistence
-    transition = np.array([[stay[0], leave[0]], [leave[1], stay[1]]])
-    density = np.exp(-sizes[..., None] / model.mean_move) / model.mean_move
-    likelihood = np.nan_to_num(density, nan=1.0)
-
-    predicted, filtered = np.empty_like(likelihood), np.empty_like(likelihood)
-    belief = leave[::-1] / leave.sum()
-    for step in range(len(sizes)):
-        predicted[step] = belief
-        joint = belief * likelihood[step]
-        filtered[step] = joint / joint.sum(axis=1, keepdims=True)
-        belief = filtered[step] @ transition
-
-    smoothed = filtered.copy()
-    for step in reversed(range(len(sizes) - 1)):
-        smoothed[step] *= (smoothed[step + 1] / predicted[step + 1]) @ transition.T
-    return smoothed, filtered[:-1] * stay * smoothed[1:] / predicted[1:]
-
-
-def _expected_counts(days: pd.Series, model: Regimes) -> pd.DataFrame:
-    sizes = _padded(days)
-    smoothed, staying = _smooth(sizes, model)
-    observed = ~np.isnan(sizes)
-    has_next = np.arange(1, len(sizes))[:, None] < days.map(len).to_numpy()
-    sums = (
-        smoothed[observed].sum(axis=0),
-        sizes[observed] @ smoothed[observed],
-        staying[has_next].sum(axis=0),
-        smoothed[:-1][has_next].sum(axis=0),
+def _histories(days: DataFrame, model: Regimes) -> DataFrame:
+    """Per symbol: its ``days`` in order, and their ``stretches`` in one flat array."""
+    condense = _per_row(lambda sizes, owners: _joined(_stretches(sizes, model), owners), ())
+    return (
+        days.select("symbol", "day", condense("sizes").alias("stretch"))
+        .groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(day, stretch))) AS history"))
+        .selectExpr("symbol", "history.day AS days", "flatten(history.stretch) AS stretches")
     )
-    return pd.DataFrame([sums], columns=_COUNTS)
+
+
+def _stretches(sizes: np.ndarray, model: Regimes) -> np.ndarray:
+    """Each window as a stretch by itself; NaN is a window without an observed move."""
+    (calm, turbulent), freedom = model.persistence, DEGREES_OF_FREEDOM
+    squares = np.nan_to_num(sizes[:, None] ** 2)
+    weight = np.nan_to_num((freedom + 1) / (freedom + (sizes[:, None] / model.scale) ** 2))
+    density = np.where(np.isnan(sizes[:, None]), 1, weight ** ((freedom + 1) / 2) / model.scale)
+    density /= density.sum(axis=1, keepdims=True)
+    chances = np.array([[calm, 1 - calm], [1 - turbulent, turbulent]]) * density[:, None]
+
+    ends_in, starts_in = np.eye(2)[:, None, :], np.eye(2)[:, :, None]
+    marks = [ends_in * values[..., None, None] for values in (weight, weight * squares)]
+    marks += [starts_in * ends_in, starts_in]
+    return np.concatenate([chances[:, None] * mark for mark in [1, *marks]], axis=1)
+
+
+def _joined(stretches: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One stretch per owner, by joining neighbours in pairs until none are left."""
+    while (has_next := np.append(owners[1:] == owners[:-1], False)).any():
+        stays = (np.arange(len(owners)) - np.searchsorted(owners, owners)) % 2 == 0
+        left = np.flatnonzero(stays & has_next)
+        first, second = stretches[left], stretches[left + 1]
+        both = first @ second[:, :1]
+        both[:, 1:] += first[:, :1] @ second[:, 1:]
+        stretches[left] = both / both[:, :1].sum(axis=(2, 3), keepdims=True)
+        stretches, owners = stretches[stays], owners[stays]
+    return stretches
+
+
+def _surroundings(chances: np.ndarray, owners: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """Per stretch and regime: the belief before it, then the likelihood of all that follows it.
+
+    ``outside`` has the same four numbers for each owner's stretches as a whole.
+    """
+    before = outside[owners, None, :2] @ _products_before(chances, owners)
+    backwards = _products_before(chances[::-1].transpose(0, 2, 1), owners[::-1])[::-1]
+    both = np.hstack([before, outside[owners, None, 2:] @ backwards])
+    return (both / both.sum(axis=2, keepdims=True)).reshape(-1, 4)
+
+
+def _products_before(matrices: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Up to a factor, the product of each owner's matrices before each one of them."""
+    products, reach = np.roll(matrices, 1, axis=0), 1
+    products[np.diff(owners, prepend=-1) != 0] = np.eye(2)
+    while len(same := np.flatnonzero(owners[reach:] == owners[:-reach])):
+        longer = products[same] @ products[same + reach]
+        products[same + reach] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        reach *= 2
+    return products
+
+
+def _per_row(function: Callable[..., np.ndarray], shape: tuple) -> Callable[..., Column]:
+    """A column function from one that takes elements and their rows, and answers per row."""
+
+    @F.pandas_udf("array<double>")
+    def apply(arrays: pd.Series) -> pd.Series:
+        answers = (answer for part in _parts(arrays, shape) for answer in function(*part[:2]))
+        return pd.Series([answer.ravel() for answer in answers], dtype=object)
+
+    return apply
+
+
+def _per_element(function: Callable[..., np.ndarray], shape: tuple) -> Callable[..., Column]:
+    """Like ``_per_row``, for answers per element. Further array columns are passed on as rows."""
+
+    @F.pandas_udf("array<double>")
+    def apply(*columns: pd.Series) -> pd.Series:
+        answers = []
+        for elements, owners, rows in _parts(columns[0], shape):
+            flat = function(elements, owners, *(np.stack(other[rows]) for other in columns[1:]))
+            answers += np.split(flat, np.flatnonzero(np.diff(owners)) + 1)
+        return pd.Series([answer.ravel() for answer in answers], dtype=object)
+
+    return apply
+
+
+def _parts(arrays: pd.Series, shape: tuple) -> Iterator[tuple[np.ndarray, np.ndarray, pd.Index]]:
+    """A bounded number of rows at a time: their elements, the row of each, and the rows' labels."""
+    for _, part in arrays.groupby(arrays.map(len).cumsum() // _VALUES_PER_STEP):
+        elements = [np.asarray(array, float).reshape(-1, *shape) for array in part]
+        owners = np.repeat(np.arange(len(part)), [len(own) for own in elements])
+        yield np.concatenate(elements), owners, part.index
