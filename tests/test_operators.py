@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.rows import at, frame
 from tickloom.functions import clock
+from tickloom.operators import pca
 from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import pairwise_correlations
@@ -170,6 +171,18 @@ def test_principal_components_match_a_direct_decomposition(spark, cells_per_pass
     assert loadings == pytest.approx(vectors[:3] * signs, abs=1e-7)
 
 
+def test_components_of_5000_steps_come_from_a_basis_that_restarts(spark, monkeypatch):
+    monkeypatch.setattr(pca, "BASIS_BLOCKS", 4)
+    monkeypatch.setattr(pca, "CELLS_PER_BAND", 50_000)
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(5000, 3)) @ draw.normal(size=(3, 30)) + draw.normal(size=(5000, 30))
+    points = [(f"s{series:02}", step, value) for (step, series), value in np.ndenumerate(matrix)]
+    result = sorted(rows_of(principal_components(frame(spark, POINTS, points), 3, 1)))
+    vectors = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)[2][:3]
+    expected = vectors * np.sign(vectors.sum(axis=1, keepdims=True))
+    assert [row[3] for row in result] == pytest.approx(expected.ravel(), abs=1e-7)
+
+
 def test_components_without_variance_are_left_out(spark):
     slopes = {"up": 3.0, "steep": 4.0, "flat": 0.0}
     points = [(name, n, 0.1 + slope * n) for name, slope in slopes.items() for n in range(6)]

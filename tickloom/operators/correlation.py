@@ -24,24 +24,28 @@ _PAIRS = "series_a string, series_b string, shared bigint, correlation double"
 
 
 def pairwise_correlations(
-    points: DataFrame, min_shared: int, series_per_band: int = SERIES_PER_BAND
+    points: DataFrame,
+    min_shared: int,
+    series_per_band: int = SERIES_PER_BAND,
+    at_least: float = -1.0,
 ) -> DataFrame:
     """Pearson correlation of every two series, over exactly the steps that both have.
 
     ``points`` has one row per ``series`` and ``step``, with a ``value``. The result has
     ``series_a`` before ``series_b``, ``shared`` and ``correlation``, for pairs that share at least
-    ``min_shared`` steps on which both vary.
+    ``min_shared`` steps on which both vary. Correlations below ``at_least`` never leave their task.
 
     Joining points on their step would emit every pair once per step. Instead the series are
     hashed into bands of bounded size, and a task computes the tile of the matrix between two
     bands as array arithmetic. The only row per pair is its result.
     """
     points = materialize(points.select("series", "step", "value"))
-    bands = band_count(points, series_per_band)
+    bands = _band_count(points, series_per_band)
     tasks = min(bands * (bands + 1) // 2, shuffle_width(points))
 
     def correlate(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tile(tile, key[0] == key[1], min_shared)
+        pairs = _correlate_tile(tile, key[0] == key[1], min_shared)
+        return pairs[pairs["correlation"] >= at_least]
 
     return (
         points.selectExpr(
@@ -56,7 +60,7 @@ def pairwise_correlations(
     )
 
 
-def band_count(points: DataFrame, series_per_band: int = SERIES_PER_BAND) -> int:
+def _band_count(points: DataFrame, series_per_band: int) -> int:
     """Into how many bands the series must be hashed for each band to fit a task's memory."""
     series, total = points.agg(F.approx_count_distinct("series"), F.count("*")).first()
     return max(1, math.ceil(max(series / series_per_band, total / POINTS_PER_BAND)))

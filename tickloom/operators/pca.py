@@ -1,22 +1,25 @@
-"""Principal components of many series, without ever holding their covariance matrix."""
+"""Principal components of long series, with a model whose size doesn't depend on their length."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.correlation import band_count
 from tickloom.sources import schemas
 from tickloom.sources.folders import materialize
 
 # The size of the block of trial directions that one pass over the points works on.
-CELLS_PER_PASS = 2**20
+CELLS_PER_PASS = 2**18
+# The size of the part of the matrix that a task holds at once.
+CELLS_PER_BAND = 2**21
+BASIS_BLOCKS = 8
 
-_AXIS = {"component": "int", "variance_share": "double", "step": "bigint", "weight": "double"}
+_LOADING = {"component": "int", "series": "string", "variance_share": "double", "loading": "double"}
 # Variance below this share of the values' total square is rounding noise, not a component.
 _NOISE = 1e-12
 _TOLERANCE = 1e-10
@@ -31,43 +34,38 @@ def principal_components(
     zero, and series are centred but not scaled. Components without variance are left out, and the
     others point the way in which their loadings add up to a positive number.
 
-    Steps are clock intervals, so the calendar bounds their number, whereas series may be as many
-    as they like. The model is therefore one weight per step and component. It is found by passes
-    over the points, and the loadings are then an ordinary aggregation.
+    Steps are the side that grows, so they are the rows that tasks share out. What is held in one
+    place is ``BASIS_BLOCKS`` blocks of trial directions, each with one weight per series.
     """
-    series_sum = F.sum("value").over(Window.partitionBy("series"))
-    points = materialize(points.select("series", "step", "value", series_sum.alias("series_sum")))
-    sums = F.sum("value"), F.expr("sum(value * value)"), F.expr("sum(value * series_sum)")
-    by_step = points.groupBy("step").agg(*sums).toArrow().sort_by("step")
-    steps, totals, squares, products = (column.to_numpy() for column in by_step.columns)
-
-    axes = []
-    if len(steps):
-        width = min(len(steps), max(cells_per_pass // len(steps), 2 * count))
-        variances, vectors = _leading_pairs(_scatter_times(points, steps), len(steps), count, width)
-        all_variance = squares.sum() - products.sum() / len(steps)
+    points = materialize(points.select("series", "step", "value"))
+    sums = points.groupBy("series").agg(F.sum("value"), F.expr("sum(value * value)"))
+    names, totals, squares = (part.to_numpy() for part in sums.toArrow().sort_by("series").columns)
+
+    loadings = []
+    if steps := points.select("step").distinct().count():
+        width = min(len(names), max(cells_per_pass // len(names), 2 * count))
+        multiply = _scatter_times(points, names, totals / steps, steps)
+        noise, all_variance = _NOISE * squares.sum(), squares.sum() - totals @ totals / steps
+        variances, vectors = _leading_pairs(multiply, len(names), count, width, noise)
         for component, (variance, vector) in enumerate(zip(variances, vectors.T), start=1):
-            if variance > _NOISE * squares.sum():
-                weights = vector * np.copysign(variance**-0.5, vector @ totals)
-                share = variance / all_variance
-                axes += [(component, share, *cell) for cell in zip(steps, weights)]
-    return (
-        points.join(schemas.report_frame(points.sparkSession, _AXIS, axes), "step")
-        .groupBy("component", "series", "variance_share")
-        .agg(F.expr("sum(value * weight) AS loading"))
-    )
+            if variance > noise:
+                weights, share = vector * np.copysign(1, vector.sum()), variance / all_variance
+                loadings += [(component, name, share, own) for name, own in zip(names, weights)]
+    return schemas.report_frame(points.sparkSession, _LOADING, loadings)
 
 
-def _scatter_times(points: DataFrame, steps: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Multiplication by X X', for the centred matrix X of steps by series, as one Spark job."""
-    bands = points.withColumn("band", F.pmod(F.hash("series"), band_count(points))).groupBy("band")
+def _scatter_times(
+    points: DataFrame, names: np.ndarray, means: np.ndarray, steps: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by X'X, for the centred matrix X of steps by series, as one Spark job."""
+    band = F.pmod(F.hash("step"), math.ceil(steps * len(names) / CELLS_PER_BAND))
+    bands = points.withColumn("band", band).groupBy("band")
 
     def multiply(directions: np.ndarray) -> np.ndarray:
         def band_product(band: pd.DataFrame) -> pd.DataFrame:
             table = band.pivot(index="step", columns="series", values="value")
-            values = table.reindex(steps).fillna(0.0).to_numpy()
-            centred = values - values.mean(axis=0)
-            product = (centred @ (centred.T @ directions)).ravel()
+            centred = table.reindex(columns=names).fillna(0.0).to_numpy() - means
+            product = (centred.T @ (centred @ directions)).ravel()
             return pd.DataFrame({"cell": np.arange(len(product)), "product": product})
 
         cells = bands.applyInPandas(band_product, "cell bigint, product double")
@@ -78,18 +76,22 @@ def _scatter_times(points: DataFrame, steps: np.ndarray) -> Callable[[np.ndarray
 
 
 def _leading_pairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int, noise: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues of a symmetric matrix and their vectors, by block Krylov steps."""
+    """The greatest eigenvalues of a symmetric matrix and their vectors, by block Krylov steps.
+
+    A basis that has reached ``BASIS_BLOCKS`` blocks starts again from its better half.
+    """
     block, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width)))
     basis = images = np.empty((size, 0))
     while True:
-        image = multiply(block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        values, mixtures = np.linalg.eigh(basis.T @ images)
-        values, mixtures = values[::-1][:count], mixtures[:, ::-1][:, :count]
-        vectors = basis @ mixtures
-        residual = np.linalg.norm(images @ mixtures - vectors * values)
-        if basis.shape[1] == size or residual <= _TOLERANCE * abs(values[0]):
-            return values, vectors
-        block = np.linalg.qr(np.hstack([basis, image]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, mixtures = (part[..., ::-1] for part in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ mixtures, images @ mixtures
+        residuals = (images - basis * values)[:, :width]
+        error = np.linalg.norm(residuals[:, :count])
+        if basis.shape[1] == size or error <= _TOLERANCE * abs(values[0]) + noise:
+            return values[:count], basis[:, :count]
+        if basis.shape[1] >= BASIS_BLOCKS * width:
+            basis, images = (part[:, : BASIS_BLOCKS * width // 2] for part in (basis, images))
+        block = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]

@@ -24,16 +24,18 @@ def return_points(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     )
 
 
-def correlations(returns: DataFrame, min_shared: int = MIN_RETURNS) -> DataFrame:
+def correlations(
+    returns: DataFrame, min_shared: int = MIN_RETURNS, at_least: float = -1.0
+) -> DataFrame:
     """The correlation of every two symbols over the hours in which both have a return."""
-    pairs = pairwise_correlations(return_points(returns, min_shared), min_shared)
+    pairs = pairwise_correlations(return_points(returns, min_shared), min_shared, at_least=at_least)
     return pairs.toDF("symbol_a", "symbol_b", "shared_returns", "correlation")
 
 
 def correlation_groups(returns: DataFrame, threshold: float = LINK_CORRELATION) -> DataFrame:
     """Group symbols that are joined by chains of correlations of at least ``threshold``."""
     returns = materialize(returns)
-    links = materialize(correlations(returns).where(F.col("correlation") >= threshold))
+    links = materialize(correlations(returns, at_least=threshold))
     groups = connected_components(links, "symbol_a", "symbol_b")
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
     degrees = (
