@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     edges = links.select(*ends).where("high <> low")
     while True:
-        edges = written(_small_star(_large_star(edges)))
+        edges = written(_small_star(written(_large_star(edges))))
         nodes = (
             edges.selectExpr("stack(2, high, low, low, low) AS (node, centre)")
             .groupBy("node")
@@ -42,4 +42,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    # Joined as a table rather than as an aggregation, a hub's edges can be split between tasks.
+    return written(edges.groupBy("high").agg(F.min("low").alias("least")))
