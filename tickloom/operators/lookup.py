@@ -18,6 +18,7 @@ class Lookup:
 
     rows: DataFrame
     is_empty: bool
+    is_broadcast: bool
 
 
 def lookup(summary: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
@@ -30,4 +31,5 @@ def lookup(summary: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Lookup
     stored = materialize(summary)
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return Lookup(F.broadcast(stored) if size <= broadcast_bytes else stored, size == 0)
+    is_small = size <= broadcast_bytes
+    return Lookup(F.broadcast(stored) if is_small else stored, size == 0, is_small)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, exact, ticks
+from tickloom.operators.extremes import at_extremes
 
 BAR_MINUTES = (1, 5, 60)
 
@@ -34,6 +35,19 @@ def price_bars(trades: DataFrame, length: timedelta) -> DataFrame:
     return trades.groupBy("symbol", bar_start).agg(*bar_aggregates())
 
 
+def opens_and_closes(trades: DataFrame, length: timedelta) -> DataFrame:
+    """Just ``open_price`` and ``close_price`` of long bars, for which few trades need sorting."""
+    placed = trades.withColumn("bar_start", clock.floor_time("event_time", length))
+    return (
+        at_extremes(placed, ["symbol", "bar_start"], F.col("event_time"), F.min, F.max)
+        .groupBy("symbol", "bar_start")
+        .agg(
+            ticks.first_trade()["price"].alias("open_price"),
+            ticks.last_trade()["price"].alias("close_price"),
+        )
+    )
+
+
 def ohlcv_bars(trades: DataFrame, lengths: Sequence[int] = BAR_MINUTES) -> DataFrame:
     """Bars of several lengths, in minutes. All are rolled up from one pass of minute bars."""
     minute = clock.interval_number("bar_start", clock.MINUTE)
@@ -57,8 +71,11 @@ def ohlcv_bars(trades: DataFrame, lengths: Sequence[int] = BAR_MINUTES) -> DataF
 def daily_returns(trades: DataFrame) -> DataFrame:
     """Each day's open and close, against the close of the symbol's previous trading day."""
     by_day = Window.partitionBy("symbol").orderBy("bar_start")
+    day = clock.floor_time("event_time", clock.DAY).alias("bar_start")
+    volumes = trades.groupBy("symbol", day).agg(F.sum("trade_size").alias("total_volume"))
     return (
-        price_bars(trades, clock.DAY)
+        opens_and_closes(trades, clock.DAY)
+        .join(volumes, ["symbol", "bar_start"])
         .withColumn("prev_close", F.lag("close_price").over(by_day))
         .select(
             "symbol",
@@ -115,7 +132,7 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("symbol").orderBy("hour")
     follows_on = F.lag("hour").over(by_hour) == clock.shift("hour", -clock.HOUR)
     return (
-        price_bars(trades, clock.HOUR)
+        opens_and_closes(trades, clock.HOUR)
         .withColumnRenamed("bar_start", "hour")
         .withColumn("prev_close", F.when(follows_on, F.lag("close_price").over(by_hour)))
         .select("symbol", "hour", exact.log_return("close_price", "prev_close").alias("log_return"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, exact, ticks
-from tickloom.plans.market.bars import price_bars
+from tickloom.plans.market.bars import opens_and_closes
 from tickloom.plans.models.performance import hourly_totals
 
 MOVERS_PER_HOUR = 5
@@ -14,9 +14,17 @@ MOVERS_PER_HOUR = 5
 
 def symbol_overview(staged_metrics: DataFrame) -> DataFrame:
     """Mean VWAP, volume, price range and mean volatility per symbol; all hours weigh the same."""
+    return _overview(hourly_totals(staged_metrics))
+
+
+def mart_overview(mart: DataFrame) -> DataFrame:
+    """Like ``symbol_overview``, but from the stored performance mart and its rounded extremes."""
+    return _overview(mart.withColumnsRenamed({"session_low": "low", "session_high": "high"}))
+
+
+def _overview(hours: DataFrame) -> DataFrame:
     return (
-        hourly_totals(staged_metrics)
-        .groupBy("symbol")
+        hours.groupBy("symbol")
         .agg(
             exact.rounded_mean("avg_vwap").alias("avg_vwap"),
             F.sum("total_volume").alias("total_volume"),
@@ -56,7 +64,7 @@ def top_movers(trades: DataFrame, places: int = MOVERS_PER_HOUR) -> DataFrame:
     """The symbols that rose and fell most from the first to the last trade of each hour."""
     biggest_first = Window.partitionBy("hour", "direction").orderBy(-F.abs("change"), "symbol")
     return (
-        price_bars(trades, clock.HOUR)
+        opens_and_closes(trades, clock.HOUR)
         .withColumn("change", exact.relative_change("close_price", "open_price"))
         .where("change <> 0")
         .selectExpr("*", "bar_start AS hour", "if(change > 0, 'up', 'down') AS direction")

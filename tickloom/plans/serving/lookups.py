@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import ticks
+from tickloom.operators.extremes import at_extremes
 
 RECENT_ROWS = 50
 RECENT_HOURS = 24
@@ -30,8 +31,11 @@ def latest_trades(trades: DataFrame) -> DataFrame:
 
     This is an aggregation rather than a window, so a task passes on one row per symbol.
     """
+    # A trade without a time ranks above all others.
+    moment = F.coalesce(F.unix_micros("event_time"), F.lit(2**63 - 1))
     return (
-        trades.groupBy("symbol")
+        at_extremes(trades, ["symbol"], moment, F.max)
+        .groupBy("symbol")
         .agg(ticks.last_reported_trade().alias("latest"))
         .selectExpr("symbol", "latest.price AS latest_price", "latest.event_time latest_timestamp")
         .orderBy(F.asc_nulls_last("symbol"))

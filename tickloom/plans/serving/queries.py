@@ -78,8 +78,12 @@ def latest_trade_responses(
     return _store(answers, "latest_trade_responses", warehouse_dir)
 
 
-def dashboard_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_by_symbol(
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None
+) -> DataFrame:
     """Average VWAP, total volume, price range and volatility by symbol, for four charts."""
+    if marts_dir:
+        return dashboards.mart_overview(Warehouse(spark, marts_dir).performance_mart.read())
     return dashboards.symbol_overview(_staged(spark, data_dir))
 
 
