@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import add_file, at, data_files, data_folder, message, snapshot, trade
 from tickloom.plans.models.queries import mart_symbol_performance
-from tickloom.plans.upkeep import queries
+from tickloom.plans.upkeep import queries, trades
+from tickloom.plans.upkeep.windows import incremental_mart
 
 
-def test_a_second_reload_inserts_nothing(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("small_load", [0, 1000], ids=["large load", "small load"])
+def test_a_second_reload_inserts_nothing(spark, tmp_path, warehouse, monkeypatch, small_load):
+    monkeypatch.setattr(trades, "_SMALL_LOAD", small_load)
     stored = [trade(), trade(), trade(None, None)]
     offered = [*stored, trade(price=11.0), trade(price=11.0), trade(None), None]
     folder = data_folder(
@@ -57,9 +62,10 @@ def test_an_increment_rewrites_only_its_hours_and_only_once(spark, tmp_path, war
     folder = data_folder(tmp_path, raw_trade_metrics=history)
 
     def refresh():
-        before = data_files(warehouse.root.path)
+        stored = incremental_mart(warehouse).folder.path
+        before = data_files(stored)
         mart = queries.mart_performance_incremental(spark, folder, warehouse.root.path)
-        new_files = data_files(warehouse.root.path) - before
+        new_files = data_files(stored) - before
         return mart, sum(spark.read.parquet(str(path)).count() for path in new_files)
 
     assert refresh()[1] == 3
@@ -68,3 +74,21 @@ def test_an_increment_rewrites_only_its_hours_and_only_once(spark, tmp_path, war
     assert rows_written == 1
     assert_same_rows(mart.drop("refreshed"), rows_of(mart_symbol_performance(spark, folder)))
     assert refresh()[1] == 0
+
+
+def test_a_back_dated_snapshot_reaches_the_incremental_mart(spark, tmp_path, warehouse):
+    folder = data_folder(tmp_path, raw_trade_metrics=[snapshot("14:00:00")])
+    queries.mart_performance_incremental(spark, folder, warehouse.root.path)
+    add_file(folder, "raw_trade_metrics", [snapshot("09:00:00")])
+    mart = queries.mart_performance_incremental(spark, folder, warehouse.root.path)
+    hours = [(at("09:00:00"), True), (at("14:00:00"), False)]
+    assert_same_rows(mart.select("hour", "refreshed"), hours)
+
+
+def test_a_reload_that_inserts_nothing_changes_no_file(spark, tmp_path, warehouse):
+    folder = data_folder(tmp_path, raw_trades=[trade()], trade_messages=[message(trade())])
+    files = []
+    for _ in range(2):
+        assert queries.trades_merge_new(spark, folder, warehouse.root.path).isEmpty()
+        files.append(data_files(warehouse.root.path))
+    assert files[0] == files[1] != set()

@@ -24,7 +24,7 @@ def newest_hours(staged_metrics: DataFrame, mart_rows: int) -> DataFrame:
     return staged_metrics.where(F.col("window_start") >= clock.from_micros(first_hour))
 
 
-def hourly_totals(staged_metrics: DataFrame) -> DataFrame:
+def hourly_totals(staged_metrics: DataFrame, **extra: Column) -> DataFrame:
     """The mart's aggregates, with the extremes ``low`` and ``high`` still unrounded."""
     return staged_metrics.groupBy("symbol", window_hour()).agg(
         exact.rounded_mean("vwap").alias("avg_vwap"),
@@ -34,11 +34,12 @@ def hourly_totals(staged_metrics: DataFrame) -> DataFrame:
         F.sum("total_volume").alias("total_volume"),
         F.sum("trade_count").alias("total_trades"),
         exact.rounded_mean("price_volatility_pct").alias("avg_volatility_pct"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 
-def performance_mart(staged_metrics: DataFrame) -> DataFrame:
-    """Mean prices, extremes, volume and volatility per symbol and hour.
+def performance_mart(staged_metrics: DataFrame, **extra: Column) -> DataFrame:
+    """Mean prices, extremes, volume, volatility and any ``extra`` aggregates per symbol and hour.
 
     Every given row counts. Windows overlap, and the metrics log holds several snapshots of each,
     so the totals count a trade more than once; ``hourly_overcount`` measures by how much.
@@ -49,8 +50,8 @@ def performance_mart(staged_metrics: DataFrame) -> DataFrame:
         "price_range": exact.rounded("price_range"),
     }
     return (
-        hourly_totals(staged_metrics)
+        hourly_totals(staged_metrics, **extra)
         .withColumn("price_range", exact.difference("high", "low"))
         .withColumns(extremes)
-        .select(*schemas.PERFORMANCE_MART)
+        .select(*schemas.PERFORMANCE_MART, *extra)
     )

@@ -8,9 +8,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
 from tickloom.plans.models.metrics import latest_snapshots
 from tickloom.plans.upkeep import trades, windows
 from tickloom.sources import messages, raw, schemas, topics
+from tickloom.sources.arrivals import arrivals
 from tickloom.sources.warehouse import Warehouse
 
 FIRST_BUILD_UNTIL = datetime(2026, 1, 12, 14, 45, tzinfo=timezone.utc)
@@ -51,8 +53,10 @@ def trades_merge_new(
     A warehouse into which nothing was loaded yet starts with a copy of the data folder's trades.
     """
     table = Warehouse(spark, warehouse_dir).raw_trades
-    if table.read(loads=F.col("load_id") != "initial").isEmpty():
-        table.append(raw.trades(spark, data_dir), "initial")
+    if not (started := table.folder / "_started").exists():
+        if table.read(loads=F.col("load_id") != "initial").isEmpty():
+            table.append(raw.trades(spark, data_dir), "initial")
+        started.write_bytes(b"")
     load_id = f"reload-{uuid.uuid4().hex}"
     decoded = messages.decode_trades(raw.trade_messages(spark, data_dir))
     trades.insert_new(decoded.dropna(how="all"), table, load_id)
@@ -100,8 +104,9 @@ def mart_performance_incremental(
     A warehouse without the mart first builds it from the snapshots before ``first_build_until``.
     """
     table = windows.incremental_mart(Warehouse(spark, warehouse_dir))
-    snapshots = raw.metric_snapshots(spark, data_dir)
-    if not table.exists():
-        windows.refresh_hours(snapshots, table, first_build_until)
-    windows.refresh_hours(snapshots, table)
-    return table.read()
+    with arrivals(data_dir, "raw_trade_metrics", table) as snapshots:
+        if not table.exists():
+            is_early = F.col("processed_at") < clock.instant(first_build_until)
+            windows.build_hours(snapshots.rows.where(is_early), table)
+        windows.refresh_hours(snapshots, table)
+    return table.read().drop("snapshot_rows")

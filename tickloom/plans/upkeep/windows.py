@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from tickloom.plans.models.metrics import window_metrics
 from tickloom.plans.models.performance import performance_mart, window_hour
 from tickloom.plans.models.staging import stage_metrics
 from tickloom.sources import schemas
+from tickloom.sources.arrivals import Arrivals
 from tickloom.sources.schemas import WINDOW_KEY
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -31,8 +30,8 @@ def backfilled_metrics(warehouse: Warehouse) -> VersionedTable:
 
 
 def incremental_mart(warehouse: Warehouse) -> VersionedTable:
-    """The performance mart, and whether an increment has ``refreshed`` each row."""
-    schema = {**schemas.PERFORMANCE_MART, "refreshed": "boolean"}
+    """The performance mart, whether an increment ``refreshed`` each row, and its snapshots."""
+    schema = {**schemas.PERFORMANCE_MART, "refreshed": "boolean", "snapshot_rows": "bigint"}
     return warehouse.versioned_table("mart_performance_incremental", schema, ("symbol", "hour"))
 
 
@@ -43,32 +42,29 @@ def backfill(trades: DataFrame, table: VersionedTable) -> None:
     table.upsert(recomputed.join(existing, [*WINDOW_KEY], "left").fillna({"action": "inserted"}))
 
 
-def refresh_hours(
-    snapshots: DataFrame, table: VersionedTable, until: datetime | None = None
-) -> None:
-    """Bring the mart up to the snapshots processed before ``until``, or up to all of them.
+def build_hours(snapshots: DataFrame, table: VersionedTable) -> None:
+    """Make the mart of ``snapshots`` the whole contents of the incremental mart."""
+    table.replace(_counted_mart(stage_metrics(snapshots)).withColumn("refreshed", F.lit(False)))
+
+
+def refresh_hours(snapshots: Arrivals, table: VersionedTable) -> None:
+    """Recompute the symbol hours that have gained snapshots, whatever times those carry.
 
-    The first call builds it. Later calls recompute only the symbol hours that have a snapshot
-    beyond the table's label, the newest ``processed_at`` applied so far. Rows and label are
-    committed together, so a repeated or restarted call changes nothing.
+    The new files say which hours to look at, and an hour has gained if it has more snapshots than
+    its row stands for. So a repeated or restarted call changes nothing.
     """
-    staged = stage_metrics(snapshots).withColumn("hour", window_hour())
-    if until is not None:
-        staged = staged.where(F.col("processed_at") < clock.instant(until))
-    applied = table.last_label()
-    increment = staged
-    if applied:
-        increment = staged.where(F.col("processed_at") > clock.from_micros(int(applied)))
-    newest, first_hour = increment.selectExpr(
-        "unix_micros(max(processed_at))", "unix_micros(min(hour))"
-    ).first()
-
-    if not table.exists():
-        mart = performance_mart(staged).withColumn("refreshed", F.lit(False))
-        table.replace(mart, "" if newest is None else str(newest))
-    elif newest is not None:
-        touched = lookup(increment.select("symbol", "hour").distinct()).rows
-        # The bound on window_start reaches the scan, which then skips the older files.
-        recent = staged.where(F.col("window_start") >= clock.from_micros(first_hour))
-        mart = performance_mart(recent.join(touched, ["symbol", "hour"], "left_semi"))
-        table.upsert(mart.withColumn("refreshed", F.lit(True)), str(newest))
+    first_hour = snapshots.new.select(window_hour()).agg(F.unix_micros(F.min("hour"))).first()[0]
+    # The bound reaches both scans, which then skip the older files.
+    since = clock.from_micros(first_hour)
+    recent = stage_metrics(snapshots.rows.where(F.col("window_start") >= since))
+    recent = recent.withColumn("hour", window_hour())
+    counts = recent.groupBy(*table.keys).agg(F.count("*").alias("snapshot_rows"))
+    applied = table.read().where(F.col("hour") >= since)
+    touched = lookup(counts.join(applied, counts.columns, "left_anti").select(*table.keys))
+    if not touched.is_empty:
+        mart = _counted_mart(recent.join(touched.rows, list(table.keys), "left_semi"))
+        table.upsert(mart.withColumn("refreshed", F.lit(True)))
+
+
+def _counted_mart(staged_metrics: DataFrame) -> DataFrame:
+    return performance_mart(staged_metrics, snapshot_rows=F.count("*"))
