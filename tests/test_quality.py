@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_quantile, assert_same_rows, records_of, rows_of
 from tests.rows import add_file, at, data_folder, frame, message, snapshot, trade, trades_frame
-from tickloom.plans.quality import checks, queries, records, refresh
+from tickloom.plans.quality import checks, queries, records, refresh, repair
 from tickloom.sources import raw, schemas
 
 
@@ -119,6 +119,29 @@ def test_stored_sketches_stand_in_for_the_days_that_are_done(spark, tmp_path, wa
     )
 
 
+def test_a_back_dated_trade_reaches_the_sketch_of_its_day(spark, tmp_path, warehouse):
+    monday, tuesday = at("2026-01-12 12:00:00"), at("2026-01-13 12:00:00")
+    folder = data_folder(tmp_path, raw_trades=[trade(loaded_at=monday), trade(loaded_at=tuesday)])
+    queries.approx_distinct_trades(spark, folder, warehouse.root.path)
+    add_file(folder, "raw_trades", [trade(price=1.0, loaded_at=monday)])
+    estimates = queries.approx_distinct_trades(spark, folder, warehouse.root.path)
+    assert_same_rows(estimates, [(monday.date(), 2, 2), (tuesday.date(), 1, 1), (None, 3, 2)])
+
+
+def test_symbols_are_repaired_without_guessing(spark, tmp_path, warehouse):
+    restored = {"AB": "AB", " ab  ": "AB", "ａＢ\u3000": "AB", "cd": "cd"}
+    unknown = ["A B", "AB\t", "ABC", "", "CD", " cd"]
+    folder = data_folder(
+        tmp_path,
+        raw_trades=[trade(price=0.0), *(trade(symbol=s) for s in [*restored, *unknown, None])],
+        tracked_symbols=[{"symbol": symbol, "base_price": 1.0} for symbol in ("AB", "cd")],
+    )
+    repaired = queries.symbol_repair(spark, folder, warehouse.root.path)
+    assert_same_rows(repaired.select("raw_symbol", "symbol"), restored.items())
+    set_aside = [tuple(trade(symbol=symbol).values()) for symbol in unknown]
+    assert_same_rows(repair.symbol_quarantine(warehouse).read(), set_aside)
+
+
 def test_gaps_are_found_at_page_and_block_edges_and_at_the_ends_of_the_range(spark, tmp_path):
     edge, least, greatest = 2**20, -(2**63), 2**63 - 1
     lost = {edge - 130, edge - 64, edge - 1, edge, *range(edge + 64, edge + 192)}

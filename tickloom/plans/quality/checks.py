@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import lookup
 
+TEST_OUTCOME = {
+    "model": "string",
+    "column_name": "string",
+    "test": "string",
+    "failed_rows": "bigint",
+    "total_rows": "bigint",
+    "passed": "boolean",
+}
+
 _FAILURES_NAMED = 20
 
 

@@ -11,7 +11,9 @@ from tickloom.functions import clock
 from tickloom.operators.running import running
 from tickloom.operators.slices import TimeSlices
 from tickloom.sources import schemas
+from tickloom.sources.arrivals import Arrivals
 from tickloom.sources.folders import materialize
+from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 
 DELAYS_SECONDS = (0, 30, 120, 600, 3600)
@@ -92,16 +94,18 @@ def daily_sketches(trades: DataFrame) -> DataFrame:
     )
 
 
-def refresh_sketches(trades: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored daily sketches up to date, and return them.
+def trade_sketches(warehouse: Warehouse) -> VersionedTable:
+    """The stored sketch of each load day."""
+    return warehouse.versioned_table("trade_sketches", DAILY_SKETCH, ["load_date"])
 
-    Load times only move forward, so the days before the newest stored one aren't read again.
-    """
-    table = warehouse.versioned_table("trade_sketches", DAILY_SKETCH, ["load_date"])
-    if table.exists() and (newest := table.read().agg(F.max("load_date")).first()[0]):
-        trades = trades.where(F.col("loaded_at") >= clock.day_start(newest))
-    table.upsert(daily_sketches(trades))
-    return table.read()
+
+def refresh_sketches(trades: Arrivals, table: VersionedTable) -> None:
+    """Sketch the load days again that lie between the first and the last of the new trades."""
+    day = F.unix_micros(clock.floor_time("loaded_at", clock.DAY))
+    first, last = trades.new.agg(F.min(day), F.max(day)).first()
+    if first is not None:
+        span = map(clock.from_micros, (first, last + clock.micros(clock.DAY) - 1))
+        table.upsert(daily_sketches(trades.rows.where(F.col("loaded_at").between(*span))))
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ from tickloom.plans.quality import (
     reconciliation,
     records,
     refresh,
+    repair,
 )
 from tickloom.sources import raw
+from tickloom.sources.arrivals import arrivals
 from tickloom.sources.messages import decode
 from tickloom.sources.warehouse import Warehouse
 
@@ -30,18 +32,33 @@ from tickloom.sources.warehouse import Warehouse
 AS_OF = datetime(2026, 1, 15, 21, tzinfo=timezone.utc)
 
 
-def model_tests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The six not-null and accepted-values tests of the staging models."""
-    report = checks.staging_report(
-        stage_trades(raw.trades(spark, data_dir)),
-        stage_metrics(raw.metric_snapshots(spark, data_dir)),
-        raw.tracked_symbols(spark, data_dir),
-    )
+def model_tests(
+    spark: SparkSession, data_dir: str, strict: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The six not-null and accepted-values tests of the staging models.
+
+    Given ``warehouse_dir``, they run on what the streams have stored there.
+    """
+    tracked = raw.tracked_symbols(spark, data_dir)
+    if warehouse_dir:
+        report = refresh.run_data_tests(Warehouse(spark, warehouse_dir), tracked)
+    else:
+        trades, snapshots = raw.trades(spark, data_dir), raw.metric_snapshots(spark, data_dir)
+        report = checks.staging_report(stage_trades(trades), stage_metrics(snapshots), tracked)
     if strict:
         checks.require(report)
     return report
 
 
+def symbol_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The valid trades with misspelt symbols restored; untracked ones are quarantined."""
+    warehouse, trades = Warehouse(spark, warehouse_dir), stage_trades(raw.trades(spark, data_dir))
+    repair.repair_symbols(trades, raw.tracked_symbols(spark, data_dir), warehouse)
+    return repair.repaired_trades(warehouse).read()
+
+
 def raw_tick_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Required fields, positive prices and sizes, and ask above bid, on the stored ticks."""
     report = checks.raw_tick_report(raw.trades(spark, data_dir), raw.quotes(spark, data_dir))
@@ -132,8 +149,10 @@ def approx_distinct_trades(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per load day and estimate distinct trades, to watch the rate of repeats."""
-    sketches = feeds.refresh_sketches(raw.trades(spark, data_dir), Warehouse(spark, warehouse_dir))
-    return feeds.distinct_estimates(sketches)
+    sketches = feeds.trade_sketches(Warehouse(spark, warehouse_dir))
+    with arrivals(data_dir, "raw_trades", sketches) as trades:
+        feeds.refresh_sketches(trades, sketches)
+    return feeds.distinct_estimates(sketches.read())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

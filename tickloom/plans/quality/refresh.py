@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.models.build import ReadSource, rebuild_marts
+from tickloom.plans.models.build import STG_METRICS, STG_TRADES, ReadSource, rebuild_marts
 from tickloom.plans.quality import probes
-from tickloom.plans.quality.checks import ChecksFailed, require
+from tickloom.plans.quality.checks import TEST_OUTCOME, ChecksFailed, require, staging_report
 from tickloom.sources import schemas
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
@@ -52,6 +52,19 @@ def require_healthy(report: DataFrame) -> None:
     require(report, "status <> 'failed'")
 
 
+def run_data_tests(warehouse: Warehouse, tracked: DataFrame) -> DataFrame:
+    """Run the declared tests on a warehouse's staging views; log, store and return the outcomes."""
+    trades, metrics = (
+        model.build(warehouse.read_source(model.source)) for model in (STG_TRADES, STG_METRICS)
+    )
+    outcomes = warehouse.versioned_table("data_tests", TEST_OUTCOME)
+    outcomes.replace(staging_report(trades, metrics, tracked))
+    for outcome in outcomes.read().toArrow().to_pylist():
+        message = "%(model)s.%(column_name)s %(test)s: %(failed_rows)d of %(total_rows)d rows fail"
+        log.log(logging.INFO if outcome["passed"] else logging.WARNING, message, outcome)
+    return outcomes.read()
+
+
 def metrics_quarantine(warehouse: Warehouse) -> VersionedTable:
     """The snapshots that the last quarantined refresh set aside."""
     return warehouse.versioned_table("metrics_quarantine", schemas.RAW_TRADE_METRICS)
