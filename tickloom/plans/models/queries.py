@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.models import anomalies, build, metrics
+from tickloom.plans.models import anomalies, backtest, build, metrics
 from tickloom.plans.models.staging import stage_metrics
 from tickloom.sources import raw
 from tickloom.sources.warehouse import Warehouse
@@ -73,6 +73,13 @@ def mart_anomalies_changes(
     return anomalies.anomaly_changes(staged, old_until)
 
 
+def anomaly_backtest(
+    spark: SparkSession, data_dir: str, sigmas: float = anomalies.SIGMAS
+) -> DataFrame:
+    """The anomalies that each quarter-hourly refresh saw, and whether the price then came back."""
+    return backtest.backtest(raw.metric_snapshots(spark, data_dir), sigmas)
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of overlapping anomalous windows, one row per price move."""
     return anomalies.anomaly_episodes(stage_metrics(raw.metric_snapshots(spark, data_dir)))

@@ -41,6 +41,28 @@ MART_ANOMALIES_CHANGES = statement(
     old_scores=shared.scored("old_snapshots"),
 )
 
+ANOMALY_BACKTEST = statement(
+    f"""
+    SELECT s.symbol.name AS symbol, s.symbol.refresh_time AS refresh_time, s.vwap, mean_vwap,
+        stddev_vwap, later.vwap AS next_vwap,
+        CASE WHEN s.vwap > 0 AND later.vwap > 0 THEN if(s.vwap > mean_vwap, -100, 100)
+            * {shared.difference("later.vwap", "s.vwap")} / s.vwap END AS reversion_pct
+    FROM scores s LEFT JOIN refreshes later ON later.name = s.symbol.name
+        AND later.refresh_time = s.symbol.refresh_time + INTERVAL 15 MINUTE
+    WHERE is_anomaly""",
+    refreshes="""
+    SELECT symbol AS name,
+        time_bucket(INTERVAL 15 MINUTE, processed_at) + INTERVAL 15 MINUTE AS refresh_time,
+        last(vwap ORDER BY window_start, processed_at) AS vwap
+    FROM snapshots WHERE symbol IS NOT NULL AND snapshots.vwap IS NOT NULL GROUP BY 1, 2""",
+    # Each refresh of a symbol is scored like a symbol of its own.
+    newest="SELECT struct_pack(name, refresh_time) AS symbol, vwap FROM refreshes",
+    seen="""
+    SELECT struct_pack(name, refresh_time) AS symbol, s.vwap
+    FROM refreshes JOIN snapshots s ON s.symbol = name AND processed_at < refresh_time""",
+    scores=shared.scored("newest", "seen"),
+)
+
 ANOMALY_EPISODES = statement(
     """
     SELECT symbol, min(window_start) AS episode_start,
