@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import data_folder, message, snapshot, trade
 from tickloom.catalog import QUERIES
 from tickloom.cli import main
@@ -41,3 +42,27 @@ def test_from_a_topic_through_a_refresh_to_sql(spark, tmp_path, warehouse, capsy
     question = "SELECT max(avg_vwap) + count(*) FROM mart_symbol_performance JOIN stg_trades"
     assert main(["sql", "--warehouse-dir", stored, f"{question} USING (symbol)"]) == 0
     assert "19.5" in capsys.readouterr().out
+
+
+def test_tests_and_dashboard_run_on_the_warehouse_that_the_stream_filled(
+    spark, tmp_path, warehouse, capsys
+):
+    ticks = [trade(price=10.0), trade(price=20.0, size=3), trade(symbol="stray")]
+    folder = data_folder(
+        tmp_path,
+        trade_messages=map(message, ticks, range(3)),
+        tracked_symbols=[{"symbol": "A", "base_price": 10.0}],
+    )
+    stored = ["--warehouse-dir", warehouse.root.path]
+    assert main(["stream", "--data-dir", folder, *stored, "--pace=catch-up"]) == 0
+    assert main(["refresh", *stored, "--test-against", folder]) == 1
+    assert "accepted_values" in capsys.readouterr().err
+
+    outcomes = QUERIES["model_tests"](spark, folder, warehouse_dir=warehouse.root.path)
+    assert sorted(rows_of(outcomes.select("failed_rows"))) == [(0,)] * 5 + [(1,)]
+    charts = QUERIES["dashboard_by_symbol"](spark, folder, marts_dir=warehouse.root.path)
+    assert_same_rows(charts, [("A", 17.5, 8, 10.0, 66.6667), ("stray", 10.0, 2, 0.0, 0.0)])
+
+    assert main(["compact", *stored]) == main(["obsolete", *stored]) == 0
+    (superseded,) = capsys.readouterr().out.split()
+    assert "/data_tests/commit=" in superseded

@@ -23,9 +23,12 @@ from tests.rows import (
     snapshot,
     snapshots_frame,
     trade,
+    trades_frame,
 )
-from tickloom.plans.models.metrics import latest_snapshots
+from tickloom.operators.keyed import newest_per_key
+from tickloom.plans.models.metrics import latest_snapshots, window_metrics
 from tickloom.sources import raw, topics
+from tickloom.sources.schemas import MESSAGE_ID, WINDOW_KEY
 from tickloom.sources.tables import VersionedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import (
@@ -37,9 +40,9 @@ from tickloom.streaming import (
     queries,
     runner,
     sessions,
+    snapshots,
     sql,
 )
-from tickloom.streaming.replay import replay
 
 BATCHES = 3
 
@@ -51,8 +54,9 @@ class Market:
         self.folder, self.warehouse = data_folder(folder), warehouse
         self.offsets = itertools.count()
 
-    def send(self, *ticks, topic="trade_messages") -> None:
-        add_file(self.folder, topic, [message(tick, next(self.offsets)) for tick in ticks])
+    def send(self, *ticks, topic="trade_messages", **others) -> None:
+        messages = [message(tick, next(self.offsets), **others) for tick in ticks]
+        add_file(self.folder, topic, messages)
 
     def run(self, *streams: str, pace=runner.CATCH_UP) -> None:
         ingest.run_streams(topics.in_folder(self.folder), self.warehouse, pace, streams)
@@ -179,27 +183,105 @@ def test_open_windows_and_the_lateness_limit_survive_a_restart(market, spark, ca
         ],
     )
     state = spark.read.load(market.warehouse.checkpoint("current_metrics"), "statestore")
-    assert_same_rows(state.select("key.window.start"), [(start,) for start in starts[-3:]])
+    still_open = [(start + runner.STATE_CLOCK_LEAD,) for start in starts[-3:]]
+    assert_same_rows(state.select("key.window.start"), still_open)
 
 
-def test_the_log_gets_a_snapshot_per_delivery_and_open_window(market, spark):
-    times = [["14:30:10", "14:30:20"], ["14:30:25", "14:31:00"], ["14:30:29", None]]
-    market.send(*map(trade, itertools.chain(*times)))
-    messages = raw.trade_messages(spark, market.folder)
-    cuts = [message(None, offset)["broker_time"] for offset in (2, 4)]
-    replay(aggregates.start_metrics_log, messages, market.warehouse, cuts)
+@pytest.mark.parametrize("is_live", [False, True], ids=["one batch", "a batch per half minute"])
+def test_the_log_gets_a_snapshot_per_half_minute_and_open_window(market, is_live, caplog):
+    arrivals = {
+        "14:30:29": ["14:30:10", "14:30:20"],
+        "14:30:30": ["14:30:25", "14:31:00"],
+        "14:31:05": ["14:30:29", None],
+    }
+    for broker_time, times in arrivals.items():
+        market.send(*map(trade, times), broker_time=at(broker_time))
+        if is_live:
+            market.run("metrics_log")
+    market.run("metrics_log")
 
-    log = market.warehouse.metrics_log.read().orderBy("processed_at", "window_start")
-    assert rows_of(log.select("window_start", "trade_count")) == [
-        *[(at("14:29:30"), 2), (at("14:30:00"), 2)],
-        *[(at("14:29:30"), 3), (at("14:30:00"), 3), (at("14:30:30"), 1), (at("14:31:00"), 1)],
-        *[(at("14:30:00"), 4)],
-    ]
+    def logged(processed_at: str, counts: dict[str, int]) -> list[tuple]:
+        return [(at(processed_at), at(start), count) for start, count in counts.items()]
+
+    assert_same_rows(
+        market.warehouse.metrics_log.read().select("processed_at", "window_start", "trade_count"),
+        logged("14:30:30", {"14:29:30": 2, "14:30:00": 2})
+        + logged("14:31:00", {"14:29:30": 3, "14:30:00": 3, "14:30:30": 1, "14:31:00": 1})
+        + logged("14:31:30", {"14:30:00": 4}),
+    )
+    assert "dropped 1 of" in caplog.text
+    assert snapshots.open_windows(market.warehouse).read().count() == 3
+
+
+def test_a_backlog_in_any_order_logs_the_final_metrics_last(market, spark, awkward_dir):
+    messages = records_of(raw.trade_messages(spark, awkward_dir))
+    for part in range(2):
+        add_file(market.folder, "trade_messages", messages[part::2])
+        market.run("metrics_log", pace=runner.BACKLOG)
+    final = newest_per_key(market.warehouse.metrics_log.read(), WINDOW_KEY, "processed_at")
+    assert_matches_sql(final.drop("processed_at"), awkward_dir, sql.STREAM_TRADES_AND_METRICS)
+
+
+def test_ticks_from_before_1970_are_in_the_same_windows_as_in_a_batch(market, spark):
+    times = ["1969-12-31 23:58:10", "1901-02-03 04:05:06", "14:30:00", "14:40:00"]
+    market.send(*map(trade, times))
+    market.send(*map(quote, times), topic="quote_messages")
+    market.run("current_metrics", "metrics_log", "quote_metrics", "minute_bars")
+    stored = contents(market.warehouse)
+    expected = rows_of(window_metrics(trades_frame(spark, map(trade, times))))
+    assert_same_rows(stored["current_metrics"], expected)
+    assert_same_rows(stored["metrics_log"], expected)
+    assert {row[1] for row in stored["quote_metrics"]} == {row[0] for row in expected}
+    assert {row[1] for row in stored["minute_bars"]} == {at(t).replace(second=0) for t in times[:3]}
 
 
-def test_a_log_of_one_delivery_holds_the_final_metrics(spark, awkward_dir):
-    log = queries.stream_metrics_snapshot_log(spark, awkward_dir, deliveries=1)
-    assert_matches_sql(log.drop("processed_at"), awkward_dir, sql.STREAM_TRADES_AND_METRICS)
+def test_window_state_is_kept_in_rocksdb(market):
+    market.send(trade())
+    market.run("current_metrics", pace=runner.BACKLOG)
+    assert list(Path(market.warehouse.checkpoint("current_metrics")).rglob("*.changelog"))
+
+
+def test_a_new_stream_can_start_at_the_newest_offsets_of_a_folder(market):
+    for price in (1.0, 2.0, 3.0):
+        market.send(trade(price=price))
+        market.send(trade(price=-price), partition_id=int(price), msg_offset=0)
+        feeds = topics.in_folder(market.folder, "latest")
+        ingest.run_streams(feeds, market.warehouse, runner.CATCH_UP, ["raw_trades"])
+    landed = market.warehouse.raw_trades.read().select("price")
+    assert_same_rows(landed, [(2.0,), (-2.0,), (3.0,), (-3.0,)])
+
+
+def test_a_topic_of_many_files_is_landed_in_deliveries_without_a_copy(market, spark):
+    for price in range(8):
+        market.send(trade(price=float(price)))
+    landed = queries.stream_raw_trades(spark, market.folder, market.warehouse.root.path)
+    assert_same_rows(landed.select("price"), [(float(price),) for price in range(8)])
+    assert market.warehouse.root.names() == ["checkpoints", "raw_trades.parquet"]
+    assert (market.warehouse.root / "checkpoints/raw_trades/commits").names() == ["0", "1", "2"]
+
+
+def test_a_backlog_in_bounded_batches_keeps_every_match(market, spark, data_dir):
+    for topic in ("trade_messages", "quote_messages"):
+        messages = records_of(raw.read_table(spark, data_dir, topic).orderBy(*MESSAGE_ID))
+        for half in (messages[: len(messages) // 2], messages[len(messages) // 2 :]):
+            add_file(market.folder, topic, half)
+    file_by_file = topics.in_folder(market.folder, maxFilesPerTrigger="1")
+    ingest.run_streams(file_by_file, market.warehouse, runner.BACKLOG, ["matched_trades"])
+    matches = matching.matched_trades(market.warehouse).read()
+    assert_matches_sql(matches, data_dir, sql.STREAM_TRADE_QUOTE_MATCH)
+
+
+def test_a_silent_topic_holds_no_ticks_open_and_late_ones_are_counted(market, caplog):
+    market.send(quote("10:00:00"), topic="quote_messages")
+    market.send(*(trade(at("10:00:00") + timedelta(minutes=2 * n)) for n in range(100)))
+    market.run("matched_trades")
+    assert matching.open_ticks(market.warehouse).read().count() == 3
+
+    market.send(quote("10:02:00"), quote("10:04:00"), quote("13:18:00"), topic="quote_messages")
+    market.send(trade("10:00:01"))
+    market.run("matched_trades")
+    assert "dropped 2 late quotes; 1 late trades" in caplog.text
+    assert matching.matched_trades(market.warehouse).read().count() == 2
 
 
 def test_late_trades_count_but_neither_repeat_nor_replace_newer_ones(market):

@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import catalog
 from tickloom.plans.models.build import BuildFailed, publish_models, register_marts
-from tickloom.plans.quality.checks import ChecksFailed
-from tickloom.plans.quality.refresh import monitored_refresh, require_healthy, set_aside_incomplete
+from tickloom.plans.quality.checks import ChecksFailed, require
+from tickloom.plans.quality.refresh import (
+    monitored_refresh,
+    require_healthy,
+    run_data_tests,
+    set_aside_incomplete,
+)
 from tickloom.plans.serving import responses
 from tickloom.plans.serving.lookups import SymbolNotFound
 from tickloom.session import build_session
-from tickloom.sources import topics
+from tickloom.sources import raw, topics
 from tickloom.sources.schemas import MissingColumns
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import alerts, ingest, runner
@@ -59,8 +64,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = dict(args.source_option)
+    if args.starting_offsets:
+        options["starting_offsets"] = args.starting_offsets
     if args.kafka_servers:
-        feeds = topics.on_kafka(args.kafka_servers, args.starting_offsets, **options)
+        feeds = topics.on_kafka(args.kafka_servers, **options)
     else:
         feeds = topics.in_folder(args.data_dir, **options)
     warehouse = Warehouse(spark, args.warehouse_dir)
@@ -79,6 +86,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     report = monitored_refresh(read_source, warehouse, args.as_of or datetime.now(timezone.utc))
     _deliver(report, args)
     require_healthy(report)
+    if args.test_against:
+        outcomes = run_data_tests(warehouse, raw.tracked_symbols(spark, args.test_against))
+        require(outcomes)
     if args.schema:
         register_marts(warehouse, args.schema)
     if args.baselines:
@@ -92,6 +102,15 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in Warehouse(spark, args.warehouse_dir).obsolete_paths():
+        print(path)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest.compact_stream_tables(Warehouse(spark, args.warehouse_dir))
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.out is None:
         rows.show(args.show, truncate=False)
@@ -143,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka-servers", help="the bootstrap servers of a Kafka cluster")
     source.add_argument("--data-dir", help="holds the topics as Parquet")
-    stream.add_argument("--starting-offsets", default="latest", help="of a new Kafka stream")
+    stream.add_argument(
+        "--starting-offsets", help="of a new stream; default: latest on Kafka, earliest in a folder"
+    )
     stream.add_argument(
         "--source-option",
         nargs=2,
@@ -161,10 +182,22 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(carry_out=_refresh)
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="default: now")
     refresh.add_argument("--quarantine", action="store_true", help="set incomplete metrics aside")
+    refresh.add_argument(
+        "--test-against",
+        metavar="DATA_DIR",
+        help="also run the data tests, with the tracked symbols of this data folder",
+    )
     refresh.add_argument("--schema", help="show the new marts in this schema of Spark's catalog")
     refresh.add_argument("--baselines", action="store_true", help="renew the alert baselines too")
 
     sql = commands.add_parser("sql", parents=[stored, output], help="query a warehouse's tables")
     sql.set_defaults(carry_out=_sql)
     sql.add_argument("statement")
+
+    upkeep = {
+        "compact": (_compact, "merge the commits of each stream's table; stop the streams first"),
+        "obsolete": (_obsolete, "print the folders that no new reader needs, for clearing"),
+    }
+    for name, (carry_out, purpose) in upkeep.items():
+        commands.add_parser(name, parents=[stored], help=purpose).set_defaults(carry_out=carry_out)
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
@@ -26,8 +27,8 @@ KAFKA_COLUMNS = {
 class Topic(Protocol):
     """A source and destination of messages laid out as ``schemas.MESSAGE``."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a streaming DataFrame."""
+    def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
+        """The messages as a streaming DataFrame, for the stream that has this ``checkpoint``."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -49,7 +50,7 @@ class KafkaTopic:
     starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
         options = self._options(**self._subscription(spark), startingOffsets=self.starting_offsets)
         return self._messages(spark.readStream.load(format="kafka", **options))
 
@@ -78,21 +79,30 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as a Parquet file or folder. A stream reads each file once, oldest first.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``. A new stream begins
+    at the 'earliest' or 'latest' offsets; a restarted one goes on from its checkpoint.
     """
 
     name: str
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    starting_offsets: str = "earliest"
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.starting_offsets not in ("earliest", "latest"):
+            raise ValueError("a folder topic starts at its 'earliest' or 'latest' offsets")
+
+    def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
         if not Folder(spark, self.path).exists():
             raise FileNotFoundError(f"topic {self.name} has no messages at {self.path}")
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         path = self.path.rstrip("/")
-        reader = spark.readStream.schema(schemas.ddl(schemas.MESSAGE))
-        reader = reader.options(recursiveFileLookup="true", **self.options)
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        messages = stream_files(spark, f"{path[:-1]}[{path[-1]}]", **self.options)
+        if not (skipped := self._skipped_offsets(spark, checkpoint)):
+            return messages
+        last = F.create_map(*(F.lit(number).cast("bigint") for pair in skipped for number in pair))
+        is_past = F.col("msg_offset") > F.try_element_at(last, "partition_id")
+        return messages.where(F.coalesce(is_past, F.lit(True)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(schemas.ddl(schemas.MESSAGE))
@@ -113,6 +123,20 @@ class FolderTopic:
             F.current_timestamp().alias("broker_time"),
         ).write.parquet(self.path, mode="append")
 
+    def _skipped_offsets(self, spark: SparkSession, checkpoint: str | None) -> list[list[int]]:
+        """Each partition with its last offset before the stream began; fixed on the first start."""
+        state = Folder(spark, checkpoint) if checkpoint else None
+        if state and (state / f"start-{self.name}").exists():
+            return json.loads((state / f"start-{self.name}").read_bytes())
+        if self.starting_offsets == "earliest" or (state and (state / "offsets").names()):
+            return []
+        newest = self.read(spark).groupBy("partition_id").agg(F.max("msg_offset"))
+        skipped = [list(partition.values()) for partition in newest.toArrow().to_pylist()]
+        if state:
+            (state / "start-draft").write_bytes(json.dumps(skipped).encode())
+            (state / "start-draft").move_to(state / f"start-{self.name}")
+        return skipped
+
 
 class Feeds(NamedTuple):
     """The two topics of the market feed."""
@@ -121,11 +145,19 @@ class Feeds(NamedTuple):
     quotes: Topic
 
 
-def in_folder(data_dir: str, **options: str) -> Feeds:
+def stream_files(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
+    """The messages in all Parquet files at or below the paths that match ``pattern``."""
+    # By default Spark passes over files that are a week older than the newest one it has read.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schemas.ddl(schemas.MESSAGE)).options(**options).parquet(pattern)
+
+
+def in_folder(data_dir: str, starting_offsets: str = "earliest", **options: str) -> Feeds:
     """The topics as they lie in a data folder."""
+    trades, quotes = (raw.table_path(data_dir, f"{feed}_messages") for feed in ("trade", "quote"))
     return Feeds(
-        FolderTopic(TRADE_TOPIC, raw.table_path(data_dir, "trade_messages"), options),
-        FolderTopic(QUOTE_TOPIC, raw.table_path(data_dir, "quote_messages"), options),
+        FolderTopic(TRADE_TOPIC, trades, options, starting_offsets),
+        FolderTopic(QUOTE_TOPIC, quotes, options, starting_offsets),
     )
 
 

@@ -64,36 +64,28 @@ def latest_trades(warehouse: Warehouse) -> VersionedTable:
 
 def start_current_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Keep one current row of VWAP metrics per symbol and window."""
-    write = _with_processing_time(warehouse.current_metrics.upsert)
-    windows = window_metrics(pace.limit_lateness(trade_prices(messages)))
-    return runner.start("current_metrics", windows, "update", write, warehouse, pace)
 
+    @runner.unless_empty
+    def write(changed: DataFrame, load_id: str) -> None:
+        stamped = changed.withColumn("processed_at", F.current_timestamp())
+        warehouse.current_metrics.upsert(stamped, load_id)
 
-def start_metrics_log(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
-    """Append a snapshot of every window that a batch changed, keeping the earlier snapshots."""
-    write = _with_processing_time(warehouse.metrics_log.append)
-    windows = window_metrics(pace.limit_lateness(trade_prices(messages)))
-    return runner.start("metrics_log", windows, "update", write, warehouse, pace)
+    windows = pace.windowed(trade_prices(messages), window_metrics)
+    return runner.start("current_metrics", windows, "update", write, warehouse, pace)
 
 
 def start_quote_metrics(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Keep the spread and mid-price metrics of each symbol and window current."""
-    quotes = pace.limit_lateness(quote_prices(messages).where(ticks.is_valid_quote()))
+    windows = pace.windowed(quote_prices(messages).where(ticks.is_valid_quote()), window_spreads)
     write = runner.unless_empty(quote_metrics(warehouse).upsert)
-    return runner.start("quote_metrics", window_spreads(quotes), "update", write, warehouse, pace)
+    return runner.start("quote_metrics", windows, "update", write, warehouse, pace)
 
 
 def start_minute_bars(messages: DataFrame, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     """Append each one-minute bar once, when the watermark has passed it and it is final."""
     if pace.lateness is None:
         raise ValueError("bars only close under a lateness limit")
-    bars = (
-        pace.limit_lateness(trade_prices(messages).where(ticks.is_timed_trade()))
-        .groupBy("symbol", F.window("event_time", clock.duration(clock.MINUTE)))
-        .agg(*bar_aggregates())
-        .withColumn("bar_start", F.col("window.start"))
-        .select(*MINUTE_BAR)
-    )
+    bars = pace.windowed(trade_prices(messages).where(ticks.is_timed_trade()), _minute_bars)
     write = runner.unless_empty(minute_bars(warehouse).append)
     return runner.start("minute_bars", bars, "append", write, warehouse, pace)
 
@@ -115,9 +107,10 @@ def start_latest_trades(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
     return runner.start("latest_trades", per_symbol, "update", write, warehouse, pace)
 
 
-def _with_processing_time(store: runner.BatchWriter) -> runner.BatchWriter:
-    @runner.unless_empty
-    def write(windows: DataFrame, load_id: str) -> None:
-        store(windows.withColumn("processed_at", F.current_timestamp()), load_id)
-
-    return write
+def _minute_bars(trades: DataFrame) -> DataFrame:
+    return (
+        trades.groupBy("symbol", F.window("event_time", clock.duration(clock.MINUTE)))
+        .agg(*bar_aggregates())
+        .withColumn("bar_start", F.col("window.start"))
+        .select(*MINUTE_BAR)
+    )

@@ -70,7 +70,7 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
     baselines, alerts = alert_baselines(warehouse), window_alerts(warehouse)
     if not baselines.exists():
         raise ValueError("store the baselines before starting window alerts")
-    trades = pace.limit_lateness(trade_prices(messages).where(ticks.is_timed_trade()))
+    trades = trade_prices(messages).where(ticks.is_timed_trade())
 
     @runner.unless_empty
     def write(changed: DataFrame, load_id: str) -> None:
@@ -80,7 +80,7 @@ def start_window_alerts(messages: DataFrame, warehouse: Warehouse, pace: Pace) -
         withdrawn = with_keys(recent, scored.where("NOT is_anomaly"), WINDOW_KEY)
         alerts.upsert(scored.where("is_anomaly"), load_id, remove=withdrawn)
 
-    windows = window_metrics(trades).select(*WINDOW_KEY, "vwap")
+    windows = pace.windowed(trades, window_metrics).select(*WINDOW_KEY, "vwap")
     return runner.start("window_alerts", windows, "update", write, warehouse, pace)
 
 

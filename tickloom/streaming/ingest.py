@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions import ticks
 from tickloom.plans.models.build import build_all
 from tickloom.plans.models.performance import window_hour
+from tickloom.plans.serving import dashboards
 from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.sources.topics import Feeds
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, alerts, landing, matching, runner, sessions
+from tickloom.streaming import aggregates, alerts, landing, matching, runner, sessions, snapshots
 from tickloom.streaming.runner import Pace
 
 
@@ -33,7 +35,7 @@ STREAMS = {
     "raw_quotes": Stream(landing.start_raw_quotes, attrgetter("raw_quotes"), ["quotes"]),
     "distinct_trades": Stream(landing.start_distinct_trades, landing.distinct_trades),
     "current_metrics": Stream(aggregates.start_current_metrics, attrgetter("current_metrics")),
-    "metrics_log": Stream(aggregates.start_metrics_log, attrgetter("metrics_log")),
+    "metrics_log": Stream(snapshots.start_metrics_log, attrgetter("metrics_log")),
     "quote_metrics": Stream(aggregates.start_quote_metrics, aggregates.quote_metrics, ["quotes"]),
     "minute_bars": Stream(aggregates.start_minute_bars, aggregates.minute_bars),
     "latest_trades": Stream(aggregates.start_latest_trades, aggregates.latest_trades),
@@ -58,8 +60,10 @@ def run_streams(
     By default this is the main job, live: store the raw trades and keep the metrics current.
     """
     starts = []
-    for stream in (STREAMS[name] for name in names):
-        messages = [getattr(feeds, topic).stream(warehouse.spark) for topic in stream.topics]
+    for name in names:
+        stream, checkpoint = STREAMS[name], warehouse.checkpoint(name)
+        topics = (getattr(feeds, topic) for topic in stream.topics)
+        messages = [topic.stream(warehouse.spark, checkpoint) for topic in topics]
         starts.append(partial(stream.start, *messages, warehouse, pace))
     runner.run(pace, *starts)
 
@@ -70,12 +74,39 @@ def publish_stream_tables(warehouse: Warehouse) -> None:
         stream.table(warehouse).read().createOrReplaceTempView(name)
 
 
+def compact_stream_tables(warehouse: Warehouse) -> None:
+    """Rewrite each table that a stream upserts into as one commit. No stream may be running."""
+    for stream in STREAMS.values():
+        if isinstance(table := stream.table(warehouse), VersionedTable):
+            table.compact()
+
+
 def run_messages_to_marts(feeds: Feeds, warehouse: Warehouse) -> None:
     """Ingest all waiting trade messages, then build the views and marts on what is stored."""
     run_streams(feeds, warehouse, runner.BACKLOG)
     build_all(warehouse.read_source, warehouse)
 
 
+def symbol_report(warehouse: Warehouse, tracked: DataFrame) -> DataFrame:
+    """Per stored symbol: its dashboard figures, and how many of its rows fail the data tests."""
+    trades, metrics = map(warehouse.read_source, ("raw_trades", "raw_trade_metrics"))
+    unpriced = metrics.groupBy("symbol").agg(F.count_if(F.isnull("vwap")).alias("unpriced"))
+    figures = dashboards.mart_overview(warehouse.performance_mart.read())
+    return (
+        trades.where("symbol IS NOT NULL")
+        .groupBy("symbol")
+        .agg(F.count_if(ticks.is_valid_trade()).alias("staged"))
+        .join(figures, "symbol", "left")
+        .join(unpriced, "symbol", "left")
+        .join(tracked.selectExpr("symbol", "true AS is_tracked").distinct(), "symbol", "left")
+        .selectExpr(
+            *figures.columns,
+            "zeroifnull(unpriced) AS null_vwap_windows",
+            "if(is_tracked, 0, staged) AS unaccepted_trades",
+        )
+    )
+
+
 def hourly_summary(warehouse: Warehouse) -> DataFrame:
     """The headline figures of both marts, per symbol and hour."""
     anomalies = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,11 @@ from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 MAX_QUOTE_AGE = timedelta(seconds=30)
+# A topic that is this far behind the other counts as silent, and is no longer waited for.
+MAX_TOPIC_LAG = timedelta(minutes=5)
 
 _TRADE = {**MESSAGE_ID, "symbol": "string", "event_time": "timestamp", "price": "double"}
 _QUOTE_PRICES = {"bid_price": "double", "ask_price": "double"}
@@ -34,7 +39,7 @@ def matched_trades(warehouse: Warehouse) -> VersionedTable:
 
 def open_ticks(warehouse: Warehouse) -> VersionedTable:
     """The trades and quotes that a tick yet to come could still be matched with."""
-    return warehouse.versioned_table("open_ticks", TICK)
+    return warehouse.versioned_table("open_ticks", TICK, ["is_trade", "event_time", *MESSAGE_ID])
 
 
 def start_matching(
@@ -45,52 +50,80 @@ def start_matching(
     A stream-stream join would pair every trade with all quotes in that range, which grows with
     the square of a symbol's rate. So both topics run as one stream into an as-of join per batch.
     """
-    if pace.lateness is None:
-        raise ValueError("open ticks only expire under a lateness limit")
     trades = trade_prices(trade_messages, list(MESSAGE_ID)).where(ticks.is_timed_trade())
-    quotes = quote_prices(quote_messages).where(ticks.is_valid_quote())
+    quotes = quote_prices(quote_messages, list(MESSAGE_ID)).where(ticks.is_valid_quote())
     both = trades.withColumn("is_trade", F.lit(True)).unionByName(
         quotes.withColumn("is_trade", F.lit(False)), allowMissingColumns=True
     )
 
     def write(batch: DataFrame, load_id: str) -> None:
-        match_batch(batch, warehouse, load_id, pace.lateness)
+        if open_ticks(warehouse).last_label() == load_id:
+            return
+        if pace.lateness is None:
+            _match_backlog(batch, warehouse, load_id)
+        else:
+            _match_live(batch, warehouse, load_id, pace.lateness)
 
     return runner.start("matched_trades", both.select(*TICK), "append", write, warehouse, pace)
 
 
-def match_batch(batch: DataFrame, warehouse: Warehouse, load_id: str, lateness: timedelta) -> None:
+def _match_backlog(batch: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    """Keep every tick open, and match a batch with those that lie near it in time."""
+    state = open_ticks(warehouse)
+    with cached(batch):
+        moment = F.unix_micros("event_time")
+        first, last = batch.agg(F.min(moment), F.max(moment)).first()
+        if first is None:
+            return
+        reach = clock.micros(MAX_QUOTE_AGE)
+        since, until = clock.from_micros(first - reach), clock.from_micros(last + reach)
+        near = state.read().where(F.col("event_time").between(since, until))
+        # Trades before the batch can't gain from it, and not all of their quotes are at hand.
+        is_wanted = ~F.col("is_trade") | (F.col("event_time") >= clock.from_micros(first))
+        _store_matches(batch.unionByName(near.where(is_wanted)), warehouse, load_id)
+        state.upsert(batch, load_id)
+
+
+def _match_live(batch: DataFrame, warehouse: Warehouse, load_id: str, lateness: timedelta) -> None:
     """Match a batch together with the open ticks, then keep the ticks that are still open.
 
-    A trade stays open, and a better quote can revise its match, until both topics have moved
+    A trade stays open, and a better quote can revise its match, until the topics have moved
     ``lateness`` past it. A quote stays for as long as an open trade could need it.
     """
     state = open_ticks(warehouse)
-    if state.last_label() == load_id:
-        return
     carried = state.read().withColumn("is_new", F.lit(False))
-    with cached(batch.withColumn("is_new", F.lit(True)).unionByName(carried)) as pool:
-        arrived, reached_before, reached = pool.agg(
-            F.count_if("is_new"), _reached_by_both("NOT is_new"), _reached_by_both("true")
+    was_open = _is_open(carried.agg(_reached()).first()[0] if state.exists() else None, lateness)
+    pool = batch.withColumn("is_new", F.lit(True)).unionByName(carried.where(was_open))
+    with cached(pool):
+        is_trade = F.col("is_trade")
+        arrived, late_trades, late_quotes, reached = pool.agg(
+            F.count_if("is_new"),
+            F.count_if(is_trade & ~was_open),
+            F.count_if(~is_trade & ~was_open),
+            _reached(),
         ).first()
         if not arrived:
             return
+        if late_trades or late_quotes:
+            message = "matching: dropped %d late quotes; %d late trades may have missed their quote"
+            log.warning(message, late_quotes, late_trades)
         # A quote from before the carried ones might win over a better one that has expired.
-        quotes = pool.where("NOT is_trade").where(_is_open(reached_before, lateness))
-        trades = pool.where("is_trade").select(*_TRADE)
-        matches = with_prevailing_quote(trades, quotes, TimeSlices.of(pool), MAX_QUOTE_AGE)
-        matched_trades(warehouse).upsert(matches.where("quote_time IS NOT NULL"), load_id)
+        _store_matches(pool.where(is_trade | was_open), warehouse, load_id)
         state.replace(pool.where(_is_open(reached, lateness)), load_id)
 
 
-def _reached_by_both(among: str) -> Column:
-    """Aggregate: the event time, in microseconds, of the topic that is further behind."""
-    trades, quotes = (
-        f"unix_micros(max(event_time) FILTER (WHERE {side} AND {among}))"
-        for side in ("is_trade", "NOT is_trade")
-    )
-    both_heard = f"{trades} IS NOT NULL AND {quotes} IS NOT NULL"
-    return F.expr(f"CASE WHEN {both_heard} THEN least({trades}, {quotes}) END")
+def _store_matches(pool: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    trades, quotes = pool.where("is_trade").select(*_TRADE), pool.where("NOT is_trade")
+    matches = with_prevailing_quote(trades, quotes, TimeSlices.of(pool), MAX_QUOTE_AGE)
+    matched_trades(warehouse).upsert(matches.where("quote_time IS NOT NULL"), load_id)
+
+
+def _reached() -> Column:
+    """Aggregate: the event time, in microseconds, of the slower topic unless that is silent."""
+    sides = "is_trade", "NOT is_trade"
+    trades, quotes = (f"unix_micros(max(event_time) FILTER (WHERE {side}))" for side in sides)
+    patience = f"unix_micros(max(event_time)) - {clock.micros(MAX_TOPIC_LAG)}"
+    return F.expr(f"least(greatest({trades}, {patience}), greatest({quotes}, {patience}))")
 
 
 def _is_open(reached: int | None, lateness: timedelta) -> Column:

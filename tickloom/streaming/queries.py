@@ -1,7 +1,7 @@
 """The streams, run to the end of a data folder's captured topics. Each returns its table.
 
 Whatever is waiting when a stream starts is read as one batch, so none of it is late. Those with
-``deliveries`` replay the topic in that many parts instead, with a restart after each. Running a
+``deliveries`` replay the topic in that many parts instead, with restarts in between. Running a
 query again on the same ``warehouse_dir`` resumes it from its checkpoint.
 """
 
@@ -11,10 +11,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.plans.quality import checks, refresh
 from tickloom.sources import raw, topics
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import aggregates, alerts, ingest, landing, matching, sessions
-from tickloom.streaming.replay import DELIVERIES, replay
+from tickloom.streaming.replay import DELIVERIES, replay, replay_files
 from tickloom.streaming.runner import BACKLOG, CATCH_UP
 
 RESTART_AT = datetime(2026, 1, 16, 18, 0, 15, tzinfo=timezone.utc)
@@ -38,6 +39,21 @@ def messages_to_marts(
     return ingest.hourly_summary(warehouse)
 
 
+def live_warehouse_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stream, rebuild and test one warehouse; report each symbol's figures and failing rows.
+
+    The six data tests are logged and stored. With ``strict``, a failed one raises ``ChecksFailed``.
+    """
+    warehouse, tracked = Warehouse(spark, warehouse_dir), raw.tracked_symbols(spark, data_dir)
+    ingest.run_messages_to_marts(topics.in_folder(data_dir), warehouse)
+    outcomes = refresh.run_data_tests(warehouse, tracked)
+    if strict:
+        checks.require(outcomes)
+    return ingest.symbol_report(warehouse, tracked)
+
+
 def stream_raw_trades(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +62,7 @@ def stream_raw_trades(
 ) -> DataFrame:
     """Land every trade message in the raw trades table exactly once, across restarts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(landing.start_raw_trades, raw.trade_messages(spark, data_dir), warehouse, deliveries)
+    replay_files(landing.start_raw_trades, topics.in_folder(data_dir).trades, warehouse, deliveries)
     return warehouse.raw_trades.read().drop("loaded_at")
 
 
@@ -72,11 +88,15 @@ def stream_metrics_snapshot_log(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Append a snapshot of each changed window to the metrics log, batch after batch."""
+    """Append a snapshot of each changed window to the metrics log, for every 30 seconds.
+
+    With 'latest', a new warehouse skips what the topic holds now and logs what later runs find.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(aggregates.start_metrics_log, raw.trade_messages(spark, data_dir), warehouse, deliveries)
+    feeds = topics.in_folder(data_dir, starting_offsets)
+    ingest.run_streams(feeds, warehouse, CATCH_UP, ["metrics_log"])
     return warehouse.metrics_log.read()
 
 
@@ -121,8 +141,8 @@ def stream_latest_trades(
 ) -> DataFrame:
     """Keep each symbol's latest valid trade current, also when trades arrive out of order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    messages = raw.trade_messages(spark, data_dir)
-    replay(aggregates.start_latest_trades, messages, warehouse, deliveries)
+    topic = topics.in_folder(data_dir).trades
+    replay_files(aggregates.start_latest_trades, topic, warehouse, deliveries)
     return aggregates.latest_trades(warehouse).read()
 
 

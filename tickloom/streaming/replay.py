@@ -1,63 +1,84 @@
-"""Replaying a captured topic in the order in which its messages reached the broker."""
+"""Running a stream over a captured topic in deliveries, with a stop and a restart between them."""
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions import clock
-from tickloom.operators.slices import shuffle_width, time_quantiles
-from tickloom.sources.folders import Folder
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, stream_files
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.runner import Pace
 
 DELIVERIES = 3
 
-_MIN_MESSAGES_PER_FILE = 5000
-
 Job = Callable[[DataFrame, Warehouse, Pace], StreamingQuery]
 
 
+def replay_files(
+    job: Job, topic: FolderTopic, warehouse: Warehouse, deliveries: int = DELIVERIES
+) -> None:
+    """Run ``job``, to which order doesn't matter, over the topic's own files; nothing is copied.
+
+    The first run sees one file and the second all others, in the remaining ``deliveries``. Spark
+    never splits a file between batches, so a topic that is one file is cut by ``replay``.
+    """
+    messages = topic.read(warehouse.spark)
+    files = messages.inputFiles()
+    if len(files) == 1 and deliveries > 1:
+        replay(job, messages, warehouse, deliveries)
+        return
+    per_batch = str(max(math.ceil((len(files) - 1) / max(deliveries - 1, 1)), 1))
+    first_file = unquote(min(files, default="").rpartition("/")[2])
+    for visible in (re.sub(r"[^\w.-]", "?", first_file), "*"):
+        options = {**topic.options, "pathGlobFilter": visible, "maxFilesPerTrigger": per_batch}
+        _run(job, FolderTopic(topic.name, topic.path, options).stream(warehouse.spark), warehouse)
+
+
 def replay(
     job: Job,
     messages: DataFrame,
     warehouse: Warehouse,
     deliveries: int | Sequence[datetime] = DELIVERIES,
 ) -> None:
-    """Run ``job`` over ``messages`` in deliveries, stopping and restarting it between them.
+    """Run ``job`` over ``messages`` in the order in which they reached the broker.
 
     ``deliveries`` is a number of about equal parts, or the broker times to cut at. The messages
-    are laid out in one pass and then moved, delivery by delivery, into the folder that the job
-    follows. A replay that was interrupted goes on where it stopped.
+    are laid out once, in a folder per delivery, and each run sees one folder more. A replay that
+    was interrupted goes on where it stopped.
     """
-    if isinstance(deliveries, int):
-        cuts = time_quantiles(messages, "broker_time", deliveries)
-    else:
-        cuts = [clock.epoch_micros(moment) for moment in deliveries]
     folder = warehouse.root / "replays" / job.__name__
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    if not inbox.exists():
-        _lay_out(messages, cuts, waiting)
-        inbox.create()
-
-    stream = FolderTopic("replay", inbox.path).stream(warehouse.spark)
-    for name in (f"delivery={number}" for number in range(len(cuts) + 1)):
-        if (waiting / name).exists():
-            (waiting / name).move_to(inbox / name)
-        runner.run(runner.CATCH_UP, lambda: job(stream, warehouse, runner.CATCH_UP))
-
-
-def _lay_out(messages: DataFrame, cuts: Sequence[int], folder: Folder) -> None:
-    """Write a folder per delivery, each with enough files to give all tasks a share to decode."""
-    number = sum(((F.unix_micros("broker_time") >= cut).cast("int") for cut in cuts), F.lit(0))
-    per_file = messages.count() // ((len(cuts) + 1) * shuffle_width(messages))
-    writer = messages.withColumn("delivery", number).write.options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=max(per_file, _MIN_MESSAGES_PER_FILE)
-    )
-    writer.parquet(folder.path, mode="overwrite", partitionBy="delivery")
+    if not (complete := folder / "_complete").exists():
+        cuts = _cuts(messages, deliveries)
+        number = sum(((F.unix_micros("broker_time") >= cut).cast("int") for cut in cuts), F.lit(0))
+        writer = messages.withColumn("delivery", number).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            folder.path, mode="overwrite", partitionBy="delivery"
+        )
+        complete.write_bytes(b"")
+
+    names = [name for name in folder.names() if name.startswith("delivery=")]
+    names.sort(key=lambda name: int(name.partition("=")[2]))
+    for count in range(1, len(names) + 1):
+        arrived = folder / f"{{{','.join(names[:count])}}}"
+        _run(job, stream_files(warehouse.spark, arrived.path), warehouse)
+
+
+def _cuts(messages: DataFrame, deliveries: int | Sequence[datetime]) -> list[int]:
+    if not isinstance(deliveries, int):
+        return [clock.epoch_micros(moment) for moment in deliveries]
+    shares = [part / deliveries for part in range(deliveries)]
+    starts = messages.agg(F.percentile_approx(F.unix_micros("broker_time"), shares)).first()[0]
+    return (starts or [])[1:]
+
+
+def _run(job: Job, stream: DataFrame, warehouse: Warehouse) -> None:
+    runner.run(runner.CATCH_UP, lambda: job(stream, warehouse, runner.CATCH_UP))

@@ -19,6 +19,15 @@ from tickloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LATENESS = timedelta(seconds=30)
+# Enough to move the year 0 past 1970.
+STATE_CLOCK_LEAD = timedelta(days=720_000)
+# Unless a session says otherwise, state lives off the heap and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _POLL_SECONDS = 0.2
 _ROWS_PER_WRITING_TASK = 200_000
@@ -35,11 +44,18 @@ class Pace:
     every: timedelta | None
     lateness: timedelta | None
 
-    def limit_lateness(self, ticks: DataFrame) -> DataFrame:
-        """``ticks`` with this pace's watermark on ``event_time``."""
-        if self.lateness is None:
-            return ticks
-        return ticks.withWatermark("event_time", clock.duration(self.lateness))
+    def windowed(self, ticks: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Group ``ticks`` into event-time windows, by ``aggregate``, under this lateness limit.
+
+        Spark's watermark starts at 1970 and would drop every earlier tick as late. So the state is
+        kept on a clock that runs whole days ahead, and all times of the result are set back.
+        """
+        ahead = ticks.withColumn("event_time", clock.shift("event_time", STATE_CLOCK_LEAD))
+        if self.lateness is not None:
+            ahead = ahead.withWatermark("event_time", clock.duration(self.lateness))
+        windows = aggregate(ahead)
+        times = (name for name, kind in windows.dtypes if kind == "timestamp")
+        return windows.withColumns({name: clock.shift(name, -STATE_CLOCK_LEAD) for name in times})
 
 
 LIVE = Pace(every=timedelta(seconds=30), lateness=LATENESS)
@@ -63,6 +79,9 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{query_id}-{batch_id}")
 
+    settings = rows.sparkSession.conf
+    for key, value in STATE_SETTINGS.items():
+        settings.set(key, settings.get(key, value))
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch)
     if pace.every is None:
         writer = writer.trigger(availableNow=True)

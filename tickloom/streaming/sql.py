@@ -23,6 +23,49 @@ MESSAGES_TO_MARTS = statement(
     scores=shared.scored("streamed"),
 )
 
+LIVE_WAREHOUSE_REPORT = statement(
+    """
+    SELECT symbol, avg_vwap, total_volume, price_range, avg_volatility_pct,
+        (SELECT count(*) FROM streamed w WHERE w.symbol = t.symbol AND vwap IS NULL)
+            AS null_vwap_windows,
+        if(symbol IN (SELECT symbol FROM tracked_symbols), 0, valid) AS unaccepted_trades
+    FROM (
+        SELECT symbol, count(*) FILTER (price > 0 AND trade_size > 0) AS valid
+        FROM sent_trades WHERE symbol IS NOT NULL GROUP BY 1) t
+    LEFT JOIN figures USING (symbol)""",
+    streamed=_METRICS,
+    staged=shared.staged_metrics("streamed"),
+    hours=shared.hourly_performance("staged"),
+    figures=f"""
+    SELECT symbol, {shared.rounded_mean("avg_vwap")} AS avg_vwap,
+        sum(total_volume)::BIGINT AS total_volume,
+        {shared.difference("max(session_high)", "min(session_low)")} AS price_range,
+        {shared.rounded_mean("avg_volatility_pct")} AS avg_volatility_pct
+    FROM hours GROUP BY 1""",
+)
+
+STREAM_METRICS_SNAPSHOT_LOG = statement(
+    # Each snapshot of a symbol is summed up like a symbol of its own.
+    f"""
+    SELECT * REPLACE (m.symbol.name AS symbol), m.symbol.due AS processed_at
+    FROM ({shared.window_metrics("seen")}) m""",
+    arrivals="""
+    SELECT *, time_bucket(INTERVAL 30 SECOND, broker_time) + INTERVAL 30 SECOND AS due
+    FROM sent_trades""",
+    marked="""
+    SELECT *, max(event_time) OVER (
+        ORDER BY due RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS frontier
+    FROM arrivals""",
+    counted=f"""
+    FROM {shared.in_windows("marked")}
+    WHERE frontier IS NULL OR window_start + INTERVAL 90 SECOND > frontier""",
+    seen="""
+    SELECT struct_pack(name := c.symbol, due := s.due) AS symbol, c.window_start, price, trade_size
+    FROM (SELECT DISTINCT symbol, window_start, due FROM counted) s JOIN counted c
+        ON c.symbol IS NOT DISTINCT FROM s.symbol AND c.window_start = s.window_start
+        AND c.due <= s.due""",
+)
+
 STREAM_RAW_TRADES = statement(f"SELECT {TRADE_COLUMNS} FROM sent_trades")
 
 STREAM_RAW_QUOTES = statement(f"SELECT {QUOTE_COLUMNS} FROM sent_quotes")
