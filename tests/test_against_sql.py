@@ -1,7 +1,8 @@
 """Every query on realistic, awkward and empty tables, held against its DuckDB statement.
 
 A query that SQL can't state must still run on all three; the test module of its subject checks
-what it returns. No result may come from a cross join or from row-by-row Python.
+what it returns. Neither a result nor anything written on the way to it may come from a cross join
+or from row-by-row Python.
 """
 
 from __future__ import annotations
@@ -10,15 +11,21 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.compare import assert_matches_sql, plan_of, sql_of
+from tests.compare import assert_matches_sql, sql_of
 from tests.rows import data_folder
 from tickloom.catalog import QUERIES
 
 
+def guarded(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    return rows
+
+
 def run_and_compare(spark, name: str, folder: str) -> None:
-    result = QUERIES[name](spark.newSession(), folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    result = guarded(QUERIES[name](spark.newSession(), folder))
     if sql := sql_of(name):
         assert_matches_sql(result, folder, sql)
     else:
@@ -35,7 +42,11 @@ def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
         for item in request.session.items
         if item.module is request.module
     ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(frames, "write", property(lambda rows: write(guarded(rows))))
+        patch.setattr(frames, "checkpoint", lambda rows: checkpoint(guarded(rows)))
         yield {
             (name, tables): pool.submit(run_and_compare, spark, name, folders[tables])
             for name, tables in cases
