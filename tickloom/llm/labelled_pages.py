@@ -33,9 +33,11 @@ _LAYOUTS = (
     "<header><h1>{-2}</h1><p>{-6}</p><nav>MENU</nav></header><div>{-35} <a>{-2}</a></div><main>"
     "<article><header><h1>{+8}</h1></header><div>BODY</div><footer>{-4} LINKS</footer></article>"
     "<section id=comments><h2>{-2}</h2><article><p>{-3}</p><p>{-50}</p></article></section></main>"
-    "<aside><p>{-45}</p>TEASERS</aside><form><label>{-4}</label></form><footer><p>{-30}</p></footer>",
+    "<aside><p>{-45}</p>TEASERS</aside><form><label>{-4}</label></form>"
+    "<footer><p>{-30}</p></footer>",
     "<div>MENU</div><main><div>LINKS</div><article><h1><a>{+6}</a></h1>BODY</article>"
-    "<div>TEASERS</div><div><h3>{-2}</h3><div><p>{-10}</p></div></div></main><div><p>{-40}</p></div>",
+    "<div>TEASERS</div><div><h3>{-2}</h3><div><p>{-10}</p></div></div></main>"
+    "<div><p>{-40}</p></div>",
     "<nav>MENU</nav><main><h1>{+5}</h1><section>BODY</section><section>BODY</section>"
     "<section><h2>{+3}</h2>BODY</section></main><div>{-20}</div>",
     # Names in class and id.
@@ -49,7 +51,8 @@ _LAYOUTS = (
     # No names at all.
     "<div><a>{-2}</a></div><div>MENU</div><div>{-14} <a>{-2}</a></div><div><h1>{+7}</h1>BODY</div>"
     "<div>TEASERS</div><div><div><a>{-2}</a> {-2}</div><p>{-18}</p></div><div>{-9} LINKS</div>",
-    "<div>LINKS</div><div><h1>{+4}</h1><div>BODY<p>{+40}</p></div></div><div>MENU</div><p>{-10}</p>",
+    "<div>LINKS</div><div><h1>{+4}</h1><div>BODY<p>{+40}</p></div></div>"
+    "<div>MENU</div><p>{-10}</p>",
     "<table><tr><td colspan=2>{-3}<tr><td>MENU<td><h1>{+6}</h1>BODY<tr><td>{-8} LINKS</table>",
     "<h1>{+5}</h1>BODY",
     "BODY",

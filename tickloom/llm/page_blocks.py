@@ -130,10 +130,11 @@ class _Reader(HTMLParser):
             self.handle_data(" ")
         elif tag == "a":
             self.handle_endtag("a")
-        elif is_block and not self._current.is_unseen:
-            self._end_run()
+        elif is_block and self._current.is_unseen == self._current.block.is_unseen:
             while (ended := self._current.block.tag) == "p" or tag in _ENDED_BY.get(ended, ()):
                 self.handle_endtag(ended)
+            if not self._current.is_unseen:
+                self._end_run()
         if tag in _VOID:
             return
 
@@ -161,6 +162,10 @@ class _Reader(HTMLParser):
             if self._open["a"]:
                 self._linked_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Browsers skip "<![...>" like a comment, whereas the base class raises on most of them.
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_run()
