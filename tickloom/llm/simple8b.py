@@ -63,7 +63,7 @@ def unpack(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _densest_selectors(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For a word that starts at each value, the selector that takes most values of its block."""
-    widest = np.frexp(values.astype(np.float32))[1].astype(np.uint8)
+    widest = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
     ahead = np.concatenate([widest, np.full(COUNTS.max(), _FITS_NOWHERE, np.uint8)])
     ahead[bounds] = _FITS_NOWHERE
     selectors = np.full(len(values), SINGLE, np.uint8)
