@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.llm.corpus import ODD_ROWS, by_id, documents, words_of
-from tickloom.llm.mixing import cycling_weights, fill_targets, mix, plan_mix
+from tickloom.llm.mixing import TOLERANCE, cycling_weights, fill_targets, mix, plan_mix
 from tickloom.sources.schemas import report_frame
 
 SOURCES = {"source": "string", "source_size": "bigint", "weight": "double"}
@@ -64,6 +64,18 @@ def test_each_source_comes_within_half_a_document_of_its_target(lopsided):
     assert copies == {"hot": {0, 1}, "middle": {2, 3}, "small": {3}, "unwanted": {0}}
 
 
+def test_long_documents_do_not_keep_small_sources_from_their_targets(spark):
+    sizes, sources = [900, 700, 500] + [n % 30 + 1 for n in range(150)], "abcdef"
+    rows = [(n, f"{s} " * size, "en", s) for s in sources for n, size in enumerate(sizes)]
+    rows += [(1, "w " * 3000, "en", "one long"), (2, "w " * 5, "en", "one long")]
+    weights = weights_of(spark, **dict.fromkeys([*sources, "one long"], 1))
+    plan = plan_mix(documents(spark, rows), weights, share=0.5)
+    (target,) = set(by_id(plan, "target").values())
+    taken = by_id(plan.groupBy("source").sum("taken"), "sum(taken)")
+    assert taken.pop("one long") == 3005
+    assert taken == pytest.approx(dict.fromkeys(sources, target), rel=TOLERANCE)
+
+
 def test_the_mix_follows_the_seed_and_not_the_partitions(lopsided):
     docs, weights = lopsided
     copies = by_id(plan_mix(docs, weights), "copies")

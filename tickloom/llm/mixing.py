@@ -1,12 +1,13 @@
 """Mixing sources to target weights without repeating any of them too often.
 
 Sizes are counted in words. Capped water-filling turns weights into a target per source. A source
-then gives all its documents once per whole epoch, and for the fractional epoch its documents in a
-seeded order up to the target.
+then gives all its documents once per whole epoch, and for the fractional epoch, in a seeded order,
+those that still fit the target.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,8 +19,11 @@ from tickloom.operators.lookup import lookup
 from tickloom.operators.running import numbered
 
 MAX_EPOCHS = 3
+# A source that is within this share of its target is near enough.
+TOLERANCE = 0.005
 
 _BITS_PER_PASS = 8
+_IN_A_STRETCH = "exists(stretches, s -> draw >= s.first AND draw <= s.last AND size <= s.largest)"
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -43,7 +47,8 @@ def plan_mix(
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (the source's), ``taken`` (words,
     repeats counted), ``copies`` and ``source``. A source misses its target by at most half a
-    document, and the result depends only on the rows and the seed.
+    document, and by no more than ``TOLERANCE`` while it has short documents left. The result
+    depends only on the rows and the seed.
 
     ``weights`` has a ``source`` and a ``weight``. The null source is a source; one without a
     positive weight gives nothing. A null or wordless text has size 0 and is never taken. Rows equal
@@ -106,7 +111,7 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Per source: its size, its target, its whole ``epochs`` and where the last epoch is cut."""
+    """Per source: its size, its target, its whole ``epochs`` and what the last epoch takes."""
     if share < 0 or max_epochs < 0:
         raise ValueError("neither the share nor the number of epochs can be negative")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -114,37 +119,75 @@ def _quotas(sized: DataFrame, weights: DataFrame, share: float, max_epochs: floa
     sources = stored(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     quotas = fill_targets(sources, share, max_epochs).withColumn("epochs", epochs)
-    rests = quotas.selectExpr("source", "target - epochs * source_size AS rest").where("rest > 0")
-    return _join_by_source(quotas, _last_draws(sized.where("size > 0"), rests))
+    rest = F.expr("floor(target + 0.5) - epochs * source_size AS rest")
+    rests = quotas.select("source", "target", rest).where("rest > 0")
+    return _join_by_source(quotas, _last_epoch(sized, rests))
 
 
-def _last_draws(sized: DataFrame, rests: DataFrame) -> DataFrame:
-    """Per source, the draw at which its documents, in the order of their draws, add up to ``rest``.
+def _last_epoch(sized: DataFrame, rests: DataFrame) -> DataFrame:
+    """Per source, the documents that fill ``rest``: stretches of draws, and one ``closing_draw``.
 
-    This is a radix selection: a pass sums sizes by the next bits of the draw and keeps the one cell
+    A stretch takes, in the order of their draws, the documents no larger than what was missing at
+    its start, until one doesn't fit. A large source is within ``TOLERANCE`` after one stretch. In
+    the end the document that best closes the gap is added, if any brings the total nearer.
+    """
+    lots = sized.where("size > 0").groupBy("source", "draw", "size")
+    lots = stored(lots.agg(F.sum("size").alias("words")))
+    found, unfilled = [], lookup(rests.withColumn("first", F.lit(-(2**63))))
+    while not found or not unfilled.is_empty:
+        found.append(_next_stretches(lots, unfilled.rows))
+        too_far = found[-1].where(f"rest > {TOLERANCE} * target AND cut < {2**63 - 1}")
+        unfilled = lookup(too_far.selectExpr("source", "target", "rest", "cut + 1 AS first"))
+
+    per_source = (
+        functools.reduce(DataFrame.unionByName, found)
+        .groupBy("source")
+        .agg(F.expr("collect_list((first, last, largest)) AS stretches"), F.expr("min(rest) gap"))
+    )
+    chosen = lookup(_join_by_source(rests, per_source).withColumn("gap", F.coalesce("gap", "rest")))
+    closings = (
+        _join_by_source(lots, chosen.rows)
+        .where(f"{_IN_A_STRETCH} IS NOT TRUE AND words <= 2 * gap")
+        .groupBy("source")
+        .agg(F.expr("min((abs(words - gap), draw)).draw AS closing_draw"))
+    )
+    return _join_by_source(chosen.rows.select("source", "stretches"), closings)
+
+
+def _next_stretches(lots: DataFrame, unfilled: DataFrame) -> DataFrame:
+    """Per source: the stretch from the draw ``first`` to the ``cut``, and the ``rest`` after it.
+
+    This is a radix selection: a pass sums words by the next bits of the draw and keeps the one cell
     in which the total passes ``rest``. No source is ever sorted or gathered in a task.
     """
-    search = lookup(rests.withColumns({"low": F.lit(-(2**63)), "high": F.lit(2**63 - 1)})).rows
+    fixed = "source", "target", "first", "largest"
+    search = unfilled.selectExpr("*", "rest AS largest", "first AS low", f"{2**63 - 1} AS high")
     extremes = F.min("draw").alias("low"), F.max("draw").alias("high")
-    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("low")) - F.col("size")
+    in_order = Window.partitionBy("source").orderBy("low")
     for shift in range(64 - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
         cells = (
-            _join_by_source(sized, search)
-            .where("draw BETWEEN low AND high")
-            .groupBy("source", "rest", F.shiftright("draw", shift))
-            .agg(F.sum("size").alias("size"), *extremes)
-            .withColumn("rest", F.col("rest") - earlier)
-            .where("rest >= 0 AND rest < size")
+            _join_by_source(lots, search)
+            .where("draw BETWEEN low AND high AND size <= largest")
+            .groupBy(*fixed, "rest", F.shiftright("draw", shift))
+            .agg(F.sum("words").alias("cell"), *extremes)
+            .withColumn("is_last", F.isnull(F.lead("cell").over(in_order)))
+            .withColumn("rest", F.col("rest") - F.sum("cell").over(in_order) + F.col("cell"))
+            .where("rest >= 0 AND (rest < cell OR is_last)")
         )
-        search = lookup(cells.selectExpr("source", "rest", "low", "high", "size AS cell_size")).rows
+        search = lookup(cells.select(*fixed, "rest", "low", "high", "cell")).rows
         if search.where("low < high").isEmpty():
             break
-    return search.selectExpr("source", "low AS last_draw", "2 * rest >= cell_size AS takes_last")
+    fits = F.expr("cell <= rest")
+    return search.select(
+        *fixed,
+        F.col("low").alias("cut"),
+        F.when(fits, F.col("low")).otherwise(F.try_subtract("low", F.lit(1))).alias("last"),
+        (F.col("rest") - F.when(fits, F.col("cell")).otherwise(0)).alias("rest"),
+    )
 
 
 def _with_copies(sized: DataFrame, quotas: DataFrame) -> DataFrame:
-    is_drawn = "draw < last_draw OR (draw = last_draw AND takes_last)"
-    copies = F.expr(f"if(size > 0, epochs + if({is_drawn}, 1, 0), 0)")
+    copies = F.expr(f"if(size > 0, epochs + if({_IN_A_STRETCH} OR draw = closing_draw, 1, 0), 0)")
     return _join_by_source(sized, lookup(quotas).rows).withColumn("copies", copies)
 
 
