@@ -84,3 +84,5 @@ def test_odd_rows_have_no_license(spark):
     assert_same_rows(scan_licenses(documents(spark, ODD_ROWS)), expected)
     assert_same_rows(scan_licenses(documents(spark, ODD_ROWS), []), expected)
     assert scan_licenses(documents(spark, [])).isEmpty()
+    untyped = spark.sql("SELECT NULL AS doc_id, int(NULL) AS text")
+    assert rows_of(scan_licenses(untyped)) == [(None, None, 0.0, [])]

@@ -12,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    """The value as text, with null read as empty. A column of only nulls may have any type."""
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -33,7 +33,7 @@ def fingerprint(text: Column | str) -> Column:
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What results are joined back on. Ids may be null or repeat, so the text counts too."""
-    return fingerprint(F.concat(or_empty(F.col(doc_id).cast("string")), F.lit(":"), or_empty(text)))
+    return fingerprint(F.concat(or_empty(doc_id), F.lit(":"), or_empty(text)))
 
 
 def texts(docs: DataFrame) -> DataFrame:
