@@ -52,7 +52,8 @@ def rows() -> list[tuple]:
     on_the_limit = [prose(23, 104), prose(23, 79), prose(24, 104), prose(24, 78)]
     sharing_a_line = [f"{line} {prose(n, n)}" for n in range(30)]
     tiny = [" ".join(choice.choices("aB", k=choice.randint(1, 9))) for _ in range(60)]
-    all_texts = crowd + chain + on_the_limit + sharing_a_line + tiny + [edited(LONG, 5, 11_999)]
+    long_ones = [edited(LONG, 5, 11_999), " ".join(sharing_a_line + on_the_limit)]
+    all_texts = crowd + chain + on_the_limit + sharing_a_line + tiny + long_ones
     choice.shuffle(all_texts)
     return ODD_ROWS + numbered(all_texts)
 

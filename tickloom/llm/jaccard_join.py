@@ -207,13 +207,18 @@ def _memberships(candidates: DataFrame, similarity: Similarity, stage: Stage) ->
         .where("sets > 1")
     )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("sets"), F.desc("group"))
-    return (
+    named = stage(
         postings.join(shared, "shingle")
         .groupBy("set_id", "sets", "group")
         .count()
         .withColumn("at_or_after", F.sum("count").over(commonest_first))
         .join(candidates.select("set_id", "n_shingles"), "set_id")
         .where(F.col("at_or_after") >= similarity.least_overlap())
+        .select("group", "set_id", "n_shingles")
+        .distinct()
+    )
+    return (
+        _with_company(named, similarity, stage)
         .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_set("group")).alias("groups"))
         .select("*", F.posexplode("groups").alias("place", "group"))
@@ -221,6 +226,23 @@ def _memberships(candidates: DataFrame, similarity: Similarity, stage: Stage) ->
     )
 
 
+def _with_company(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The members whose group has another set of a size that could be linked to theirs.
+
+    This keeps an anthology from being sent to the group of every short text that it quotes.
+    """
+    # Linked sets are in the same or in neighbouring classes.
+    size_class = F.floor(F.log(100.001 / similarity.percent, F.col("n_shingles")))
+    company = stage(
+        members.withColumn("size_class", F.explode(F.sequence(size_class - 1, size_class + 1)))
+        .groupBy("group", "size_class")
+        .count()
+        .where("count > 1")
+    )
+    classed = members.withColumn("size_class", size_class)
+    return classed.join(company, ["group", "size_class"], "left_semi")
+
+
 def _links(
     members: DataFrame,
     candidates: DataFrame,
