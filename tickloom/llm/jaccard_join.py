@@ -5,7 +5,7 @@ first brings together the sets that can be linked at all, by rules that lose no
 
 1. Documents with the same set become one set.
 2. Linked sets share several of their lowest hashes (the extended prefix filter of Wang, Li and
-   Feng, 2012). A set whose lowest hashes are nearly all its own is done; most sets end here.
+   Feng, 2012). A set whose lowest hashes are mostly its own is done; most sets end here.
 3. Linked sets also share one of their rarest shingles. Each shingle names a *group* after the least
    set that has it, and a set joins the few groups that its rarest shingles name. Frequent lines and
    passages are not among those, so they gather nobody.
@@ -30,9 +30,10 @@ from tickloom.llm.columns import document_key, keyed, texts
 from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.staging import Stage, staging, stored
 from tickloom.operators.components import connected_components
+from tickloom.operators.lookup import lookup
 
 # The prefix is extended by one hash in so many.
-_EXTENSION = 20
+_EXTENSION = 6
 _LEADER_BLOCK = -1
 _LINKS = "group bigint, set_id bigint, root bigint, links bigint"
 
@@ -104,8 +105,7 @@ def _joined(docs: DataFrame, similarity: Similarity, stage: Stage, count_links:
         .groupBy("digest", "n_shingles")
         .agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
     )
-    outlines = rows.selectExpr("row AS set_id", "key", "prefix").join(sets, "set_id")
-    hopeful = stage(_hopeful(outlines, similarity))
+    hopeful = stage(_hopeful(rows, sets, similarity))
     candidates = stage(_with_shingles(hopeful, docs, similarity))
     members = stage(_memberships(candidates, similarity, stage))
     links = _links(members, candidates, similarity, stage, count_links)
@@ -157,25 +157,25 @@ def _outlines(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return outlines.withColumn("row", F.monotonically_increasing_id())
 
 
-def _hopeful(outlines: DataFrame, similarity: Similarity) -> DataFrame:
+def _hopeful(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough of their prefix with other prefixes to have a link.
 
     The k lowest common hashes of two linked sets lie in both prefixes, if each is k longer than
-    the number of shingles that its set can spare.
+    the number of shingles that its set can spare. A hash is a set's own if no more rows have it
+    than the set has copies.
     """
     unshared = (
-        outlines.select("set_id", F.explode("prefix").alias("shingle"))
+        rows.select("row", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
-        .where("sets = 1")
-        .groupBy("set_id")
+        .agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
+        .groupBy("set_id", "copies")
         .agg(F.count("*").alias("unshared"))
     )
     size, overlap = F.col("n_shingles"), similarity.least_overlap()
     length = F.least(size, size - overlap + F.floor(size / _EXTENSION) + 1)
     return (
-        outlines.drop("prefix")
-        .join(unshared, "set_id", "left")
+        sets.join(rows.selectExpr("row AS set_id", "key"), "set_id")
+        .join(unshared, ["set_id", "copies"], "left")
         .where(length - F.zeroifnull("unshared") > F.floor(overlap / _EXTENSION))
         .select("key", "set_id", "copies")
     )
@@ -188,7 +188,7 @@ def _with_shingles(hopeful: DataFrame, docs: DataFrame, similarity: Similarity)
         sets = shingle_sets(piece["text"], similarity.shingle_words)
         return {"set_id": piece["set_id"], "copies": piece["copies"], "shingles": sets}
 
-    chosen = docs.join(hopeful, "key").select("set_id", "copies", "text")
+    chosen = docs.join(lookup(hopeful).rows, "key").select("set_id", "copies", "text")
     schema = "set_id bigint, copies bigint, shingles array<bigint>"
     sets = batches.map_pieces(chosen, "text", shingle, schema).dropDuplicates(["set_id"])
     return sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
@@ -254,7 +254,8 @@ def _links(
 
     def traverse(tiles: DataFrame) -> DataFrame:
         return stage(
-            tiles.join(candidates.drop("n_shingles"), "set_id")
+            candidates.drop("n_shingles")
+            .join(lookup(tiles).rows, "set_id")
             .withColumn("partner", F.explode("partners"))
             .selectExpr(
                 *("group", "least(block, partner) AS low", "greatest(block, partner) AS high"),
