@@ -42,24 +42,30 @@ class Words(NamedTuple):
 
 
 def map_pieces(
-    rows: DataFrame, measured: str, function: Callable[[pa.RecordBatch], dict], schema: str
+    rows: DataFrame,
+    measured: str,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to the ``pieces`` of each partition. It returns columns by name."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, measured):
+        for piece in pieces(batches, measured, piece_bytes):
             yield pa.RecordBatch.from_pydict(function(piece), layout)
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], measured: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, with at most ``PIECE_BYTES`` and one more value of the column ``measured``."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], measured: str, piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, with at most ``piece_bytes`` and one more value of the column ``measured``."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[measured]).to_numpy())[:-1]
-        firsts = np.flatnonzero(np.diff(starts // PIECE_BYTES, prepend=-1))
+        firsts = np.flatnonzero(np.diff(starts // piece_bytes, prepend=-1))
         for first, stop in itertools.pairwise([*firsts, len(batch)]):
             yield batch.slice(first, stop - first)
 

@@ -1,13 +1,15 @@
 """The scaled forward and backward recursions of a hidden Markov model, over many sequences at once.
 
-Sequences advance side by side in *lanes*, a step being one array operation. A long sequence takes
-several lanes. Each of those is first condensed into a transfer matrix, and chaining the matrices
-tells every lane exactly what the rest of its sequence implies, so the cuts change no result.
+Sequences advance side by side in *lanes*, a step being one operation on an array with a row per
+state and a column per lane. A long sequence takes several lanes. Each of those is first condensed
+into a transfer matrix, and chaining the matrices tells every lane exactly what the rest of its
+sequence implies, so the cuts change no result.
+
+Steps work in the precision of the model that they are given; totals are always doubles.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ LANE_LENGTH = 1024
 
 
 class Hmm(NamedTuple):
-    """Probabilities, or expected counts: of first states, ``[from, to]`` and ``[symbol, state]``."""
+    """Probabilities or expected counts, of first states, ``[from, to]`` and ``[state, symbol]``."""
 
     start: np.ndarray
     transition: np.ndarray
@@ -38,37 +40,39 @@ class Hmm(NamedTuple):
 def log10_likelihoods(model: Hmm, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The log10 probability of each of the consecutive, non-empty sequences in ``symbols``."""
     lanes = _Lanes(model, symbols, lengths)
-    scales = np.empty(len(symbols))
-    for at, _, scale in _forward(model, symbols, lanes):
-        scales[at] = scale
-    return np.add.reduceat(np.log10(scales), offsets_of(lengths)[:-1])
+    per_lane = np.zeros(len(lanes.sizes))
+    for _, _, scale in _forward(model, symbols, lanes):
+        per_lane[: len(scale)] += np.log10(scale)
+    return np.bincount(lanes.sequences, per_lane)
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, lengths: np.ndarray) -> tuple[Hmm, float]:
     """The Baum-Welch counts of the sequences, and their total log10 probability."""
     lanes = _Lanes(model, symbols, lengths)
-    places, beliefs, scales = zip(*_forward(model, symbols, lanes))
-    moves = np.zeros_like(model.transition)
-    ahead = np.empty((0, len(model.start)))
+    read, beliefs, scales = zip(*_forward(model, symbols, lanes))
+    moves, ahead = np.zeros(model.transition.shape), beliefs[0][:, :0]
     # Going back, each belief given the symbols so far becomes the belief given all symbols.
     for belief in reversed(beliefs):
-        going_on, ending = belief[: len(ahead)], slice(len(ahead), len(belief))
-        surprise = ahead / (going_on @ model.transition)
-        moves += going_on.T @ surprise
-        going_on *= surprise @ model.transition.T
-        if len(ahead) < len(belief):
-            belief[ending] = _normalised(belief[ending] * lanes.after[ending])
+        going_on, ending = belief[:, : ahead.shape[1]], belief[:, ahead.shape[1] :]
+        surprise = ahead / (model.transition.T @ going_on)
+        moves += going_on @ surprise.T
+        going_on *= model.transition @ surprise
+        if ending.size:
+            ending *= lanes.after[:, ahead.shape[1] : belief.shape[1]]
+            ending /= ending.sum(axis=0)
         ahead = belief
-    moves += lanes.before.T @ (ahead / lanes.prior)
+    moves += lanes.before @ (ahead / lanes.prior).T
 
-    emitted, posterior = symbols[np.concatenate(places)].astype(np.intp), np.concatenate(beliefs)
-    emissions = [np.bincount(emitted, weights, len(model.emission)) for weights in posterior.T]
-    counts = Hmm(ahead[lanes.opens].sum(axis=0), moves * model.transition, np.transpose(emissions))
-    return counts, np.log10(np.concatenate(scales)).sum()
+    emitted, emissions = np.concatenate(read), np.zeros(model.emission.shape)
+    for state, counts in enumerate(emissions):
+        weights = np.concatenate([belief[state] for belief in beliefs]).astype(np.float64)
+        np.add.at(counts, emitted, weights)
+    expected = Hmm(ahead[:, lanes.opens].sum(axis=1), moves * model.transition, emissions)
+    return expected, np.log10(np.concatenate(scales)).sum(dtype=np.float64)
 
 
 class _Lanes:
-    """The lanes of some sequences, longest first.
+    """The lanes of some ``sequences``, longest first.
 
     ``before`` is the belief at the symbol before a lane (zero if the lane ``opens`` a sequence),
     ``prior`` the one for its first state, and ``after`` the relative likelihood of what follows.
@@ -85,27 +89,33 @@ class _Lanes:
         before, after = np.zeros_like(prior), np.ones_like(prior)
         continuing = np.flatnonzero(~opens)
         for lane in continuing:
-            before[lane] = _normalised(prior[lane - 1] @ transfer[lane - 1])
+            before[lane] = normalised(prior[lane - 1] @ transfer[lane - 1])
             prior[lane] = before[lane] @ model.transition
         for lane in continuing[::-1]:
-            after[lane - 1] = _normalised(model.transition @ transfer[lane] @ after[lane])
+            after[lane - 1] = normalised(model.transition @ transfer[lane] @ after[lane])
 
         self.firsts, self.sizes, self.opens = firsts[order], sizes[order], opens[order]
-        self.before, self.prior, self.after = before[order], prior[order], after[order]
+        self.sequences = (np.cumsum(opens) - 1)[order]
+        self.before, self.prior, self.after = before[order].T, prior[order].T, after[order].T
+
+
+def normalised(weights: np.ndarray) -> np.ndarray:
+    """The weights, scaled so that each row adds up to one."""
+    return weights / weights.sum(axis=-1, keepdims=True)
 
 
 def _forward(
     model: Hmm, symbols: np.ndarray, lanes: _Lanes
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per step: the places read, the beliefs after them, and each symbol's probability."""
-    prior, ones = lanes.prior, np.ones(len(model.start))
-    for at in _steps(lanes.firsts, lanes.sizes):
-        belief = model.emission.take(symbols[at], axis=0)
-        belief *= prior[: len(at)]
-        scale = belief @ ones
-        belief /= scale[:, None]
-        prior = belief @ model.transition
-        yield at, belief, scale
+    """Per step: the symbols read, the beliefs after them, and each symbol's probability."""
+    prior, ones = lanes.prior, np.ones_like(model.start)
+    for read in _steps(symbols, lanes.firsts, lanes.sizes):
+        belief = model.emission.take(read, axis=1)
+        belief *= prior[:, : len(read)]
+        scale = ones @ belief
+        belief *= 1 / scale
+        prior = model.transition.T @ belief
+        yield read, belief, scale
 
 
 def _transfers(
@@ -113,20 +123,23 @@ def _transfers(
 ) -> np.ndarray:
     """Per lane, up to a factor: the chance of its symbols and last state, given its first state."""
     states = len(model.start)
-    matrices = np.tile(np.eye(states), (len(sizes), 1, 1))
-    moves = itertools.chain([np.eye(states)], itertools.repeat(model.transition))
-    for at, move in zip(_steps(firsts, sizes), moves):
-        moved = (matrices[: len(at)].reshape(-1, states) @ move).reshape(-1, states, states)
-        moved *= model.emission.take(symbols[at], axis=0)[:, None, :]
-        np.divide(moved, moved.sum(axis=(1, 2), keepdims=True), out=matrices[: len(at)])
-    return matrices
-
-
-def _steps(firsts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The places that lanes of descending sizes read at each step."""
+    # Indexed by last state, first state and lane.
+    running = np.repeat(np.eye(states, dtype=model.start.dtype)[:, :, None], len(sizes), axis=2)
+    finished = np.empty_like(running)
+    for step, read in enumerate(_steps(symbols, firsts, sizes)):
+        finished[:, :, len(read) : running.shape[2]] = running[:, :, len(read) :]
+        running = running[:, :, : len(read)]
+        if step:
+            running = (model.transition.T @ running.reshape(states, -1)).reshape(running.shape)
+        scaled_emission = model.emission.take(read, axis=1)
+        scaled_emission /= (scaled_emission * running[:, 0]).sum(axis=0)
+        running *= scaled_emission[:, None]
+    finished[:, :, : running.shape[2]] = running
+    return finished.T
+
+
+def _steps(symbols: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The symbols that lanes of descending sizes read at each step."""
     running = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
-    return (firsts[:lanes] + step for step, lanes in enumerate(running.tolist()))
-
-
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
+    for step, lanes in enumerate(running.tolist()):
+        yield symbols[step:].take(firsts[:lanes]).astype(np.intp)

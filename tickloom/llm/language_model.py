@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +30,12 @@ from tickloom.llm.staging import staging, stored
 END = ""
 SPELLING_CLASSES = 2048
 MAX_LISTED_BYTES = 64
-# How many imagined tokens pull each state's emissions toward the corpus frequencies, per symbol.
+# Per symbol seen, so many imagined tokens pull each state's emissions toward those of the corpus.
 EMISSION_PRIOR = 1.0
 
+# Much of a piece's cost is fixed: hashing the lexicon, and a step for each place in a lane.
+_PIECE_BYTES = 6 * 2**20
+_COUNTED = "token string, spelling int, count bigint"
 _SCORED = "doc_id bigint, n_tokens bigint, log_counts double, score double, unlisted array<string>"
 
 log = logging.getLogger(__name__)
@@ -89,10 +92,8 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the text of every row, repeats included. No rows give a model without knowledge."""
-    partial_counts = batches.map_pieces(
-        texts(docs).select("text"), "text", _count, "token string, spelling int, count bigint"
-    )
+    """Learn from the text of every row, repeats included. No rows give a model that knows none."""
+    partial_counts = _map_texts(docs, _count, _COUNTED)
     counts = stored(partial_counts.groupBy("token", "spelling").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = counts.selectExpr("zeroifnull(sum(count))", "count(*)").first()
     lexicon = _lexicon(counts, training)
@@ -103,7 +104,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return {"symbols": batches.to_binary(symbols[tokens.codes], tokens.offsets)}
 
     with staging(docs.sparkSession) as stage:
-        sequences = stage(batches.map_pieces(texts(docs), "text", encode, "symbols binary"))
+        sequences = stage(_map_texts(docs, encode, "symbols binary"))
         chain = _first_guess(lexicon, training)
         for done in range(training.passes):
             expected, likelihood = _expected_counts(sequences, chain)
@@ -142,7 +143,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     with staging(docs.sparkSession) as stage:
         # Tasks score an unlisted token as unseen, and the join adds what its count is worth.
-        partial = batches.map_pieces(texts(docs), "text", score, _SCORED)
+        partial = _map_texts(docs, score, _SCORED)
         partial = stage(partial.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             partial.select("row", F.explode("unlisted").alias("token"))
@@ -165,6 +166,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
 
+def _map_texts(
+    docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    return batches.map_pieces(texts(docs), "text", function, schema, _PIECE_BYTES)
+
+
 def _tokens(all_texts: pa.Array) -> Words:
     words = Words.of(pc.ascii_lower(all_texts))
     return Words(
@@ -178,7 +185,8 @@ def _spelling_classes(tokens: pa.Array) -> np.ndarray:
     """Classes by the first two characters and the last, which tell language and punctuation."""
     ends = pc.utf8_slice_codeunits(tokens, 0, 2), pc.utf8_slice_codeunits(tokens, -1)
     shapes = pc.binary_join_element_wise(*ends, "").dictionary_encode()
-    digests = np.fromiter(map(zlib.crc32, shapes.dictionary.cast(pa.binary()).to_pylist()), np.int64)
+    distinct = shapes.dictionary.cast(pa.binary()).to_pylist()
+    digests = np.fromiter(map(zlib.crc32, distinct), np.int64)
     return np.int32(digests % SPELLING_CLASSES)[shapes.indices.to_numpy()]
 
 
@@ -207,26 +215,29 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     masses = np.concatenate([np.ones(SPELLING_CLASSES), listed_counts[is_own] + 1])
     masses[classes["spelling"].to_numpy()] += classes["mass"].to_numpy()
     np.subtract.at(masses, spelling[is_own], listed_counts[is_own] + 1)
-    return Lexicon(listed["token"].combine_chunks().cast(pa.string()), listed_counts, symbols, masses)
+    tokens = listed["token"].combine_chunks().cast(pa.string())
+    return Lexicon(tokens, listed_counts, symbols, masses)
 
 
 def _first_guess(lexicon: Lexicon, training: Training) -> hmm.Hmm:
     """Lasting states that each favour other symbols at random."""
     states, random = training.states, np.random.default_rng(training.seed)
-    emission = lexicon.masses[:, None] * random.gamma(2.0, size=(len(lexicon.masses), states))
+    emission = lexicon.masses * random.gamma(2.0, size=(states, len(lexicon.masses)))
     transition = 0.99 * np.eye(states) + 0.01 / states
-    return hmm.Hmm(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
+    return hmm.Hmm(np.full(states, 1 / states), transition, hmm.normalised(emission))
 
 
 def _expected_counts(sequences: DataFrame, chain: hmm.Hmm) -> tuple[hmm.Hmm, float]:
     """Each partition sums the counts of its texts, and a shuffle by cell sums the partitions."""
     size = len(chain.flattened()) + 1
+    # Counts need no more than single precision per token. Scoring uses doubles.
+    single = chain.refilled(np.float32(chain.flattened()))
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
         for piece in batches.pieces(partition, "symbols"):
             symbols, offsets = batches.from_binary(piece["symbols"], "<u2")
-            counts, likelihood = hmm.expected_counts(chain, symbols, np.diff(offsets))
+            counts, likelihood = hmm.expected_counts(single, symbols, np.diff(offsets))
             sums += np.append(counts.flattened(), likelihood)
         yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
 
@@ -239,10 +250,6 @@ def _expected_counts(sequences: DataFrame, chain: hmm.Hmm) -> tuple[hmm.Hmm, flo
 
 def _most_likely(counts: hmm.Hmm, lexicon: Lexicon) -> hmm.Hmm:
     """The smoothed relative frequencies; nothing is left impossible."""
-    start, transition = counts.start + 1, counts.transition + 1
-    emission = counts.emission + (EMISSION_PRIOR * lexicon.masses / lexicon.masses.mean())[:, None]
-    return hmm.Hmm(
-        start / start.sum(),
-        transition / transition.sum(axis=1, keepdims=True),
-        emission / emission.sum(axis=0),
-    )
+    imagined = EMISSION_PRIOR * (np.count_nonzero(lexicon.masses > 1) + 1)
+    emission = counts.emission + imagined * hmm.normalised(lexicon.masses)
+    return hmm.Hmm(*map(hmm.normalised, (counts.start + 1, counts.transition + 1, emission)))
