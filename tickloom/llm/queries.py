@@ -58,7 +58,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and whether it exceeds a model's context."""
     tokenizer = TokenizerFile.read(COUNTING_TOKENIZER)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer, by_word=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -88,7 +88,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The folds go by a checksum of the id. A null id counts as the empty string and is learned from.
     """
     docs = read_table(spark, data_dir, "documents")
-    checksum = F.crc32(or_empty(F.col("doc_id").cast("string")).cast("binary"))
+    checksum = F.crc32(or_empty("doc_id").cast("binary"))
     held_out = checksum % FOLDS == HELD_OUT_FOLD
     model = train_language_model(docs.where(~held_out))
     return score_texts(docs, model).select(

@@ -43,19 +43,22 @@ def count_tokens(
     tokenizer: TokenizerFile,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    by_word: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``, without added special tokens, per row.
 
-    The counts don't depend on the chunk sizes. A null or empty text has no bytes and no tokens.
-    Null and repeated ids are carried along, and copies of a long text are encoded once. Other
-    columns are ignored, and an empty table gives no rows.
+    The counts don't depend on the chunk sizes. Texts that fit one chunk need no offsets, so they
+    can be encoded ``by_word`` if the tokenizer ends its tokens at spaces.
+
+    A null or empty text has no bytes and no tokens. Null and repeated ids are carried along, and
+    copies of a long text are encoded once. Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("a chunk must have room for two overlaps of positive length")
+    encode = tokenizer.encoder(by_word)
 
     def count_whole(piece: pa.RecordBatch) -> dict:
-        counts = [len(encoding) for encoding in tokenizer.encodings(piece["text"])]
-        sizes = pc.binary_length(piece["text"])
+        sizes, counts = pc.binary_length(piece["text"]), encode(piece["text"]).value_lengths()
         return {"doc_id": piece["doc_id"], "n_bytes": sizes, "n_tokens": counts}
 
     docs, is_long = texts(docs), F.length("text") > chunk_chars

@@ -42,16 +42,14 @@ def write_token_ids(
 ) -> None:
     """Encode every text, append ``end_id`` and write the shards to the new folder ``path``.
 
-    ``by_word`` is several times faster. It is for tokenizers that drop white space and never merge
-    across it; one that visibly does otherwise is refused.
+    ``by_word`` is several times faster. It is for the usual tokenizers, whose tokens never reach
+    from a word into the white space after it; one that visibly does otherwise is refused.
 
     A null or empty text is the end id alone. Null ids come last, different texts with the same id
     follow their hash, and a repeated row is written as often as it occurs. Other columns are
     ignored, and an empty table gives a folder without records.
     """
-    if by_word and not tokenizer.ignores_spacing():
-        raise ValueError("this tokenizer encodes white space, so it can't be applied word by word")
-    encode = tokenizer.ids_by_word if by_word else tokenizer.ids
+    encode = tokenizer.encoder(by_word)
 
     def records(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
-from tickloom.llm.batches import Words, list_array
+from tickloom.llm.batches import Words, from_binary, list_array, to_binary
 
 MEMO_BYTES = 48 * 2**20
 
 _TEXTS_PER_CALL = 128
-_SPACING_PROBE = " It's  two\twords,\n\nor 3 ; naïve \r\n'll\x0b\x0cend. "
+_SPACING_PROBE = " It's  two\twords,\n\nor 3 ; naïve \r\n'll\x0b\x0cend of the day.\n "
 
 
 @dataclass(frozen=True)
@@ -37,28 +36,45 @@ class TokenizerFile:
         """The tokenizer without truncation or padding, built once per process."""
         return _load(self.definition)
 
-    def encodings(self, texts: pa.Array) -> Iterator[Encoding]:
-        """Each text's tokens, without offsets and without added special tokens."""
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text, without added special tokens."""
         encode = functools.partial(self.load().encode_batch_fast, add_special_tokens=False)
         starts = range(0, len(texts), _TEXTS_PER_CALL)
         calls = (encode(texts.slice(start, _TEXTS_PER_CALL).to_pylist()) for start in starts)
-        return itertools.chain.from_iterable(calls)
-
-    def ids(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        return pa.array([encoding.ids for encoding in self.encodings(texts)], pa.list_(pa.uint32()))
+        return pa.array([tokens.ids for call in calls for tokens in call], pa.list_(pa.uint32()))
 
     def ids_by_word(self, texts: pa.Array) -> pa.Array:
-        """Like ``ids``, for a tokenizer that ``ignores_spacing``: a word is encoded only once."""
-        words = Words.of(texts)
+        """Like ``ids``, for a tokenizer that ``ends_tokens_at_spaces``; a word is encoded once."""
+        words = _spaced_words(texts)
         spelled = _memo(self).ids(words.distinct).take(words.codes)
         return list_array(spelled.values, spelled.offsets.to_numpy()[words.offsets])
 
-    def ignores_spacing(self) -> bool:
+    def ends_tokens_at_spaces(self) -> bool:
         """Whether a trial text with all kinds of white space encodes like its separate words."""
         probe = pa.array([_SPACING_PROBE])
         return self.ids(probe).equals(self.ids_by_word(probe))
 
+    def encoder(self, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+        """``ids``, or the several times faster ``ids_by_word`` unless the trial rules it out."""
+        if by_word and not self.ends_tokens_at_spaces():
+            raise ValueError("this tokenizer looks across spaces, so it can't go word by word")
+        return self.ids_by_word if by_word else self.ids
+
+
+def _spaced_words(texts: pa.Array) -> Words:
+    """The texts cut wherever ASCII white space follows a character that can't be white space."""
+    data, offsets = from_binary(texts, "u1")
+    is_cut = np.append((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)), False)
+    # In UTF-8, all other white space takes two bytes from C2, or three from E1, E2 or E3.
+    is_cut[1:] &= data > 0x20
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = to_binary(data, cuts).dictionary_encode()
+    firsts = np.searchsorted(cuts, offsets)
+    return Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), firsts)
+
 
 class _WordMemo:
     """The ids of the words that a process met first. It stops growing at ``MEMO_BYTES``."""
@@ -76,7 +92,7 @@ class _WordMemo:
         places[wanted[known]] = known
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
-        new_words = distinct.take(missing).cast(pa.string())
+        new_words = distinct.take(missing)
         ids = pa.concat_arrays([self._ids, self._tokenizer.ids(new_words)])
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
