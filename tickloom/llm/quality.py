@@ -1,14 +1,15 @@
 """Quality rules whose thresholds adapt to each language and source, with built-in functions only.
 
 Long words are normal in German and symbols in a programming forum, so no fixed cutoff suits a whole
-corpus. One scan sketches each signal per language and source, and the sketches' quartiles give
-Tukey's fences. A second scan joins the documents to their fences; no text is shuffled unless the
+corpus. Each signal is sketched per language and source, and the sketches' quartiles give
+Tukey's fences. The documents are then joined to their fences; no text is shuffled unless the
 fences are too many to broadcast. Unlike a cut at a percentile, fences take nothing from a source
 that is clean throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,7 @@ SIGNALS = {
     "duplicate_lines": Signal("try_divide(n_dup_lines, n_lines)", 0.15),
 }
 
+_PLACE_BITS = 31
 _QUARTILES = {"low": 0.25, "high": 0.75}
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,14 +69,23 @@ def judge_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataF
     a fence is inside. Repeated rows all count and get the same verdict. Other columns are ignored,
     and an empty table gives no rows.
     """
-    judged = _judged(docs.select("doc_id", "text", "lang", "source"), thresholds)
+    measured = _with_repeats(_measured(docs.select("doc_id", "text", "lang", "source")))
     counts = (F.col(name).cast("bigint") for name in _REPORTED)
-    return judged.select("doc.doc_id", *counts, "base_failed", "kept", "outside")
+    measured = stored(measured.select("doc.doc_id", "lang", "source", "signals", *counts))
+    if thresholds is None:
+        thresholds = adaptive_thresholds(_sketches(measured))
+    judged = _judged(measured, thresholds)
+    return judged.select("doc_id", *_REPORTED, "base_failed", "kept", "outside")
 
 
 def keep_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    return _judged(docs, thresholds).where("kept").select("doc.*")
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    The texts are scanned twice, which costs less than shuffling them to meet their counts.
+    """
+    if thresholds is None:
+        thresholds = adaptive_thresholds(signal_sketches(docs))
+    return _judged(_with_repeats(_measured(docs)), thresholds).where("kept").select("doc.*")
 
 
 def signal_sketches(docs: DataFrame) -> DataFrame:
@@ -82,10 +93,7 @@ def signal_sketches(docs: DataFrame) -> DataFrame:
 
     Sketches of several tables can be stored, united and given to ``adaptive_thresholds`` together.
     """
-    measured = _measured(docs.select("text", "lang", "source")).where(F.col("n_words") >= MIN_WORDS)
-    each_signal = F.explode("signals").alias("signal", "value")
-    values = measured.select("doc.lang", "doc.source", each_signal)
-    return quantile_sketch.sketch(values, ["lang", "source", "signal"], "value")
+    return _sketches(_measured(docs.select("text", "lang", "source")))
 
 
 def adaptive_thresholds(
@@ -118,9 +126,13 @@ def adaptive_thresholds(
     )
 
 
-def _judged(docs: DataFrame, thresholds: DataFrame | None) -> DataFrame:
-    if thresholds is None:
-        thresholds = adaptive_thresholds(signal_sketches(docs))
+def _sketches(measured: DataFrame) -> DataFrame:
+    each_signal = F.explode("signals").alias("signal", "value")
+    values = measured.where(F.col("n_words") >= MIN_WORDS).select("lang", "source", each_signal)
+    return quantile_sketch.sketch(values, ["lang", "source", "signal"], "value")
+
+
+def _judged(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     noise = F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
     two_sided = [name for name, signal in SIGNALS.items() if signal.has_lower_fence]
 
@@ -130,11 +142,9 @@ def _judged(docs: DataFrame, thresholds: DataFrame | None) -> DataFrame:
         return too_low | (value > fence["high"] + fence["margin"] * noise)
 
     is_repetitive = f"100L * n_repeat_words > {MAX_REPEAT_PERCENT}L * n_words"
-    same_group = F.expr("doc.lang <=> lang AND doc.source <=> source")
+    fences = lookup(thresholds.selectExpr("lang AS its_lang", "source AS its_source", "fences"))
     return (
-        with_fixed(_measured(docs), n_repeat_words=_repeated_words(F.col("words")))
-        .drop("words")
-        .join(lookup(thresholds.select("lang", "source", "fences")).rows, same_group, "left")
+        measured.join(fences.rows, F.expr("lang <=> its_lang AND source <=> its_source"), "left")
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR {is_repetitive}"))
         .withColumn("outside", F.map_keys(F.map_filter("signals", is_outside)))
         .withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
@@ -146,48 +156,59 @@ def _measured(docs: DataFrame) -> DataFrame:
     text = or_empty("doc.text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     doubled = F.filter("words", lambda word, place: word == F.get("words", place - 1))
+    # Three counts look for characters that are none of the commonest.
+    rarer = F.regexp_replace(text, "[a-z ]+", "")
     counted = with_fixed(
-        with_fixed(packed(docs), words=words(text), lines=lines),
+        with_fixed(packed(docs), words=words(text), lines=lines, rarer=rarer),
         n_words=F.size("words"),
         word_chars=F.length(F.concat_ws("", "words")),
-        n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-        n_non_letters=F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+        n_symbols=F.regexp_count("rarer", F.lit("[#*$%&|<>]")),
+        n_capitals=F.regexp_count("rarer", F.lit(r"\p{Lu}")),
+        n_non_letters=F.regexp_count("rarer", F.lit(r"[^\p{L}\s\p{M}]")),
         n_doubled_words=F.size(doubled),
         n_lines=F.size("lines"),
         n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
     )
     signals = _by_signal({name: F.expr(signal.ratio) for name, signal in SIGNALS.items()})
-    return counted.drop("lines").withColumn("signals", signals)
+    group = {name: F.col("doc")[name].cast("string") for name in ("lang", "source")}
+    return counted.drop("lines", "rarer").withColumns({"signals": signals, **group})
+
+
+def _with_repeats(measured: DataFrame) -> DataFrame:
+    return with_fixed(measured, n_repeat_words=_repeated_words(F.col("words"))).drop("words")
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting keeps this fast for long texts."""
+    """How many words lie in a window that occurs twice. Sorting keeps this fast for long texts.
+
+    Windows are first sorted as numbers, a hash above their place. Only the few whose hash repeats
+    are then spelled out and compared.
+    """
+
+    def numbered(word: Column, place: Column) -> Column:
+        following = (F.get(all_words, place + step) for step in range(1, REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(word, *following), _PLACE_BITS).bitwiseOR(place)
 
-    def window_at(place: Column) -> Column:
-        return F.concat_ws(" ", F.slice(all_words, place, REPEAT_WINDOW))
+    def spelled_out(number: Column) -> Column:
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        text = F.array_join(F.slice(all_words, place + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), spans.span(place, place + REPEAT_WINDOW).alias("span"))
+
+    suspects = _repeating(F.transform(all_words, numbered), lambda n: F.shiftright(n, _PLACE_BITS))
+    repeats = _repeating(F.transform(suspects, spelled_out), lambda window: window["text"])
+    return spans.total_length(spans.merged(repeats["span"]))
+
+
+def _repeating(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort, with another."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        def repeats(this: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (this["window"] == before) | (this["window"] == after)
-
-        return F.filter(ordered, repeats)
-
-    def covered(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda window, place: F.struct(window.alias("window"), place.alias("place"))
-        )
-        repeated = F.transform(
-            let(F.sort_array(placed), with_equal_neighbour)["place"],
-            lambda place: spans.span(place, place + REPEAT_WINDOW),
-        )
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, spans.total_length(spans.merged(repeated)))
-
-    last = F.size(all_words) - REPEAT_WINDOW + 1
-    windows = F.transform(F.sequence(F.lit(1), last), window_at)
-    return F.coalesce(F.when(last > 1, let(windows, covered)), F.lit(0))
+        def has_one(item: Column, place: Column) -> Column:
+            return key(item).isin([key(F.get(ordered, place + step)) for step in (-1, 1)])
+
+        return F.filter(ordered, has_one)
+
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _by_signal(values: dict[str, Column]) -> Column:
