@@ -6,7 +6,7 @@ would then depend on the order in which Spark happened to add the rows.
 
 So prices are turned into whole *units* (millionths) and summed as integers. A value off that grid
 takes the slower way through a decimal, with the same result. Decimals have 18 places, and hold
-prices up to 1e16 and totals up to 1e19; only beyond that does floating point step in.
+prices up to 1e16 and totals up to 9e18; only beyond that does floating point step in.
 
 Squares would overflow any decimal. Floating point therefore estimates deviations, and whether one
 is exactly a tie is settled modulo a prime, which works for any number of rows.
@@ -30,6 +30,8 @@ _UNITS = 10**_GRID_DECIMALS
 _UNIT = f"{1 / _UNITS:f}BD"
 _STEPS = 10**DECIMALS
 _LIMIT = "1e9"
+# Amounts whose sizes add up to less than this overflow none of the exact sums.
+_TOTAL_LIMIT = "9e18"
 # From here on, neighbouring doubles are more than a rounding step apart.
 _ROUNDING_LIMIT = "9e11"
 # Estimates that are further apart than this, relative to their values, are truly different.
@@ -48,7 +50,7 @@ class MeanSums(NamedTuple):
     high_units: str
     low_units: str
     off_grid: str
-    overflows: str
+    magnitude: str
 
     @classmethod
     def of(cls, value: str, weight: str | None = None) -> MeanSums:
@@ -65,23 +67,22 @@ class MeanSums(NamedTuple):
         # Summing high and low bits apart is twice as fast as summing decimals.
         high = f"try_sum(shiftright({units}, {_LOW_BITS}))"
         low = f"sum({units} & {2**_LOW_BITS - 1})"
-        held = f"nvl2({high}, count({units}), 0) + nvl2(try_sum({decimal}), count({decimal}), 0)"
-        overflows = f"(count({amount}) - ({held}))"
-        return cls(f"sum({amount})", divisor, high, low, f"try_sum({decimal})", overflows)
+        estimate, magnitude = f"sum({amount})", f"sum(abs({amount}))"
+        return cls(estimate, divisor, high, low, f"try_sum({decimal})", magnitude)
 
     def rounded_mean(self) -> Column:
         """The mean to four decimals, ties away from zero; null if the divisor is zero."""
         high = f"CAST({self.high_units} AS DECIMAL(19, 0)) * {2**_LOW_BITS}"
         on_grid = f"try_cast(({high} + {self.low_units}) * {_UNIT} AS DECIMAL(37, 18))"
-        off_grid = f"try_cast(zeroifnull({self.off_grid}) AS DECIMAL(37, 18))"
+        off_grid = f"try_cast(coalesce({self.off_grid}, 0) AS DECIMAL(37, 18))"
         estimate = f"try_divide({self.estimate}, {self.divisor})"
-        total = f"(zeroifnull({on_grid}) + {off_grid})"
+        total = f"(coalesce({on_grid}, 0) + {off_grid})"
         exact = _rounded_quotient(total, f"({self.divisor} * {_UNIT})")
-        fits = f"{self.overflows} = 0 AND abs({estimate}) < {_ROUNDING_LIMIT}"
+        fits = f"{self.magnitude} < {_TOTAL_LIMIT} AND abs({estimate}) < {_ROUNDING_LIMIT}"
         return F.expr(f"coalesce(CASE WHEN {fits} THEN {exact} END, round({estimate}, {DECIMALS}))")
 
 
-MEAN_SUM_TYPES = MeanSums("double", "bigint", "bigint", "bigint", "decimal(38,18)", "bigint")
+MEAN_SUM_TYPES = MeanSums("double", "bigint", "bigint", "bigint", "decimal(38,18)", "double")
 
 
 class SquareSums(NamedTuple):
