@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with staging(docs.sparkSession) as stage:
         joined = _joined(docs, similarity, stage, count_links=False)
         rows = joined.groupBy("key", "is_first").count()
-        affected = stored(rows.where("NOT is_first OR count > 1").drop("count"))
+        affected = lookup(rows.where("NOT is_first OR count > 1").drop("count")).rows
     untouched = keyed(docs).join(affected, "key", "left_anti")
     repeats = affected.where("is_first")
     if repeats.isEmpty():
