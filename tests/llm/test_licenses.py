@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import LONG, ODD_ROWS, by_id, documents, numbered, prose
+from tests.llm.corpus import LONG, ODD_ROWS, by_id, documents, edited, numbered, prose
+from tickloom.llm import licenses
 from tickloom.llm.license_templates import TEMPLATES, Template
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.patience import align, longest_increasing
@@ -79,6 +82,28 @@ def test_coverage_is_the_aligned_share_of_the_template(spark, least, expected):
     assert rows_of(result.select("license", "coverage")) == [expected]
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_skipping_windows_loses_no_coverage(seed):
+    choice = random.Random(seed)
+    vocabulary = prose(seed, 40).split()
+    template = choice.choices(vocabulary, k=50)
+    notice = edited(" ".join(template), *choice.sample(range(50), seed % 6)).split()
+    words = [*choice.choices(vocabulary, k=40), *notice, *choice.choices(vocabulary, k=40)]
+    width = int(licenses.STRETCH * len(template))
+    best = max(len(align(words[start : start + width], template)) for start in range(len(words)))
+    matcher = licenses._Matcher(Template("own", " ".join(template)), licenses.MIN_COVERAGE)
+    assert min(matcher.matches(words)).coverage == best / len(template)
+
+
+def test_adjoining_notices_are_aligned_about_once_each(monkeypatch):
+    monkeypatch.setattr(licenses, "align", counted := Mock(wraps=align))
+    template = Template("own", prose(7, 400))
+    text = f"{prose(8, 500)} {template.text} {prose(9, 300)} {template.text}"
+    found = licenses._notices(text, [licenses._Matcher(template, licenses.MIN_COVERAGE)])
+    assert [text[start:end] for _, _, start, end in found] == [template.text] * 2
+    assert counted.call_count <= 4
+
+
 def test_odd_rows_have_no_license(spark):
     expected = [(row[0], None, 0.0, []) for row in ODD_ROWS]
     assert_same_rows(scan_licenses(documents(spark, ODD_ROWS)), expected)

@@ -87,19 +87,32 @@ class _Matcher:
         spare = len(self._words) - self._needed
         self.telling_words = self._required[:1] or sorted(self._words, key=len)[-spare - 1 :]
 
+    def may_match(self, present: set[str]) -> bool:
+        """Whether a text with just these distinct words could reach the coverage."""
+        return sum(self._counts[word] for word in self._counts.keys() & present) >= self._needed
+
     def matches(self, words: list[str]) -> Iterator[_Match]:
-        """The alignments that reach the coverage and have the required words."""
+        """The alignments that reach the coverage and have the required words.
+
+        A notice lies in many windows, and none can align more template words than it holds. So the
+        fullest go first, and a window is skipped if it can't beat an alignment that it runs into.
+        """
         width = int(STRETCH * len(self._words))
-        for start in self._promising_starts(words, width):
+        to_beat: Counter[int] = Counter()
+        for usable, start in sorted(self._promising_windows(words, width), reverse=True):
+            if usable <= to_beat[start]:
+                continue
             pairs = align(words[start : start + width], self._words)
             aligned = {self._words[place] for _, place in pairs}
             if len(pairs) >= self._needed and aligned.issuperset(self._required):
                 penalty, coverage = len(self._words) - 2 * len(pairs), len(pairs) / len(self._words)
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 yield _Match(penalty, first, last, self._license, coverage)
+                for rival in range(first - self._needed + 1, last + 1):
+                    to_beat[rival] = max(to_beat[rival], len(pairs))
 
-    def _promising_starts(self, words: list[str], width: int) -> Iterator[int]:
-        """The starts of the windows that hold enough of the template's words, in any order."""
+    def _promising_windows(self, words: list[str], width: int) -> Iterator[tuple[int, int]]:
+        """Windows with enough of the template's words, in any order: how many, and the start."""
         places = [place for place, word in enumerate(words) if word in self._counts]
         lacking, usable, entered = Counter(self._counts), 0, 0
         for start in places:
@@ -109,7 +122,7 @@ class _Matcher:
                 lacking[word] -= 1
                 entered += 1
             if usable >= self._needed and all(lacking[w] < self._counts[w] for w in self._required):
-                yield start
+                yield usable, start
             lacking[words[start]] += 1
             usable -= lacking[words[start]] > 0
 
@@ -117,7 +130,7 @@ class _Matcher:
 def _notices(text: str, matchers: Sequence[_Matcher]) -> list[tuple[str, float, int, int]]:
     words = _words(text)
     present = set(words)
-    hopeful = (matcher for matcher in matchers if not present.isdisjoint(matcher.telling_words))
+    hopeful = (matcher for matcher in matchers if matcher.may_match(present))
     chosen, taken = [], set()
     for match in sorted({match for matcher in hopeful for match in matcher.matches(words)}):
         if taken.isdisjoint(extent := range(match.first, match.last + 1)):
