@@ -96,6 +96,18 @@ def test_the_states_learn_what_word_counts_cannot_tell(spark):
     assert gain[2] < 0
 
 
+@pytest.mark.parametrize("passes, converges", [(50, True), (2, False)])
+def test_training_ends_at_convergence_or_says_that_it_did_not(spark, caplog, passes, converges):
+    choice = random.Random(0)
+    all_texts = [" ".join(choice.choices("abc" if n % 2 else "xyz", k=80)) for n in range(40)]
+    with caplog.at_level("INFO", "tickloom.llm.language_model"):
+        train_language_model(documents(spark, numbered(all_texts)), Training(2, passes))
+    per_token = [record.args[1] for record in caplog.records if "per token" in record.msg]
+    *earlier, last = np.diff(per_token)
+    assert all(gain >= Training.tolerance for gain in earlier)
+    assert (last < Training.tolerance) == converges == ("not converged" not in caplog.text)
+
+
 def test_a_model_of_an_empty_table_still_scores(spark):
     model = train_language_model(documents(spark, []), Training(passes=1))
     ((*counts, score),) = rows_of(score_texts(documents(spark, [(1, "a b")]), model))

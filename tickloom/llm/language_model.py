@@ -43,14 +43,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Training:
-    """The model's size and its number of Baum-Welch passes, each of which reads all texts.
+    """The model's size, and when its Baum-Welch passes end. Each pass reads all texts.
+
+    Training has converged once a pass gains less than ``tolerance`` in log10 probability per token;
+    the default is a quarter of a percent of perplexity. If ``passes`` run out first, that is logged.
 
     Up to ``own_symbols`` tokens with ``min_count`` occurrences are symbols by themselves. The
     counts of up to ``listed_tokens`` are broadcast, which only decides how many are joined instead.
     """
 
     states: int = 8
-    passes: int = 8
+    passes: int = 50
+    tolerance: float = 0.001
     own_symbols: int = 8192
     min_count: int = 10
     listed_tokens: int = 2**18
@@ -105,11 +109,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     with staging(docs.sparkSession) as stage:
         sequences = stage(_map_texts(docs, encode, "symbols binary"))
-        chain = _first_guess(lexicon, training)
-        for done in range(training.passes):
-            expected, likelihood = _expected_counts(sequences, chain)
-            chain = _most_likely(expected, lexicon)
-            log.info("after %d passes: log10 probability %.0f", done, likelihood)
+        chain = _baum_welch(sequences, n_tokens, lexicon, training)
     return LanguageModel(counts, n_tokens, n_distinct, lexicon, chain)
 
 
@@ -219,6 +219,21 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
     return Lexicon(tokens, listed_counts, symbols, masses)
 
 
+def _baum_welch(
+    sequences: DataFrame, n_tokens: int, lexicon: Lexicon, training: Training
+) -> hmm.Hmm:
+    chain, before = _first_guess(lexicon, training), -math.inf
+    for done in range(training.passes):
+        expected, likelihood = _expected_counts(sequences, chain)
+        chain, per_token = _most_likely(expected, lexicon), likelihood / max(n_tokens, 1)
+        log.info("after %d passes: log10 probability %.4f per token", done, per_token)
+        if per_token - before < training.tolerance:
+            return chain
+        before = per_token
+    log.warning("the language model has not converged in %d passes", training.passes)
+    return chain
+
+
 def _first_guess(lexicon: Lexicon, training: Training) -> hmm.Hmm:
     """Lasting states that each favour other symbols at random."""
     states, random = training.states, np.random.default_rng(training.seed)
