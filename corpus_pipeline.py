@@ -3,10 +3,18 @@
 A stage takes a session, the documents that its predecessor kept and the data folder. All but the
 last return documents with the columns that they were given, and treat nulls, repeated rows and
 empty tables as their operator does.
+
+``run`` keeps nothing between the stages. ``build``, which is also this file's command line, keeps
+every stage's result and can be resumed.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.decontamination import drop_contaminated
@@ -14,7 +22,9 @@ from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.mixing import cycling_weights, mix
 from tickloom.llm.quality import keep_quality
 from tickloom.llm.queries import SOURCE_WEIGHTS, export_token_ids, read_table
-from tickloom.llm.staging import staging
+from tickloom.llm.staging import staging, written_once
+from tickloom.session import build_session
+from tickloom.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +69,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, function in filters:
             docs = stage(function(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip the stages found there.
+
+    Returns each ``stage`` with its number of ``documents`` and its ``path``; the last holds the
+    token files. After a crash, the same call goes on with the stage that was cut short. A folder
+    that was begun with other input files is refused.
+    """
+    docs, work = read_table(spark, data_dir, "documents"), Folder(spark, work_dir)
+    _claim(work, [*docs.inputFiles(), *read_table(spark, data_dir, "benchmark").inputFiles()])
+    *filters, (last_name, _) = STAGES
+    report = []
+    for name, function in filters:
+        path = written_once(work / name, partial(_write_stage, function, docs, data_dir))
+        docs = spark.read.schema(docs.schema).parquet(path)
+        report.append((name, docs.count(), path))
+    path = written_once(work / last_name, partial(export_token_ids, docs))
+    report.append((last_name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(report, "stage string, documents bigint, path string")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the corpus that the arguments name, and show what each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--master", help="a Spark master URL; not needed under spark-submit")
+    parser.add_argument("--data-dir", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--work-dir", required=True, help="gets each stage's result")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    build(spark, args.data_dir, args.work_dir).show(truncate=False)
+
+
+def _write_stage(function: Callable, docs: DataFrame, data_dir: str, path: str) -> None:
+    function(docs.sparkSession, docs, data_dir).write.parquet(path)
+
+
+def _claim(work: Folder, input_files: Sequence[str]) -> None:
+    digest = hashlib.sha256("\n".join(sorted(input_files)).encode()).hexdigest().encode()
+    record = work / "input.sha256"
+    if not record.exists():
+        record.write_bytes(digest)
+    elif record.read_bytes() != digest:
+        raise ValueError(f"{work.path} holds the results of other input files")
+
+
+if __name__ == "__main__":
+    main()

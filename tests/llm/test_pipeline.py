@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, records_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tickloom.llm import queries
 from tickloom.llm.staging import stored
+from tickloom.llm.token_files import read_token_ids
 from tickloom.llm.tokenizing import TokenizerFile
 
 QUESTION = prose(900, 20)
@@ -56,6 +57,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted_dir):
     assert_same_rows(corpus_pipeline.run(spark, planted_dir).drop("start"), expected)
 
 
+def test_a_build_goes_on_with_the_stage_that_crashed(spark, planted_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id BETWEEN 100 AND 149")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where("doc_id < 110" if len(calls) > 2 else "raise_error('crash') IS NULL")
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    work_dir = str(tmp_path / "work")
+    with pytest.raises(Exception, match="crash"):
+        corpus_pipeline.main(["--data-dir", planted_dir, "--work-dir", work_dir])
+    report = rows_of(corpus_pipeline.build(spark, planted_dir, work_dir))
+    assert [row[:2] for row in report] == [("first", 50), ("second", 10), ("token_ids", 10)]
+    assert read_token_ids(spark, report[-1][2]).count() == 10
+    assert rows_of(corpus_pipeline.build(spark, planted_dir, work_dir)) == report
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.build(spark, data_folder(spark, tmp_path, CLEAN), work_dir)
+
+
 def test_later_stages_take_odd_rows_that_no_filter_has_seen(spark, planted_dir):
     docs = documents(spark, ODD_ROWS)
     assert corpus_pipeline.encode(spark, docs, planted_dir).count() == len(ODD_ROWS)

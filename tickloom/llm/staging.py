@@ -32,6 +32,19 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _write(rows, folder / f"step-{next(numbers)}")
 
 
+def written_once(folder: Folder, write: Callable[[str], object]) -> str:
+    """The path of a complete table inside ``folder``. If there is none, ``write`` gets a new path.
+
+    What an attempt that was cut short has left behind is neither read nor removed.
+    """
+    attempts = (folder / f"attempt-{number}" for number in itertools.count(1))
+    target = next(one for one in attempts if not one.exists() or (one / "_SUCCESS").exists())
+    if not target.exists():
+        with releasing_shuffles(folder.spark):
+            write(target.path)
+    return target.path
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Inside the block, shuffle files go when their job ends and not at some later collection."""
