@@ -6,7 +6,8 @@ would then depend on the order in which Spark happened to add the rows.
 
 So prices are turned into whole *units* (millionths) and summed as integers. A value off that grid
 takes the slower way through a decimal, with the same result. Decimals have 18 places, and hold
-prices up to 1e16 and totals up to 9e18; only beyond that does floating point step in.
+prices up to 1e16 and totals up to 9e18; only beyond that does floating point step in. They too are
+cut into integers for summing, since a decimal total would slow down every row of its group.
 
 Squares would overflow any decimal. Floating point therefore estimates deviations, and whether one
 is exactly a tie is settled modulo a prime, which works for any number of rows.
@@ -37,19 +38,25 @@ _ROUNDING_LIMIT = "9e11"
 # Estimates that are further apart than this, relative to their values, are truly different.
 _NOISE = "1e-11"
 _LOW_BITS = 20
+_HIGH_UNIT = f"{2**_LOW_BITS / _UNITS:f}BD"
+_PICO, _ATTO = "1E-12BD", "1E-18BD"
 _FINEST_DECIMALS = 18
 # A product of three residues fits 64 bits, and so does a sum of trillions.
 _PRIME = 1_048_573
 
 
 class MeanSums(NamedTuple):
-    """The totals behind a mean, in SQL. Those of several groups add up to those of their union."""
+    """The totals behind a mean, in SQL. Those of several groups add up to those of their union.
+
+    ``picos`` and ``attos`` are the two groups of six decimals that follow the whole units.
+    """
 
     estimate: str
     divisor: str
     high_units: str
     low_units: str
-    off_grid: str
+    picos: str
+    attos: str
     magnitude: str
 
     @classmethod
@@ -63,26 +70,29 @@ class MeanSums(NamedTuple):
             small = f"try_cast({value} AS DECIMAL(26, 18)) * int({weight})"
             large = f"try_cast({value} AS DECIMAL(27, 8)) * int({weight})"
             decimal = f"coalesce({small}, try_cast({large} AS DECIMAL(37, 18)))"
-        decimal = f"CASE WHEN {units} IS NULL THEN {decimal} END"
-        # Summing high and low bits apart is twice as fast as summing decimals.
-        high = f"try_sum(shiftright({units}, {_LOW_BITS}))"
-        low = f"sum({units} & {2**_LOW_BITS - 1})"
-        estimate, magnitude = f"sum({amount})", f"sum(abs({amount}))"
-        return cls(estimate, divisor, high, low, f"try_sum({decimal})", magnitude)
+        high = f"coalesce(shiftright({units}, {_LOW_BITS}), {decimal} div {_HIGH_UNIT})"
+        low = f"coalesce({units} & {2**_LOW_BITS - 1}, {decimal} % {_HIGH_UNIT} div {_UNIT})"
+        picos = f"CASE WHEN {units} IS NULL THEN {decimal} % {_UNIT} div {_PICO} END"
+        attos = f"CASE WHEN {units} IS NULL THEN {decimal} % {_PICO} div {_ATTO} END"
+        parts = f"try_sum({high})", f"sum({low})", f"sum({picos})", f"sum({attos})"
+        return cls(f"sum({amount})", divisor, *parts, f"sum(abs({amount}))")
 
     def rounded_mean(self) -> Column:
         """The mean to four decimals, ties away from zero; null if the divisor is zero."""
         high = f"CAST({self.high_units} AS DECIMAL(19, 0)) * {2**_LOW_BITS}"
         on_grid = f"try_cast(({high} + {self.low_units}) * {_UNIT} AS DECIMAL(37, 18))"
-        off_grid = f"try_cast(coalesce({self.off_grid}, 0) AS DECIMAL(37, 18))"
+        off_grid = " + ".join(
+            f"CAST(CAST(coalesce({part}, 0) AS DECIMAL(19, 0)) * {worth} AS DECIMAL(26, 18))"
+            for part, worth in ((self.picos, _PICO), (self.attos, _ATTO))
+        )
         estimate = f"try_divide({self.estimate}, {self.divisor})"
-        total = f"(coalesce({on_grid}, 0) + {off_grid})"
+        total = f"(coalesce({on_grid}, 0) + ({off_grid}))"
         exact = _rounded_quotient(total, f"({self.divisor} * {_UNIT})")
         fits = f"{self.magnitude} < {_TOTAL_LIMIT} AND abs({estimate}) < {_ROUNDING_LIMIT}"
         return F.expr(f"coalesce(CASE WHEN {fits} THEN {exact} END, round({estimate}, {DECIMALS}))")
 
 
-MEAN_SUM_TYPES = MeanSums("double", "bigint", "bigint", "bigint", "decimal(38,18)", "double")
+MEAN_SUM_TYPES = MeanSums("double", "bigint", "bigint", "bigint", "bigint", "bigint", "double")
 
 
 class SquareSums(NamedTuple):

@@ -55,7 +55,8 @@ def _running_baselines(snapshots: DataFrame, every: timedelta) -> DataFrame:
         "drift": "own.size * offset",
         "scatter": "own.size * (own.variance + offset * offset)",
     }
-    running = {name: F.sum(F.expr(moments.get(name, name))).over(so_far) for name in sums | moments}
+    steps = {name: F.expr(moments.get(name, name)) for name in sums | moments}
+    running = {name: F.try_sum(step).over(so_far) for name, step in steps.items()}
     stddev = "sqrt(try_divide(greatest(scatter - drift * drift / size, 0), size - 1))"
     return (
         summaries.withColumn("offset", offset)

@@ -33,8 +33,8 @@ _WINDOW = ("symbol", "window_start", "window_end")
 _VWAP, _MEAN = (MeanSums(*(f"{of}_{name}" for name in MeanSums._fields)) for of in ("vwap", "mean"))
 # The columns of a step: how each is taken from trades, and how those of two steps combine.
 _TOTALS = {
-    **{name: (sql, F.sum) for name, sql in zip(_VWAP, MeanSums.of("price", "trade_size"))},
-    **{name: (sql, F.sum) for name, sql in zip(_MEAN, MeanSums.of("price"))},
+    **{name: (sql, F.try_sum) for name, sql in zip(_VWAP, MeanSums.of("price", "trade_size"))},
+    **{name: (sql, F.try_sum) for name, sql in zip(_MEAN, MeanSums.of("price"))},
     "min_price": ("min(price)", F.min),
     "max_price": ("max(price)", F.max),
     "total_volume": ("sum(trade_size)", F.sum),
