@@ -38,6 +38,19 @@ LAYOUTS = {
         <div class="a3"><div class="a4">{{}}</div><div class="a5"><h4>More</h4><ul>{MENU}</ul></div>
         <div class="a6"><div><b>ann</b><p>{NOISE}</p></div><div><b>bo</b><p>Agreed.</p></div></div>
         </div><div class="a7">2026 The site. <a>Terms</a></div>""",
+    "grid": f"""<div class="row"><div class="col"><ul>{MENU}</ul></div></div><div class="row">
+        <div class="col">{{}}</div><div class="col"><ul>{MENU}</ul><p>{NOISE[:90]}</p></div>
+        </div>""",
+    "flat": f"""<body><b>Go to</b><ul>{MENU}</ul>{{}}<h5>See also</h5><ul>{MENU}</ul>
+        <small>Last changed on Monday</small></body>""",
+}
+SCATTERED = {
+    "headline apart": f"""<ul>{MENU}</ul><div class="b1"><h1>{{}}</h1><p>{{}}</p></div>
+        <div class="b2"><div class="b3"><p>{{}}<p>{{}}<p>{{}}</div><div class="b4">{NOISE}</div>
+        </div>""",
+    "around adverts": f"""<ul>{MENU}</ul><div class="chunk"><h1>{{}}</h1><p>{{}}<p>{{}}</div>
+        <div class="c1">{NOISE}</div><div class="chunk"><p>{{}}</div><div class="c1">{NOISE}</div>
+        <div class="chunk"><p>{{}}</div><div class="c2">Imprint of the site</div>""",
 }
 ARTICLES = [[5, 40], [7, 80, 1, 25, 3, 120], [3, 10, 12, 9, 2]]
 
@@ -91,6 +104,22 @@ def test_the_article_is_found_in_an_unseen_layout(spark, tree, layout):
     assert by_id(extract_main_text(pages(spark, rows), tree), "text") == expected
 
 
+@pytest.mark.parametrize("layout", SCATTERED)
+def test_an_article_in_several_containers_is_put_together(spark, tree, layout):
+    blocks = [prose(length, length) for length in (6, 18, 140, 60, 35)]
+    result = extract_main_text(pages(spark, [(1, None, SCATTERED[layout].format(*blocks))]), tree)
+    assert by_id(result, "text") == {1: "\n\n".join(blocks)}
+
+
+def test_an_article_keeps_a_paragraph_with_links_and_loses_a_list_of_them(spark, tree):
+    title, opening, cited = prose(1, 6), prose(2, 50), prose(3, 7)
+    article = f"<h1>{title}</h1><p>{opening}</p><p>As told in <a>{cited}</a></p><p>{opening}</p>"
+    article += f"<ul>{MENU}</ul>"
+    rows = [(n, None, layout.format(article)) for n, layout in enumerate(LAYOUTS.values())]
+    found = by_id(extract_main_text(pages(spark, rows), tree), "text")
+    assert set(found.values()) == {"\n\n".join([title, opening, f"As told in {cited}", opening])}
+
+
 def test_realistic_pages_give_their_articles_without_a_shuffle(spark, tree, data_dir):
     def article(markup: str) -> str:
         parts = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])

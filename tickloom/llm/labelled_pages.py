@@ -20,6 +20,9 @@ _PARTS = {
 }
 _BODIES = (
     "<p>{+12}</p>",
+    "<p>{+3}</p><p>{+30}</p><p>{+6}</p><p>{+2}</p>",
+    "<p>{+3} <a>{+6}</a></p><p>{+70}</p><p><a>{+9}</a> {+5}</p><p>{+1} <a>{+2}</a></p><p>{+40}</p>"
+    "MENU<p>{+30}</p><p><a>{-7}</a></p><p>{+20}</p>",
     "<p>{+60}</p><p>{+2}</p><p>{+35} <a>{+3}</a> {+20}</p><p>{+8}</p>",
     "<p>{+25}</p><h2>{+3}</h2><p>{+90}</p><ul><li>{+4}</li><li>{+7} <a>{+2}</a></li></ul>"
     "<blockquote>{+15}</blockquote><p>{+6} <a>{+4}</a></p><h3>{+2}</h3><pre>{+10}</pre>",
@@ -56,13 +59,38 @@ _LAYOUTS = (
     "<table><tr><td colspan=2>{-3}<tr><td>MENU<td><h1>{+6}</h1>BODY<tr><td>{-8} LINKS</table>",
     "<h1>{+5}</h1>BODY",
     "BODY",
+    # A container that ends at a list of links, or with the page.
+    "<div>MENU</div><div><h1>{+3}</h1>BODY<p>{+3}</p></div><div>MENU</div><div>{-6}</div>",
+    "<article><h1>{+3}</h1><p>{+9} <a>{+3}</a></p>BODY<p>{+60}</p><p>{+5}</p></article>",
+    "<article><h1>{+2}</h1><div class=share>MENU</div>BODY</article>MENU",
+    # Flat pages, where only a block's length and its neighbours tell what it is.
+    "<p>{-3}</p><p>LINKS</p><hr><h1>{+6}</h1>BODY<p>{+50}</p><hr><p>LINKS</p><p>{-6}</p>",
+    "<h4>{-1}</h4>MENU<h1>{+7}</h1>BODY<p>{+60}</p>TEASERS<p>{-4}</p><p>LINKS</p>",
+    "<p>{-2} LINKS</p><p>{-2}</p>MENU<h1>{+5}</h1>BODY<p>{+45}</p><p>{-3} LINKS</p><p>{-5}</p>",
+    "<p>{-2}</p>MENU<h1>{+4}</h1>BODY<p>{+30}</p>MENU<p>{-7}</p>",
+    "<nav>MENU</nav><h1>{+6}</h1>BODY<footer>MENU</footer>",
+    # A headline that stands apart from its text, and a site's name that looks like one.
+    "<div>MENU</div><div><div><h1>{+4}</h1></div><div><p>{+20}</p></div></div><div>LINKS</div>"
+    "<div><div><p>{+70}</p>BODY</div></div><div>{-9}</div>",
+    "<div>LINKS</div><div><h1>{+5}</h1><p>{+15}</p></div><div><div><p>{+200}</p>BODY</div></div>"
+    "<div>{-12}</div>",
+    "<nav>MENU</nav><div class=hero><h1>{+6}</h1><p>{+10}</p></div><div class=wrap>"
+    "<div class=post><p>{+150}</p>BODY</div><div><p>{-30}</p></div></div><div>{-8}</div>",
+    "<div><h1>{-2}</h1></div><div>MENU</div><div>{-16}</div>"
+    "<div><div><h2>{+6}</h2><p>{+80}</p>BODY</div></div><div>{-9}</div>",
+    # A text in several parts.
+    "<div>MENU</div><div><div class=part><h1>{+6}</h1>BODY</div></div><div>{-10}</div>"
+    "<div><div class=part>BODY</div></div><div class=part>TEASERS</div><div><p>{-25}</p></div>",
+    "<nav>MENU</nav><main><section><h1>{+6}</h1>BODY</section><section><h2>{+3}</h2>BODY</section>"
+    "<section>TEASERS</section><section class=replies><p>{-30}</p></section></main>"
+    "<section><p>{-30}</p></section>",
 )
 _STRETCHES = (0.3, 1.0, 1.0, 2.5)
 _SLOT = re.compile(r"\{([+-])(\d+)\}")
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
-    """``html`` and ``main_text`` of about two hundred pages; always the same."""
+    """``html`` and ``main_text`` of some six hundred pages; always the same."""
     lengths = random.Random(0)
     pages = [
         _page(layout.replace("BODY", body), stretch, lengths)

@@ -21,7 +21,7 @@ from tickloom.llm.columns import or_empty
 from tickloom.llm.page_blocks import Block, text_blocks
 from tickloom.llm.staging import staging
 
-MAX_DEPTH = 7
+MAX_DEPTH = 12
 MIN_LEAF_BLOCKS = 5
 
 _FLAGS = ", ".join(f"{name}: boolean" for name in Block._fields[3:])
@@ -48,7 +48,8 @@ def train_block_tree(
 ) -> Split | bool:
     """Learn from a table of ``html`` and its ``main_text``. Pages without a main text are skipped.
 
-    A block is labelled as main text if its words occur there in a row.
+    A block is labelled as main text if its words occur there in a row. It weighs as much as it has
+    words, so the tree never gives up a paragraph to be right about a few short lines.
     """
     pages = _with_blocks(labelled.where("main_text IS NOT NULL"), "main_text string")
     padded = F.concat(F.lit(" "), F.regexp_replace("main_text", r"(?U)\s+", " "), F.lit(" "))
@@ -56,14 +57,15 @@ def train_block_tree(
     def example(block: Column, place: Column) -> Column:
         is_main = F.contains(padded, F.concat(F.lit(" "), block["text"], F.lit(" ")))
         values = F.array(*(_feature(name, place) for name in _FEATURES))
-        return F.struct(is_main.cast("double").alias("label"), values.alias("values"))
+        label, weight = is_main.cast("double").alias("label"), block["words"].alias("weight")
+        return F.struct(label, weight, values.alias("values"))
 
     with staging(labelled.sparkSession) as stage:
         examples = stage(pages.select(F.inline(F.transform("blocks", example))))
         if examples.select("label").distinct().count() < 2:
             raise ValueError("the labelled pages must have both main text and boilerplate")
         learner = DecisionTreeClassifier(
-            maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0
+            maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, weightCol="weight", seed=0
         )
         model = learner.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
     return _as_splits(model._java_obj.rootNode())

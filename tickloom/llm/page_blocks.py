@@ -19,6 +19,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
 )
+_WHOLE_PAGE = frozenset(["", "html", "body"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure running text. Any other block element is a container of such text.
 _PROSE = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -37,6 +38,11 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_TAGS = frozenset("article main".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that name a place in a layout grid, whatever it holds.
+_LAYOUT_WORDS = frozenset(
+    "block box card cell clearfix col column columns container flex grid inner item module panel"
+    " row span wrap wrapper".split()
+)
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -49,7 +55,9 @@ class Block(NamedTuple):
 
     ``in_furniture`` and ``in_content`` tell how the markup around it is named, and
     ``beside_content`` that the page marks its content elsewhere. ``in_bulk`` says that it lies in
-    the container that holds most of the running text.
+    the container that holds most of the running text, in another of the same kind, or ``in_lead``:
+    on the way from a headline down to that container. ``is_loose`` marks the last two cases and
+    pages without containers or footer, where the markup doesn't say where the text ends.
     """
 
     text: str
@@ -61,6 +69,8 @@ class Block(NamedTuple):
     in_content: bool
     beside_content: bool
     in_bulk: bool
+    in_lead: bool
+    is_loose: bool
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -72,6 +82,9 @@ def text_blocks(html: str) -> list[Block]:
     _mark_regions(reader.elements)
     has_content = any(run.owner.in_content and not run.owner.in_furniture for run in reader.runs)
     _mark_bulk(reader.elements, reader.runs, has_content)
+    lead = _lead(reader.runs)
+    is_flat = any(element.in_bulk and element.tag in _WHOLE_PAGE for element in reader.elements)
+    is_flat &= not any(last.owner.in_furniture for last in reader.runs[-1:])
     return [
         Block(
             text,
@@ -82,9 +95,11 @@ def text_blocks(html: str) -> list[Block]:
             in_furniture=owner.in_furniture,
             in_content=owner.in_content,
             beside_content=has_content and not owner.in_content,
-            in_bulk=owner.in_bulk,
+            in_bulk=owner.in_bulk or owner.like_bulk or place in lead,
+            in_lead=place in lead,
+            is_loose=is_flat or owner.like_bulk or place in lead,
         )
-        for text, words, link_density, owner in reader.runs
+        for place, (text, words, link_density, owner) in enumerate(reader.runs)
     ]
 
 
@@ -92,7 +107,7 @@ def text_blocks(html: str) -> list[Block]:
 class _Element:
     tag: str
     parent: _Element | None = None
-    names: frozenset[str] = frozenset()
+    names: str = ""
     is_unseen: bool = False
     # The nearest block element and the nearest container, either of which may be this one.
     block: _Element | None = None
@@ -102,6 +117,7 @@ class _Element:
     in_furniture: bool = False
     in_content: bool = False
     in_bulk: bool = False
+    like_bulk: bool = False
 
 
 class _Run(NamedTuple):
@@ -140,7 +156,7 @@ class _Reader(HTMLParser):
 
         given, parent = {name: value or "" for name, value in attrs}, self._current
         is_hidden = "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
-        names = _name_words(" ".join(given.get(name, "") for name in ("class", "id", "role")))
+        names = " ".join(given.get(name, "") for name in ("class", "id", "role")).strip()
         element = _Element(tag, parent, names, parent.is_unseen or tag in _UNSEEN or is_hidden)
         element.block = element if is_block else parent.block
         element.container = element if is_block and tag not in _PROSE else parent.container
@@ -193,17 +209,17 @@ def _mark_regions(elements: list[_Element]) -> None:
         element.parent.words += element.words
         element.parent.has_headline |= element.has_headline
     for element in inner:
-        parent, tag, names = element.parent, element.tag, element.names
+        parent, tag, names = element.parent, element.tag, _name_words(element.names)
         is_page_header = (tag == "header" or "header" in names) and not (
             parent.in_content and element.has_headline
         )
         is_furniture = is_page_header or tag in _FURNITURE_TAGS or bool(names & _FURNITURE_WORDS)
         # A form or a "sidebar layout" around the headline and most of the text is only a wrapper.
         is_wrapper = element.has_headline and 2 * element.words > root.words
-        is_wrapper |= tag in ("html", "body")
+        is_wrapper |= tag in _WHOLE_PAGE
         is_content = tag in _CONTENT_TAGS or bool(names & _CONTENT_WORDS)
         element.in_furniture = parent.in_furniture or (is_furniture and not is_wrapper)
-        element.in_content = parent.in_content or (is_content and tag not in ("html", "body"))
+        element.in_content = parent.in_content or (is_content and tag not in _WHOLE_PAGE)
 
 
 def _mark_bulk(elements: list[_Element], runs: list[_Run], has_content: bool) -> None:
@@ -221,7 +237,25 @@ def _mark_bulk(elements: list[_Element], runs: list[_Run], has_content: bool) ->
     bulk = around = max(scores, key=scores.get, default=None)
     while around and around.tag != "article":
         around = around.parent
-    if bulk:
-        (around or bulk).in_bulk = True
+    if not bulk:
+        return
+    (around or bulk).in_bulk = True
+    # The parts of a text that is split over several containers are sections, or are named alike.
+    is_named = bool(bulk.names) and _LAYOUT_WORDS.isdisjoint(_name_words(bulk.names))
+    may_be_part = not around and (is_named or (bulk.tag == "section" and bulk.in_content))
     for element in elements[1:]:
+        is_alike = may_be_part and (element.tag, element.names) == (bulk.tag, bulk.names)
         element.in_bulk |= element.parent.in_bulk
+        element.like_bulk = not element.in_bulk and (is_alike or element.parent.like_bulk)
+
+
+def _lead(runs: list[_Run]) -> range:
+    """The places from the last headline before the bulk up to the bulk, unless that has its own."""
+    headline = None
+    if not any(run.owner.in_bulk and run.owner.tag == "h1" for run in runs):
+        for place, (_, _, _, owner) in enumerate(runs):
+            if owner.in_bulk:
+                return range(place if headline is None else headline, place)
+            if owner.tag == "h1" and not owner.in_furniture:
+                headline = place
+    return range(0)
