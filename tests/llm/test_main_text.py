@@ -120,6 +120,17 @@ def test_an_article_keeps_a_paragraph_with_links_and_loses_a_list_of_them(spark,
     assert set(found.values()) == {"\n\n".join([title, opening, f"As told in {cited}", opening])}
 
 
+def test_a_paragraph_that_ends_the_page_is_kept_whatever_precedes_it(spark, tree):
+    last = prose(0, 40)
+    rows = [(n, None, f"<ul>{MENU}</ul><div><p>{prose(n, n)}<p>{last}") for n in range(1, 100)]
+    found = by_id(extract_main_text(pages(spark, rows), tree), "text")
+    assert all(text.endswith(last) for text in found.values())
+
+
+def test_the_tree_does_not_depend_on_the_partitioning(spark, tree):
+    assert train_block_tree(labelled_pages(spark).repartition(3)) == tree
+
+
 def test_realistic_pages_give_their_articles_without_a_shuffle(spark, tree, data_dir):
     def article(markup: str) -> str:
         parts = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])

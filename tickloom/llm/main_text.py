@@ -8,6 +8,7 @@ then applied as a column expression to each page's array of blocks, so nothing i
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +24,10 @@ from tickloom.llm.staging import staging
 
 MAX_DEPTH = 12
 MIN_LEAF_BLOCKS = 5
+# A leaf with less than this share of the labelled blocks would only record an accident.
+MIN_LEAF_SHARE = 0.001
 
+_MIN_BINS = 32
 _FLAGS = ", ".join(f"{name}: boolean" for name in Block._fields[3:])
 _BLOCKS = f"blocks array<struct<text: string, words: int, link_density: double, {_FLAGS}>>"
 # Each feature as the step to the block that it describes, and that block's field.
@@ -62,10 +66,15 @@ def train_block_tree(
 
     with staging(labelled.sparkSession) as stage:
         examples = stage(pages.select(F.inline(F.transform("blocks", example))))
-        if examples.select("label").distinct().count() < 2:
+        n_blocks, n_labels = examples.agg(F.count("*"), F.count_distinct("label")).first()
+        if n_labels < 2:
             raise ValueError("the labelled pages must have both main text and boilerplate")
         learner = DecisionTreeClassifier(
-            maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, weightCol="weight", seed=0
+            maxDepth=max_depth,
+            minInstancesPerNode=max(min_leaf_blocks, round(MIN_LEAF_SHARE * n_blocks)),
+            # With fewer bins, thresholds would come from a sample that follows the partitioning.
+            maxBins=max(math.isqrt(n_blocks) + 1, _MIN_BINS),
+            weightCol="weight",
         )
         model = learner.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
     return _as_splits(model._java_obj.rootNode())
