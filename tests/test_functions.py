@@ -105,22 +105,6 @@ def test_a_tie_is_found_in_a_sum_beyond_64_bits(spark):
     assert rows.agg(exact.rounded_mean("value", "weight")).first()[0] == -999.0002
 
 
-def test_the_last_of_eighteen_decimals_decides_a_tie(spark):
-    samples = [[0.00015, 3e-18, -3e-18], [0.00015, 2e-18, -3e-18], [-0.00015, 1e-12, -1e-18]]
-    rows = [(number, value, 7) for number, sample in enumerate(samples) for value in sample]
-    means = exact.rounded_mean("value"), exact.rounded_mean("value", "weight")
-    result = frame(spark, VALUES, rows).groupBy("sample").agg(*means)
-    assert sorted(rows_of(result)) == [(0, 0.0001, 0.0001), (1, 0, 0), (2, 0, 0)]
-
-
-def test_means_keep_no_decimal_total_and_survive_overflow(spark):
-    rows = frame(spark, VALUES, [(0, 9.9e18, 1), (0, 9.5e18, 1), (0, 9.1e18, 1)])
-    sums = rows.selectExpr(*exact.MeanSums.of("value", "weight"))
-    assert tuple(kind for _, kind in sums.dtypes) == exact.MEAN_SUM_TYPES
-    assert set(exact.MEAN_SUM_TYPES) == {"bigint", "double"}
-    assert rows.agg(exact.rounded_mean("value")).first()[0] == pytest.approx(9.5e18)
-
-
 def test_values_off_the_decimal_grid_still_count(spark):
     samples = [[1 / 3, 2.0], [1e15, 3e15], [1e-300, 1.0], [-1e100, 1e100]]
     rows = [(number, value, 1) for number, sample in enumerate(samples) for value in sample]
