@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, records_of
 from tests.llm.corpus import ODD_ROWS, by_id, documents, numbered, prose
 from tickloom.llm.batches import offsets_of
-from tickloom.llm.chunking import GEAR, chunk_bounds, gear_hashes
+from tickloom.llm.chunking import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes
 from tickloom.llm.substring_dedup import MIN_PASSAGE_BYTES, remove_repeated_passages
 
 
@@ -98,6 +98,23 @@ def test_passages_of_fifty_words_are_caught_and_a_shared_line_is_not(spark):
         assert cut in first[row["doc_id"] - 200]
 
 
+def test_no_chunk_is_overlong():
+    for text in (prose(1, 5000), "Of " * 200, "x" * 600):
+        assert max(map(len, chunks_of(f"{prose(2, 30)} {text}")[1:])) <= MAX_CHUNK_BYTES
+
+
+def test_a_periodic_run_is_caught_at_another_length_and_within_itself(spark):
+    units = ["Of ", "x", "漢字", "buy it now, "]
+    runs = [unit * (size // len(unit.encode())) for unit in units for size in (393, 324)]
+    rows = numbered([f"{prose(n, 30)} {run} {prose(n + 50, 30)}" for n, run in enumerate(runs)])
+    found = records_of(remove_repeated_passages(documents(spark, rows)))
+    assert len(found) == len(rows)
+    for row in found:
+        number = row["doc_id"] - 100
+        assert row["shared_bytes"] >= row["removed_bytes"] > 0.75 * len(runs[number].encode())
+        assert row["text"].startswith(prose(number, 29))
+
+
 def test_one_of_two_texts_with_the_same_id_keeps_a_passage(spark):
     rows = [(1, f"{prose(n, 20)} {prose(9, 80)}") for n in (1, 2)]
     assert remove_repeated_passages(documents(spark, rows)).where("removed_bytes > 0").count() == 1

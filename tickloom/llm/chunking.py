@@ -1,6 +1,6 @@
 """Content-defined chunking of UTF-8 text with a gear rolling hash.
 
-A chunk starts where the hash of the preceding bytes is smaller than at all other places nearby.
+A chunk starts where the hash of the preceding bytes is no greater than at any other place nearby.
 That depends on a few dozen bytes only, so a passage is cut alike wherever it stands, and an
 insertion moves just the cuts next to it. Compared with testing the hash against a mask, local
 minima give chunks of much more even size and need no pass from left to right (Bjørner, Blass and
@@ -14,6 +14,7 @@ import xxhash
 
 HASH_BYTES = 16
 RADIUS = 16
+MAX_CHUNK_BYTES = 58
 
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 
@@ -31,25 +32,40 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def chunk_bounds(
+    data: np.ndarray, offsets: np.ndarray, max_bytes: int = MAX_CHUNK_BYTES
+) -> np.ndarray:
     """The ascending bounds of all chunks of the texts that lie at ``offsets`` in ``data``.
 
-    Chunks average about twice ``RADIUS`` bytes. A stretch with a shorter period stays in one piece.
+    Cuts are the least places within ``RADIUS`` on both sides, and the least of any ``max_bytes``
+    places in a row after a text's first ``HASH_BYTES``. Tied places are all cut, so a periodic
+    stretch falls into the same chunks whatever its length.
     """
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     ranks = (data & 0xC0 == 0x80) * _INSIDE_CHARACTER
     ranks[1:] += gear_hashes(data)[:-1] + ~is_space[:-1] * _INSIDE_WORD
+    ranks = ranks.view(np.int32)
 
-    least, reach = ranks, 1
-    while reach < RADIUS:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    rivals = np.minimum(least[: -RADIUS - 1], least[RADIUS + 1 :])
-    cuts = np.flatnonzero(ranks[RADIUS:-RADIUS] < rivals) + RADIUS
+    least = _sliding(np.minimum, ranks, 2 * RADIUS + 1)
+    cuts = np.flatnonzero(ranks[RADIUS:-RADIUS] == least) + RADIUS
 
     # A cut must not depend on the texts that happen to lie beside its own.
     owner = np.searchsorted(offsets, cuts, side="right") - 1
     inside = (cuts - RADIUS - HASH_BYTES >= offsets[owner]) & (cuts + RADIUS < offsets[owner + 1])
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[cuts[inside]] = is_bound[offsets] = True
+
+    openings = (offsets[:-1, None] + np.arange(HASH_BYTES)).ravel()
+    ranks[openings[openings < len(data)]] = -1
+    least = _sliding(np.minimum, np.pad(ranks, max_bytes - 1, constant_values=-1), max_bytes)
+    is_bound[:-1] |= (ranks == _sliding(np.maximum, least, max_bytes)) & (ranks >= 0)
     return np.flatnonzero(is_bound)
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values

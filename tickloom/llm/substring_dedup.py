@@ -79,8 +79,12 @@ def _chunk(piece: pa.RecordBatch) -> dict:
     firsts = np.searchsorted(bounds, offsets)
     origins = np.repeat(offsets[:-1], np.diff(firsts))
     starts, ends = np.int32(bounds[:-1] - origins), np.int32(bounds[1:] - origins)
-    chunks = pa.StructArray.from_arrays([digests, starts, ends], ["digest", "start", "end"])
-    per_document = batches.list_array(chunks, firsts)
+    # Of equal chunks in a row all but the first share their fate, so one entry stands for them.
+    is_echo = (digests == np.roll(digests, 1)) & (starts > 0)
+    opens = ~(is_echo & np.roll(is_echo, 1))
+    fields = [digests[opens], starts[opens], ends[np.roll(opens, -1)]]
+    chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
+    per_document = batches.list_array(chunks, batches.offsets_of(opens)[firsts])
     return {"key": piece["key"], "doc_id": piece["doc_id"], "chunks": per_document}
 
 
