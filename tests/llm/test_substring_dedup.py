@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import random
+from bisect import bisect
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, records_of
 from tests.llm.corpus import ODD_ROWS, by_id, documents, numbered, prose
+from tickloom.llm import substring_dedup
 from tickloom.llm.batches import offsets_of
 from tickloom.llm.chunking import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes
 from tickloom.llm.substring_dedup import MIN_PASSAGE_BYTES, remove_repeated_passages
@@ -23,30 +28,32 @@ def chunks_of(*all_texts: str | None) -> list[bytes]:
     return [data[start:end] for start, end in itertools.pairwise(bounds)]
 
 
-def one_by_one(rows: list[tuple]) -> list[tuple]:
-    """Walk through the distinct documents in order, remembering every chunk."""
+def one_by_one(rows: list[tuple], min_bytes: int = MIN_PASSAGE_BYTES) -> list[tuple]:
+    """Walk through the distinct documents in order, remembering every passage, without chunks."""
 
-    def in_long_runs(chunks: list[bytes], marks: list[bool]) -> list[bool]:
-        verdicts = []
-        for is_marked, run in itertools.groupby(zip(marks, chunks), lambda pair: pair[0]):
-            sizes = [len(chunk) for _, chunk in run]
-            verdicts += [is_marked and sum(sizes) >= MIN_PASSAGE_BYTES] * len(sizes)
-        return verdicts
-
-    def was_seen(chunk: bytes) -> bool:
-        seen[chunk] += 1
-        return seen[chunk] > 1
+    def passages(text: str | None) -> Iterator[tuple[int, bytes]]:
+        data = (text or "").encode()
+        bounds = offsets_of([len(character.encode()) for character in text or ""]).tolist()
+        for first, start in enumerate(bounds):
+            # Longer passages are unions of these.
+            for end in reversed(bounds[first : bisect(bounds, start + min_bytes + 8)]):
+                if end - start < min_bytes and len(data[start:end].split()) <= 50:
+                    break
+                yield start, data[start:end]
 
     distinct = sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0]))
-    total, seen = Counter(chunks_of(*(text for _, text in distinct))), Counter()
-    results = {}
+    total = Counter(passage for _, text in distinct for _, passage in passages(text))
+    results, seen = {}, set()
     for doc_id, text in distinct:
-        chunks = chunks_of(text)
-        shared = in_long_runs(chunks, [total[chunk] > 1 for chunk in chunks])
-        removed = in_long_runs(chunks, [was_seen(chunk) for chunk in chunks])
-        sizes = [len(b"".join(itertools.compress(chunks, marks))) for marks in (shared, removed)]
-        left = b"".join(chunk for chunk, is_removed in zip(chunks, removed) if not is_removed)
-        results[doc_id, text] = (doc_id, len(b"".join(chunks)), *sizes, left.decode())
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        shared, removed = np.zeros((2, len(data)), bool)
+        for start, passage in passages(text):
+            if total[passage] > 1:
+                shared[start : start + len(passage)] = True
+                removed[start : start + len(passage)] |= passage in seen
+                seen.add(passage)
+        left = data[~removed].tobytes().decode()
+        results[doc_id, text] = (doc_id, len(data), int(shared.sum()), int(removed.sum()), left)
     return [results[row[:2]] for row in rows]
 
 
@@ -115,6 +122,34 @@ def test_a_periodic_run_is_caught_at_another_length_and_within_itself(spark):
         assert row["text"].startswith(prose(number, 29))
 
 
+def test_passages_at_the_threshold_are_removed_to_their_very_ends(spark):
+    choice = random.Random(0)
+    passages = [" ".join(choice.choices("0123456789", k=51)) for _ in range(30)]
+    passages += [choice.randbytes(MIN_PASSAGE_BYTES // 2).hex() for _ in range(30)]
+    too_short = [passage[:0:-1] for passage in passages]
+    first = [f"{prose(n, 20)}<{text}>{n}" for n, text in enumerate(passages + too_short)]
+    again = [f"{n}[{text}]{prose(n + 500, 20)}" for n, text in enumerate(passages + too_short)]
+    emptied = [text.replace(passage, "") for text, passage in zip(again, passages)]
+    left = by_id(remove_repeated_passages(documents(spark, numbered(first + again))), "text")
+    assert left == dict(numbered(first + emptied + again[len(passages) :]))
+
+
+@pytest.mark.parametrize("min_bytes, crowded", [(40, 8), (128, 0), (128, 10**6)])
+def test_overlapping_excerpts_of_any_script_equal_the_walk(spark, monkeypatch, min_bytes, crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED_SEAM", crowded)
+    choice = random.Random(min_bytes)
+    alphabets = ["ab ", "漢字é\N{GRINNING FACE}", ["1 ", "2 ", "é ", "34\n"]]
+    sources = ["".join(choice.choices(alphabet, k=1500)) for alphabet in alphabets]
+    sources += [prose(1, 300), "Of " * 500, "x" * 1500, prose(2, 4) * 80]
+
+    def excerpt() -> str:
+        return choice.choice(sources)[choice.randrange(1300) :][: choice.randrange(200)]
+
+    rows = numbered(["".join(excerpt() for _ in range(n % 4)) for n in range(120)])
+    result = remove_repeated_passages(documents(spark, rows), min_bytes)
+    assert_same_rows(result.drop("shared_spans", "removed_spans"), one_by_one(rows, min_bytes))
+
+
 def test_one_of_two_texts_with_the_same_id_keeps_a_passage(spark):
     rows = [(1, f"{prose(n, 20)} {prose(9, 80)}") for n in (1, 2)]
     assert remove_repeated_passages(documents(spark, rows)).where("removed_bytes > 0").count() == 1

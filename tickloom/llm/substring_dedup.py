@@ -1,27 +1,37 @@
 """Removing passages that occur more than once in a corpus, by their content-defined chunks.
 
-Chunks are compared by a 64-bit digest, and of equal ones the first stays: by ``doc_id``, then by
-position. Only a run of repeated chunks that is long enough counts as a passage, which leaves common
-phrases alone and makes a chance collision of digests harmless. About one chunk at either end of a
-passage is cut differently in each of its surroundings and stays.
+A passage is a stretch of whole characters with enough bytes or enough words, which leaves common
+phrases alone. Of equal passages the first stays: by ``doc_id``, then by position.
+
+Chunks are so short that every passage holds a cut which all its copies have too, with the same
+bytes around it, the *seam*. Each cut stands for a stretch that reaches as far as such passages do.
+Equal stretches settle all passages in them at once. Where one seam lies in different stretches, as
+at the end of a match, their shortest passages are compared one by one. So matches are found to
+their true ends; the only approximation is that texts are compared by 64-bit digests.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches, spans
-from tickloom.llm.chunking import chunk_bounds
+from tickloom.llm.chunking import HASH_BYTES, MAX_CHUNK_BYTES, chunk_bounds
 from tickloom.llm.columns import document_key, let, texts
-from tickloom.llm.staging import staging, stored
+from tickloom.llm.staging import Stage, staging, stored
 
 MIN_PASSAGE_BYTES = 128
+MIN_PASSAGE_WORDS = 51
+
+# One task compares the stretches of a seam up to this count. Beyond it, passages are shuffled.
+CROWDED_SEAM = 2048
+
+# Every byte of an excerpt starts a passage, so pieces of them are kept small.
+_EXCERPT_BYTES = 2**18
+_SPANS = "rank bigint, digest bigint, start int, end int"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
@@ -29,24 +39,39 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
 
     ``shared_spans`` are the passages that also occur elsewhere, in this or another document, and
     ``removed_spans`` those that occur earlier. Spans and the totals ``n_bytes``, ``shared_bytes``
-    and ``removed_bytes`` count UTF-8 bytes of the original text.
+    and ``removed_bytes`` count UTF-8 bytes of the original text. A passage has at least
+    ``min_bytes`` bytes or ``MIN_PASSAGE_WORDS`` words, and may overlap its copy.
 
     A null text comes back empty. Null ids rank last, and different texts with the same id rank by
     their digest. Rows equal in id and text are one document, and each gets its result. Other
     columns are ignored, and an empty table gives no rows.
     """
+    if min_bytes <= 2 * HASH_BYTES:
+        raise ValueError(f"a passage must have more than {2 * HASH_BYTES} bytes")
     docs = texts(docs).withColumn("key", document_key())
     with staging(docs.sparkSession) as stage:
-        chunked = stage(_chunked(docs))
-        chunks = chunked.select("rank", F.inline("chunks"))
-        repeated = stage(
-            chunks.groupBy("digest")
-            .agg(F.min("rank").alias("first_rank"), F.count("*").alias("occurrences"))
-            .where("occurrences > 1")
-            .drop("occurrences")
+        ranked = stage(_ranked(docs))
+        stretches = _stretches(ranked, min_bytes)
+        seams = stage(
+            stretches.groupBy("seam")
+            .agg(F.count("*").alias("n"), F.expr("min(digest) < max(digest) AS is_forked"))
+            .where("n > 1")
+        )
+        met = stretches.join(seams, "seam").withColumns(
+            {"seam": F.expr("if(is_forked, seam, NULL)"), "crowded": F.col("n") > CROWDED_SEAM}
         )
-        passages = _passages(chunks.join(repeated, "digest"), min_bytes)
-        passages = stored(passages.join(chunked.select("rank", "key"), "rank").drop("rank"))
+        stretches = stage(_judged(stage(met.drop("n", "is_forked")), stage))
+        forks = stage(_excerpts(ranked, stretches.where("seam IS NOT NULL AND NOT is_later")))
+        repeats = (
+            stretches.drop("seam", "crowded")
+            .unionByName(_compared_by_seam(forks.where("NOT crowded"), min_bytes))
+            .unionByName(_judged(_shortest_passages(forks.where("crowded"), min_bytes), stage))
+            .where("is_shared")
+        )
+        passages = repeats.groupBy("rank").agg(
+            _united(F.lit(True)).alias("shared"), _united(F.col("is_later")).alias("removed")
+        )
+        passages = stored(passages.join(ranked.select("rank", "key"), "rank").drop("rank"))
 
     shared, removed = spans.or_none("shared"), spans.or_none("removed")
     return docs.join(passages, "key", "left").select(
@@ -60,53 +85,187 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
     )
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """``key`` and ``chunks`` of each document, and a ``rank`` that orders them in one number."""
-    schema = "key binary, doc_id bigint, chunks array<struct<digest: bigint, start: int, end: int>>"
+class _Ruler:
+    """Measures passages in the texts of a piece. Places count bytes from the first text's start."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> None:
+        self.data, self.offsets, self._min_bytes = data, offsets, min_bytes
+        self._is_boundary = np.append(data & 0xC0 != 0x80, [True, True])
+        self._is_boundary[self.offsets] = True
+        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        self._words = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1, len(data))
+        self._in_word = np.append(~is_space, [False, False])
+
+    def boundaries(self, places: np.ndarray) -> np.ndarray:
+        """The first character boundary from each place on. Places beyond the data stay beyond."""
+        places = np.minimum(places, len(self.data) + 1)
+        while (is_inside := ~self._is_boundary[places]).any():
+            places += is_inside
+        return places
+
+    def ends(self, starts: np.ndarray) -> np.ndarray:
+        """Where the shortest passage from each start ends; beyond its text if there is none."""
+        lacking = MIN_PASSAGE_WORDS - self._in_word[starts]
+        last_words = np.searchsorted(self._words, starts, side="right") + lacking - 1
+        by_words = self._words.take(last_words, mode="clip") + 1
+        return self.boundaries(np.minimum(starts + self._min_bytes, by_words))
+
+    def shortest_passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, start and end of the shortest passage from each character, and of one up to it."""
+        boundaries = np.flatnonzero(self._is_boundary[:-1])
+        starts, ends = boundaries[:-1], self.ends(boundaries[:-1])
+        skipped = boundaries[~np.isin(boundaries, ends)]
+        before = np.searchsorted(ends, skipped) - 1
+        starts = np.append(starts, starts[before[before >= 0]])
+        ends = np.append(ends, skipped[before >= 0])
+        owners = self.owners(starts)
+        fits = ends <= self.offsets[owners + 1]
+        return owners[fits], starts[fits], ends[fits]
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The text that each place lies in."""
+        return np.searchsorted(self.offsets, places, side="right") - 1
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit digest of the bytes of each span."""
+        content = self.data.tobytes()
+        cut = (content[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, cut), np.uint64).view(np.int64)
+
+
+def _ranked(docs: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each document, and a ``rank`` that orders them in one number."""
     return (
-        batches.map_pieces(docs, "text", _chunk, schema)
-        .dropDuplicates(["key"])
+        docs.dropDuplicates(["key"])
         .orderBy(F.asc_nulls_last("doc_id"), "key")
-        .select(F.monotonically_increasing_id().alias("rank"), "key", "chunks")
+        .select(F.monotonically_increasing_id().alias("rank"), "key", "text")
     )
 
 
-def _chunk(piece: pa.RecordBatch) -> dict:
-    data, offsets = batches.from_binary(piece["text"], "u1")
-    bounds, content = chunk_bounds(data, offsets), data.tobytes()
-    cut = (content[start:end] for start, end in itertools.pairwise(bounds.tolist()))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, cut), np.uint64).view(np.int64)
-    firsts = np.searchsorted(bounds, offsets)
-    origins = np.repeat(offsets[:-1], np.diff(firsts))
-    starts, ends = np.int32(bounds[:-1] - origins), np.int32(bounds[1:] - origins)
-    # Of equal chunks in a row all but the first share their fate, so one entry stands for them.
-    is_echo = (digests == np.roll(digests, 1)) & (starts > 0)
-    opens = ~(is_echo & np.roll(is_echo, 1))
-    fields = [digests[opens], starts[opens], ends[np.roll(opens, -1)]]
-    chunks = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
-    per_document = batches.list_array(chunks, batches.offsets_of(opens)[firsts])
-    return {"key": piece["key"], "doc_id": piece["doc_id"], "chunks": per_document}
+def _stretches(ranked: DataFrame, min_bytes: int) -> DataFrame:
+    """Per cut: its ``seam``, and the span and ``digest`` of the passages that it stands for."""
+    # The lead of the hash, a longest chunk and the rest of a seam together fill the least passage.
+    room = min(min_bytes, 2 * MIN_PASSAGE_WORDS - 1) - HASH_BYTES + 1
+    max_bytes = min(MAX_CHUNK_BYTES, room - HASH_BYTES)
+    after = room - max_bytes
 
+    def cut(piece: pa.RecordBatch) -> dict:
+        ruler = _Ruler(*batches.from_binary(piece["text"], "u1"), min_bytes)
+        cuts = chunk_bounds(ruler.data, ruler.offsets, max_bytes)[:-1]
+        owners, leads = ruler.owners(cuts), cuts - HASH_BYTES
+        origins, limits = ruler.offsets[owners], ruler.offsets[owners + 1]
+        starts = ruler.boundaries(np.maximum(leads - max_bytes + 1, origins))
+        ends = np.minimum(ruler.ends(ruler.boundaries(np.maximum(leads + 1, origins))), limits)
+        fits = (leads >= origins) & (cuts + after <= limits) & (ruler.ends(starts) <= ends)
+        cuts, owners, origins, starts, ends = (
+            values[fits] for values in (cuts, owners, origins, starts, ends)
+        )
+        # The cut's place counts too, or two cuts in one short text would pass for copies.
+        digests = ruler.digests(starts, ends) ^ (cuts - starts)
+        # Of equal stretches in a row all but the first share their fate, and so one row.
+        is_echo = (digests == np.roll(digests, 1)) & (np.diff(owners, prepend=-1) == 0)
+        opens = ~(is_echo & np.roll(is_echo, 1))
+        return {
+            "rank": piece["rank"].take(owners[opens]),
+            "seam": ruler.digests(cuts[opens] - HASH_BYTES, cuts[opens] + after),
+            "digest": digests[opens],
+            "start": np.int32(starts - origins)[opens],
+            "end": np.int32(ends - origins)[np.roll(opens, -1)],
+        }
 
-def _passages(repeats: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``rank``: the long runs of its repeated chunks, and of those that aren't the first."""
+    return batches.map_pieces(ranked.select("rank", "text"), "text", cut, f"seam bigint, {_SPANS}")
 
-    def long_runs(chunks: Column) -> Column:
-        return F.filter(spans.merged(chunks), lambda run: run["end"] - run["start"] >= min_bytes)
 
-    first_start = F.min("start").over(Window.partitionBy("rank", "digest"))
-    chunk = spans.span(F.col("start"), F.col("end"))
-    return (
-        repeats.selectExpr("rank", "digest", "start", "end", "rank > first_rank AS is_later")
-        .repartition("rank")
-        .withColumn("is_later", F.col("is_later") | (F.col("start") > first_start))
-        .groupBy("rank")
-        .agg(
-            long_runs(F.collect_list(chunk)).alias("shared"),
-            long_runs(F.collect_list(F.when(F.col("is_later"), chunk))).alias("removed"),
-        )
-        .where(F.size("shared") > 0)
+def _excerpts(ranked: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stretches with their ``text``, as bytes."""
+    listed = F.collect_list(F.struct("seam", "crowded", "start", "end")).alias("stretches")
+
+    def with_texts(data: Column) -> Column:
+        def with_text(one: Column) -> Column:
+            return one.withField("text", data.substr(one["start"] + 1, one["end"] - one["start"]))
+
+        return F.transform("stretches", with_text)
+
+    return ranked.join(stretches.groupBy("rank").agg(listed), "rank").select(
+        "rank", F.inline(let(F.col("text").cast("binary"), with_texts))
+    )
+
+
+def _compared_by_seam(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """The spans that excerpts share with others of their seam, and those that occur earlier."""
+
+    def compare(piece: pa.RecordBatch) -> dict:
+        ranks, origins, limits = (piece[x].flatten().to_numpy() for x in ("rank", "start", "end"))
+        data, _ = batches.from_binary(piece["text"], "u1")
+        ruler = _Ruler(data, batches.offsets_of(limits - origins), min_bytes)
+        owners, starts, ends = ruler.shortest_passages()
+        digests, shifts = ruler.digests(starts, ends), origins - ruler.offsets[:-1]
+        codes = pa.array(digests).dictionary_encode().indices.to_numpy()
+        # Excerpts may overlap, so a passage is repeated only if its places differ.
+        places = (np.unique(ranks, return_inverse=True)[1] * 2**31 + shifts)[owners] + starts
+        first, last = np.full_like(places, np.iinfo(places.dtype).max), np.zeros_like(places)
+        np.minimum.at(first, codes, places)
+        np.maximum.at(last, codes, places)
+
+        def united(chosen: np.ndarray) -> np.ndarray:
+            lefts, rights = np.sort(starts[chosen]), np.sort(ends[chosen])
+            holders = ruler.owners(lefts)
+            opens = (lefts > np.roll(rights, 1)) | (np.diff(holders, prepend=-1) > 0)
+            return np.stack([holders[opens], lefts[opens], rights[np.roll(opens, -1)]])
+
+        shared, later = united((first < last)[codes]), united(first[codes] < places)
+        holders, lefts, rights = np.hstack([shared, later])
+        return {
+            "rank": ranks[holders],
+            "start": np.int32(lefts + shifts[holders]),
+            "end": np.int32(rights + shifts[holders]),
+            "is_later": np.arange(len(holders)) >= shared.shape[1],
+        }
+
+    members = F.collect_list(F.struct("rank", "start", "end", "text")).alias("members")
+    text = F.array_join(F.col("members.text").cast("array<string>"), "").alias("text")
+    groups = excerpts.groupBy("seam").agg(members)
+    groups = groups.select("members.rank", "members.start", "members.end", text)
+    schema = "rank bigint, start int, end int, is_later boolean"
+    repeats = batches.map_pieces(groups, "text", compare, schema, _EXCERPT_BYTES)
+    return repeats.withColumn("is_shared", F.lit(True))
+
+
+def _shortest_passages(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """A row with span and ``digest`` for each of the excerpts' shortest passages."""
+
+    def measure(piece: pa.RecordBatch) -> dict:
+        ruler = _Ruler(*batches.from_binary(piece["text"], "u1"), min_bytes)
+        owners, starts, ends = ruler.shortest_passages()
+        shifts = piece["start"].to_numpy()[owners] - ruler.offsets[owners]
+        return {
+            "rank": piece["rank"].take(owners),
+            "digest": ruler.digests(starts, ends),
+            "start": np.int32(starts + shifts),
+            "end": np.int32(ends + shifts),
+        }
+
+    return batches.map_pieces(excerpts, "text", measure, _SPANS, _EXCERPT_BYTES)
+
+
+def _judged(rows: DataFrame, stage: Stage) -> DataFrame:
+    """Replace ``digest`` by whether it ``is_shared`` with a place, and ``is_later`` than one."""
+    place = F.col("rank").cast("decimal(19)") * 2**31 + F.col("start")
+    repeated = stage(
+        rows.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first < last")
+        .drop("last")
     )
+    is_shared = F.col("first").isNotNull()
+    verdicts = {"is_shared": is_shared, "is_later": is_shared & (place > F.col("first"))}
+    return rows.join(repeated, "digest", "left").withColumns(verdicts).drop("digest", "first")
+
+
+def _united(is_wanted: Column) -> Column:
+    """The union of a group's wanted spans. With starts and ends sorted apart, none encloses one."""
+    bounds = (F.sort_array(F.collect_list(F.when(is_wanted, F.col(x)))) for x in ("start", "end"))
+    return spans.merged(F.zip_with(*bounds, spans.span))
 
 
 def _without(data: Column, removed: Column) -> Column:
