@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,11 +157,36 @@ def test_planted_odd_windows_get_the_highest_scores(spark):
     assert scores.oddest_feature[min(planted)] == "range_pct"
 
 
-def test_the_share_of_flagged_windows_is_calibrated(spark, data_dir):
-    flags = table_of(queries.window_outlier_model(spark, data_dir)).is_outlier
+def test_the_share_of_flagged_windows_is_calibrated(spark):
+    ordinary = np.random.default_rng(0).lognormal(0.5, 0.6, 200_000)
+    scores = spark.createDataFrame(pa.table({"score": ordinary}))
+    flags = ordinary > oddness._threshold(scores, oddness.OUTLIER_SHARE)
     assert flags.mean() == pytest.approx(oddness.OUTLIER_SHARE, rel=0.1)
 
 
+def test_realistic_windows_are_flagged_beyond_the_fit_to_their_bulk(spark, data_dir):
+    scored = table_of(queries.window_outlier_model(spark, data_dir))
+    median, quartile = np.log(scored.outlier_score.quantile([0.5, 0.75]))
+    bar = max(oddness.NORMAL_SCORE, math.exp(median + 2.5758 * (quartile - median) / 0.6745))
+    assert scored.is_outlier.sum() == pytest.approx((scored.outlier_score > bar).sum(), rel=0.02)
+
+
+def test_all_windows_of_a_wide_incident_are_flagged(spark):
+    dice = random.Random(0)
+    windows = []
+    for number in range(1000):
+        count, vwap = dice.randint(10, 40), 100 + dice.gauss(0, 0.05)
+        totals = {"trade_count": count, "total_volume": count * dice.randint(90, 110)}
+        start = at("10:00:00") + number * clock.WINDOW_SLIDE
+        windows.append(snapshot(start, vwap, max_price=vwap + dice.uniform(0.05, 0.15), **totals))
+    for window in (planted := windows[500:520]):
+        window["max_price"] = dice.uniform(110, 120)
+
+    scored = oddness.score_oddness(oddness.window_features(snapshots_frame(spark, windows)))
+    scores = table_of(scored).set_index("window_start")
+    assert set(scores.index[scores.is_outlier]) == {window["window_start"] for window in planted}
+
+
 def test_both_regimes_of_realistic_windows_persist(spark, data_dir):
     windows = latest_snapshots(raw.metric_snapshots(spark, data_dir))
     model = regimes.fit(regimes.daily_sequences(windows))

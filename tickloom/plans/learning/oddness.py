@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +16,13 @@ from tickloom.sources.folders import materialize
 FEATURES = {"change_pct": 0.1, "range_pct": 0.1, "total_volume": 100.0, "trade_count": 1.0}
 # Normally distributed windows would exceed this score once in 10,000 (chi-squared, 4 degrees).
 NORMAL_SCORE = 4.849
-# Real windows have heavier tails, so the bar is raised until no more than this share is above it.
+# Real windows have heavier tails, so the bar is raised to where a fit of them leaves this share.
 OUTLIER_SHARE = 0.005
 
 # A symbol's own statistics outweigh the market's once it has more windows than this.
 _PRIOR_WINDOWS = 20
 _RIDGE = 1e-3
+_RANK_ERROR = 5e-5
 
 
 def window_features(windows: DataFrame) -> DataFrame:
@@ -48,14 +51,14 @@ def score_oddness(features: DataFrame, share: float = OUTLIER_SHARE) -> DataFram
     large volume in very few trades. The correlations are fitted twice, the second time without
     the outliers of the first. An unknown feature counts as typical.
 
-    An outlier is beyond ``NORMAL_SCORE`` and among the highest ``share`` of the fitted scores.
+    An outlier is beyond ``NORMAL_SCORE`` and beyond all but ``share`` of a distribution fitted to
+    the bulk of the scores. That is no quota: the more windows are odd, the more are flagged.
     """
     features = materialize(features)
     standardized = _standardize(features)
     score = _distance(standardized)
     score = _distance(standardized.where(score <= NORMAL_SCORE))
-    scores = standardized.select(score.alias("score"))
-    threshold = max([NORMAL_SCORE, *scores.approxQuantile("score", [1 - share], share / 100)])
+    threshold = _threshold(standardized.select(score.alias("score")), share)
     sizes = (F.struct(F.abs(f"z_{name}"), F.lit(name).alias("name")) for name in FEATURES)
     return standardized.select(
         *features.columns,
@@ -65,6 +68,16 @@ def score_oddness(features: DataFrame, share: float = OUTLIER_SHARE) -> DataFram
     )
 
 
+def _threshold(scores: DataFrame, share: float) -> float:
+    """From a log-normal fit to the median and upper quartile, which outliers hardly move."""
+    bulk = scores.where("score > 0").approxQuantile("score", [0.5, 0.75], _RANK_ERROR)
+    if not bulk:
+        return NORMAL_SCORE
+    median, quartile = bulk
+    reach = NormalDist().inv_cdf(1 - share) / NormalDist().inv_cdf(0.75)
+    return max(NORMAL_SCORE, median * (quartile / median) ** reach)
+
+
 def _standardize(features: DataFrame) -> DataFrame:
     """Add ``z_<feature>``. The market's statistics stand in for what a symbol's windows lack."""
     compressed = features.selectExpr(
