@@ -67,6 +67,26 @@ def test_every_template_is_found_whole_inside_a_comment(spark):
     assert_same_rows(found, [(n, template.license, 1.0) for n, template in numbered(TEMPLATES)])
 
 
+@pytest.mark.parametrize(
+    "license, ending",
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Apache-2.0", "limitations under the License"),
+        ("GPL-2.0", "02110-1301 USA"),
+        ("LGPL-2.1", "02110-1301 USA"),
+    ],
+)
+def test_a_whole_text_is_one_notice_up_to_its_last_word(license, ending):
+    whole = max((template.text for template in TEMPLATES if template.license == license), key=len)
+    text = " ".join([prose(1, 30), *whole.split(), prose(2, 30)])
+    matchers = [licenses._Matcher(template, licenses.MIN_COVERAGE) for template in TEMPLATES]
+    expected = (license, 1.0, len(prose(1, 30)) + 1, text.index(ending) + len(ending))
+    assert licenses._notices(text, matchers) == [expected]
+
+
 def test_all_notices_are_located_in_a_long_text(spark):
     mit, apache = "Released under the MIT License", "under the Apache License, Version 2.0"
     text = f"İ\N{GRINNING FACE} {mit}. {mit}. {LONG} {apache}"

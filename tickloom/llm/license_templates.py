@@ -1,4 +1,7 @@
-"""The wording of common licenses, under their SPDX names: short statements and standard texts."""
+"""The wording of common licenses, under their SPDX names: short statements and standard texts.
+
+A standard text is listed whole, and also by its opening part, which is often quoted alone.
+"""
 
 from __future__ import annotations
 
@@ -75,6 +78,53 @@ This program is free software: you can redistribute it and/or modify it under th
 {kind} General Public License as published by the Free Software Foundation, either version {version}
 of the License, or (at your option) any later version.
 """
+_GNU_KINDS = (
+    ("GPL-2.0", "", "2", "GNU 2"),
+    ("GPL-3.0", "", "3", "GNU 3"),
+    ("LGPL-2.1", "Lesser", "2.1", "GNU Lesser 2"),
+    ("LGPL-3.0", "Lesser", "3", "GNU Lesser 3"),
+    ("AGPL-3.0", "Affero", "3", "Affero 3"),
+)
+
+_MIT_REST = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_ISC_REST = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+_BSD_REST = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_APACHE_REST = """
+See the License for the specific language governing permissions and limitations under the License.
+"""
+_GNU_REST = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}
+General Public License for more details. You should have received a copy of the GNU {kind} General
+Public License along with this program. If not,
+"""
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>.",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA.",
+)
 
 TEMPLATES = (
     *(
@@ -89,9 +139,14 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE, "endorse"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
     Template("MPL-2.0", _MPL, "Mozilla 2"),
-    Template("GPL-2.0", _GNU.format(kind="", version="2"), "GNU 2"),
-    Template("GPL-3.0", _GNU.format(kind="", version="3"), "GNU 3"),
-    Template("LGPL-2.1", _GNU.format(kind="Lesser", version="2.1"), "GNU Lesser 2"),
-    Template("LGPL-3.0", _GNU.format(kind="Lesser", version="3"), "GNU Lesser 3"),
-    Template("AGPL-3.0", _GNU.format(kind="Affero", version="3"), "Affero 3"),
+    Template("MIT", _MIT + _MIT_REST),
+    Template("ISC", _ISC + _ISC_REST),
+    Template("BSD-2-Clause", _BSD + _BSD_REST),
+    Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE + _BSD_REST, "endorse"),
+    Template("Apache-2.0", _APACHE + _APACHE_REST, "Apache 2"),
+    *(
+        Template(license, text.format(kind=kind, version=version), required)
+        for license, kind, version, required in _GNU_KINDS
+        for text in (_GNU, *(_GNU + _GNU_REST + address for address in _GNU_ADDRESSES))
+    ),
 )
