@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import cProfile
 import itertools
+import pstats
 import random
 from bisect import bisect
 from collections import Counter
@@ -17,7 +19,7 @@ from tests.compare import assert_same_rows, records_of
 from tests.llm.corpus import ODD_ROWS, by_id, documents, numbered, prose
 from tickloom.llm import substring_dedup
 from tickloom.llm.batches import offsets_of
-from tickloom.llm.chunking import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes
+from tickloom.llm.chunking import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes, span_digests
 from tickloom.llm.substring_dedup import MIN_PASSAGE_BYTES, remove_repeated_passages
 
 
@@ -150,6 +152,64 @@ def test_overlapping_excerpts_of_any_script_equal_the_walk(spark, monkeypatch, m
     assert_same_rows(result.drop("shared_spans", "removed_spans"), one_by_one(rows, min_bytes))
 
 
+def test_digests_take_no_python_call_per_passage():
+    data = np.frombuffer(prose(1, 10_000).encode(), np.uint8)
+    ruler = substring_dedup._Ruler(data, offsets_of([len(data)]), MIN_PASSAGE_BYTES)
+    _, starts, ends = ruler.shortest_passages()
+    with cProfile.Profile() as profile:
+        digests = ruler.digests(starts, ends)
+    assert len(set(digests.tolist())) == len(starts) > 50_000
+    assert pstats.Stats(profile).total_calls < len(starts) / 50
+
+
+def test_digests_are_equal_just_where_the_bytes_are():
+    # Made up to trip weak hashes: zeros, the Thue-Morse sequence and pairs of flipped bits.
+    morse = bytes(97 + n.bit_count() % 2 for n in range(4096))
+    parts = [bytes(size) for size in range(8, 200)] + [morse[:2048], morse[2048:]]
+    parts += [morse[at : at + size] for at in range(100) for size in range(8, 100)]
+    parts += [(2**a + 2**b).to_bytes(25) for a, b in itertools.combinations(range(200), 2)]
+
+    def digests_of(some: list[bytes]) -> list[tuple[bytes, int]]:
+        data, offsets = np.frombuffer(b"".join(some), np.uint8), offsets_of(list(map(len, some)))
+        return list(zip(some, span_digests(data, offsets[:-1], offsets[1:]).tolist(), strict=True))
+
+    found = set(digests_of(parts))
+    assert len(found) == len(set(parts)) == len({digest for _, digest in found})
+    assert all(set(digests_of([part])) <= found for part in parts[::97])
+    assert digests_of([]) == []
+    with pytest.raises(ValueError, match="at least 8 bytes"):
+        digests_of([b"short"])
+
+
+@pytest.mark.parametrize("min_bytes", [40, 128, 300])
+def test_shortest_passages_are_all_there_and_in_order(min_bytes):
+    choice = random.Random(min_bytes)
+    alphabets = ["ab ", "漢é\N{GRINNING FACE}", ["1 ", "é ", "3\n"], [" 1"], " "]
+    sizes = [0, 3, 50, 51, 52, 130]
+    parts = ["".join(choice.choices(letters, k=k)) for k in sizes for letters in alphabets]
+    data = "".join(parts).encode()
+    offsets = offsets_of([len(part.encode()) for part in parts])
+    expected = set()
+    for owner, part in enumerate(parts):
+        bounds = offsets[owner] + offsets_of([len(character.encode()) for character in part])
+        passages = [
+            (owner, start, end)
+            for start, end in itertools.combinations(bounds.tolist(), 2)
+            if end - start >= min_bytes or len(data[start:end].split()) > 50
+        ]
+        expected.update({passage[1]: passage for passage in reversed(passages)}.values())
+        expected.update({passage[2]: passage for passage in passages}.values())
+    ruler = substring_dedup._Ruler(np.frombuffer(data, np.uint8), offsets, min_bytes)
+    assert list(zip(*ruler.shortest_passages())) == sorted(expected)
+
+
+def test_too_many_seams_for_a_hash_table_equal_the_walk(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HASHED_SEAMS", 0)
+    rows = numbered([f"{prose(n, 20)} {prose(9, 60 + n)} {prose(n + 50, 20)}" for n in range(5)])
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_same_rows(result.drop("shared_spans", "removed_spans"), one_by_one(rows))
+
+
 def test_one_of_two_texts_with_the_same_id_keeps_a_passage(spark):
     rows = [(1, f"{prose(n, 20)} {prose(9, 80)}") for n in (1, 2)]
     assert remove_repeated_passages(documents(spark, rows)).where("removed_bytes > 0").count() == 1

@@ -22,10 +22,13 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(2
 _INSIDE_WORD = np.uint32(1 << 16)
 _INSIDE_CHARACTER = np.uint32(1 << 17)
 
+# The digests of so many spans stay in the processor's cache from one step to the next.
+_SPANS_AT_ONCE = 2**14
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]``, in 16 bits, after each byte."""
-    hashes, reach = GEAR[data], 1
+    hashes, reach = GEAR.take(data), 1
     while reach < HASH_BYTES:
         hashes[reach:] += hashes[:-reach] << reach
         reach *= 2
@@ -62,6 +65,36 @@ def chunk_bounds(
     return np.flatnonzero(is_bound)
 
 
+def span_digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of the bytes of each span, which must number eight or more.
+
+    Each step takes in eight bytes of many spans. A span's last eight may overlap those before.
+    """
+    digests = (ends - starts).astype(np.uint64)
+    if (digests < 8).any():
+        raise ValueError("a span must have at least 8 bytes")
+    eights = np.ndarray(len(data[7:]), "<u8", data, strides=(1,)).copy()
+    for first in range(0, len(digests), _SPANS_AT_ONCE):
+        some = slice(first, first + _SPANS_AT_ONCE)
+        lengths, lasts = ends[some] - starts[some], ends[some] - 8
+        states = _mixed(digests[some])
+        for done in range(0, lengths.max(), 8):
+            taken = eights.take(np.minimum(starts[some] + done, lasts))
+            np.copyto(states, _mixed(states ^ taken), where=done < lengths)
+        digests[some] = states
+    return digests.view(np.int64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64: one to one, and every bit in affects every bit out."""
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` values in a row."""
     reach = 1

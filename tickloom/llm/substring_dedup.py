@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches, spans
-from tickloom.llm.chunking import HASH_BYTES, MAX_CHUNK_BYTES, chunk_bounds
+from tickloom.llm.chunking import HASH_BYTES, MAX_CHUNK_BYTES, chunk_bounds, span_digests
 from tickloom.llm.columns import document_key, let, texts
 from tickloom.llm.staging import Stage, staging, stored
 
@@ -29,8 +28,11 @@ MIN_PASSAGE_WORDS = 51
 # One task compares the stretches of a seam up to this count. Beyond it, passages are shuffled.
 CROWDED_SEAM = 2048
 
-# Every byte of an excerpt starts a passage, so pieces of them are kept small.
-_EXCERPT_BYTES = 2**18
+# One task holds this many seams in a hash table. Beyond it, the join sorts, which can spill.
+HASHED_SEAMS = 2**19
+
+# Several arrays hold a number for every byte of a piece, and should fit the processor's cache.
+_PIECE_BYTES = 2**18
 _SPANS = "rank bigint, digest bigint, start int, end int"
 
 
@@ -57,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES
             .agg(F.count("*").alias("n"), F.expr("min(digest) < max(digest) AS is_forked"))
             .where("n > 1")
         )
-        met = stretches.join(seams, "seam").withColumns(
+        met = stretches.join(_hashed_if_small(seams), "seam").withColumns(
             {"seam": F.expr("if(is_forked, seam, NULL)"), "crowded": F.col("n") > CROWDED_SEAM}
         )
         stretches = stage(_judged(stage(met.drop("n", "is_forked")), stage))
@@ -111,16 +113,23 @@ class _Ruler:
         return self.boundaries(np.minimum(starts + self._min_bytes, by_words))
 
     def shortest_passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Owner, start and end of the shortest passage from each character, and of one up to it."""
-        boundaries = np.flatnonzero(self._is_boundary[:-1])
-        starts, ends = boundaries[:-1], self.ends(boundaries[:-1])
-        skipped = boundaries[~np.isin(boundaries, ends)]
-        before = np.searchsorted(ends, skipped) - 1
-        starts = np.append(starts, starts[before[before >= 0]])
-        ends = np.append(ends, skipped[before >= 0])
-        owners = self.owners(starts)
-        fits = ends <= self.offsets[owners + 1]
-        return owners[fits], starts[fits], ends[fits]
+        """Owner, start and end of the shortest passage from each character, and of one up to it.
+
+        All three come in ascending order.
+        """
+        counts = np.maximum(self._last_starts() - self.offsets[:-1] + 1, 0)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = self.offsets[owners] + batches.places_in_runs(counts)
+        is_whole = self._is_boundary[starts]
+        owners, starts = owners[is_whole], starts[is_whole]
+        ends = self.ends(starts)
+        # A start also serves the ends that lie between its own and that of the next start.
+        stops = np.minimum(np.append(ends[1:], len(self.data) + 1), self.offsets[owners + 1] + 1)
+        counts = np.maximum(stops - ends, 1)
+        ends = np.repeat(ends, counts) + batches.places_in_runs(counts)
+        is_whole = self._is_boundary[ends]
+        served = np.repeat(np.arange(len(counts)), counts)[is_whole]
+        return owners[served], starts[served], ends[is_whole]
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """The text that each place lies in."""
@@ -128,9 +137,17 @@ class _Ruler:
 
     def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit digest of the bytes of each span."""
-        content = self.data.tobytes()
-        cut = (content[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, cut), np.uint64).view(np.int64)
+        return span_digests(self.data, starts, ends)
+
+    def _last_starts(self) -> np.ndarray:
+        """Per text, the last place that leaves room for a passage; before the text if none does."""
+        limits = self.offsets[1:]
+        # Of its first word a passage needs only the last byte.
+        second_words = np.searchsorted(self._words, limits) - (MIN_PASSAGE_WORDS - 1)
+        word_tails = np.flatnonzero(self._in_word[:-1] & ~self._in_word[1:])
+        ended = np.searchsorted(word_tails, self._words.take(second_words, mode="clip"))
+        by_words = np.where(second_words < 0, -1, np.append(-1, word_tails)[ended])
+        return np.maximum(limits - self._min_bytes, by_words)
 
 
 def _ranked(docs: DataFrame) -> DataFrame:
@@ -173,7 +190,14 @@ def _stretches(ranked: DataFrame, min_bytes: int) -> DataFrame:
             "end": np.int32(ends - origins)[np.roll(opens, -1)],
         }
 
-    return batches.map_pieces(ranked.select("rank", "text"), "text", cut, f"seam bigint, {_SPANS}")
+    schema = f"seam bigint, {_SPANS}"
+    return batches.map_pieces(ranked.select("rank", "text"), "text", cut, schema, _PIECE_BYTES)
+
+
+def _hashed_if_small(seams: DataFrame) -> DataFrame:
+    """Mark stored seams for a join that sorts neither side, if their measured count allows."""
+    tasks = int(seams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return seams.hint("shuffle_hash") if seams.count() <= tasks * HASHED_SEAMS else seams
 
 
 def _excerpts(ranked: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -208,8 +232,7 @@ def _compared_by_seam(excerpts: DataFrame, min_bytes: int) -> DataFrame:
         np.maximum.at(last, codes, places)
 
         def united(chosen: np.ndarray) -> np.ndarray:
-            lefts, rights = np.sort(starts[chosen]), np.sort(ends[chosen])
-            holders = ruler.owners(lefts)
+            holders, lefts, rights = owners[chosen], starts[chosen], ends[chosen]
             opens = (lefts > np.roll(rights, 1)) | (np.diff(holders, prepend=-1) > 0)
             return np.stack([holders[opens], lefts[opens], rights[np.roll(opens, -1)]])
 
@@ -227,7 +250,7 @@ def _compared_by_seam(excerpts: DataFrame, min_bytes: int) -> DataFrame:
     groups = excerpts.groupBy("seam").agg(members)
     groups = groups.select("members.rank", "members.start", "members.end", text)
     schema = "rank bigint, start int, end int, is_later boolean"
-    repeats = batches.map_pieces(groups, "text", compare, schema, _EXCERPT_BYTES)
+    repeats = batches.map_pieces(groups, "text", compare, schema, _PIECE_BYTES)
     return repeats.withColumn("is_shared", F.lit(True))
 
 
@@ -245,7 +268,7 @@ def _shortest_passages(excerpts: DataFrame, min_bytes: int) -> DataFrame:
             "end": np.int32(ends + shifts),
         }
 
-    return batches.map_pieces(excerpts, "text", measure, _SPANS, _EXCERPT_BYTES)
+    return batches.map_pieces(excerpts, "text", measure, _SPANS, _PIECE_BYTES)
 
 
 def _judged(rows: DataFrame, stage: Stage) -> DataFrame:
